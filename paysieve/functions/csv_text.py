@@ -1,8 +1,8 @@
 """Expressions over one line of delivered text: commas separate fields and `'` quotes them.
 
 Spark's CSV reader repairs stray quotes and cuts long lines without saying so. A quarantine has to tell exactly
-what is wrong with a line, so lines are taken apart with regular expressions instead. Their quantifiers are
-possessive: time is linear and the stack stays flat, however long the line.
+what is wrong with a line, so lines are taken apart with regular expressions instead. These never go back into a
+field they have passed: time is linear and the stack stays flat, however long the line.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ MISSING_TOKENS = (
 BOOLEAN_TOKENS = ("True", "TRUE", "true", "False", "FALSE", "false")
 
 _FIELD = r"(?:'[^']*+(?:''[^']*+)*+'|(?!')[^,]*+)"
+_PLAIN_FIELD = r"(?>'[^',]*'|[^',]*)"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+ *+\z"
 _OUTER_SPACE = r"(?U)\A[\s\x1c-\x1f]++|[\s\x1c-\x1f]++\z"
@@ -32,27 +33,36 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\z")
 
 
-def is_well_quoted(line: Column) -> Column:
-    """Whether every field that opens with a quote closes right before a comma or the line's end."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def raw_fields(line: Column) -> Column:
+    """The fields of a line, still in their quotes.
 
-
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the line is badly quoted."""
+    Null if the line is badly quoted: a field opens with a quote and does not close right before a comma or the end.
+    """
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(is_well_quoted(line), fields)
+    return F.when(_consists_of(line, _FIELD), fields)
+
+
+def field_texts(line: Column) -> Column:
+    """The fields of a line without their quotes; null if the line is badly quoted.
+
+    Most lines have no comma or quote inside a field. They are simply split, which is three times as fast.
+    """
+    simply_split = F.split(F.replace(line, F.lit("'")), ",")
+    return F.when(_consists_of(line, _PLAIN_FIELD), simply_split).otherwise(F.transform(raw_fields(line), _unquote))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text: without its outer quotes, and with each doubled quote inside them made single."""
+def _consists_of(line: Column, field: str) -> Column:
+    return line.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
+def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith("'"), F.replace(inside, F.lit("''"), F.lit("'"))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """A field's text, or null if it stands for a missing value, quoted or not."""
-    spellings = [*MISSING_TOKENS, *(f"'{token}'" for token in MISSING_TOKENS)]
-    return F.when(~field.isin(spellings), unquote(field))
+def unless_missing(text: Column) -> Column:
+    """A field's text, or null if it stands for a missing value."""
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def clean_name(name: Column) -> Column:
@@ -62,10 +72,15 @@ def clean_name(name: Column) -> Column:
 
 def as_integer(text: Column) -> Column:
     """The text as a 64-bit integer; null if it is anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(_is_written_as(text, _INTEGER), text.try_cast("bigint"))
 
 
 def as_number(text: Column) -> Column:
     """The text as a finite double; null if it is anything else, such as 'Infinity', '1d' or '1e999'."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER), F.when(F.abs(number) < math.inf, number))
+    return F.when(_is_written_as(text, _NUMBER), F.when(F.abs(number) < math.inf, number))
+
+
+def _is_written_as(text: Column, numeral: str) -> Column:
+    # Every numeral sorts before the colon, so a cheap comparison spares words the regular expression.
+    return (text < ":") & text.rlike(numeral)

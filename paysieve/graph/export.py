@@ -13,7 +13,7 @@ from paysieve.operators.measured import materialize
 from paysieve.session import concurrently
 from paysieve.sources.folders import Folder, Versions, literal_path
 
-# RFC 4180 text in which white space, empty text and null all survive.
+# RFC 4180 text in which white space and line breaks survive.
 _CSV = {
     "header": True,
     "escape": '"',
@@ -41,8 +41,9 @@ def export_graph(payments: DataFrame, output: str | None = None) -> DataFrame:
             partial(version.write, "incomplete_payments", payments.where(F.isnull(CUSTOMER) | F.isnull(MERCHANT))),
             *[partial(_write_csv, rows, version / name) for name, rows in files.items()],
         )
-    # An identifier may hold a line break.
-    return version.spark.read.csv(literal_path((version / "edges").path), edges.schema, multiLine=True, **_CSV)
+    # An identifier may hold a line break. It may also be empty, which the reader takes for null.
+    stored = version.spark.read.csv(literal_path((version / "edges").path), edges.schema, multiLine=True, **_CSV)
+    return stored.fillna("", subset=list(SIDES))
 
 
 def _nodes(edges: DataFrame, side: str) -> DataFrame:

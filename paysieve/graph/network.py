@@ -33,27 +33,23 @@ def count_edges(payments: DataFrame, **more: Column) -> DataFrame:
     )
 
 
-def by_end(rows: DataFrame) -> DataFrame:
-    """Each row twice: with its customer, and with its merchant, as (node_type, node_id)."""
-    return rows.unpivot([name for name in rows.columns if name not in SIDES], list(SIDES), "node_type", "node_id")
-
-
 def count_nodes(edges: DataFrame, **more: Column) -> DataFrame:
     """One row per node of `count_edges`: its degree, its edges' counts added up, and the aggregates in `more`."""
-    return by_end(edges).groupBy("node_type", "node_id").agg(
+    ends = edges.unpivot([name for name in edges.columns if name not in SIDES], list(SIDES), "node_type", "node_id")
+    return ends.groupBy("node_type", "node_id").agg(
         F.count("*").alias("degree"),
         *[F.sum(name).alias(name) for name in ("n_payments", "n_fraud", "n_labelled")],
         *[summary.alias(name) for name, summary in more.items()],
     )
 
 
-def attach_ends(rows: DataFrame, nodes: Measured, *columns: str, also_on: tuple[str, ...] = ()) -> DataFrame:
-    """Add `customer_<column>` and `merchant_<column>` from a table keyed by node_type, node_id and `also_on`."""
+def attach_ends(rows: DataFrame, nodes: Measured, *columns: str) -> DataFrame:
+    """Add `customer_<column>` and `merchant_<column>` from a table keyed by node_type and node_id."""
     joined = rows
     for side in SIDES:
         facts = [F.col(name).alias(f"{side}_{name}") for name in columns]
-        own = nodes.where(F.col("node_type") == side).select(F.col("node_id").alias(side), *also_on, *facts)
-        joined = lookup(joined, own, [side, *also_on], keys_from=rows)
+        own = nodes.where(F.col("node_type") == side).select(F.col("node_id").alias(side), *facts)
+        joined = lookup(joined, own, [side], keys_from=rows)
     return joined
 
 

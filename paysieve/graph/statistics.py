@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.graph.network import CUSTOMER, SIDES, attach_ends, by_end, count_edges, count_nodes, with_both_ends
-from paysieve.operators.measured import materialize
+from paysieve.graph.network import CUSTOMER, SIDES, attach_ends, count_edges, count_nodes, with_both_ends
+from paysieve.operators.joins import lookup
+from paysieve.operators.measured import Measured, materialize
+from paysieve.session import concurrently
 
 
 def node_stats(payments: DataFrame) -> DataFrame:
@@ -32,24 +36,30 @@ def features_before_day(payments: DataFrame) -> DataFrame:
     Payments are first counted per node and day, so a window sees at most one row per day however busy its node.
     """
     dated = with_both_ends(payments).where(F.isnotnull("step")).select("row_id", "step", *SIDES, "fraud")
-    first_meetings = dated.groupBy(*SIDES).agg(F.min("step").alias("step"), F.lit(True).alias("is_new"))
+    first_meetings = materialize(dated.groupBy(*SIDES).agg(F.min("step").alias("step"))).rows
+    standings = concurrently(payments.sparkSession, *[partial(_standing, dated, first_meetings, s) for s in SIDES])
+    featured = dated
+    for side, standing in zip(SIDES, standings):
+        featured = lookup(featured, standing, [side, "step"], keys_from=dated)
+    return featured.select(
+        "row_id", "customer_degree", "merchant_degree", "customer_fraud_share", "merchant_fraud_share", "fraud"
+    )
+
+
+def _standing(payments: DataFrame, first_meetings: DataFrame, side: str) -> Measured:
+    """The degree and fraud share of each node of one side, at the start of each day on which it has a payment."""
+    meetings = first_meetings.select(side, "step", F.lit(True).alias("is_new"))
     daily = (
-        by_end(dated.drop("row_id").unionByName(first_meetings, allowMissingColumns=True))
-        .groupBy("node_type", "node_id", "step")
+        payments.select(side, "step", "fraud")
+        .unionByName(meetings, allowMissingColumns=True)
+        .groupBy(side, "step")
         .agg(
             F.count("is_new").alias("n_new"),
             F.count_if(F.col("fraud") == 1).alias("n_fraud"),
             F.count("fraud").alias("n_labelled"),
         )
     )
-    past = Window.partitionBy("node_id", "node_type").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    standing = daily.select(
-        "node_type",
-        "node_id",
-        "step",
-        F.coalesce(F.sum("n_new").over(past), F.lit(0)).alias("degree"),
-        F.try_divide(F.sum("n_fraud").over(past), F.sum("n_labelled").over(past)).alias("fraud_share"),
-    )
-    return attach_ends(dated, materialize(standing), "degree", "fraud_share", also_on=("step",)).select(
-        "row_id", "customer_degree", "merchant_degree", "customer_fraud_share", "merchant_fraud_share", "fraud"
-    )
+    past = Window.partitionBy(side).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    degree = F.coalesce(F.sum("n_new").over(past), F.lit(0))
+    share = F.try_divide(F.sum("n_fraud").over(past), F.sum("n_labelled").over(past))
+    return materialize(daily.select(side, "step", degree.alias(f"{side}_degree"), share.alias(f"{side}_fraud_share")))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import existing, is_floating, named, present
+from paysieve.functions.columns import existing, named, present
 from paysieve.roles import PAYMENT_ROLES, ZIP_CODES
 
 
@@ -31,16 +31,11 @@ def cast_label(rows: DataFrame, label: str = PAYMENT_ROLES.label) -> DataFrame:
     """
     if label not in rows.columns or rows.schema[label].dataType.simpleString() == "bigint":
         return rows
-    value = present(rows, label)
-    return rows.withColumn(label, _truncate(value) if is_floating(rows, label) else whole_label(value))
+    return rows.withColumn(label, whole_label(present(rows, label)))
 
 
 def whole_label(value: Column) -> Column:
-    """A text, truth value or exact number as an integer label. Integers never pass through a double."""
-    return F.coalesce(value.try_cast("bigint"), _truncate(value))
-
-
-def _truncate(value: Column) -> Column:
+    """One label truncated toward zero, as `cast_label` does it."""
     number = value.try_cast("double")
     complaint = F.concat(F.lit("The label is not a number within 64 bits: "), value.cast("string"))
     return (

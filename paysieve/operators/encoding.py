@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import cells, existing, named, present
 from paysieve.operators.joins import lookup
-from paysieve.operators.measured import Measured, materialize, row_bytes
+from paysieve.operators.measured import Measured, materialize, variable_bytes
 from paysieve.operators.running import number_rows
 from paysieve.sources.folders import Folder
 
@@ -41,7 +41,7 @@ class Vocabulary:
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """The vocabulary of `columns` that a table of (column_name, value, code) spells out."""
         owners = {name: F.col("column_name") == name for name in columns}
-        sizes = {f"bytes of {name}": F.sum(F.when(owner, row_bytes(table))) for name, owner in owners.items()}
+        sizes = {f"bytes of {name}": F.sum(F.when(owner, variable_bytes(table))) for name, owner in owners.items()}
         counts = {f"values of {name}": F.count_if(owner) for name, owner in owners.items()}
         codes = materialize(table, **sizes, **counts)
 

@@ -61,7 +61,7 @@ class Imputer:
         return small_table(spark, self.fills, _SCHEMA)
 
     def save(self, folder: Folder) -> DataFrame:
-        return folder.write(_TABLE, self.table(folder.spark).coalesce(1))
+        return folder.write(_TABLE, self.table(folder.spark))
 
     @classmethod
     def load(cls, folder: Folder) -> Imputer:

@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when one key has a large part of the rows.
+"""Joins that hold up when one key has a large part of the rows.
 
 A table whose measured size allows it is broadcast, so the rows do not move. Otherwise both sides are shuffled,
 and the rows of hot keys are salted over as many tasks as their number calls for.
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.operators.measured import Measured
-from paysieve.session import task_rows
+from paysieve.session import broadcast_bytes, task_rows
 
 _SLOTS = 16_384
-_SALT = "_salt"
 
 
 def lookup(
@@ -30,9 +29,22 @@ def lookup(
     the earlier joins again.
     """
     if table.is_small:
-        return _in_order(rows.join(F.broadcast(table.rows), list(on), how), rows)
-    salting = _Salting.measure(rows if keys_from is None else keys_from, on)
-    return _in_order(salting.join(salting.salt(rows), table.rows, how), rows)
+        joined = rows.join(F.broadcast(table.rows), list(on), how)
+    else:
+        salt = _Salt.measure(rows if keys_from is None else keys_from, on)
+        joined = salt.look_up(salt.sprinkle(rows), table, how)
+    names = list(dict.fromkeys([*rows.columns, *joined.columns]))
+    return joined if names == joined.columns else joined.select(*[named(name) for name in names])
+
+
+def pair_up(rows: DataFrame, partners: Measured, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be repeated, and hot, on either side."""
+    if partners.is_small:
+        return rows.join(F.broadcast(partners.rows), list(on))
+    ours, theirs = _Salt.measure(rows, on, "_our_salt"), _Salt.measure(partners.rows, on, "_their_salt")
+    salts = [*ours.columns, *theirs.columns]
+    left, right = theirs.replicate(ours.sprinkle(rows)), ours.replicate(theirs.sprinkle(partners.rows))
+    return left.join(right.hint("merge"), [*on, *salts]).drop(*salts)
 
 
 class RepeatedLookup:
@@ -45,7 +57,7 @@ class RepeatedLookup:
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._rows = rows
         self._on = on
-        self._salting: _Salting | None = None
+        self._salt: _Salt | None = None
         self._placed: DataFrame | None = None
 
     def __enter__(self) -> RepeatedLookup:
@@ -60,54 +72,57 @@ class RepeatedLookup:
         if table.is_small:
             return lookup(self._rows, table, self._on, "inner")
         if self._placed is None:
-            self._salting = _Salting.measure(self._rows, self._on)
-            keys = [named(name) for name in self._salting.join_keys]
-            self._placed = self._salting.salt(self._rows).repartition(*keys).sortWithinPartitions(*keys).persist()
+            self._salt = _Salt.measure(self._rows, self._on)
+            keys = [named(name) for name in (*self._on, *self._salt.columns)]
+            self._placed = self._salt.sprinkle(self._rows).repartition(*keys).sortWithinPartitions(*keys).persist()
             self._placed.count()
-        return self._salting.join(self._placed, table.rows, "inner")
+        return self._salt.look_up(self._placed, table, "inner")
 
 
 @dataclass(frozen=True)
-class _Salting:
-    """Over how many tasks to spread each hot key.
+class _Salt:
+    """An extra join key that spreads one side's hot keys, and the number of values it takes in each hot slot.
 
     Keys are counted by hash slot rather than one by one, so the count shuffles and collects a fixed number of
-    rows. Only the table rows in hot slots are replicated.
+    rows. Of the other side, only the rows in hot slots are replicated.
     """
 
-    on: Sequence[str]
+    name: str
+    slot: Column
     fan_outs: Mapping[int, int]
+    on: Sequence[str]
 
     @classmethod
-    def measure(cls, rows: DataFrame, on: Sequence[str]) -> _Salting:
-        counts = dict(rows.groupBy(_slot(on)).count().collect())
+    def measure(cls, rows: DataFrame, on: Sequence[str], name: str = "_salt") -> _Salt:
+        # The other side's keys fall into the same slots only if they are hashed as the same types.
+        keys = [named(key).cast(rows.schema[key].dataType) for key in on]
+        slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
+        counts = dict(rows.groupBy(slot).count().collect())
         fair_share = max(task_rows(rows.sparkSession), 2 * sum(counts.values()) / _SLOTS)
-        return cls(on, {slot: math.ceil(n / fair_share) for slot, n in counts.items() if n > fair_share})
+        return cls(name, slot, {hot: math.ceil(n / fair_share) for hot, n in counts.items() if n > fair_share}, on)
 
     @property
-    def join_keys(self) -> list[str]:
-        return [*self.on, _SALT] if self.fan_outs else list(self.on)
-
-    def salt(self, rows: DataFrame) -> DataFrame:
-        # The partition number separates even identical rows, and a retried task reproduces it.
-        return rows.withColumn(_SALT, F.spark_partition_id() % self._fan_out()) if self.fan_outs else rows
-
-    def join(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        # Equal keys fall into the same slot only if they have the same type.
-        table = table.withColumns({name: named(name).cast(salted.schema[name].dataType) for name in self.on})
-        if self.fan_outs:
-            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._fan_out() - 1)))
-        return salted.join(table.hint("merge"), self.join_keys, how).drop(_SALT)
+    def columns(self) -> list[str]:
+        """The salt's column, or none if no key is hot."""
+        return [self.name] if self.fan_outs else []
+
+    def sprinkle(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt. The partition number separates even identical rows, and a retry reproduces it."""
+        return rows.withColumn(self.name, F.spark_partition_id() % self._fan_out()) if self.fan_outs else rows
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Give each row of the other side every salt that its key can have."""
+        if not self.fan_outs:
+            return rows
+        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), self._fan_out() - 1)))
+
+    def look_up(self, salted: DataFrame, table: Measured, how: str) -> DataFrame:
+        """Hash each task's share of the table if that is known to be small, which saves sorting the rows."""
+        spark = salted.sparkSession
+        fits = table.n_bytes <= broadcast_bytes(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partners = self.replicate(table.rows).hint("shuffle_hash" if fits else "merge")
+        return salted.join(partners, [*self.on, *self.columns], how).drop(self.name)
 
     def _fan_out(self) -> Column:
         entries = ", ".join(f"{slot}, {fan_out}" for slot, fan_out in self.fan_outs.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _slot(self.on)), F.lit(1))
-
-
-def _slot(on: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*[named(name) for name in on]), F.lit(_SLOTS)).cast("int")
-
-
-def _in_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
-    names = list(dict.fromkeys([*rows.columns, *joined.columns]))
-    return joined if names == joined.columns else joined.select(*[named(name) for name in names])
+        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self.slot), F.lit(1))

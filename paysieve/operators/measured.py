@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysieve.functions.columns import quoted
+from paysieve.functions.columns import named
 from paysieve.session import broadcast_bytes, shared_folder
 from paysieve.sources.folders import Folder
 
 _WORD = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.NullType)
 
 
 @dataclass(frozen=True)
@@ -22,20 +23,30 @@ class Measured:
     """A table with upper bounds on its size, taken while it was stored.
 
     Whether to broadcast a table or to order a group in one task is decided from these, never from a guess.
+
+    Attributes:
+        variable_bytes: what its texts, arrays and other values of varying length take together.
+        totals: the further aggregates that were asked for when it was stored.
     """
 
     rows: DataFrame
     n_rows: int
-    n_bytes: int
+    variable_bytes: int
     totals: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def n_bytes(self) -> int:
+        columns = self.rows.schema.fields
+        all_fixed = all(isinstance(column.dataType, _FIXED_WIDTH) for column in columns)
+        return self.n_rows * _WORD * (len(columns) + 1) + (0 if all_fixed else self.variable_bytes)
+
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
         return self.n_bytes <= broadcast_bytes(self.rows.sparkSession)
 
     def bounding(self, rows: DataFrame) -> Measured:
-        """The same bounds for `rows`, a table derived from this one that is no larger."""
+        """The same bounds for `rows`, a derived table that has no more rows and no more text than this one."""
         return replace(self, rows=rows)
 
     def select(self, *columns: Column | str) -> Measured:
@@ -44,50 +55,50 @@ class Measured:
     def where(self, condition: Column) -> Measured:
         return self.bounding(self.rows.where(condition))
 
-    def renamed(self, **sources: str) -> Measured:
+    def renamed(self, /, **sources: str) -> Measured:
         """Only the given columns, each under its keyword."""
         return self.select(*[F.col(source).alias(name) for name, source in sources.items()])
 
 
-def materialize(rows: DataFrame, **totals: Column) -> Measured:
+def materialize(rows: DataFrame, /, **totals: Column) -> Measured:
     """Checkpoint `rows` in the shared folder. The aggregates in `totals` are computed in the same pass."""
     shared_folder(rows.sparkSession)
     observed, observation = _observe(rows, totals)
     return _measured(observed.checkpoint(), observation)
 
 
-def materialize_as_table(rows: DataFrame, **totals: Column) -> Measured:
+def materialize_as_table(rows: DataFrame, /, **totals: Column) -> Measured:
     """Like `materialize`, but as Parquet.
 
     Use it when later passes read few of the columns, and in loops that join a result with itself: a checkpoint
     inherits the optimizer's size estimate, whose number of digits would multiply with every iteration.
     """
     observed, observation = _observe(rows, totals)
-    return _measured(Folder.fresh(rows.sparkSession, "scratch").write("rows", observed), observation)
+    return _measured(Folder.scratch(rows.sparkSession).write("rows", observed), observation)
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """About how much memory each row takes."""
-    sizes = [_value_bytes(quoted(column.name), column.dataType) for column in rows.schema]
-    return F.expr(" + ".join([f"{_WORD}L", *sizes]))
+def variable_bytes(rows: DataFrame) -> Column:
+    """What each row's values of varying length take."""
+    varying = [column for column in rows.schema if not isinstance(column.dataType, _FIXED_WIDTH)]
+    sizes = [F.coalesce(_length(named(column.name), column.dataType), F.lit(0)) for column in varying]
+    return sum(sizes, F.lit(0).cast("bigint"))
 
 
-def _value_bytes(value: str, kind: T.DataType) -> str:
+def _length(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return f"{_WORD} + coalesce(octet_length({value}), 0)"
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"{_WORD} * (2 + coalesce(array_size({value}), 0))"
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.UserDefinedType)):
-        return f"{_WORD} * (2 + coalesce(octet_length(cast({value} AS string)), 0))"
-    return str(_WORD)
+        return F.octet_length(value)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+        return _WORD * (1 + F.array_size(value))
+    # Each part of a nested value takes a word in memory, and at least two characters in the value's text.
+    return _WORD // 2 * F.octet_length(value.cast("string"))
 
 
 def _observe(rows: DataFrame, totals: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    metrics = {"_n_rows": F.count("*"), "_n_bytes": F.sum(row_bytes(rows)), **totals}
+    metrics = {"_n_rows": F.count("*"), "_variable_bytes": F.sum(variable_bytes(rows)), **totals}
     return rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), observation
 
 
 def _measured(stored: DataFrame, observation: Observation) -> Measured:
     totals = dict(observation.get)
-    return Measured(stored, totals.pop("_n_rows"), totals.pop("_n_bytes") or 0, totals)
+    return Measured(stored, totals.pop("_n_rows"), totals.pop("_variable_bytes") or 0, totals)

@@ -82,7 +82,7 @@ class Preprocessor:
             lambda: self.imputer.save(folder),
             lambda: self.vocabulary.save(folder),
             lambda: self.scaler.save(folder),
-            lambda: folder.write(_TABLE, small_table(folder.spark, names, _SCHEMA).coalesce(1)),
+            lambda: folder.write(_TABLE, small_table(folder.spark, names, _SCHEMA)),
         )
 
     @classmethod

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import materialize
-from paysieve.session import task_count, task_rows
+from paysieve.session import task_count
 
 
 def running_total(
@@ -27,13 +27,13 @@ def running_total(
         order: a sort order without ties inside a group.
         n_rows: an upper bound on the number of rows.
     """
-    spark = rows.sparkSession
+    n_tasks = task_count(rows.sparkSession, n_rows)
     group = [named(column) for column in by]
-    if n_rows <= task_rows(spark):
+    if n_tasks == 1:
         return rows.withColumn(name, _sum_so_far(weight, group, order))
 
     # The bounds of the ranges come from a sample, so they are stored before anything depends on them.
-    cut = rows.repartitionByRange(task_count(spark, n_rows), *group, *order)
+    cut = rows.repartitionByRange(n_tasks, *group, *order)
     ranged = materialize(cut.withColumn("_range", F.spark_partition_id())).rows
     piece = [*group, F.col("_range")]
     totals = ranged.groupBy(*piece).agg(F.sum(weight).alias("_total"))

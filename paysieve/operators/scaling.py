@@ -92,7 +92,7 @@ class Scaler:
         return small_table(spark, self.moments, _SCHEMA)
 
     def save(self, folder: Folder) -> DataFrame:
-        return folder.write(_TABLE, self.table(folder.spark).coalesce(1))
+        return folder.write(_TABLE, self.table(folder.spark))
 
     @classmethod
     def of(cls, table: DataFrame) -> Scaler:

@@ -180,7 +180,7 @@ def _fit(learning_rows: DataFrame, all_rows: DataFrame, roles: Roles) -> Preproc
 
 
 def _profile_reports(spark: SparkSession, profile: Profile) -> dict[str, DataFrame]:
-    return {"profile": profile.shape(spark).coalesce(1), "missing_cells": profile.gaps(spark).coalesce(1)}
+    return {"profile": profile.shape(spark), "missing_cells": profile.gaps(spark)}
 
 
 def _report_input(folder: Folder, profile: Profile, sizes: ClassSizes, roles: Roles) -> dict[str, DataFrame]:

@@ -15,8 +15,8 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.paysieve.broadcastBytes"
 TASK_ROWS = "spark.paysieve.taskRows"
 
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, TASK_ROWS: 1_000_000}
-_ROWS_WORTH_A_TASK = 50_000
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, TASK_ROWS: 1_000_000}
+_ROWS_WORTH_A_TASK = 100_000
 _MAX_TASKS = 100_000
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from paysieve.functions.csv_text import clean_name, is_blank, split_fields, unquote
+from paysieve.functions.csv_text import clean_name, field_texts, is_blank, raw_fields
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize
 from paysieve.operators.running import running_total
@@ -26,8 +26,8 @@ class Delivery:
 
     Attributes:
         lines: one row (file_path, line_no, line_text) per line.
-        files: one row per file: file_path, n_lines, n_data_lines, and of its first non-blank line the number
-            `header_no`, the text `header_text` and the cleaned `names`, which are null if it is badly quoted.
+        files: one row per file: file_path, a number `file_id`, n_lines and n_data_lines; and of its first
+            non-blank line `header_no`, `header_text` and the cleaned `names`, which are null if it is badly quoted.
     """
 
     lines: DataFrame
@@ -105,7 +105,7 @@ class Delivery:
 
     def header_fields(self) -> DataFrame:
         """One row per field of each readable header: its place from 1, its text as delivered, and its clean name."""
-        fields = F.arrays_zip(split_fields(F.col("header_text")).alias("raw_name"), F.col("names").alias("column_name"))
+        fields = F.arrays_zip(raw_fields(F.col("header_text")).alias("raw_name"), F.col("names").alias("column_name"))
         return self.files.rows.select("file_path", F.posexplode(fields)).select(
             "file_path", (F.col("pos") + 1).cast("bigint").alias("column_no"), "col.*"
         )
@@ -135,10 +135,11 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, pattern:
 
 
 def _describe_files(files: DataFrame) -> Measured:
-    names = F.transform(split_fields(F.col("first.line_text")), lambda field: clean_name(unquote(field)))
+    names = F.transform(field_texts(F.col("first.line_text")), clean_name)
     return materialize(
         files.select(
             "file_path",
+            F.monotonically_increasing_id().alias("file_id"),
             "n_lines",
             F.greatest(F.col("n_filled") - 1, F.lit(0)).alias("n_data_lines"),
             F.col("first.line_no").alias("header_no"),

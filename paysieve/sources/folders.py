@@ -37,6 +37,15 @@ class Folder:
         """A new folder below the session's shared folder."""
         return cls(spark, shared_folder(spark)) / "paysieve" / f"{purpose}-{uuid.uuid4().hex}"
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Folder:
+        """A fresh folder for intermediate tables, which is removed again when the application ends."""
+        folder = cls.fresh(spark, "scratch")
+        files, path = hadoop_path(spark, folder.path)
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        return folder
+
     @classmethod
     def at(cls, spark: SparkSession, path: str | None, purpose: str) -> Folder:
         """The folder at `path`, or a fresh one named after `purpose` if there is no path."""

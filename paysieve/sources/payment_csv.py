@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.csv_text import as_integer, as_number, field_value, split_fields
+from paysieve.functions.csv_text import as_integer, as_number, field_texts, unless_missing
 from paysieve.operators.cleaning import whole_label
 from paysieve.roles import PAYMENT_COLUMNS, PAYMENT_HEADER
 from paysieve.sources.delivery import Delivery
@@ -40,8 +40,8 @@ def list_files(delivery: Delivery) -> DataFrame:
 def payment_texts(lines: DataFrame) -> DataFrame:
     """Add the ten payment fields as text, null where missing, and `n_fields`, null for a badly quoted line."""
     fields = F.col("_fields")
-    texts = {name: field_value(F.get(fields, place)) for place, name in enumerate(PAYMENT_COLUMNS)}
-    split = lines.withColumn("_fields", split_fields(F.col("line_text")))
+    texts = {name: unless_missing(F.get(fields, place)) for place, name in enumerate(PAYMENT_COLUMNS)}
+    split = lines.withColumn("_fields", field_texts(F.col("line_text")))
     return split.withColumns({**texts, "n_fields": F.array_size(fields).cast("bigint")}).drop("_fields")
 
 
@@ -66,7 +66,7 @@ def check_lines(delivery: Delivery) -> DataFrame:
     judged = parsed.withColumn("reason", F.explode(F.array(reason)))
     typed = judged.withColumns({
         **{name: F.col(f"_{name}") for name in _READERS},
-        "fraud": F.when(F.isnull("reason"), whole_label(F.col("fraud"))),
+        "fraud": F.when(F.isnull("reason"), F.coalesce(as_integer(F.col("fraud")), whole_label(F.col("_fraud")))),
         "bad_column": F.when(F.col("reason") == "bad_number", bad_column),
         "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text")),
     })

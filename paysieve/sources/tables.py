@@ -51,4 +51,4 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     """A table of a few Python records, such as fitted statistics. Going through Arrow starts no Python worker."""
     fields = StructType.fromDDL(schema)
     named_records = [dict(zip(fields.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named_records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(named_records, to_arrow_schema(fields)), fields).coalesce(1)

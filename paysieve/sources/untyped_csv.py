@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
-from paysieve.functions.csv_text import BOOLEAN_TOKENS, as_integer, as_number, field_value, split_fields
+from paysieve.functions.csv_text import BOOLEAN_TOKENS, as_integer, as_number, field_texts, unless_missing
 from paysieve.operators.cleaning import check_names
 from paysieve.sources.delivery import Delivery
 
@@ -19,7 +19,8 @@ def infer_types(delivery: Delivery) -> DataFrame:
 
     Badly quoted lines and lines with more fields than their header are left out.
     """
-    return delivery.header_fields().join(_tally(delivery, "file_path"), ["file_path", "column_no"], "left").select(
+    tallies = _tally(delivery, "file_id").join(delivery.files.rows.select("file_id", "file_path"), "file_id")
+    return delivery.header_fields().join(tallies, ["file_path", "column_no"], "left").select(
         "file_path",
         "column_no",
         "column_name",
@@ -40,20 +41,21 @@ def read_inferred(delivery: Delivery) -> DataFrame:
     names = check_names(["row_id", "file_path", *headers[0]])[2:]
     types = dict(_tally(delivery).select("column_no", _data_type()).collect())
 
-    fields = split_fields(F.col("line_text"))
+    fields = field_texts(F.col("line_text"))
     complaint = F.format_string("Line %d of %s is badly quoted or has too many fields.", "line_no", "file_path")
     checked = F.when(F.array_size("fields") <= len(names), F.col("fields")).otherwise(F.raise_error(complaint))
     lines = delivery.numbered_data_lines().withColumn("fields", fields).withColumn("fields", checked)
-    texts = lines.select("row_id", "file_path", *[field_value(F.get("fields", i)).alias(n) for i, n in enumerate(names)])
+    texts = lines.select("row_id", "file_path", *[unless_missing(F.get("fields", i)).alias(n) for i, n in enumerate(names)])
     return texts.withColumns({name: named(name).cast(types.get(no, "double")) for no, name in enumerate(names, 1)})
 
 
 def _tally(delivery: Delivery, *by: str) -> DataFrame:
-    lines = delivery.data_lines(width=F.array_size("names")).withColumn("fields", split_fields(F.col("line_text")))
+    lines = delivery.data_lines(file_id=F.col("file_id"), width=F.array_size("names"))
+    lines = lines.withColumn("fields", field_texts(F.col("line_text")))
     lacking = F.col("width") - F.array_size("fields")
     padded = F.when(lacking >= 0, F.concat("fields", F.array_repeat(F.lit(""), lacking)))
     values = lines.select(*by, F.posexplode(padded)).select(
-        *by, (F.col("pos") + 1).cast("bigint").alias("column_no"), field_value(F.col("col")).alias("value")
+        *by, (F.col("pos") + 1).cast("bigint").alias("column_no"), unless_missing(F.col("col")).alias("value")
     )
     value = F.col("value")
     kind = (

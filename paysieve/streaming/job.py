@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +24,19 @@ _STATE_SETTINGS = {
 
 
 def distinct_messages(feed: DataFrame, *columns: str, key: str = "message_id") -> DataFrame:
-    """The `key` and the given columns of each message, once, with NaN as null. Only the keys are remembered."""
-    return nan_as_null(feed.select(key, *columns)).dropDuplicates([key])
+    """The `key` and the given columns of each message, once, with NaN as null. Only the keys are remembered.
+
+    On a stream, `dropDuplicates` shuffles every copy to the task that owns its key. So copies are first thinned
+    where they are read, or a message that is redelivered endlessly would swamp that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    messages = nan_as_null(feed.select(key, *columns))
+    return messages.mapInArrow(thin, messages.schema).dropDuplicates([key])
 
 
 class StreamJob(ABC):

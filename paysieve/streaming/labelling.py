@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.joins import pair_up
+from paysieve.operators.measured import materialize
 from paysieve.roles import FEATURES
 from paysieve.sources.folders import Folder
 from paysieve.streaming.job import StreamJob, distinct_messages
@@ -13,22 +17,37 @@ from paysieve.streaming.job import StreamJob, distinct_messages
 class LabelledPayments(StreamJob):
     """Appends to `labelled` one row per message and verdict of the same payment, decided within `days` of sending.
 
-    Either may arrive first, however late, so both sides stay in the join's state. A payment's messages are salted
-    over `slices` keys, and the far fewer and smaller verdicts go to each of them; raise it before the first start
-    if single payments can be flooded with messages.
+    Either may arrive first, however late. A stream-stream join would therefore hold both sides in its state for
+    ever, each payment in one task. Here they are appended to the tables `messages` and `verdicts`, and a batch is
+    joined with itself and with just those days of the past that it can match.
     """
 
-    def __init__(self, feed: DataFrame, verdicts: DataFrame, folder: Folder, days: int = 14, slices: int = 8):
-        own_slice = F.pmod(F.hash("message_id"), F.lit(slices))
-        every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-        messages = distinct_messages(feed, "row_id", "sent_at", *FEATURES).withColumn("slice", own_slice)
-        decided = distinct_messages(verdicts.where(F.isnotnull("fraud")), "row_id", "decided_at", "fraud", key="verdict_id")
-        in_time = F.col("decided_at").between(F.col("sent_at"), F.col("sent_at") + F.make_dt_interval(F.lit(days)))
-        pairs = messages.join(decided.withColumn("slice", every_slice), ["row_id", "slice"]).where(in_time)
-        super().__init__(pairs.select("message_id", "verdict_id", "row_id", *FEATURES, "fraud"), folder)
+    def __init__(self, feed: DataFrame, verdicts: DataFrame, folder: Folder, days: int = 14):
+        messages = distinct_messages(feed, "row_id", "sent_at", *FEATURES)
+        decided = distinct_messages(verdicts.dropna(subset="fraud"), "row_id", "decided_at", "fraud", key="verdict_id")
+        super().__init__(messages.unionByName(decided, allowMissingColumns=True), folder)
+        self._patience = timedelta(days=days)
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        version.write("labelled", batch)
+        dated = batch.withColumn("day", F.to_date(F.coalesce("sent_at", "decided_at")))
+        arrived = materialize(dated, first=F.min("day"), last=F.max("day"))
+        new = version.write_all(
+            messages=arrived.rows.dropna(subset="message_id").drop("verdict_id", "decided_at", "fraud"),
+            verdicts=arrived.rows.dropna(subset="verdict_id").drop("message_id", "sent_at", *FEATURES),
+        )
+        pairs = self._pair(new["messages"], new["verdicts"])
+        if arrived.n_rows and self.versions.latest():
+            first, last, day = arrived.totals["first"], arrived.totals["last"], F.col("day")
+            old_messages = self.appended("messages").where(day.between(first - self._patience, last))
+            old_verdicts = self.appended("verdicts").where(day.between(first, last + self._patience))
+            pairs = pairs.union(self._pair(old_messages, new["verdicts"]))
+            pairs = pairs.union(self._pair(new["messages"], old_verdicts))
+        version.write("labelled", pairs)
 
     def result(self) -> DataFrame:
         return self.appended("labelled")
+
+    def _pair(self, messages: DataFrame, verdicts: DataFrame) -> DataFrame:
+        in_time = F.col("decided_at").between(F.col("sent_at"), F.col("sent_at") + F.lit(self._patience))
+        pairs = pair_up(messages.drop("day"), materialize(verdicts.drop("day")), ["row_id"]).where(in_time)
+        return pairs.select("message_id", "verdict_id", "row_id", *FEATURES, "fraud")

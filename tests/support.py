@@ -1,9 +1,12 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 TABLES = ("payments", "csv_lines", "payment_feed", "fraud_verdicts", "wide_payments")
@@ -49,3 +52,23 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert rows.columns == expected.columns, f"{rows.columns} are not {expected.columns}"
     assert_same_rows(rows, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stop(Exception):
+    """Stands for a job that is killed part of the way."""
+
+
+def stop(*arguments):
+    raise Stop("stopped on purpose")
+
+
+def roc_auc(labels, scores) -> float:
+    """The share of all pairs of a fraud and a legitimate row in which the fraud scores higher; ties count half."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
