@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.randomness import chance
 from paysieve.graph.components import final_groups, regroup
-from paysieve.graph.network import CUSTOMER, MERCHANT, SIDES, PaymentGraph
+from paysieve.graph.network import CUSTOMER, MERCHANT, SIDES, PaymentGraph, both_ways, describe_nodes
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize, materialize_as_table
 from paysieve.roles import SEED
@@ -83,30 +82,26 @@ def _best_start(graph: PaymentGraph) -> tuple[Measured, _Grouping]:
     The second usually wins, because it keeps a chain store from pulling in customers from everywhere.
     """
     total = float(graph.nodes.totals["total_weight"] or 1)
-    edges = graph.edges
-    for side in SIDES:
-        volumes = graph.side(side).renamed(**{side: "node", f"{side}_volume": "n_payments"})
-        edges = lookup(edges, volumes, [side], keys_from=graph.edges)
-    by_chance = 2 / total * F.col("customer_volume") * F.col("merchant_volume")
 
-    def start(scored: DataFrame, pull: Column) -> tuple[Measured, _Grouping]:
+    def start(edges: DataFrame, pull: Column) -> tuple[Measured, _Grouping]:
         favourite = F.max_by(MERCHANT, F.struct(pull, -F.col(MERCHANT)))
-        customers = scored.groupBy(F.col(CUSTOMER).alias("node")).agg(favourite.alias("group"))
+        customers = edges.groupBy(F.col(CUSTOMER).alias("node")).agg(favourite.alias("group"))
         step = materialize(customers.union(graph.side(MERCHANT).rows.select("node", "node")))
-        ends = regroup(graph.edges, step, CUSTOMER)
-        both_ways = [F.struct(F.col(a).alias("a"), F.col(b).alias("b"), "weight") for a, b in (SIDES, SIDES[::-1])]
-        return step, _Grouping.of(ends.select(F.inline(F.array(*both_ways))), total)
-
-    weight = F.col("weight")
-    starts = concurrently(edges.sparkSession, partial(start, graph.edges, weight), partial(start, edges, weight - by_chance))
+        links = regroup(graph.edges, step, CUSTOMER).withColumnsRenamed({CUSTOMER: "a", MERCHANT: "b"})
+        return step, _Grouping.of(both_ways(links), total)
+
+    by_chance = 2 / total * F.col("customer_n_payments") * F.col("merchant_n_payments")
+    starts = concurrently(
+        graph.edges.sparkSession,
+        lambda: start(graph.edges, F.col("weight")),
+        lambda: start(describe_nodes(graph.edges, graph.nodes, SIDES, "n_payments"), F.col("weight") - by_chance),
+    )
     return max(starts, key=lambda found: round(found[1].modularity, 12))
 
 
 def _best_partners(grouping: _Grouping) -> Measured:
     """For each community `a` that could gain from a merger: the best partner `b`, the gain and both volumes."""
-    pairs = between = grouping.links.where(F.col("a") != F.col("b"))
-    for end in "ab":
-        pairs = lookup(pairs, grouping.volumes.renamed(**{end: "node", f"{end}_volume": "volume"}), [end], keys_from=between)
+    pairs = describe_nodes(grouping.links.where(F.col("a") != F.col("b")), grouping.volumes, "ab", "volume")
     total = grouping.total
     gain = 2 * (F.col("weight") / total - (F.col("a_volume") / total) * (F.col("b_volume") / total))
     best = F.max_by(F.struct("b", "gain", "a_volume", "b_volume"), F.struct("gain", -F.col("b")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.randomness import ticket
-from paysieve.graph.network import CUSTOMER, MERCHANT, PaymentGraph
+from paysieve.graph.network import CUSTOMER, MERCHANT, PaymentGraph, both_ways, describe_nodes
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize, materialize_as_table
 from paysieve.roles import SEED
@@ -23,27 +23,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps: list[Measured] = []
     while True:
-        lowest = F.least(*[F.struct(ticket(SEED + len(steps), "contract", F.col(end)), F.col(end).alias("id")) for end in "ab"])
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("offer"))
-        steps.append(materialize(offers.groupBy("node").agg(F.min_by("offer.id", "offer.col1").alias("group"))))
-        merged = regroup(edges, steps[-1], "a", "b").where(F.col("a") != F.col("b"))
-        remaining = materialize_as_table(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        steps.append(_join_lowest_neighbour(edges, SEED + len(steps)))
+        between = regroup(edges, steps[-1], "a", "b").where(F.col("a") != F.col("b"))
+        remaining = materialize_as_table(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if remaining.n_rows == 0:
             return final_groups(steps)
         edges = remaining.rows
 
 
+def _join_lowest_neighbour(edges: DataFrame, seed: int) -> Measured:
+    """One step of contraction. A node follows its choice's choice too, which saves about half of the steps."""
+    own, theirs = (ticket(seed, "components", F.col(end)) for end in "ab")
+    lowest = F.min_by(F.when(own < theirs, F.col("a")).otherwise(F.col("b")), F.least(own, theirs))
+    choices = materialize(both_ways(edges).groupBy(F.col("a").alias("node")).agg(lowest.alias("group")))
+    return materialize(regroup(choices.rows, choices, "group"))
+
+
 def regroup(rows: DataFrame, step: Measured, *columns: str) -> DataFrame:
     """Replace the node in each of `columns` with its `group` in `step`. A node that is not listed stays."""
-    moved = rows
-    for name in columns:
-        joined = lookup(moved, step.renamed(**{name: "node", "_group": "group"}), [name], keys_from=rows)
-        moved = joined.withColumn(name, F.coalesce("_group", name)).drop("_group")
-    return moved
+    groups = {name: F.coalesce(f"{name}_group", name) for name in columns}
+    return describe_nodes(rows, step, columns, "group").withColumns(groups).select(rows.columns)
 
 
 def final_groups(steps: Sequence[Measured]) -> DataFrame:
-    """Follow each node of the first step through all later ones, where every step lists all groups that move on.
+    """Follow each node of the first step through the later ones. A group that one step omits is final.
 
     Going backwards joins the small, late steps first and the largest only once.
     """

@@ -24,16 +24,20 @@ def hops_from(graph: PaymentGraph, is_source: Column) -> DataFrame:
     """
     frontier = graph.side(CUSTOMER).where(is_source).select("node")
     behind = frontier.rows.limit(0)
-    layers = [behind.withColumn("hops", F.lit(0).cast("bigint"))]
+    layers = []
     with graph.sender() as send:
         for hops, side in enumerate(itertools.cycle(SIDES)):
+            layers.append(frontier.rows.withColumn("hops", F.lit(hops).cast("bigint")))
             if frontier.n_rows == 0:
                 break
-            layers.append(frontier.rows.withColumn("hops", F.lit(hops)))
             if len(layers) > _MAX_LAYERS:
                 n_tasks = task_count(behind.sparkSession, graph.nodes.n_rows)
                 layers = [materialize(reduce(DataFrame.union, layers).coalesce(n_tasks)).rows]
-            reached = send(side, frontier).select("node", F.lit(True).alias("is_new"))
-            judged = reached.union(behind.select("node", F.lit(False))).groupBy("node").agg(F.bool_and("is_new").alias("is_new"))
-            behind, frontier = frontier.rows, materialize(judged.where("is_new").select("node"))
+            behind, frontier = frontier.rows, materialize(_without(send(side, frontier), behind))
     return graph.with_names(reduce(DataFrame.union, layers)).select("node_type", "node_id", "hops")
+
+
+def _without(reached: DataFrame, behind: DataFrame) -> DataFrame:
+    """The distinct nodes of `reached` that `behind` lacks, in one partial aggregation and no join."""
+    both = reached.select("node", F.lit(True).alias("is_new")).union(behind.select("node", F.lit(False)))
+    return both.groupBy("node").agg(F.bool_and("is_new").alias("is_new")).where("is_new").select("node")

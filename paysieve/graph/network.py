@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,27 @@ def attach_ends(rows: DataFrame, nodes: Measured, *columns: str) -> DataFrame:
     return joined
 
 
+def of_neighbour(column: str) -> Column:
+    """Inside an aggregate for `count_nodes`: what `attach_ends` added for the edge's other end."""
+    is_customer = F.col("node_type") == CUSTOMER
+    return F.when(is_customer, F.col(f"{MERCHANT}_{column}")).otherwise(F.col(f"{CUSTOMER}_{column}"))
+
+
+def describe_nodes(rows: DataFrame, nodes: Measured, ends: Iterable[str], *columns: str) -> DataFrame:
+    """For each of the columns `ends`, which hold node numbers, add `<end>_<column>` from a table keyed by `node`."""
+    joined = rows
+    for end in ends:
+        facts = nodes.renamed(**{end: "node"}, **{f"{end}_{name}": name for name in columns})
+        joined = lookup(joined, facts, [end], keys_from=rows)
+    return joined
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row as it is, and again with its columns `a` and `b` exchanged."""
+    directions = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")]
+    return pairs.select(F.inline(F.array(*directions)), *pairs.drop("a", "b").columns)
+
+
 @dataclass(frozen=True)
 class PaymentGraph:
     """The graph with numbered nodes, for algorithms that pass over it many times.
@@ -72,7 +93,8 @@ class PaymentGraph:
         counted = materialize(count_nodes(pairs))
         numbered = number_rows(counted.rows, "node", by=["node_type"], order=["node_id"], n_rows=counted.n_rows)
         node = 2 * F.col("node") + (F.col("node_type") == MERCHANT).cast("bigint")
-        nodes = materialize(numbered.withColumn("node", node), total_weight=F.sum("n_payments"))
+        sizes = {side: F.count_if(F.col("node_type") == side) for side in SIDES}
+        nodes = materialize(numbered.withColumn("node", node), total_weight=F.sum("n_payments"), **sizes)
         edges = attach_ends(pairs, nodes, "node").select(
             *[F.col(f"{side}_node").alias(side) for side in SIDES], F.col("n_payments").alias("weight")
         )
@@ -80,7 +102,7 @@ class PaymentGraph:
 
     def side(self, side: str) -> Measured:
         """The customers or the merchants."""
-        return self.nodes.where(F.col("node_type") == side)
+        return replace(self.nodes.where(F.col("node_type") == side), n_rows=self.nodes.totals[side])
 
     def with_names(self, results: DataFrame) -> DataFrame:
         """Every node with the columns of `results`, a narrow table with at most one row per `node`."""

@@ -1,28 +1,29 @@
 """Each merchant's most similar merchants, by the Jaccard similarity of their sets of customers.
 
-Shared customers are counted through the pairs of merchants that each customer pays. A customer who pays nearly
-everybody would make that quadratic, so the busiest customers, the hubs, are handled without their pairs. The
-result is still exact:
-
-* Each merchant carries the short list of its hubs, so the hubs that two merchants share can be counted directly.
-* What remains is to find partners that share only hubs. Take the least busy hub that two merchants share. Among
-  that hub's merchants with the same busier hubs, all share as many of these with any third merchant, so the ones
-  with the fewest customers are the most similar. Only those few, the delegates, need to be offered as partners.
-
-The busiest hub thus has just k + 1 delegates, however many merchants it pays.
+Shared customers are counted through the merchants that each ordinary customer pays. A customer who pays nearly
+everybody would make that quadratic, so the busiest customers, the hubs, are never expanded into pairs. The result
+is exact all the same:
+
+1. Each merchant carries the short list of its hubs, so the hubs that two merchants share are counted directly.
+2. That leaves partners who share nothing but hubs. Look for them at the least busy hub they share. All others
+   come earlier in the merchant's list, which bounds the similarity; if the bound is below the merchant's k-th
+   best so far, it need not look there at all.
+3. Among a hub's merchants with the same busier hubs, the ones with the fewest customers are the most similar to
+   anybody. Only those few, the delegates, are offered. The busiest hub has k + 1, however many merchants it pays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.graph.network import CUSTOMER, MERCHANT, PaymentGraph
-from paysieve.operators.joins import lookup
+from paysieve.graph.network import CUSTOMER, MERCHANT, PaymentGraph, both_ways, describe_nodes
+from paysieve.operators.joins import lookup, pair_up
 from paysieve.operators.measured import Measured, materialize
+from paysieve.sources.tables import small_table
 
 HUB_DEGREE = 64
-MAX_HUBS = 1024
+MAX_HUBS = 4096
 
 
 def similar_merchants(
@@ -33,67 +34,82 @@ def similar_merchants(
     Hubs are the `max_hubs` busiest customers with more than `hub_degree` merchants. These two settings divide the
     work between two exact methods, and never change the result.
     """
-    busiest = graph.side(CUSTOMER).rows.where(F.col("degree") > hub_degree).orderBy(F.desc("degree"), "node")
-    numbered = busiest.limit(max_hubs).agg(F.sort_array(F.collect_list(F.struct(-F.col("degree"), "node"))).alias("all"))
-    hubs = materialize(numbered.select(F.posexplode("all.node").alias("hub", CUSTOMER)))
-
-    pairs = _count_shared(lookup(graph.edges, hubs, [CUSTOMER], "left_anti"))
-    merchants = graph.side(MERCHANT).select(F.col("node").alias(MERCHANT), "degree", F.array().cast("array<int>").alias("hubs"))
+    hubs = _find_hubs(graph, hub_degree, max_hubs)
+    merchants = _list_hubs(graph, hubs)
+    shared = materialize(_count_shared(lookup(graph.edges, hubs, [CUSTOMER], "left_anti"))).rows
+    best = _keep_best(both_ways(_score(shared, merchants)), k)
     if hubs.n_rows:
-        hub_edges = lookup(graph.edges, hubs, [CUSTOMER], "inner")
-        lists = hub_edges.groupBy(MERCHANT).agg(F.sort_array(F.collect_list("hub")).alias("listed"))
-        listed = merchants.rows.join(lists, MERCHANT, "left")
-        merchants = materialize(listed.select(MERCHANT, "degree", F.coalesce("listed", "hubs").alias("hubs")))
-        pairs = pairs.union(_offer_delegates(merchants, k))
+        offers = _score(materialize(_offer_delegates(merchants, best, k)).rows, merchants)
+        # An offer counts hubs only, so it yields to the full count of a pair that was found before.
+        fullest = [F.max(name).alias(name) for name in ("n_shared", "similarity")]
+        best = _keep_best(offers.unionByName(best.rows.drop("rank")).groupBy("a", "b").agg(*fullest), k)
+
+    return describe_nodes(best.rows, graph.side(MERCHANT), "ab", "node_id").select(
+        F.col("a_node_id").alias("merchant"),
+        F.col("b_node_id").alias("other_merchant"),
+        "n_shared",
+        "similarity",
+        F.col("rank").cast("bigint").alias("similarity_rank"),
+    )
 
-    candidates = materialize(pairs.groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared"))).rows
-    return _name(_keep_best(_score(candidates, merchants), k), graph)
+
+def _find_hubs(graph: PaymentGraph, hub_degree: int, max_hubs: int) -> Measured:
+    """The hubs as `customer`, numbered as `hub` from the busiest on."""
+    busy = graph.side(CUSTOMER).rows.where(F.col("degree") > hub_degree)
+    hubs = [row["node"] for row in busy.orderBy(F.desc("degree"), "node").take(max_hubs)]
+    return Measured(small_table(busy.sparkSession, enumerate(hubs), f"hub int, {CUSTOMER} bigint"), len(hubs), 0)
+
+
+def _list_hubs(graph: PaymentGraph, hubs: Measured) -> Measured:
+    """Each merchant as `node`, with its `degree` and the sorted list of its `hubs`."""
+    marked = lookup(graph.edges, hubs, [CUSTOMER]).groupBy(F.col(MERCHANT).alias("node"), "hub").count()
+    return materialize(
+        marked.groupBy("node").agg(F.sum("count").alias("degree"), F.sort_array(F.collect_list("hub")).alias("hubs"))
+    )
 
 
 def _count_shared(edges: DataFrame) -> DataFrame:
-    """One row (a, b, 1) with a < b for each of these ordinary customers that pays both."""
+    """For merchants a < b: how many of these ordinary customers pay both."""
     left, right = (edges.select(CUSTOMER, F.col(MERCHANT).alias(end)) for end in "ab")
-    return left.join(right.hint("merge"), CUSTOMER).where(F.col("a") < F.col("b")).select("a", "b", F.lit(1).alias("n_shared"))
+    pairs = left.join(right.hint("merge"), CUSTOMER).where(F.col("a") < F.col("b"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
 
 
-def _offer_delegates(merchants: Measured, k: int) -> DataFrame:
-    """One row (a, b, 0) with a < b for each merchant of a hub and each delegate of that hub."""
+def _offer_delegates(merchants: Measured, best: Measured, k: int) -> DataFrame:
+    """Pairs of a merchant `a` and a delegate `b` of one of its hubs that might enter its best `k`."""
+    # Two merchants whose least busy shared hub is `hub` share at most `reach` hubs.
     members = merchants.rows.select("*", F.posexplode("hubs").alias("place", "hub"))
-    alike = Window.partitionBy(F.slice("hubs", F.lit(1), F.col("place") + 1)).orderBy("degree", MERCHANT)
+    members = members.withColumn("reach", F.col("place") + 1)
+
+    alike = Window.partitionBy(F.slice("hubs", F.lit(1), F.col("reach"))).orderBy("degree", "node")
     # One more than k, because a merchant may be among the delegates itself.
     smallest = members.withColumn("turn", F.row_number().over(alike)).where(F.col("turn") <= k + 1)
-    delegates = materialize(smallest.select("hub", F.col(MERCHANT).alias("delegate")))
-    return (
-        lookup(members.select("hub", MERCHANT), delegates, ["hub"], "inner")
-        .where(F.col(MERCHANT) != F.col("delegate"))
-        .select(F.least(MERCHANT, "delegate"), F.greatest(MERCHANT, "delegate"), F.lit(0))
+    delegates = materialize(smallest.selectExpr("hub", "node AS b", "degree AS b_degree", "reach AS b_reach"))
+
+    bars = best.where(F.col("rank") == k).renamed(node="a", bar="similarity")
+    seekers = (
+        lookup(members.drop("hubs"), merchants.bounding(bars.rows), ["node"])
+        .selectExpr("hub", "node AS a", "degree AS a_degree", "reach", "coalesce(bar, 0) AS bar")
+        .where(F.col("reach") / F.col("a_degree") >= F.col("bar"))
     )
+    promising = (F.col("a") != F.col("b")) & (_jaccard(F.least("reach", "b_reach")) >= F.col("bar"))
+    return pair_up(seekers, delegates, ["hub"]).where(promising).select("a", "b", F.lit(0).alias("n_shared")).distinct()
 
 
-def _score(candidates: DataFrame, merchants: Measured) -> DataFrame:
-    """Each candidate pair in both directions, with all its shared customers and its similarity."""
-    pairs = candidates
-    for end in "ab":
-        facts = merchants.renamed(**{end: MERCHANT, f"{end}_degree": "degree", f"{end}_hubs": "hubs"})
-        pairs = lookup(pairs, facts, [end], "inner", keys_from=candidates)
-    n_shared = F.col("n_shared")
-    both_ways = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")]
+def _score(pairs: DataFrame, merchants: Measured) -> DataFrame:
+    """The pairs with their shared hubs added to `n_shared`, and with their similarity."""
     return (
-        pairs.withColumn("n_shared", n_shared + F.array_size(F.array_intersect("a_hubs", "b_hubs")))
-        .withColumn("similarity", n_shared / (F.col("a_degree") + F.col("b_degree") - n_shared))
-        .select(F.inline(F.array(*both_ways)), "n_shared", "similarity")
+        describe_nodes(pairs, merchants, "ab", "degree", "hubs")
+        .withColumn("n_shared", F.col("n_shared") + F.array_size(F.array_intersect("a_hubs", "b_hubs")))
+        .select("a", "b", "n_shared", _jaccard(F.col("n_shared")).alias("similarity"))
     )
 
 
-def _keep_best(scored: DataFrame, k: int) -> DataFrame:
-    # Spark applies the limit inside every task before the shuffle, so a merchant with many partners stays cheap.
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
-    return materialize(scored.withColumn("rank", rank).where(F.col("rank") <= k)).rows
+def _jaccard(n_shared: Column) -> Column:
+    return n_shared / (F.col("a_degree") + F.col("b_degree") - n_shared)
 
 
-def _name(best: DataFrame, graph: PaymentGraph) -> DataFrame:
-    named = best
-    for end, name in (("a", "merchant"), ("b", "other_merchant")):
-        named = lookup(named, graph.side(MERCHANT).renamed(**{end: "node", name: "node_id"}), [end], keys_from=best)
-    rank = F.col("rank").cast("bigint").alias("similarity_rank")
-    return named.select("merchant", "other_merchant", "n_shared", "similarity", rank)
+def _keep_best(scored: DataFrame, k: int) -> Measured:
+    # Spark applies the limit inside every task before the shuffle, so a merchant with many partners stays cheap.
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
+    return materialize(scored.withColumn("rank", rank).where(F.col("rank") <= k))

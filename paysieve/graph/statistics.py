@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.graph.network import CUSTOMER, SIDES, attach_ends, count_edges, count_nodes, with_both_ends
+from paysieve.graph.network import SIDES, attach_ends, count_edges, count_nodes, of_neighbour, with_both_ends
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize
 from paysieve.session import concurrently
@@ -17,8 +17,8 @@ def node_stats(payments: DataFrame) -> DataFrame:
     """Per node: degree, payments, frauds, fraud share, and its neighbours that had fraud with somebody else."""
     edges = materialize(count_edges(payments)).rows
     defrauded = materialize(count_nodes(edges.where(F.col("n_fraud") > 0)).select("node_type", "node_id", "n_fraud"))
-    at_neighbour = F.when(F.col("node_type") == CUSTOMER, F.col("merchant_n_fraud")).otherwise(F.col("customer_n_fraud"))
-    nodes = count_nodes(attach_ends(edges, defrauded, "n_fraud"), n_risky=F.count_if(at_neighbour > F.col("n_fraud")))
+    is_risky = of_neighbour("n_fraud") > F.col("n_fraud")
+    nodes = count_nodes(attach_ends(edges, defrauded, "n_fraud"), n_risky_neighbours=F.count_if(is_risky))
     return nodes.select(
         "node_type",
         "node_id",
@@ -26,7 +26,7 @@ def node_stats(payments: DataFrame) -> DataFrame:
         "n_payments",
         "n_fraud",
         F.try_divide("n_fraud", "n_labelled").alias("fraud_share"),
-        F.col("n_risky").alias("n_risky_neighbours"),
+        "n_risky_neighbours",
     )
 
 

@@ -108,7 +108,8 @@ class Vocabulary:
         kind = self.table.schema[source].dataType
         joined = keys = rows.withColumns({name: present(rows, name).cast(kind) for name in results})
         for name, result in results.items():
-            joined = lookup(joined, self.columns[name].renamed(**{name: source, result: target}), [name], keys_from=keys)
+            entries = self.columns[name].renamed(**{name: source, result: target})
+            joined = lookup(joined, entries, [name], keys_from=keys)
         return joined, results
 
 

@@ -69,7 +69,9 @@ def oversample(rows: DataFrame, roles: Roles = PAYMENT_ROLES, seed: int = SEED)
     )
     members = lookup(rows.withColumn("_class", named(roles.label)), short, ["_class"], "left_semi")
     pool = number_rows(members, "_start", by=["_class"], order=[named(roles.key)], n_rows=short.totals["n_rows"])
-    drawn = materialize(pool.join(_deal(short, n_draws, seed), ["_class", "_start"]).drop("_class", "_start"))
+    # The draws grow out of a tiny table, so the optimizer would take them for small enough to broadcast.
+    draws = _deal(short, n_draws, seed).hint("merge")
+    drawn = materialize(pool.join(draws, ["_class", "_start"]).drop("_class", "_start"))
     copies = _repeat(drawn.rows, "copy_no", n_draws).drop("_n_draws")
     return _as_originals(rows).unionByName(copies)
 
@@ -94,15 +96,12 @@ def _deal(short: Measured, n_draws: int, seed: int) -> DataFrame:
         widths.append(widths[-1] * _PARTS)
 
     start, length = F.col("_start"), F.col("_length")
-    spans = short.rows.select("_class", F.lit(0).cast("bigint").alias("_start"), F.col("n").alias("_length"), "_n_draws")
+    spans = short.rows.selectExpr("_class", "0L AS _start", "n AS _length", "_n_draws")
     for width in reversed(widths):
         hit = F.pmod(ticket(seed, f"oversample by {width}", F.col("_class"), start, F.col("_draw")), length)
         offset = hit - hit % width
-        spans = (
-            _repeat(spans, "_draw", n_draws)
-            .groupBy("_class", (start + offset).alias("_start"), F.least(length - offset, F.lit(width)).alias("_length"))
-            .agg(F.count("*").alias("_n_draws"))
-        )
+        part = [(start + offset).alias("_start"), F.least(length - offset, F.lit(width)).alias("_length")]
+        spans = _repeat(spans, "_draw", n_draws).groupBy("_class", *part).agg(F.count("*").alias("_n_draws"))
     return spans.drop("_length")
 
 

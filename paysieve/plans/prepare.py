@@ -6,12 +6,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.operators import imbalance
 from paysieve.operators.classes import NONE, OVERSAMPLE, ClassSizes, check_strategy
 from paysieve.operators.cleaning import cast_label, clean_headers, drop_unlabelled
 from paysieve.operators.imputing import Imputer
+from paysieve.operators.measured import materialize_as_table
 from paysieve.operators.preprocessor import Preprocessor, select_features
 from paysieve.operators.profiling import Profile
 from paysieve.operators.resampling import balance
@@ -95,6 +97,8 @@ def prepare_table(
     By default all rows are used for fitting and are balanced before they are split. Copies of one payment then
     land in both sets, which flatters any model. With `split_first`, fill values and scaler come from the training
     rows alone and only those are balanced; choose it whenever the test set is to measure a model.
+
+    Rows without the key column are given one, but then the draws depend on the order in which they are read.
     """
     check_strategy(strategy)
     spark = rows.sparkSession
@@ -102,27 +106,36 @@ def prepare_table(
     sizes = ClassSizes.count(labelled, roles.label)
     sizes.require_two_classes()
 
-    with Versions.at(spark, output, "prepared").publish() as version:
-        if split_first:
-            labelled = stratified_split(labelled, test_size, roles, seed)
-        fitted = _fit(train_and_test(labelled)[0] if split_first else labelled, labelled, roles)
-        tables, reports, _ = concurrently(
-            spark,
-            lambda: version.write_all(cleaned=fitted.imputer.apply(labelled), encoded=fitted.apply(labelled)),
-            lambda: _report_input(version / "reports", profile, sizes, roles),
-            lambda: fitted.save(version / "fitted"),
-        )
+    learning_rows = labelled
+    if split_first:
+        labelled = stratified_split(labelled, test_size, roles, seed)
+        learning_rows, _ = train_and_test(labelled)
+    imputer = _fit_imputer(learning_rows, roles)
 
-        features = select_features(tables["encoded"], roles)
+    def encode_and_split(version: Folder) -> tuple[Preprocessor, dict[str, DataFrame]]:
+        fitted = Preprocessor.fit(learning_rows, roles, imputer=imputer, categories_from=labelled)
+        encoded, _ = concurrently(
+            spark, lambda: version.write("encoded", fitted.apply(labelled)), lambda: fitted.save(version / "fitted")
+        )
+        features = select_features(encoded, roles)
         if split_first:
-            train, test = (select_features(part, roles) for part in train_and_test(tables["encoded"]))
+            train, test = (select_features(part, roles) for part in train_and_test(encoded))
             train, test = balance(train, strategy, roles, seed), balance(test, NONE)
         else:
-            train, test = train_and_test(stratified_split(balance(features, strategy, roles, seed), test_size, roles, seed))
-        sets = version.write_all(train=train, test=test)
-        counts = marked_union(**sets).groupBy("split", named(roles.label)).count().withColumnRenamed("count", "n_rows")
-        reports["split_sizes"] = (version / "reports").write("split_sizes", counts)
-    return Prepared(version, features=features, fitted=fitted, reports=reports, **tables, **sets)
+            balanced = balance(features, strategy, roles, seed)
+            train, test = train_and_test(stratified_split(balanced, test_size, roles, seed))
+        return fitted, {"encoded": encoded, "features": features, **version.write_all(train=train, test=test)}
+
+    with Versions.at(spark, output, "prepared").publish() as version:
+        (fitted, tables), cleaned, reports = concurrently(
+            spark,
+            lambda: encode_and_split(version),
+            lambda: version.write("cleaned", imputer.apply(labelled)),
+            lambda: (version / "reports").write_all(**_profile_reports(spark, profile), **_class_reports(sizes, roles)),
+        )
+        sets = marked_union(tables["train"], tables["test"]).groupBy("split", named(roles.label))
+        reports["split_sizes"] = (version / "reports").write("split_sizes", sets.agg(F.count("*").alias("n_rows")))
+    return Prepared(version, cleaned, fitted=fitted, reports=reports, **tables)
 
 
 def clean_table(rows: DataFrame, output: str | None = None, roles: Roles = PAYMENT_ROLES) -> DataFrame:
@@ -131,14 +144,15 @@ def clean_table(rows: DataFrame, output: str | None = None, roles: Roles = PAYME
     Publishes the table `cleaned`, which is returned, with the fill values and with reports on the input's shape
     and gaps before any row was dropped.
     """
+    spark = rows.sparkSession
     labelled, profile = _tidy(rows, roles)
     imputer = _fit_imputer(labelled, roles)
-    with Versions.at(rows.sparkSession, output, "cleaned").publish() as version:
+    with Versions.at(spark, output, "cleaned").publish() as version:
         cleaned, *_ = concurrently(
-            version.spark,
+            spark,
             lambda: version.write("cleaned", imputer.apply(labelled)),
             lambda: imputer.save(version / "fitted"),
-            lambda: (version / "reports").write_all(**_profile_reports(version.spark, profile)),
+            lambda: (version / "reports").write_all(**_profile_reports(spark, profile)),
         )
     return cleaned
 
@@ -149,16 +163,16 @@ def publish_features(labelled: DataFrame, output: str | None = None, roles: Role
     The table `features`, its fitted state and its class counts are published as one version, so a reader never
     sees features and state of different runs.
     """
-    rows = select_features(labelled, roles)
-    fitted = Preprocessor.fit(rows, roles)
-    with Versions.at(rows.sparkSession, output, "features").publish() as version:
+    spark, rows = labelled.sparkSession, select_features(labelled, roles)
+    fitted, sizes = concurrently(
+        spark, lambda: Preprocessor.fit(rows, roles), lambda: ClassSizes.count(rows, roles.label)
+    )
+    with Versions.at(spark, output, "features").publish() as version:
         features, *_ = concurrently(
-            version.spark,
+            spark,
             lambda: version.write("features", fitted.apply(rows)),
             lambda: fitted.save(version / "fitted"),
-            lambda: (version / "reports").write(
-                "class_counts", imbalance.class_distribution(ClassSizes.count(rows, roles.label), roles.label)
-            ),
+            lambda: (version / "reports").write("class_counts", imbalance.class_distribution(sizes, roles.label)),
         )
     return features
 
@@ -166,6 +180,8 @@ def publish_features(labelled: DataFrame, output: str | None = None, roles: Role
 def _tidy(rows: DataFrame, roles: Roles) -> tuple[DataFrame, Profile]:
     """The labelled rows without constant columns, and the profile taken before any row was dropped."""
     rows = cast_label(clean_headers(rows), roles.label)
+    if roles.key not in rows.columns:
+        rows = materialize_as_table(rows.select(F.monotonically_increasing_id().alias(roles.key), "*")).rows
     labelled = drop_unlabelled(rows, roles.label)
     profile = Profile.of(rows.drop(roles.key, *BOOKKEEPING), roles.droppable)
     return labelled.drop(*profile.constant), profile
@@ -175,18 +191,13 @@ def _fit_imputer(rows: DataFrame, roles: Roles) -> Imputer:
     return Imputer.fit(rows, rows.drop(roles.key, roles.label, *BOOKKEEPING).columns)
 
 
-def _fit(learning_rows: DataFrame, all_rows: DataFrame, roles: Roles) -> Preprocessor:
-    return Preprocessor.fit(learning_rows, roles, imputer=_fit_imputer(learning_rows, roles), categories_from=all_rows)
-
-
 def _profile_reports(spark: SparkSession, profile: Profile) -> dict[str, DataFrame]:
     return {"profile": profile.shape(spark), "missing_cells": profile.gaps(spark)}
 
 
-def _report_input(folder: Folder, profile: Profile, sizes: ClassSizes, roles: Roles) -> dict[str, DataFrame]:
-    return folder.write_all(
-        **_profile_reports(folder.spark, profile),
-        class_counts=imbalance.class_distribution(sizes, roles.label),
-        imbalance_ratio=imbalance.imbalance_ratio(sizes),
-        balance_comparison=imbalance.balance_comparison(sizes),
-    )
+def _class_reports(sizes: ClassSizes, roles: Roles) -> dict[str, DataFrame]:
+    return {
+        "class_counts": imbalance.class_distribution(sizes, roles.label),
+        "imbalance_ratio": imbalance.imbalance_ratio(sizes),
+        "balance_comparison": imbalance.balance_comparison(sizes),
+    }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +80,22 @@ def refit_scaler(saved: Folder, history: DataFrame, feed: DataFrame, output: str
 
 def transform_feed(saved: Folder, feed: DataFrame, output: str | None = None) -> DataFrame:
     """Publish the features of each payment's latest message under the saved state, and return them."""
-    messages = merging.latest_messages(feed, (*FEATURES, "fraud"))
+    fitted = Preprocessor.load(saved)
+    columns = (*fitted.feature_names, "fraud")
     with Versions.at(saved.spark, output, "transformed").publish() as version:
-        return store_screened(Preprocessor.load(saved).screen(messages), version, "features")
+        return store_screened(merging.latest_messages(feed, columns), fitted.screen, columns, version, "features")
 
 
-def store_screened(screened: DataFrame, version: Folder, name: str) -> DataFrame:
-    """Write screened messages as `name`, and those with unseen values also to `quarantine`, with these values."""
-    stored = version.write(name, screened)
-    version.write("quarantine", stored.where(F.col("status") == UNSEEN).select("message_id", "row_id", "unseen"))
-    return stored
+def store_screened(
+    messages: DataFrame, screen: Callable[[DataFrame], DataFrame], columns: Sequence[str], version: Folder, name: str
+) -> DataFrame:
+    """Write, as `name`, each message's ids with the `status` and `columns` that `screen` gives it.
+
+    Messages with unseen values also go to `quarantine` as they arrived, so they can be replayed after a refit.
+    """
+    screened = screen(materialize(messages).rows.withColumn("message", F.struct("*")))
+    tables = {
+        name: screened.select("message_id", "row_id", "status", *columns),
+        "quarantine": screened.where(F.col("status") == UNSEEN).select("message.*", "unseen"),
+    }
+    return version.write_all(**tables)[name]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import nan_as_null, present
 from paysieve.operators import cleaning
 from paysieve.operators.imputing import Imputer
+from paysieve.queries.profiling import PAYMENTS_SQL
 from paysieve.roles import TEXT_COLUMNS
 from paysieve.sources.folders import Versions
 from paysieve.sources.tables import read_table, small_table
@@ -31,7 +32,7 @@ def drop_null_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_as_null(cleaning.drop_unlabelled(read_table(spark, data_dir, "payments")))
 
 
-LABELLED_PAYMENTS_SQL = "SELECT * REPLACE (if(isnan(amount), NULL, amount) AS amount) FROM payments WHERE fraud IS NOT NULL"
+LABELLED_PAYMENTS_SQL = f"{PAYMENTS_SQL} WHERE fraud IS NOT NULL"
 
 
 def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEADER_FIELDS_SQL = PARSED_LINES_SQL + """
-SELECT file_path, generate_subscripts(names, 1) AS column_no, unnest(raw_names) AS raw_name, unnest(names) AS column_name
+SELECT file_path, generate_subscripts(names, 1) AS column_no,
+       unnest(raw_names) AS raw_name, unnest(names) AS column_name
 FROM headers
 """
 

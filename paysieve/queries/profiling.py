@@ -12,9 +12,10 @@ from paysieve.operators.profiling import Profile
 from paysieve.roles import CATEGORICAL, PAYMENT_COLUMNS, TEXT_COLUMNS, ZIP_CODES
 from paysieve.sources.tables import read_table
 
-PAYMENT_CELLS_SQL = """
-SELECT column_name, value
-FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * EXCLUDE (row_id) REPLACE (if(isnan(amount), NULL, amount) AS amount) FROM payments))
+PAYMENTS_SQL = "SELECT * REPLACE (if(isnan(amount), NULL, amount) AS amount) FROM payments"
+
+PAYMENT_CELLS_SQL = f"""
+SELECT column_name, value FROM (SELECT COLUMNS(* EXCLUDE (row_id))::VARCHAR FROM ({PAYMENTS_SQL}))
 UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 """
 
@@ -55,9 +56,8 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.distinct_counts(read_table(spark, data_dir, "payments"), PAYMENT_COLUMNS)
 
 
-DISTINCT_COUNTS_SQL = """
-UNPIVOT (SELECT count(DISTINCT COLUMNS(* EXCLUDE (row_id)))
-         FROM (SELECT * REPLACE (if(isnan(amount), NULL, amount) AS amount) FROM payments))
+DISTINCT_COUNTS_SQL = f"""
+UNPIVOT (SELECT count(DISTINCT COLUMNS(* EXCLUDE (row_id))) FROM ({PAYMENTS_SQL}))
 ON COLUMNS(*) INTO NAME column_name VALUE n_distinct
 """
 

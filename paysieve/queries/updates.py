@@ -12,7 +12,7 @@ from paysieve.operators.scaling import Scaler
 from paysieve.plans import refresh
 from paysieve.queries.cleaning import LABELLED_PAYMENTS_SQL, median_filled_sql, mode_filled_sql
 from paysieve.queries.features import features_sql
-from paysieve.queries.profiling import LATEST_MESSAGES_SQL
+from paysieve.queries.profiling import LATEST_MESSAGES_SQL, PAYMENTS_SQL
 from paysieve.roles import CATEGORICAL, FEATURES, NUMERIC, PAYMENT_COLUMNS, TEXT_COLUMNS
 from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.tables import read_table
@@ -37,8 +37,8 @@ def saved_scaler(root: Folder, data_dir: str) -> Folder:
 
 def upsert_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new and corrected payments from the feed into a stored copy of the history; safe to repeat."""
-    merged = refresh.upsert(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_feed"), output)
-    return merged.select("row_id", "action", "message_id", *PAYMENT_COLUMNS)
+    payments, feed = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "payment_feed")
+    return refresh.upsert(payments, feed, output).select("row_id", "action", "message_id", *PAYMENT_COLUMNS)
 
 
 MERGED_PAYMENTS_SQL = f"""
@@ -46,7 +46,7 @@ SELECT row_id, if(row_id IN (SELECT row_id FROM payments), 'updated', 'inserted'
        * EXCLUDE (row_id, sent_at)
 FROM ({LATEST_MESSAGES_SQL})
 UNION ALL BY NAME
-SELECT 'kept' AS action, * REPLACE (if(isnan(amount), NULL, amount) AS amount) FROM payments ANTI JOIN payment_feed USING (row_id)
+SELECT 'kept' AS action, * FROM ({PAYMENTS_SQL}) ANTI JOIN payment_feed USING (row_id)
 """
 
 
@@ -127,7 +127,8 @@ FROM amounts WINDOW so_far AS (ORDER BY since NULLS FIRST) QUALIFY since IS NOT
 def screened_sql(messages: str) -> str:
     """The rows of the query `messages` with `status` and the features that the labelled payments' state gives."""
     filled = f"{mode_filled_sql('labelled', *CATEGORICAL)}, {median_filled_sql('labelled', 'amount')}"
-    codes = [f"list_position((SELECT list_sort(list(DISTINCT {c})) FROM history), {c}) - 1" for c in CATEGORICAL]
+    position = "list_position((SELECT list_sort(list_distinct(list({0}))) FROM history), {0}) - 1"
+    codes = [position.format(name) for name in CATEGORICAL]
     known = " AND ".join(f"({name} IS NULL OR {code} IS NOT NULL)" for name, code in zip(CATEGORICAL, codes))
     scale = "SELECT if(min(amount) = max(amount), 1, stddev_pop(amount)) FROM history"
     features = [*codes, f"(amount - (SELECT avg(amount) FROM history)) / ({scale})"]

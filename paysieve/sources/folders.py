@@ -110,18 +110,22 @@ class Versions:
         """The versions at `path`, or in a fresh folder named after `purpose` if there is no path."""
         return cls(Folder.at(spark, path, purpose))
 
+    def newest_first(self) -> Iterator[tuple[int, Folder]]:
+        """The complete versions with their numbers. Markers are looked up only as far back as the caller reads."""
+        for name in sorted((path.rpartition("/")[2] for path in self.root.glob("v[0-9]*-*")), reverse=True):
+            if (self.root / name).glob(_MARKER):
+                yield int(name[1:].partition("-")[0]), self.root / name
+
     def published(self) -> dict[int, Folder]:
-        """The complete versions by number, oldest first."""
-        names = sorted(marker.split("/")[-2] for marker in self.root.glob(f"v[0-9]*-*/{_MARKER}"))
-        return {int(name[1:].partition("-")[0]): self.root / name for name in names}
+        """All complete versions by number, oldest first."""
+        return dict(reversed(list(self.newest_first())))
 
-    def has(self, number: int) -> bool:
-        """Whether version `number` is complete."""
-        return bool(self.root.glob(f"v{number:010d}-*/{_MARKER}"))
+    def next_number(self) -> int:
+        return next((number + 1 for number, _ in self.newest_first()), 0)
 
     def latest(self) -> Folder | None:
         """The newest complete version, if there is one."""
-        return next(reversed(self.published().values()), None)
+        return next((version for _, version in self.newest_first()), None)
 
     def current(self) -> Folder:
         """The newest complete version, which must exist."""
@@ -134,7 +138,7 @@ class Versions:
     def publish(self, number: int | None = None) -> Iterator[Folder]:
         """Yield an empty folder that becomes version `number`, by default the next, if the block succeeds."""
         if number is None:
-            number = max(self.published(), default=-1) + 1
+            number = self.next_number()
         version = self.root / f"v{number:010d}-{uuid.uuid4().hex[:12]}"
         yield version
         version.touch(_MARKER)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named
 from paysieve.functions.csv_text import BOOLEAN_TOKENS, as_integer, as_number, field_texts, unless_missing
 from paysieve.operators.cleaning import check_names
 from paysieve.sources.delivery import Delivery
@@ -45,8 +44,11 @@ def read_inferred(delivery: Delivery) -> DataFrame:
     complaint = F.format_string("Line %d of %s is badly quoted or has too many fields.", "line_no", "file_path")
     checked = F.when(F.array_size("fields") <= len(names), F.col("fields")).otherwise(F.raise_error(complaint))
     lines = delivery.numbered_data_lines().withColumn("fields", fields).withColumn("fields", checked)
-    texts = lines.select("row_id", "file_path", *[unless_missing(F.get("fields", i)).alias(n) for i, n in enumerate(names)])
-    return texts.withColumns({name: named(name).cast(types.get(no, "double")) for no, name in enumerate(names, 1)})
+    columns = [
+        unless_missing(F.get("fields", place)).cast(types.get(place + 1, "double")).alias(name)
+        for place, name in enumerate(names)
+    ]
+    return lines.select("row_id", "file_path", *columns)
 
 
 def _tally(delivery: Delivery, *by: str) -> DataFrame:

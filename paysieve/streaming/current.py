@@ -28,7 +28,9 @@ class CurrentPayments(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, feed: DataFrame, folder: Folder, columns: Sequence[str] = PAYMENT_COLUMNS, compact_after: int = 50):
+    def __init__(
+        self, feed: DataFrame, folder: Folder, columns: Sequence[str] = PAYMENT_COLUMNS, compact_after: int = 50
+    ):
         latest = F.max_by(F.struct("message_id", *columns), F.struct(*SENDING_ORDER))
         states = (
             distinct_messages(feed, "row_id", "sent_at", *columns)
@@ -60,7 +62,7 @@ class CurrentPayments(StreamJob):
     def _layers(self) -> tuple[Folder | None, list[Folder]]:
         """The last version that has a snapshot, and the versions after it."""
         later: list[Folder] = []
-        for version in reversed(self.versions.published().values()):
+        for _, version in self.versions.newest_first():
             if version.glob("snapshot"):
                 return version, later
             later.append(version)
@@ -81,8 +83,8 @@ class ClassBalance(CurrentPayments):
     with more than one message can have one, and only those are looked up.
     """
 
-    def __init__(self, feed: DataFrame, folder: Folder, compact_after: int = 50):
-        super().__init__(feed, folder, ("step", "fraud"), compact_after)
+    def __init__(self, feed: DataFrame, folder: Folder):
+        super().__init__(feed, folder, ("step", "fraud"))
 
     def on_changes(self, changes: DataFrame, version: Folder) -> None:
         counts = _count_by_day(changes, 1)

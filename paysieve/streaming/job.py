@@ -40,7 +40,7 @@ def distinct_messages(feed: DataFrame, *columns: str, key: str = "message_id") -
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batches are published in `folder`, each as the version with the batch's number.
+    """A stream whose micro-batches are published in `folder`, as the versions 1, 2, 3 and so on.
 
     After a stop, Spark repeats the last batch under the same number. It is then either published already and
     skipped, or was never visible and is written afresh. So a job built on the same folder resumes without losing
@@ -71,14 +71,18 @@ class StreamJob(ABC):
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
+        # If nothing has ever arrived, an empty version 0 gives the result its columns.
+        spark, schema = self._stream.sparkSession, self._stream.schema
+        self.versions.publish_once(lambda version: self.write(spark.createDataFrame([], schema), version))
         return self.result()
 
     def appended(self, name: str) -> DataFrame:
         """The table `name` of all batches together."""
         return read_together(list(self.versions.published().values()) or [self.versions.current()], name)
 
-    def _publish(self, batch: DataFrame, number: int) -> None:
-        if self.versions.has(number):
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        if number < self.versions.next_number():
             # The state of a repeated batch is rebuilt only if its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return

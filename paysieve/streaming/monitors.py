@@ -40,7 +40,8 @@ class MissingCells(Monitor):
             .agg(F.count("*").alias("n_messages"), *[F.count_if(named(name).isNull()).alias(name) for name in columns])
         )
         gaps = cells(daily, columns, "bigint", ["sent_date", "n_messages"]).where(F.col("value") > 0)
-        super().__init__(gaps.select("sent_date", "column_name", F.col("value").alias("n_missing"), "n_messages"), folder)
+        report = gaps.select("sent_date", "column_name", F.col("value").alias("n_missing"), "n_messages")
+        super().__init__(report, folder)
 
 
 class AmountDrift(Monitor):
@@ -57,7 +58,8 @@ class AmountDrift(Monitor):
             .groupBy(F.window("sent_at", f"{days} days", "1 day"))
             .agg(F.count(z).alias("n"), F.avg(z).alias("mean_z"), F.sqrt(population_variance(z)).alias("std_z"))
         )
-        super().__init__(windows.select(F.to_date("window.start").alias("window_start"), "n", "mean_z", "std_z"), folder)
+        report = windows.select(F.to_date("window.start").alias("window_start"), "n", "mean_z", "std_z")
+        super().__init__(report, folder)
 
 
 class UnseenValues(Monitor):

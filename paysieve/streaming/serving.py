@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paysieve.models.classifier import FraudModel
-from paysieve.operators.measured import materialize
-from paysieve.operators.preprocessor import Preprocessor, withhold_unseen
+from paysieve.operators.preprocessor import Preprocessor
 from paysieve.plans.refresh import store_screened
 from paysieve.sources.folders import Folder
 from paysieve.streaming.job import StreamJob, distinct_messages
@@ -20,10 +19,10 @@ class FeatureStream(StreamJob):
         self._fitted = fitted
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        store_screened(self._fitted.screen(materialize(batch).rows), version, "features")
+        store_screened(batch, self._fitted.screen, self._fitted.feature_names, version, "features")
 
     def result(self) -> DataFrame:
-        return self.appended("features").select("message_id", "row_id", "status", *self._fitted.feature_names)
+        return self.appended("features")
 
 
 class ScoreStream(StreamJob):
@@ -34,8 +33,7 @@ class ScoreStream(StreamJob):
         self._model = model
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        scored = withhold_unseen(self._model.score(materialize(batch).rows), ["score"])
-        store_screened(scored.select("message_id", "row_id", "status", "score", "unseen"), version, "scores")
+        store_screened(batch, self._model.screen, ["score"], version, "scores")
 
     def result(self) -> DataFrame:
-        return self.appended("scores").drop("unseen")
+        return self.appended("scores")

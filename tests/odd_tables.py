@@ -118,9 +118,12 @@ def write_odd_tables(folder: Path) -> str:
 
     row_ids = [-(2**63), 2**63 - 1, *range(300)]
     addressed = [*row_ids[:20], *range(1000, 1040), *[1000] * 30]
-    feed = [{"message_id": i, "row_id": rng.choice(addressed), "sent_at": moment(), **payment("new")} for i in range(150)]
+    reviewed = [*addressed, 5000]
+    feed = [
+        {"message_id": i, "row_id": rng.choice(addressed), "sent_at": moment(), **payment("new")} for i in range(150)
+    ]
     verdicts = [
-        {"verdict_id": i, "row_id": rng.choice([*addressed, 5000]), "fraud": rng.choice([None, 0, 1]), "decided_at": moment()}
+        {"verdict_id": i, "row_id": rng.choice(reviewed), "fraud": rng.choice([None, 0, 1]), "decided_at": moment()}
         for i in range(80)
     ]
     lines = [

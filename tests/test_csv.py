@@ -41,7 +41,8 @@ def test_every_short_line_splits_as_it_does_by_hand(spark):
 
 def test_lines_are_typed_or_rejected_with_the_first_reason(spark):
     lines = [("a.csv", line_no, text) for line_no, text in enumerate([HEADER, *ODD_LINES[:11]], 1)]
-    checked = check_lines(Delivery.from_lines(small_table(spark, lines, "file_path string, line_no bigint, line_text string")))
+    table = small_table(spark, lines, "file_path string, line_no bigint, line_text string")
+    checked = check_lines(Delivery.from_lines(table))
     assert records(valid_rows(checked).drop("row_id", "file_path")) == [
         (1, "C1", "2", "F", 7, "M1", 7, "home, garden", 10.5, 0),
         (2, "C2", "3", "M", 7, "M2", 8, "kids' toys", -0.5, 1),
@@ -63,7 +64,8 @@ def test_lines_are_typed_or_rejected_with_the_first_reason(spark):
 def test_files_read_in_many_blocks_keep_their_line_numbers(spark, tmp_path, either_scale, ending):
     files = {"deep/er/long.csv": [""] * 700 + [f"line {i}" for i in range(500)], "short.csv": ["only"]}
     folder = write_files(tmp_path / "in [box]", files, ending)
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}), open_delivery(spark, folder) as delivery:
+    tiny_blocks = default_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"})
+    with tiny_blocks, open_delivery(spark, folder) as delivery:
         expected = [(name, line_no, text) for name, lines in files.items() for line_no, text in enumerate(lines, 1)]
         assert_same_rows(delivery.lines, expected)
         headers = delivery.files.rows.select("header_no", "header_text", "n_data_lines")

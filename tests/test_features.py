@@ -52,7 +52,7 @@ def test_scaler_rejects_infinite_values(spark, values):
 
 @pytest.mark.parametrize("history", [[], [0.1] * 3, [1e9, 1e9 + 1]])
 def test_each_daily_scaler_equals_a_fresh_fit(spark, history):
-    days = {date(2024, 7, 1): [None], date(2024, 7, 2): [0.1] * 7, date(2024, 7, 3): [NAN], date(2024, 7, 9): [2.0, 5.0]}
+    days = {date(2024, 7, day): amounts for day, amounts in [(1, [None]), (2, [0.1] * 7), (3, [NAN]), (9, [2.0, 5.0])]}
 
     def fit(amounts):
         return Scaler.fit(small_table(spark, zip(amounts), "amount double"), ["amount"])

@@ -108,14 +108,18 @@ def test_splitting_first_keeps_the_test_set_out_of_fitting_and_balancing(spark,
 
 
 def test_constant_columns_are_judged_before_rows_are_dropped_and_fill_values_after(spark):
-    rows = [(1, 7, 7, 1.0, 0.0), (2, None, 7, None, 1.9), (3, 8, None, 99.0, None)]
-    table = small_table(spark, rows, "row_id bigint, zipcodeori bigint, zipmerchant bigint, amount double, fraud double")
-    assert records(clean_table(table)) == [(1, 7, 1.0, 0), (2, 7, 1.0, 1)]
+    rows = [(7, 7, 1.0, 0.0), (None, 7, None, 1.9), (8, None, 99.0, None)]
+    cleaned = clean_table(small_table(spark, rows, "zipcodeori int, zipmerchant int, amount double, fraud double"))
+    assert records(cleaned) == [(0, 7, 1.0, 0), (1, 7, 1.0, 1)]
 
 
 @pytest.mark.parametrize(
     "labels, strategy, complaint",
-    [([0, 0, 1, 1], "smote", "strategy"), ([0, 0, None], "oversample", "two classes"), ([0] * 9 + [1] * 2, "undersample", "too small")],
+    [
+        ([0, 0, 1, 1], "smote", "strategy"),
+        ([0, 0, None], "oversample", "two classes"),
+        ([0] * 9 + [1] * 2, "undersample", "too small"),
+    ],
 )
 def test_a_rejected_run_publishes_nothing(spark, tmp_path, labels, strategy, complaint):
     with pytest.raises(ValueError, match=complaint):

@@ -65,16 +65,18 @@ def test_changes_are_folded_into_snapshots(spark, odd_dir, tmp_path):
         feed = stream_feed(spark, deliver(odd_dir, tmp_path / "inbox", piece, 4))
         job = CurrentPayments(feed, Folder(spark, str(tmp_path / "output")), compact_after=2)
         table = job.catch_up()
-    assert [number for number, version in job.versions.published().items() if version.glob("snapshot")] == [0, 2]
+    assert [number for number, version in job.versions.published().items() if version.glob("snapshot")] == [1, 3]
     assert_matches_sql(table, odd_dir, streams.CURRENT_PAYMENTS_SQL)
 
 
 def test_each_arriving_file_is_staged_once(spark, odd_dir, tmp_path, monkeypatch):
     files = list(ODD_FILES.items())
-    source, output = write_files(tmp_path / "inbox", dict(files[:1])), str(tmp_path / "output")
+    source, output = write_files(tmp_path / "inbox", {"notes.txt": ["nothing yet"]}), str(tmp_path / "output")
+    job = CsvIngest(source, Folder(spark, output))
+    assert job.catch_up().isEmpty()
+    write_files(tmp_path / "inbox", dict(files[:1]))
     main(["ingest", source, output])
     write_files(tmp_path / "inbox", dict(files[1:4]))
-    job = CsvIngest(source, Folder(spark, output))
     run_and_stop(job.catch_up, monkeypatch, after_publishing=False)
     run_and_stop(job.catch_up, monkeypatch, after_publishing=True)
     write_files(tmp_path / "inbox", dict(files[4:]))
