@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import present
-from paysieve.graph.network import CUSTOMER, MERCHANT, SIDES, count_edges
+from paysieve.graph.network import CUSTOMER, MERCHANT, SIDES, count_edges, has_both_ends
 from paysieve.operators.measured import materialize
 from paysieve.session import concurrently
 from paysieve.sources.folders import Folder, Versions, literal_path
@@ -38,7 +38,7 @@ def export_graph(payments: DataFrame, output: str | None = None) -> DataFrame:
     with Versions.at(payments.sparkSession, output, "graph").publish() as version:
         concurrently(
             version.spark,
-            partial(version.write, "incomplete_payments", payments.where(F.isnull(CUSTOMER) | F.isnull(MERCHANT))),
+            partial(version.write, "incomplete_payments", payments.where(~has_both_ends())),
             *[partial(_write_csv, rows, version / name) for name, rows in files.items()],
         )
     # An identifier may hold a line break. It may also be empty, which the reader takes for null.

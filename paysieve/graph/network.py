@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import RepeatedLookup, lookup
-from paysieve.operators.measured import Measured, materialize
+from paysieve.operators.measured import Measured, materialize, materialize_in_parts
 from paysieve.operators.running import number_rows
 
 CUSTOMER, MERCHANT = "customer", "merchant"
@@ -18,14 +18,14 @@ SIDES = (CUSTOMER, MERCHANT)
 OTHER_SIDE = {CUSTOMER: MERCHANT, MERCHANT: CUSTOMER}
 
 
-def with_both_ends(payments: DataFrame) -> DataFrame:
-    """The payments that name a customer and a merchant. Identifiers are never filled."""
-    return payments.where(F.isnotnull(CUSTOMER) & F.isnotnull(MERCHANT))
+def has_both_ends() -> Column:
+    """Whether a payment names a customer and a merchant, and so is part of the graph. Neither is ever filled."""
+    return F.isnotnull(CUSTOMER) & F.isnotnull(MERCHANT)
 
 
 def count_edges(payments: DataFrame, **more: Column) -> DataFrame:
     """One row per customer and merchant that deal with each other: n_payments, n_fraud, n_labelled and `more`."""
-    return with_both_ends(payments).groupBy(*SIDES).agg(
+    return payments.where(has_both_ends()).groupBy(*SIDES).agg(
         F.count("*").alias("n_payments"),
         F.count_if(F.col("fraud") == 1).alias("n_fraud"),
         F.count("fraud").alias("n_labelled"),
@@ -43,12 +43,17 @@ def count_nodes(edges: DataFrame, **more: Column) -> DataFrame:
     )
 
 
+def store_nodes(nodes: DataFrame, **totals: Column) -> Measured:
+    """Materialize a table keyed by node_type and node_id. The merchants often fit a broadcast on their own."""
+    return materialize_in_parts(nodes, "node_type", SIDES, **totals)
+
+
 def attach_ends(rows: DataFrame, nodes: Measured, *columns: str) -> DataFrame:
-    """Add `customer_<column>` and `merchant_<column>` from a table keyed by node_type and node_id."""
+    """Add `customer_<column>` and `merchant_<column>` from a result of `store_nodes`."""
     joined = rows
     for side in SIDES:
         facts = [F.col(name).alias(f"{side}_{name}") for name in columns]
-        own = nodes.where(F.col("node_type") == side).select(F.col("node_id").alias(side), *facts)
+        own = nodes.part("node_type", side).select(F.col("node_id").alias(side), *facts)
         joined = lookup(joined, own, [side], keys_from=rows)
     return joined
 
@@ -93,8 +98,7 @@ class PaymentGraph:
         counted = materialize(count_nodes(pairs))
         numbered = number_rows(counted.rows, "node", by=["node_type"], order=["node_id"], n_rows=counted.n_rows)
         node = 2 * F.col("node") + (F.col("node_type") == MERCHANT).cast("bigint")
-        sizes = {side: F.count_if(F.col("node_type") == side) for side in SIDES}
-        nodes = materialize(numbered.withColumn("node", node), total_weight=F.sum("n_payments"), **sizes)
+        nodes = store_nodes(numbered.withColumn("node", node), total_weight=F.sum("n_payments"))
         edges = attach_ends(pairs, nodes, "node").select(
             *[F.col(f"{side}_node").alias(side) for side in SIDES], F.col("n_payments").alias("weight")
         )
@@ -102,7 +106,7 @@ class PaymentGraph:
 
     def side(self, side: str) -> Measured:
         """The customers or the merchants."""
-        return replace(self.nodes.where(F.col("node_type") == side), n_rows=self.nodes.totals[side])
+        return self.nodes.part("node_type", side)
 
     def with_names(self, results: DataFrame) -> DataFrame:
         """Every node with the columns of `results`, a narrow table with at most one row per `node`."""

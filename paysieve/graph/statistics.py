@@ -7,7 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.graph.network import SIDES, attach_ends, count_edges, count_nodes, of_neighbour, with_both_ends
+from paysieve.graph.network import (
+    SIDES,
+    attach_ends,
+    count_edges,
+    count_nodes,
+    has_both_ends,
+    of_neighbour,
+    store_nodes,
+)
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize
 from paysieve.session import concurrently
@@ -16,7 +24,7 @@ from paysieve.session import concurrently
 def node_stats(payments: DataFrame) -> DataFrame:
     """Per node: degree, payments, frauds, fraud share, and its neighbours that had fraud with somebody else."""
     edges = materialize(count_edges(payments)).rows
-    defrauded = materialize(count_nodes(edges.where(F.col("n_fraud") > 0)).select("node_type", "node_id", "n_fraud"))
+    defrauded = store_nodes(count_nodes(edges.where(F.col("n_fraud") > 0)).select("node_type", "node_id", "n_fraud"))
     is_risky = of_neighbour("n_fraud") > F.col("n_fraud")
     nodes = count_nodes(attach_ends(edges, defrauded, "n_fraud"), n_risky_neighbours=F.count_if(is_risky))
     return nodes.select(
@@ -35,7 +43,7 @@ def features_before_day(payments: DataFrame) -> DataFrame:
 
     Payments are first counted per node and day, so a window sees at most one row per day however busy its node.
     """
-    dated = with_both_ends(payments).where(F.isnotnull("step")).select("row_id", "step", *SIDES, "fraud")
+    dated = payments.where(has_both_ends() & F.isnotnull("step")).select("row_id", "step", *SIDES, "fraud")
     first_meetings = materialize(dated.groupBy(*SIDES).agg(F.min("step").alias("step"))).rows
     standings = concurrently(payments.sparkSession, *[partial(_standing, dated, first_meetings, s) for s in SIDES])
     featured = dated

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import cells, existing, named, present
 from paysieve.operators.joins import lookup
-from paysieve.operators.measured import Measured, materialize, variable_bytes
+from paysieve.operators.measured import Measured, materialize, materialize_in_parts
 from paysieve.operators.running import number_rows
 from paysieve.sources.folders import Folder
 
@@ -40,16 +40,8 @@ class Vocabulary:
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """The vocabulary of `columns` that a table of (column_name, value, code) spells out."""
-        owners = {name: F.col("column_name") == name for name in columns}
-        sizes = {f"bytes of {name}": F.sum(F.when(owner, variable_bytes(table))) for name, owner in owners.items()}
-        counts = {f"values of {name}": F.count_if(owner) for name, owner in owners.items()}
-        codes = materialize(table, **sizes, **counts)
-
-        def part(name: str) -> Measured:
-            own_codes = codes.rows.where(owners[name]).select("value", "code")
-            return Measured(own_codes, codes.totals[f"values of {name}"], codes.totals[f"bytes of {name}"] or 0)
-
-        return cls(codes.rows, {name: part(name) for name in columns})
+        codes = materialize_in_parts(table, "column_name", columns)
+        return cls(codes.rows, {name: codes.part("column_name", name).select("value", "code") for name in columns})
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each value with its code, in place. The job fails on a value that has none."""

@@ -18,6 +18,8 @@ from paysieve.functions.columns import (
     whole_quotient,
 )
 from paysieve.operators.classes import NONE, OVERSAMPLE, STRATEGIES, UNDERSAMPLE, ClassSizes
+from paysieve.operators.joins import lookup
+from paysieve.operators.measured import materialize
 from paysieve.operators.medians import exact_medians
 from paysieve.operators.running import number_rows
 from paysieve.operators.splitting import TEST, TRAIN, count_test_rows
@@ -129,9 +131,9 @@ def imbalance_by_day(rows: DataFrame, day: str = "step", label: str = PAYMENT_RO
 
 def amount_profile(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: present and missing amounts, and their exact median, mean and population deviation."""
-    amount = F.col("amount")
+    amounts, amount = nan_as_null(rows.select(*by, "amount")), F.col("amount")
     spread = F.sqrt(population_variance(amount))
-    profile = exact_medians(nan_as_null(rows), by, "amount", mean_amount=F.avg(amount), std_amount=spread)
-    return profile.select(
+    moments = materialize(amounts.groupBy(*by).agg(F.avg(amount).alias("mean_amount"), spread.alias("std_amount")))
+    return lookup(moments.rows, exact_medians(amounts, by, "amount"), by).select(
         *by, "n_present", "n_missing", F.col("median").alias("median_amount"), "mean_amount", "std_amount"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from paysieve.functions.columns import cells, is_numeric, present
 from paysieve.operators.medians import exact_medians
-from paysieve.operators.sketches import QUANTILE_ACCURACY
+from paysieve.operators.sketches import estimate_medians
 from paysieve.session import concurrently
 from paysieve.sources.folders import Folder
 from paysieve.sources.tables import small_table
@@ -42,7 +42,7 @@ class Imputer:
         """Learn a fill value for each text, boolean or numeric column; columns of other types are left alone.
 
         Ties for the commonest value go to the smallest. With `exact=False`, medians take one pass instead of
-        two and may be off by 0.01% of the values in rank.
+        two and may be off by 0.05% of the values in rank.
         """
         numbers = [name for name in columns if is_numeric(rows, name)]
         texts = [name for name in columns if isinstance(rows.schema[name].dataType, (T.StringType, T.BooleanType))]
@@ -84,13 +84,11 @@ def _modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Fill]:
 def _medians(rows: DataFrame, columns: Sequence[str], exact: bool) -> dict[str, Fill]:
     fills = {name: Fill(name, "median") for name in columns}
     if columns:
-        values = cells(rows, columns, "double")
         if exact:
-            medians = exact_medians(values, ["column_name"], "value").select("column_name", "n_missing", "median")
+            medians = exact_medians(cells(rows, columns, "double"), ["column_name"], "value").rows
         else:
-            estimate = F.percentile_approx("value", 0.5, QUANTILE_ACCURACY)
-            medians = values.groupBy("column_name").agg(F.count_if(F.isnull("value")), estimate)
-        for name, missing, median in medians.collect():
+            medians = estimate_medians(rows, columns)
+        for name, missing, median in medians.select("column_name", "n_missing", "median").collect():
             fills[name] = Fill(name, "median", missing, number_value=median)
     return fills
 

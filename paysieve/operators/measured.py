@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -55,6 +55,11 @@ class Measured:
     def where(self, condition: Column) -> Measured:
         return self.bounding(self.rows.where(condition))
 
+    def part(self, column: str, value: str) -> Measured:
+        """The rows with `value` in `column`, with bounds of their own; see `materialize_in_parts`."""
+        n_rows, size = self.totals[f"rows of {value}"], self.totals[f"bytes of {value}"]
+        return Measured(self.rows.where(F.col(column) == value), n_rows, size or 0)
+
     def renamed(self, /, **sources: str) -> Measured:
         """Only the given columns, each under its keyword."""
         return self.select(*[F.col(source).alias(name) for name, source in sources.items()])
@@ -67,6 +72,14 @@ def materialize(rows: DataFrame, /, **totals: Column) -> Measured:
     return _measured(observed.checkpoint(), observation)
 
 
+def materialize_in_parts(rows: DataFrame, column: str, values: Iterable[str], /, **totals: Column) -> Measured:
+    """`materialize` that measures the rows of each value too, so a small part of a large table can be broadcast."""
+    for value in values:
+        totals[f"rows of {value}"] = F.count_if(F.col(column) == value)
+        totals[f"bytes of {value}"] = F.sum(F.when(F.col(column) == value, _variable_bytes(rows)))
+    return materialize(rows, **totals)
+
+
 def materialize_as_table(rows: DataFrame, /, **totals: Column) -> Measured:
     """Like `materialize`, but as Parquet.
 
@@ -77,7 +90,7 @@ def materialize_as_table(rows: DataFrame, /, **totals: Column) -> Measured:
     return _measured(Folder.scratch(rows.sparkSession).write("rows", observed), observation)
 
 
-def variable_bytes(rows: DataFrame) -> Column:
+def _variable_bytes(rows: DataFrame) -> Column:
     """What each row's values of varying length take."""
     varying = [column for column in rows.schema if not isinstance(column.dataType, _FIXED_WIDTH)]
     sizes = [F.coalesce(_length(named(column.name), column.dataType), F.lit(0)) for column in varying]
@@ -95,7 +108,7 @@ def _length(value: Column, kind: T.DataType) -> Column:
 
 def _observe(rows: DataFrame, totals: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    metrics = {"_n_rows": F.count("*"), "_variable_bytes": F.sum(variable_bytes(rows)), **totals}
+    metrics = {"_n_rows": F.count("*"), "_variable_bytes": F.sum(_variable_bytes(rows)), **totals}
     return rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), observation
 
 

@@ -2,52 +2,74 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import lookup
-from paysieve.operators.measured import materialize
+from paysieve.operators.measured import Measured, materialize
 from paysieve.operators.running import running_total
 
-# The sketch misses a rank by at most 1/_ACCURACY of the values, so these quantiles surely enclose the median.
-_ACCURACY = 5_000
-_BRACKET = (0.5 - 3 / _ACCURACY, 0.5 + 3 / _ACCURACY)
-_BRACKET_SHARE = 8 / _ACCURACY
+# Values within 0.4% of each other share a bucket. All doubles together fill fewer than a million buckets.
+_BUCKETS_PER_LOG = 256
+# Lifts the logarithm of the smallest double above 0.
+_LOG_OFFSET = 750
 
 
-def exact_medians(rows: DataFrame, by: Sequence[str], value: str, **summaries: Column) -> DataFrame:
-    """One row per group: `by`, n_present, n_missing, median, and any further aggregates in `summaries`.
+def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
+    """One row per group: `by`, n_present, n_missing and median.
 
     Null values are missing. An even count takes the mean of the middle two, and a group without values gets
-    null. The `by` columns must not be null, and `value` must not be NaN.
+    null. The `by` columns must not be null, and `value` must be a double other than NaN.
 
-    The first pass brackets each median with a quantile sketch. The second moves every value outside the bracket
-    to its nearer end. That leaves the median where it is, while a partial count by value now shrinks the data
-    over 600 times before anything is shuffled.
+    The first pass counts the values in buckets and so finds the narrow range that holds the middle. Unless that
+    range is a single value, a second pass counts the values inside it, and only these are put in order. Both
+    passes count before they shuffle, so neither a huge group nor a very common value burdens one task.
     """
-    number = F.col(value)
-    groups = materialize(
-        rows.groupBy(*by).agg(
-            F.count(number).alias("n_present"),
-            F.count_if(number.isNull()).alias("n_missing"),
-            F.percentile_approx(number, list(_BRACKET), _ACCURACY).alias("_bracket"),
-            *[summary.alias(name) for name, summary in summaries.items()],
-        ),
-        n_values=F.sum("n_present"),
-    )
-    brackets = groups.select(*by, "n_present", F.col("_bracket")[0].alias("_low"), F.col("_bracket")[1].alias("_high"))
+    number, low, high = F.col(value), F.col("_low"), F.col("_high")
+    groups = materialize(_middle_ranges(rows, by, number), n_undecided=F.sum(F.when(low < high, F.col("_inside"))))
+    if not groups.totals["n_undecided"]:
+        return groups.select(*by, "n_present", "n_missing", low.alias("median"))
+
     tallies = (
-        lookup(rows.where(number.isNotNull()).select(*by, value), brackets, by, "inner")
-        .groupBy(*by, "n_present", F.least(F.greatest(number, "_low"), "_high").alias(value))
+        lookup(rows.select(*by, value), groups.where(low < high), by, "inner")
+        .where(number.between(low, high))
+        .groupBy(*by, "n_present", "_below", value)
         .count()
     )
-    n_tallies = math.ceil((groups.totals["n_values"] or 0) * _BRACKET_SHARE) + 4 * groups.n_rows
-    ranked = running_total(tallies, "_rank", F.col("count"), by=by, order=[value], n_rows=n_tallies)
+    ranked = running_total(tallies, "_rank", F.col("count"), by=by, order=[value], n_rows=groups.totals["n_undecided"])
+    lower, upper = _middle_two(F.col("_below") + F.col("_rank"), F.col("n_present"), number, number)
+    middles = ranked.groupBy(*by).agg(F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2).alias("median"))
+    completed = lookup(groups.rows, groups.bounding(middles), by).withColumn("median", F.coalesce("median", low))
+    return groups.bounding(completed.select(*by, "n_present", "n_missing", "median"))
+
+
+def _middle_ranges(rows: DataFrame, by: Sequence[str], number: Column) -> DataFrame:
+    """Per group: its counts, a range `_low` to `_high` with the middle, and the values `_below` and `_inside` it."""
+    magnitude = F.floor((F.log(F.abs(number)) + _LOG_OFFSET) * _BUCKETS_PER_LOG)
+    bucket = F.when(number == 0, 0.0).otherwise(F.signum(number) * magnitude)
+    buckets = rows.groupBy(*by, bucket.alias("bucket")).agg(
+        F.count(number).alias("n"),
+        F.count("*").alias("n_cells"),
+        F.min(number).alias("low"),
+        F.max(number).alias("high"),
+    )
+    n, rank, total = F.col("n"), F.col("rank"), F.col("total")
+    group = Window.partitionBy(*by)
+    ranked = buckets.withColumns({"rank": F.sum(n).over(group.orderBy("bucket")), "total": F.sum(n).over(group)})
+    low, high = _middle_two(rank, total, F.col("low"), F.col("high"))
+    below, through = _middle_two(rank, total, rank - n, rank)
+    return ranked.groupBy(*by).agg(
+        F.sum(n).alias("n_present"),
+        F.sum(F.col("n_cells") - n).alias("n_missing"),
+        low.alias("_low"),
+        high.alias("_high"),
+        below.alias("_below"),
+        (through - below).alias("_inside"),
+    )
+
 
-    lower = F.min(F.when(2 * F.col("_rank") >= F.col("n_present"), number))
-    upper = F.min(F.when(2 * F.col("_rank") > F.col("n_present"), number))
-    medians = ranked.groupBy(*by).agg(F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2).alias("median"))
-    return lookup(groups.rows.drop("_bracket"), groups.bounding(medians), by)
+def _middle_two(rank: Column, total: Column, at_lower: Column, at_upper: Column) -> tuple[Column, Column]:
+    """Aggregates: two rising expressions at the rows whose running count `rank` reaches each of the middle places."""
+    return F.min(F.when(2 * rank >= total, at_lower)), F.min(F.when(2 * rank > total, at_upper))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import cells, existing, percent, present, spell_missing
@@ -14,15 +15,6 @@ from paysieve.operators.measured import materialize
 from paysieve.sources.tables import small_table
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], summary: Callable[[str], Mapping[str, Column]]) -> DataFrame:
-    """One row per column, holding the aggregates that `summary` names for it. All are taken in one pass."""
-    records = [
-        F.struct(F.lit(name).alias("column_name"), *[value.alias(key) for key, value in summary(name).items()])
-        for name in columns
-    ]
-    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
-
-
 @dataclass(frozen=True)
 class Profile:
     """What one pass over a table tells about it.
@@ -69,8 +61,15 @@ class Profile:
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact number of distinct present values per column. Repeats are removed before the shuffle."""
-    return per_column(rows, columns, lambda name: {"n_distinct": F.count_distinct(present(rows, name))})
+    """The exact number of distinct present values per column.
+
+    Each column is scanned by itself. One aggregate over all of them would copy every row once per column.
+    """
+    counts = [
+        rows.agg(F.lit(name).alias("column_name"), F.count_distinct(present(rows, name)).alias("n_distinct"))
+        for name in columns
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 def category_drift(history: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:

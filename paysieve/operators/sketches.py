@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import is_floating, present, quoted
-from paysieve.operators.profiling import per_column
 
 # A quantile is off by at most one in this many values in rank.
-QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 # Distinct counts are exact up to 2 ** 14 values, and have a standard error of 0.8% beyond.
 _DISTINCT_BITS = 14
 # Tracking this many values keeps every count within about 0.02% of the number of cells.
@@ -31,7 +30,7 @@ def estimate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFra
         sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(unsigned_zero)), _DISTINCT_BITS)
         return {"n_present": F.count(value), "n_distinct": F.theta_sketch_estimate(sketch)}
 
-    return per_column(rows, columns, summary)
+    return _per_column(rows, columns, summary)
 
 
 def estimate_modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,13 +49,23 @@ def estimate_modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "n_estimate": F.coalesce(top["count"], F.least(F.count(value), F.lit(1))),
         }
 
-    return per_column(rows, columns, summary)
+    return _per_column(rows, columns, summary)
+
+
+def estimate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column: the exact number of missing cells and about the median of the others."""
+
+    def summary(name: str) -> dict[str, Column]:
+        value = present(rows, name).cast("double")
+        return {"n_missing": F.count_if(value.isNull()), "median": F.percentile_approx(value, 0.5, _QUANTILE_ACCURACY)}
+
+    return _per_column(rows, columns, summary)
 
 
 def estimate_quantiles(rows: DataFrame, by: Sequence[str], column: str, percents: Sequence[int]) -> DataFrame:
     """Per group with values and per entry `pct` of `percents`: the group's size `n` and that quantile."""
     value = present(rows, column)
-    quantiles = F.percentile_approx(value, [pct / 100 for pct in percents], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(value, [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), "_quantiles")
     return (
         rows.where(value.isNotNull())
@@ -65,3 +74,12 @@ def estimate_quantiles(rows: DataFrame, by: Sequence[str], column: str, percents
         .select(*by, "n", F.explode(by_percent).alias("pct", column))
         .select(*by, "pct", "n", column)
     )
+
+
+def _per_column(rows: DataFrame, columns: Sequence[str], summary: Callable[[str], Mapping[str, Column]]) -> DataFrame:
+    """One row per column, holding the aggregates that `summary` names for it. All are taken in one pass."""
+    records = [
+        F.struct(F.lit(name).alias("column_name"), *[value.alias(key) for key, value in summary(name).items()])
+        for name in columns
+    ]
+    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))

@@ -10,13 +10,15 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.paysieve.broadcastBytes"
 TASK_ROWS = "spark.paysieve.taskRows"
 
 _DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, TASK_ROWS: 1_000_000}
 _ROWS_WORTH_A_TASK = 100_000
+_COSTLY_ROWS_WORTH_A_TASK = 10_000
+_COSTLY_ROWS_PER_CORE = 500_000
 _MAX_TASKS = 100_000
 
 
@@ -40,6 +42,13 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return min(max(1, to_use_all_cores, math.ceil(n_rows / task_rows(spark))), _MAX_TASKS)
 
 
+def keep_cores_busy(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Spread a small input before work that is costly per row. Spark sizes tasks by bytes and would use too few."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_cores, n_rows // _COSTLY_ROWS_WORTH_A_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 1 and n_rows <= n_cores * _COSTLY_ROWS_PER_CORE else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and outputs without a named place.
 

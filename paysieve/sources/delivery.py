@@ -14,7 +14,7 @@ from paysieve.functions.csv_text import clean_name, field_texts, is_blank, raw_f
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize
 from paysieve.operators.running import running_total
-from paysieve.session import default_settings
+from paysieve.session import default_settings, keep_cores_busy
 from paysieve.sources.folders import hadoop_path, literal_path
 
 CSV_FILES = "*.csv"
@@ -38,11 +38,14 @@ class Delivery:
         """The CSV files in a table of (file_path, line_no, line_text)."""
         lines = lines.where(F.col("file_path").endswith(".csv"))
         filled = ~is_blank(F.col("line_text"))
-        return cls(lines, _describe_files(lines.groupBy("file_path").agg(
-            F.max("line_no").alias("n_lines"),
-            F.count_if(filled).alias("n_filled"),
-            F.min(F.when(filled, F.struct("line_no", "line_text"))).alias("first"),
-        )))
+        files = _describe_files(
+            lines.groupBy("file_path").agg(
+                F.max("line_no").alias("n_lines"),
+                F.count_if(filled).alias("n_filled"),
+                F.min(F.when(filled, F.struct("line_no", "line_text"))).alias("first"),
+            )
+        )
+        return cls(keep_cores_busy(lines, files.totals["n_lines"] or 0), files)
 
     @classmethod
     def from_scan(cls, scan: DataFrame, folder: str) -> Delivery:
@@ -118,8 +121,12 @@ def open_delivery(spark: SparkSession, folder: str, pattern: str = CSV_FILES) ->
     Spark derives the size of a file's blocks from the number of cores, which changes as executors come and go.
     That number is held still here, so that every pass sees the same blocks.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+    settings = {
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        # Parsing costs far more than opening, so tasks should get equal bytes rather than equal numbers of files.
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    with default_settings(spark, settings):
         yield Delivery.from_scan(scan_text(spark.read, folder, pattern), folder).require_files()
 
 

@@ -67,16 +67,16 @@ class UnseenValues(Monitor):
 
     def __init__(self, feed: DataFrame, vocabulary: Vocabulary, folder: Folder):
         columns = list(vocabulary.columns)
-        first = F.min_by("message_id", F.struct(*SENDING_ORDER))
-        sightings = (
-            cells(distinct_messages(feed, "sent_at", *columns), columns, keep=SENDING_ORDER)
-            .where(F.isnotnull("value"))
-            .groupBy("column_name", "value")
-            .agg(F.count("*").alias("n_messages"), first.alias("first_message_id"))
+        self._known = materialize(vocabulary.table.select("column_name", "value"))
+        values = cells(distinct_messages(feed, "sent_at", *columns), columns, keep=SENDING_ORDER).dropna(subset="value")
+        # A large vocabulary is consulted only after counting, so that no common value is shuffled row by row.
+        sightings = (self._unknown(values) if self._known.is_small else values).groupBy("column_name", "value").agg(
+            F.count("*").alias("n_messages"), F.min_by("message_id", F.struct(*SENDING_ORDER)).alias("first_message_id")
         )
         super().__init__(sightings, folder)
-        self._known = materialize(vocabulary.table.select("column_name", "value"))
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        # All values are counted and the known ones removed here, so the job can resume with a newer vocabulary.
-        super().write(lookup(materialize(batch).rows, self._known, ["column_name", "value"], "left_anti"), version)
+        super().write(self._unknown(materialize(batch).rows), version)
+
+    def _unknown(self, values: DataFrame) -> DataFrame:
+        return lookup(values, self._known, ["column_name", "value"], "left_anti")
