@@ -26,6 +26,7 @@ PAYMENT_HEADER = {
 PAYMENT_TYPES = {name.lower(): kind for name, kind in PAYMENT_HEADER.items()}
 PAYMENT_COLUMNS = tuple(PAYMENT_TYPES)
 TEXT_COLUMNS = tuple(name for name, kind in PAYMENT_TYPES.items() if kind == "string")
+NUMBER_COLUMNS = tuple(name for name in PAYMENT_COLUMNS if name not in (*TEXT_COLUMNS, "fraud"))
 
 CATEGORICAL = ("age", "gender", "category")
 NUMERIC = ("amount",)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from paysieve.session import BROADCAST_BYTES, TASK_ROWS, default_settings
 from tests.odd_tables import write_odd_tables
+from tests.planted_tables import write_planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,17 @@ def odd_dir(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    return write_planted_tables(tmp_path_factory.mktemp("planted"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """Run the test twice: on the standard tables and on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def at_scale(spark):
     """Lower the size limits so far that small inputs take the paths meant for large ones."""

@@ -14,12 +14,26 @@ from paysieve.queries.streams import stream_fraud_scoring
 from paysieve.roles import CATEGORICAL, FEATURES
 from paysieve.sources.folders import Versions
 from paysieve.sources.tables import read_table, small_table
+from tests.planted_tables import tabular_odds
 from tests.support import assert_same_rows, records, roc_auc, run_sql
 
 
+def labelled_payments(tables: str):
+    return run_sql(tables, "FROM payments WHERE fraud IN (0, 1)").df().set_index("row_id").sort_index()
+
+
 @pytest.fixture(scope="module")
-def payments(data_dir):
-    return run_sql(data_dir, "FROM payments WHERE fraud IN (0, 1)").df().set_index("row_id").sort_index()
+def payments(planted_dir):
+    return labelled_payments(planted_dir)
+
+
+@pytest.fixture(params=["standard", "planted"])
+def tables_and_bar(request, data_dir, planted_dir, payments):
+    """A folder of tables, and the AUC that a tabular model must beat on it: nearly the best possible, if known."""
+    if request.param == "standard":
+        return data_dir, 0.75
+    true_odds = list(map(tabular_odds, payments["category"], payments["amount"]))
+    return planted_dir, roc_auc(payments["fraud"], true_odds) - 0.05
 
 
 def metrics_by_hand(labels, scores) -> tuple:
@@ -44,8 +58,8 @@ def test_metrics_match_a_count_of_all_pairs(spark, either_scale):
     assert_same_rows(report, [(name, *metrics_by_hand(labels, scores[name])) for name in scores])
 
 
-def test_baseline_beats_the_amount_alone_and_scores_the_same_once_loaded(spark, data_dir, payments, tmp_path):
-    scores = models.baseline_fraud_model(spark, data_dir, str(tmp_path))
+def test_baseline_beats_the_amount_alone_and_scores_the_same_once_loaded(spark, planted_dir, payments, tmp_path):
+    scores = models.baseline_fraud_model(spark, planted_dir, str(tmp_path))
     scored = payments.join(scores.drop("fraud").toPandas().set_index("row_id"), how="outer")
     test = scored.query("split == 'test'")
     assert len(test) == -(-len(payments) // 5) and scored["score"].between(0, 1).all()
@@ -55,12 +69,13 @@ def test_baseline_beats_the_amount_alone_and_scores_the_same_once_loaded(spark,
 
     version = Versions.at(spark, str(tmp_path)).current()
     assert version.read("evaluation").first()["roc_auc"] == pytest.approx(auc)
-    again = FraudModel.load(version / "model").score(read_table(spark, data_dir, "payments").where("fraud IN (0, 1)"))
+    labelled = read_table(spark, planted_dir, "payments").where("fraud IN (0, 1)")
+    again = FraudModel.load(version / "model").score(labelled)
     assert_same_rows(again["row_id", "score"], scores["row_id", "score"])
 
 
-def test_graph_model_beats_the_merchants_fraud_share(spark, data_dir, payments, tmp_path):
-    scores = models.graph_enhanced_fraud_model(spark, data_dir, str(tmp_path))
+def test_graph_model_beats_the_merchants_fraud_share(spark, planted_dir, payments, tmp_path):
+    scores = models.graph_enhanced_fraud_model(spark, planted_dir, str(tmp_path))
     scored = payments.join(scores.drop("fraud").toPandas().set_index("row_id"), how="outer")
     train, test = scored.query("split == 'train'"), scored.query("split == 'test'")
     share = test["merchant"].map(train.groupby("merchant")["fraud"].mean()).fillna(train["fraud"].mean())
@@ -69,7 +84,7 @@ def test_graph_model_beats_the_merchants_fraud_share(spark, data_dir, payments,
 
     saved = Versions.at(spark, str(tmp_path)).current() / "model"
     held_out = scores.where("split = 'test'")
-    rows = read_table(spark, data_dir, "payments").join(held_out, "row_id", "left_semi")
+    rows = read_table(spark, planted_dir, "payments").join(held_out, "row_id", "left_semi")
     again = FraudModel.load(saved).score(Surroundings.load(saved).attach(rows))
     assert_same_rows(again["row_id", "score"], held_out["row_id", "score"])
 
@@ -93,33 +108,37 @@ def test_a_training_row_does_not_see_its_own_label(spark):
     assert alone[2] == single[2] < twice[2] < without_merchant[2]
 
 
-def test_comparison_of_feature_sets(spark, small_dir, tmp_path):
-    report = models.compare_baseline_and_graph(spark, small_dir, str(tmp_path))
-    assert [row[0] for row in records(report)] == ["baseline", "graph"]
+def test_graph_features_improve_on_the_baseline(spark, tables_and_bar, tmp_path):
+    tables, bar = tables_and_bar
+    report = models.compare_baseline_and_graph(spark, tables, str(tmp_path))
+    auc = dict(records(report["model", "roc_auc"]))
+    assert auc["graph"] - 0.03 > auc["baseline"] > bar
     assert_matches_written_scores(report, tmp_path, "model")
 
 
-def test_comparison_of_balancing_strategies(spark, data_dir, payments, tmp_path):
-    report = models.compare_balance_strategies(spark, data_dir, str(tmp_path))
+def test_comparison_of_balancing_strategies(spark, tables_and_bar, tmp_path):
+    tables, bar = tables_and_bar
+    payments = labelled_payments(tables)
+    report = models.compare_balance_strategies(spark, tables, str(tmp_path))
     assert_matches_written_scores(report.drop("n_train"), tmp_path, "strategy")
     none, over, under = report.orderBy("strategy").collect()
     n_fraud = payments["fraud"].sum() - none.tp - none.fn
     assert none.n_train + none.n_test == len(payments)
     assert (over.n_train, under.n_train) == (2 * (none.n_train - n_fraud), 2 * n_fraud)
     assert min(over.recall_score, under.recall_score) > 0.5 > none.recall_score
-    assert min(none.roc_auc, over.roc_auc, under.roc_auc) > 0.75
+    assert min(none.roc_auc, over.roc_auc, under.roc_auc) > bar
 
 
-def test_importance_ranks_the_informative_features_first(spark, data_dir):
-    ranking = models.feature_importance(spark, data_dir).orderBy("importance_rank").toPandas()
+def test_importance_ranks_the_informative_features_first(spark, planted_dir):
+    ranking = models.feature_importance(spark, planted_dir).orderBy("importance_rank").toPandas()
     assert sorted(ranking["feature"]) == sorted(FEATURES + GRAPH_FEATURES)
     assert ranking["importance"].is_monotonic_decreasing
-    assert set(ranking["feature"][:2]) == {"amount", "merchant_fraud_odds"}
+    assert set(ranking["feature"][:3]) == {"amount", "category", "merchant_fraud_odds"}
 
 
-def test_arriving_payments_are_scored_better_than_by_amount(spark, data_dir, payments):
-    feed = run_sql(data_dir, "SELECT DISTINCT * FROM payment_feed").df()
-    scored = feed.merge(stream_fraud_scoring(spark, data_dir).toPandas(), how="outer", validate="1:1")
+def test_arriving_payments_are_scored_better_than_by_amount(spark, planted_dir, payments):
+    feed = run_sql(planted_dir, "SELECT DISTINCT * FROM payment_feed").df()
+    scored = feed.merge(stream_fraud_scoring(spark, planted_dir).toPandas(), how="outer", validate="1:1")
     known = sum(scored[name].isna() | scored[name].isin(payments[name]) for name in CATEGORICAL) == len(CATEGORICAL)
     assert (scored["status"] == known.map({True: "ok", False: "unseen"})).all()
     assert (scored["score"].notna() == known).all()

@@ -17,6 +17,7 @@ from paysieve.queries import sampling
 from paysieve.queries.cleaning import LABELLED_PAYMENTS_SQL
 from paysieve.sources.folders import Versions
 from paysieve.sources.tables import small_table
+from tests.odd_tables import ODD_TEXTS, write_table
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, records, run_sql
 
 LABELLED_FEATURES_SQL = f"SELECT row_id, age, gender, category, amount, fraud FROM ({LABELLED_PAYMENTS_SQL})"
@@ -147,16 +148,27 @@ def test_test_sizes_out_of_range_are_rejected(test_size):
         count_test_rows(10, test_size)
 
 
-def test_stable_split_never_moves_a_payment(spark, data_dir):
-    marked = sampling.approx_stable_split(spark, data_dir)
+def test_stable_split_never_moves_a_payment(spark, any_dir):
+    marked = sampling.approx_stable_split(spark, any_dir)
     sql = "SELECT row_id, row_id IN (SELECT row_id FROM payments) AS in_history"
     ids = "SELECT row_id FROM payments UNION SELECT row_id FROM payment_feed"
-    assert_matches_sql(marked.drop("split"), data_dir, f"{sql} FROM ({ids})")
+    assert_matches_sql(marked.drop("split"), any_dir, f"{sql} FROM ({ids})")
     sides = dict(records(marked.drop("in_history")))
-    assert abs(Counter(sides.values())["test"] - len(sides) / 5) <= 2 * math.sqrt(len(sides))
     assert dict(records(stable_split(marked.where("NOT in_history").select("row_id")))).items() <= sides.items()
 
 
+def test_stable_split_holds_out_about_a_fifth(spark, data_dir):
+    sizes = Counter(dict(sampling.approx_stable_split(spark, data_dir).groupBy("split").count().collect()))
+    assert abs(sizes["test"] - sizes.total() / 5) <= 2 * math.sqrt(sizes.total())
+
+
+def test_stable_split_varies_like_independent_draws(spark):
+    marked = stable_split(spark.range(1_000_000).toDF("row_id"))
+    held_out = marked.groupBy(F.expr("row_id div 100")).agg(F.count_if(F.col("split") == "test").alias("n"))
+    mean, variance = held_out.agg(F.avg("n"), F.var_pop("n")).first()
+    assert mean == pytest.approx(20, rel=0.01) and variance == pytest.approx(16, rel=0.07)
+
+
 def test_sampled_payments_carry_their_own_values(spark, odd_dir):
     given = set(run_sql(odd_dir, LABELLED_FEATURES_SQL).fetchall())
     sizes = Counter(row[-1] for row in given)
@@ -184,27 +196,29 @@ def test_oversampling_by_a_text_label(spark, odd_dir):
     assert dict(counts.collect()) == dict.fromkeys(sizes, max(sizes.values()))
 
 
-def test_splitting_by_a_text_label_leaves_out_single_rows(spark, small_dir):
-    sql = "SELECT category, count(*) FROM payments WHERE category IS NOT NULL GROUP BY ALL HAVING count(*) > 1"
-    sizes = dict(run_sql(small_dir, sql).fetchall())
-    rows = records(sampling.split_by_category(spark, small_dir))
+def test_splitting_by_a_text_label_leaves_out_single_rows(spark, tmp_path):
+    sizes = {text: 2 + place % 3 for place, text in enumerate(ODD_TEXTS)} | {"food": 100}
+    categories = [*Counter(sizes).elements(), "alone", None, None]
+    write_table(tmp_path / "payments.parquet", [{"row_id": i, "category": text} for i, text in enumerate(categories)])
+    rows = records(sampling.split_by_category(spark, str(tmp_path)))
     assert Counter(category for _, category, _ in rows) == sizes
     trained = Counter(category for _, category, split in rows if split == "train")
     assert trained == train_places(sizes, len(rows) * 4 // 5)
 
 
-def test_resampling_keeps_the_mix_of_categories(spark, small_dir):
-    report = sampling.resample_fidelity(spark, small_dir).toPandas()
+def test_resampling_keeps_the_mix_of_categories(spark, any_dir):
+    report = sampling.resample_fidelity(spark, any_dir).toPandas()
     assert (abs(report["n_sampled"] - report["n_expected"]) <= 5 * np.sqrt(report["n_expected"]) + 5).all()
     totals = report.groupby(["dataset", "fraud"])[["n_original", "n_sampled"]].sum()
     assert set(totals.loc["Oversampled", "n_sampled"]) == {totals["n_original"].max()}
     assert set(totals.loc["Undersampled", "n_sampled"]) == {totals["n_original"].min()}
 
 
-def test_only_balancing_first_leaks(spark, small_dir, tmp_path):
-    rows = records(sampling.split_leakage_audit(spark, small_dir, str(tmp_path)))
+def test_only_balancing_first_leaks(spark, planted_dir, tmp_path):
+    rows = records(sampling.split_leakage_audit(spark, planted_dir, str(tmp_path)))
     leaked = {(run_order, fraud): n_leaked / n_test for run_order, fraud, n_test, n_leaked in rows}
-    assert leaked.pop(("balance_first", 1)) >= 0.99
-    assert list(leaked.values()) == [0, 0, 0]
+    enlarged = [("balance_first", 1), ("balance_first", 2)]
+    assert min(map(leaked.pop, enlarged)) >= 0.99
+    assert list(leaked.values()) == [0, 0, 0, 0]
     listed = Versions.at(spark, str(tmp_path)).current().read("leaked_rows")
-    assert records(listed.drop("row_id").distinct()) == [("balance_first", 1)]
+    assert records(listed.drop("row_id").distinct()) == enlarged

@@ -46,11 +46,11 @@ def test_modes_among_very_many_values(spark):
     assert none == ("none", 0, None, 0)
 
 
-def test_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
+def test_quantiles_are_within_a_thousandth_in_rank(spark, any_dir):
     sql = "SELECT coalesce(category, 'nan'), fraud, list(amount) FROM payments"
-    lists = run_sql(data_dir, f"{sql} WHERE fraud IS NOT NULL AND NOT isnan(amount) GROUP BY ALL").fetchall()
+    lists = run_sql(any_dir, f"{sql} WHERE fraud IS NOT NULL AND NOT isnan(amount) GROUP BY ALL").fetchall()
     groups = {(category, fraud): np.array(amounts) for category, fraud, amounts in lists}
-    quantiles = records(approx_amount_quantiles(spark, data_dir))
+    quantiles = records(approx_amount_quantiles(spark, any_dir))
     assert len(quantiles) == 5 * len(groups)
     for category, fraud, pct, n, amount in quantiles:
         amounts = groups[category, fraud]
@@ -58,12 +58,13 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
         assert (amounts < amount).mean() - 0.001 <= pct / 100 <= (amounts <= amount).mean() + 0.001
 
 
-def test_approximate_medians_fill_only_the_gaps(spark, data_dir):
-    given = run_sql(data_dir, "SELECT amount, balance, distance_km FROM wide_payments ORDER BY row_id").df()
-    filled = approx_median_impute(spark, data_dir).orderBy("row_id").toPandas()
+def test_approximate_medians_fill_only_the_gaps(spark, any_dir):
+    given = run_sql(any_dir, "SELECT amount, balance, distance_km FROM wide_payments ORDER BY row_id").df()
+    filled = approx_median_impute(spark, any_dir).orderBy("row_id").toPandas()
     assert (filled["n_missing"] == given.isna().sum(axis=1)).all()
     for name, column in given.items():
         values = column.dropna()
-        (fill,) = filled[name][column.isna()].unique()
+        fills = filled[name][column.isna()].dropna().unique()
         assert (filled[name][values.index] == values).all()
-        assert max((values < fill).mean(), (values > fill).mean()) <= 0.501
+        assert (filled[name].isna() == values.empty).all() and len(fills) <= 1
+        assert all(max((values < fill).mean(), (values > fill).mean()) <= 0.501 for fill in fills)
