@@ -81,20 +81,20 @@ def _best_start(graph: PaymentGraph) -> tuple[Measured, _Grouping]:
 
     The second usually wins, because it keeps a chain store from pulling in customers from everywhere.
     """
-    total = float(graph.nodes.totals["total_weight"] or 1)
+    edges, total = graph.edges.rows, float(graph.nodes.totals["total_weight"] or 1)
 
-    def start(edges: DataFrame, pull: Column) -> tuple[Measured, _Grouping]:
+    def start(choices: DataFrame, pull: Column) -> tuple[Measured, _Grouping]:
         favourite = F.max_by(MERCHANT, F.struct(pull, -F.col(MERCHANT)))
-        customers = edges.groupBy(F.col(CUSTOMER).alias("node")).agg(favourite.alias("group"))
+        customers = choices.groupBy(F.col(CUSTOMER).alias("node")).agg(favourite.alias("group"))
         step = materialize(customers.union(graph.side(MERCHANT).rows.select("node", "node")))
-        links = regroup(graph.edges, step, CUSTOMER).withColumnsRenamed({CUSTOMER: "a", MERCHANT: "b"})
+        links = regroup(edges, step, CUSTOMER).withColumnsRenamed({CUSTOMER: "a", MERCHANT: "b"})
         return step, _Grouping.of(both_ways(links), total)
 
     by_chance = 2 / total * F.col("customer_n_payments") * F.col("merchant_n_payments")
     starts = concurrently(
-        graph.edges.sparkSession,
-        lambda: start(graph.edges, F.col("weight")),
-        lambda: start(describe_nodes(graph.edges, graph.nodes, SIDES, "n_payments"), F.col("weight") - by_chance),
+        edges.sparkSession,
+        lambda: start(edges, F.col("weight")),
+        lambda: start(describe_nodes(edges, graph.nodes, SIDES, "n_payments"), F.col("weight") - by_chance),
     )
     return max(starts, key=lambda found: round(found[1].modularity, 12))
 

@@ -62,7 +62,7 @@ def fraud_rings(payments: DataFrame) -> DataFrame:
     A ring is named after its smallest customer and carries its numbers of customers, merchants and frauds.
     """
     graph = PaymentGraph.of(payments.where(F.col("fraud") == 1))
-    groups = connected_components(graph.edges.select(F.col(CUSTOMER).alias("a"), F.col(MERCHANT).alias("b")))
+    groups = connected_components(graph.edges.rows.select(F.col(CUSTOMER).alias("a"), F.col(MERCHANT).alias("b")))
     members = materialize(graph.with_names(groups)).rows
     is_customer = F.col("node_type") == CUSTOMER
     rings = members.groupBy("group").agg(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ class PaymentGraph:
     """
 
     nodes: Measured
-    edges: DataFrame
+    edges: Measured
 
     @classmethod
     def of(cls, payments: DataFrame) -> PaymentGraph:
@@ -102,7 +103,7 @@ class PaymentGraph:
         edges = attach_ends(pairs, nodes, "node").select(
             *[F.col(f"{side}_node").alias(side) for side in SIDES], F.col("n_payments").alias("weight")
         )
-        return cls(nodes, materialize(edges).rows)
+        return cls(nodes, materialize(edges))
 
     def side(self, side: str) -> Measured:
         """The customers or the merchants."""
@@ -119,11 +120,19 @@ class PaymentGraph:
         The result has one row per edge: the receiving `node`, the edge's `weight` and the sender's other columns.
         A node with very many edges is spread over many tasks, and the edges are shuffled at most once per side.
         """
-        with RepeatedLookup(self.edges, [CUSTOMER]) as outward, RepeatedLookup(self.edges, [MERCHANT]) as inward:
+        with ExitStack() as caches:
+
+            @cache
+            def edges_by(side: str) -> RepeatedLookup:
+                return caches.enter_context(RepeatedLookup(self.edges, [side]))
 
             def send(side: str, values: Measured) -> DataFrame:
-                edges = outward if side == CUSTOMER else inward
-                sent = edges.join(values.bounding(values.rows.withColumnRenamed("node", side)))
+                senders = values.bounding(values.rows.withColumnRenamed("node", side))
+                if senders.is_small:
+                    # Keeping each customer's edges together lets sums per node shrink most before their shuffle.
+                    sent = lookup(edges_by(CUSTOMER).rows, senders, [side], "inner")
+                else:
+                    sent = edges_by(side).join(senders)
                 return sent.drop(side).withColumnRenamed(OTHER_SIDE[side], "node")
 
             yield send

@@ -36,7 +36,7 @@ def similar_merchants(
     """
     hubs = _find_hubs(graph, hub_degree, max_hubs)
     merchants = _list_hubs(graph, hubs)
-    shared = materialize(_count_shared(lookup(graph.edges, hubs, [CUSTOMER], "left_anti"))).rows
+    shared = materialize(_count_shared(lookup(graph.edges.rows, hubs, [CUSTOMER], "left_anti"))).rows
     best = _keep_best(both_ways(_score(shared, merchants)), k)
     if hubs.n_rows:
         offers = _score(materialize(_offer_delegates(merchants, best, k)).rows, merchants)
@@ -62,7 +62,7 @@ def _find_hubs(graph: PaymentGraph, hub_degree: int, max_hubs: int) -> Measured:
 
 def _list_hubs(graph: PaymentGraph, hubs: Measured) -> Measured:
     """Each merchant as `node`, with its `degree` and the sorted list of its `hubs`."""
-    marked = lookup(graph.edges, hubs, [CUSTOMER]).groupBy(F.col(MERCHANT).alias("node"), "hub").count()
+    marked = lookup(graph.edges.rows, hubs, [CUSTOMER]).groupBy(F.col(MERCHANT).alias("node"), "hub").count()
     return materialize(
         marked.groupBy("node").agg(F.sum("count").alias("degree"), F.sort_array(F.collect_list("hub")).alias("hubs"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.operators.measured import Measured
-from paysieve.session import broadcast_bytes, task_rows
+from paysieve.session import broadcast_bytes, task_count, task_rows
 
 _SLOTS = 16_384
 
@@ -32,7 +32,8 @@ def lookup(
         joined = rows.join(F.broadcast(table.rows), list(on), how)
     else:
         salt = _Salt.measure(rows if keys_from is None else keys_from, on)
-        joined = salt.look_up(salt.sprinkle(rows), table, how)
+        partners = salt.replicate(table.rows).hint(_join_strategy(table))
+        joined = salt.sprinkle(rows).join(partners, [*on, *salt.columns], how).drop(*salt.columns)
     names = list(dict.fromkeys([*rows.columns, *joined.columns]))
     return joined if names == joined.columns else joined.select(*[named(name) for name in names])
 
@@ -50,33 +51,38 @@ def pair_up(rows: DataFrame, partners: Measured, on: Sequence[str]) -> DataFrame
 class RepeatedLookup:
     """`lookup` for a loop that joins the same rows to one table after another; a context manager.
 
-    When a table is too large to broadcast, the rows are salted, shuffled and sorted once and then cached, so
-    that each later iteration moves only its table. Lost cache blocks are rebuilt from the stored rows.
+    The rows are salted, shuffled and sorted once and then cached, so that each iteration moves only its table.
+    Lost cache blocks are rebuilt from the stored rows.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows = rows
+    def __init__(self, stored: Measured, on: Sequence[str]):
         self._on = on
-        self._salt: _Salt | None = None
-        self._placed: DataFrame | None = None
+        self._salt = _Salt.measure(stored.rows, on)
+        keys = [named(name) for name in (*on, *self._salt.columns)]
+        n_tasks = task_count(stored.rows.sparkSession, stored.n_rows)
+        self._placed = self._salt.sprinkle(stored.rows).repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+        self.rows = self._placed.drop(*self._salt.columns)
 
     def __enter__(self) -> RepeatedLookup:
+        self._placed.persist().count()
         return self
 
     def __exit__(self, *error) -> None:
-        if self._placed is not None:
-            self._placed.unpersist()
+        self._placed.unpersist()
 
     def join(self, table: Measured) -> DataFrame:
         """The rows that have a partner in `table`, with the partner's columns."""
         if table.is_small:
-            return lookup(self._rows, table, self._on, "inner")
-        if self._placed is None:
-            self._salt = _Salt.measure(self._rows, self._on)
-            keys = [named(name) for name in (*self._on, *self._salt.columns)]
-            self._placed = self._salt.sprinkle(self._rows).repartition(*keys).sortWithinPartitions(*keys).persist()
-            self._placed.count()
-        return self._salt.look_up(self._placed, table, "inner")
+            return lookup(self.rows, table, self._on, "inner")
+        partners = self._salt.replicate(table.rows).hint("merge")
+        return self._placed.join(partners, [*self._on, *self._salt.columns]).drop(*self._salt.columns)
+
+
+def _join_strategy(table: Measured) -> str:
+    """Hash each task's share of the table if that is known to be small, which saves sorting the other side."""
+    spark = table.rows.sparkSession
+    share = table.n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if share <= broadcast_bytes(spark) else "merge"
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,6 @@ class _Salt:
     name: str
     slot: Column
     fan_outs: Mapping[int, int]
-    on: Sequence[str]
 
     @classmethod
     def measure(cls, rows: DataFrame, on: Sequence[str], name: str = "_salt") -> _Salt:
@@ -99,7 +104,7 @@ class _Salt:
         slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
         counts = dict(rows.groupBy(slot).count().collect())
         fair_share = max(task_rows(rows.sparkSession), 2 * sum(counts.values()) / _SLOTS)
-        return cls(name, slot, {hot: math.ceil(n / fair_share) for hot, n in counts.items() if n > fair_share}, on)
+        return cls(name, slot, {hot: math.ceil(n / fair_share) for hot, n in counts.items() if n > fair_share})
 
     @property
     def columns(self) -> list[str]:
@@ -116,13 +121,6 @@ class _Salt:
             return rows
         return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), self._fan_out() - 1)))
 
-    def look_up(self, salted: DataFrame, table: Measured, how: str) -> DataFrame:
-        """Hash each task's share of the table if that is known to be small, which saves sorting the rows."""
-        spark = salted.sparkSession
-        fits = table.n_bytes <= broadcast_bytes(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partners = self.replicate(table.rows).hint("shuffle_hash" if fits else "merge")
-        return salted.join(partners, [*self.on, *self.columns], how).drop(self.name)
-
     def _fan_out(self) -> Column:
         entries = ", ".join(f"{slot}, {fan_out}" for slot, fan_out in self.fan_outs.items())
         return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self.slot), F.lit(1))
