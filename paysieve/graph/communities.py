@@ -13,6 +13,7 @@ from paysieve.graph.components import final_groups, regroup
 from paysieve.graph.network import CUSTOMER, MERCHANT, SIDES, PaymentGraph, both_ways, describe_nodes
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize, materialize_as_table
+from paysieve.operators.running import running_total
 from paysieve.roles import SEED
 from paysieve.session import concurrently
 
@@ -112,19 +113,15 @@ def _best_partners(grouping: _Grouping) -> Measured:
 def _safe_mergers(best: Measured, total: float, step_no: int) -> Measured:
     """Those of the best mergers, as (node, group), that raise modularity even when all are made at once.
 
-    A community proposes only to a larger one, and stays put if it receives a proposal itself. Several guests of
-    one host also end up with each other, which costs at most the product of their volumes. So besides its best
-    guest, a host takes only those whose gain covers that cost against all its other guests.
+    A community proposes only to a larger one, and stays put if it receives a proposal itself. Each guest makes
+    its host larger and so lowers the gain of the next. A host therefore admits its guests in order of gain per
+    volume, for as long as their gain covers that loss.
     """
-    to_larger = (F.col("a_volume") < F.col("b_volume")) | (
-        (F.col("a_volume") == F.col("b_volume")) & (F.col("a") > F.col("b"))
-    )
+    gain, volume = F.col("gain"), F.col("a_volume")
+    to_larger = (volume < F.col("b_volume")) | ((volume == F.col("b_volume")) & (F.col("a") > F.col("b")))
     proposals = best.rows.where(to_larger & (chance(SEED + step_no, "hesitate", F.col("a")) >= _HESITATION))
     hosts = best.bounding(proposals.select(F.col("b").alias("a")).distinct())
     guests = lookup(proposals, hosts, ["a"], "left_anti")
-    parties = guests.groupBy("b").agg(
-        F.sum("a_volume").alias("party_volume"), F.max_by("a", F.struct("gain", -F.col("a"))).alias("best_guest")
-    )
-    crowding = 2 * (F.col("a_volume") / total) * ((F.col("party_volume") - F.col("a_volume")) / total)
-    welcome = (F.col("a") == F.col("best_guest")) | (F.col("gain") > crowding)
-    return best.bounding(lookup(guests, best.bounding(parties), ["b"]).where(welcome)).renamed(node="a", group="b")
+    queue = running_total(guests, "admitted", volume, by=["b"], order=[F.desc(gain / volume), "a"], n_rows=best.n_rows)
+    crowding = 2 * (volume / total) * ((F.col("admitted") - volume) / total)
+    return best.bounding(queue.where(gain > crowding)).renamed(node="a", group="b")

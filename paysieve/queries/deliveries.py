@@ -63,7 +63,7 @@ LEFT JOIN (SELECT file_path, count(*) AS n FROM checked GROUP BY ALL) USING (fil
 
 def clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field as delivered and as cleaned, to see why a file does not match the schema."""
-    return _delivery(spark, data_dir).header_fields()
+    return _delivery(spark, data_dir).header_fields().drop("file_id")
 
 
 HEADER_FIELDS_SQL = PARSED_LINES_SQL + """

@@ -49,6 +49,11 @@ def keep_cores_busy(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks > 1 and n_rows <= n_cores * _COSTLY_ROWS_PER_CORE else rows
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process, rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and outputs without a named place.
 
@@ -58,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paysieve-"))
     return configured or context.getCheckpointDir()

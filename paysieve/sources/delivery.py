@@ -19,6 +19,9 @@ from paysieve.sources.folders import hadoop_path, literal_path
 
 CSV_FILES = "*.csv"
 
+# Parsing a file costs far more than opening it, so tasks should get equal bytes rather than equal numbers of files.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -109,8 +112,8 @@ class Delivery:
     def header_fields(self) -> DataFrame:
         """One row per field of each readable header: its place from 1, its text as delivered, and its clean name."""
         fields = F.arrays_zip(raw_fields(F.col("header_text")).alias("raw_name"), F.col("names").alias("column_name"))
-        return self.files.rows.select("file_path", F.posexplode(fields)).select(
-            "file_path", (F.col("pos") + 1).cast("bigint").alias("column_no"), "col.*"
+        return self.files.rows.select("file_path", "file_id", F.posexplode(fields)).select(
+            "file_path", "file_id", (F.col("pos") + 1).cast("bigint").alias("column_no"), "col.*"
         )
 
 
@@ -121,12 +124,8 @@ def open_delivery(spark: SparkSession, folder: str, pattern: str = CSV_FILES) ->
     Spark derives the size of a file's blocks from the number of cores, which changes as executors come and go.
     That number is held still here, so that every pass sees the same blocks.
     """
-    settings = {
-        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
-        # Parsing costs far more than opening, so tasks should get equal bytes rather than equal numbers of files.
-        "spark.sql.files.openCostInBytes": "256k",
-    }
-    with default_settings(spark, settings):
+    n_cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {**SCAN_SETTINGS, "spark.sql.files.minPartitionNum": n_cores}):
         yield Delivery.from_scan(scan_text(spark.read, folder, pattern), folder).require_files()
 
 

@@ -18,8 +18,8 @@ def infer_types(delivery: Delivery) -> DataFrame:
 
     Badly quoted lines and lines with more fields than their header are left out.
     """
-    tallies = _tally(delivery, "file_id").join(delivery.files.rows.select("file_id", "file_path"), "file_id")
-    return delivery.header_fields().join(tallies, ["file_path", "column_no"], "left").select(
+    tallies = _tally(delivery, "file_id").hint("merge")
+    return delivery.header_fields().join(tallies, ["file_id", "column_no"], "left").select(
         "file_path",
         "column_no",
         "column_name",
@@ -33,11 +33,12 @@ def read_inferred(delivery: Delivery) -> DataFrame:
     """All files as one table of row_id, file_path and their columns, with types inferred from every value.
 
     The files must share one header. Short lines are padded; the job fails on a badly quoted or overlong line.
+    A `row_id` or `file_path` of their own takes the place of the added one, and a nameless column is numbered.
     """
-    headers = [names for names, in delivery.files.rows.select("names").distinct().take(2)]
+    headers = [row["names"] for row in delivery.files.rows.dropna(subset="header_no")[["names"]].distinct().take(2)]
     if len(headers) != 1 or headers[0] is None:
         raise ValueError(f"The files must share one readable header, but have {headers}.")
-    names = check_names(["row_id", "file_path", *headers[0]])[2:]
+    names = check_names(name or f"column_{no}" for no, name in enumerate(headers[0], 1))
     types = dict(_tally(delivery).select("column_no", _data_type()).collect())
 
     fields = field_texts(F.col("line_text"))
@@ -48,7 +49,7 @@ def read_inferred(delivery: Delivery) -> DataFrame:
         unless_missing(F.get("fields", place)).cast(types.get(place + 1, "double")).alias(name)
         for place, name in enumerate(names)
     ]
-    return lines.select("row_id", "file_path", *columns)
+    return lines.select(*[name for name in ("row_id", "file_path") if name not in names], *columns)
 
 
 def _tally(delivery: Delivery, *by: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.sources.delivery import Delivery, scan_text
+from paysieve.sources.delivery import SCAN_SETTINGS, Delivery, scan_text
 from paysieve.sources.folders import Folder
 from paysieve.sources.payment_csv import check_lines, valid_rows
 from paysieve.sources.staging import store_checked_lines
@@ -22,6 +22,8 @@ class CsvIngest(StreamJob):
     Row ids continue from batch to batch.
     """
 
+    settings = SCAN_SETTINGS
+
     def __init__(self, source: str, folder: Folder):
         super().__init__(scan_text(folder.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), source), folder)
         self._source = source

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.columns import nan_as_null
-from paysieve.session import default_settings
+from paysieve.session import default_settings, is_local
 from paysieve.sources.folders import Folder, Versions, read_together
 
 _STATE_SETTINGS = {
@@ -48,6 +48,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = _STATE_SETTINGS
 
     def __init__(self, stream: DataFrame, folder: Folder):
         self._stream = stream
@@ -64,9 +65,16 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job with a trigger such as `processingTime="1 minute"`."""
+        spark, progress = self._stream.sparkSession, self._folder / "progress"
+        if self.versions.next_number() > 1 and not progress.glob("offsets"):
+            raise RuntimeError(f"{progress.path} is lost, so the published batches cannot be continued.")
+        settings = dict(self.settings)
+        if is_local(spark):
+            # The state keeps its first number of partitions for good. Only without a cluster is that safe to guess.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self._stream.writeStream.outputMode(self.output_mode).foreachBatch(self._publish).trigger(**trigger)
-        with default_settings(self._stream.sparkSession, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=(self._folder / "progress").path)
+        with default_settings(spark, settings):
+            return writer.start(checkpointLocation=progress.path)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

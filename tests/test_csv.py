@@ -109,6 +109,11 @@ def test_types_are_inferred_over_all_files(spark, tmp_path):
     assert records(staged) == [(1, 2.0, True, "3", None), (5, 0.5, False, "U", None), (None, 4.0, None, None, None)]
 
 
+def test_untyped_files_may_bring_their_own_key_and_nameless_columns(spark, tmp_path):
+    staged = stage_untyped(spark, write_files(tmp_path, {"1.csv": [",row_id", "a,70"], "blank.csv": [" "]}))
+    assert [row.asDict() for row in staged.collect()] == [{"file_path": "1.csv", "column_1": "a", "row_id": 70}]
+
+
 def test_untyped_files_must_agree_with_one_header(spark, tmp_path):
     source = write_files(tmp_path, {"1.csv": ["a,b", "1,2,3"], "2.csv": ["b,a"]})
     with pytest.raises(ValueError, match="share one readable header"):

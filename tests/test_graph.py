@@ -33,6 +33,13 @@ def shapes_dir(tmp_path_factory):
     return write_payments(tmp_path_factory.mktemp("shapes"), hub + tail + islands)
 
 
+@pytest.fixture(scope="module")
+def wheel_dir(tmp_path_factory):
+    """Thousands of shops with one regular each, linked only by a customer who makes a third of all payments."""
+    payments = [(customer, f"m{i}", 0) for i in range(5000) for customer in ("hub", f"c{i}", f"c{i}")]
+    return write_payments(tmp_path_factory.mktemp("wheel"), payments)
+
+
 class Network:
     """The payment graph as plain Python."""
 
@@ -109,7 +116,7 @@ def test_rings_without_broadcasts(spark, at_scale, odd_dir):
     assert_matches_sql(graph.fraud_rings(spark, odd_dir), odd_dir, graph.FRAUD_RINGS_SQL)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "shapes_dir"])
+@pytest.mark.parametrize("tables", ["small_dir", "shapes_dir", "wheel_dir"])
 def test_communities_are_connected_and_hard_to_improve(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
     network = Network(data_dir)

@@ -69,6 +69,14 @@ def test_changes_are_folded_into_snapshots(spark, odd_dir, tmp_path):
     assert_matches_sql(table, odd_dir, streams.CURRENT_PAYMENTS_SQL)
 
 
+def test_a_job_refuses_to_continue_batches_without_its_progress(spark, odd_dir, tmp_path):
+    job = CurrentPayments(stream_feed(spark, odd_dir), Folder(spark, str(tmp_path)))
+    with job.versions.publish(1):
+        pass
+    with pytest.raises(RuntimeError, match="is lost"):
+        job.catch_up()
+
+
 def test_each_arriving_file_is_staged_once(spark, odd_dir, tmp_path, monkeypatch):
     files = list(ODD_FILES.items())
     source, output = write_files(tmp_path / "inbox", {"notes.txt": ["nothing yet"]}), str(tmp_path / "output")
