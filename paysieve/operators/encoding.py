@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,10 @@ class Vocabulary:
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """The vocabulary of `columns` that a table of (column_name, value, code) spells out."""
-        codes = materialize_in_parts(table, "column_name", columns)
+        return cls._in_parts(materialize_in_parts(table, "column_name", columns), columns)
+
+    @classmethod
+    def _in_parts(cls, codes: Measured, columns: Iterable[str]) -> Vocabulary:
         return cls(codes.rows, {name: codes.part("column_name", name).select("value", "code") for name in columns})
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -73,9 +76,9 @@ class Vocabulary:
             .groupBy("column_name", "value")
             .agg(F.max("code").alias("old_code"))
         )
-        recoding = materialize(_number_values(merged, "new_code")).rows
+        recoding = materialize_in_parts(_number_values(merged, "new_code"), "column_name", self.columns)
         codes = recoding.select("column_name", "value", F.col("new_code").alias("code"))
-        return Vocabulary.of(codes, list(self.columns)), recoding
+        return self._in_parts(codes, self.columns), recoding.rows
 
     def save(self, folder: Folder) -> DataFrame:
         return folder.write(_TABLE, self.table)

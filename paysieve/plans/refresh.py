@@ -17,22 +17,23 @@ from paysieve.plans.prepare import publish_features
 from paysieve.roles import FEATURES
 from paysieve.session import concurrently
 from paysieve.sources.folders import Folder, Versions
+from paysieve.sources.keyed import KeyedTable
 
 
 def upsert(history: DataFrame, feed: DataFrame, output: str | None = None) -> DataFrame:
-    """Merge `feed` into the stored table `payments`, and return that table.
+    """Merge `feed` into the `KeyedTable` at `output`, and return that table.
 
-    The first run starts from `history`, later ones from the last version. A feed with nothing new publishes
-    nothing.
+    The first run stores the whole merged `history`. Later runs store only the rows that change, and a feed with
+    nothing new publishes nothing.
     """
-    versions = Versions.at(history.sparkSession, output, "merged")
-    previous = versions.latest()
-    merged = previous.read("payments") if previous else merging.as_merged(history)
-    changes = merging.pending_changes(merged, feed)
-    if previous and changes.n_rows == 0:
-        return merged
-    with versions.publish() as version:
-        return version.write("payments", merging.replace_rows(merged, changes))
+    table = KeyedTable(Versions.at(history.sparkSession, output, "merged"), merging.SENDING_ORDER)
+    is_first_run = table.versions.latest() is None
+    before = merging.as_merged(history) if is_first_run else table.read()
+    changes = merging.pending_changes(before, feed)
+    if is_first_run or changes.n_rows:
+        with table.versions.publish() as version:
+            table.write(merging.replace_rows(before, changes) if is_first_run else changes.rows, version)
+    return table.read()
 
 
 def merge_verdicts(history: DataFrame, verdicts: DataFrame, output: str | None = None) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from paysieve.operators.imbalance import label_counts, legit_per_fraud
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import materialize
-from paysieve.operators.merging import SENDING_ORDER, one_per_payment, replace_rows
+from paysieve.operators.merging import SENDING_ORDER
 from paysieve.roles import PAYMENT_COLUMNS
-from paysieve.sources.folders import Folder, read_together
+from paysieve.sources.folders import Folder
+from paysieve.sources.keyed import COMPACT_AFTER, KeyedTable
 from paysieve.streaming.job import StreamJob, distinct_messages
 
 _COUNTS = ("n_legit", "n_fraud", "n_unlabelled")
@@ -21,59 +22,33 @@ _COUNTS = ("n_legit", "n_fraud", "n_unlabelled")
 class CurrentPayments(StreamJob):
     """A stored table with one row per payment: its last-sent message and its number of distinct messages.
 
-    A batch stores only the payments it touched, as `changes`, so its cost does not grow with the table. After
-    every `compact_after` batches the changes are folded into a new `snapshot`. The table is the last snapshot
-    with the later changes laid over it.
+    The stream's state decides which message wins, and each batch upserts only the payments it touched.
     """
 
     output_mode = "update"
 
     def __init__(
-        self, feed: DataFrame, folder: Folder, columns: Sequence[str] = PAYMENT_COLUMNS, compact_after: int = 50
+        self,
+        feed: DataFrame,
+        folder: Folder,
+        columns: Sequence[str] = PAYMENT_COLUMNS,
+        compact_after: int = COMPACT_AFTER,
     ):
-        latest = F.max_by(F.struct("message_id", *columns), F.struct(*SENDING_ORDER))
+        latest = F.max_by(F.struct(*SENDING_ORDER, *columns), F.struct(*SENDING_ORDER))
         states = (
             distinct_messages(feed, "row_id", "sent_at", *columns)
             .groupBy("row_id")
             .agg(latest.alias("latest"), F.count("*").alias("n_messages"))
-            .select("row_id", "latest.message_id", "n_messages", *[f"latest.{name}" for name in columns])
+            .select("row_id", "n_messages", "latest.*")
         )
-        super().__init__(states, folder)
-        self._schema = states.schema
-        self._compact_after = compact_after
+        super().__init__(states.select("row_id", *SENDING_ORDER, "n_messages", *columns), folder)
+        self.table = KeyedTable(self.versions, ["n_messages"], compact_after)
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        snapshot, later = self._layers()
-        changes = version.write("changes" if snapshot else "snapshot", batch)
-        self.on_changes(changes, version)
-        if snapshot and len(later) + 1 >= self._compact_after:
-            version.write("snapshot", self._overlay(snapshot, [*later, version]))
-
-    def on_changes(self, changes: DataFrame, version: Folder) -> None:
-        """For subclasses: called with a batch's changed payments, while `table` still shows the state before."""
-
-    def table(self) -> DataFrame:
-        snapshot, later = self._layers()
-        return self._overlay(snapshot or self.versions.current(), later)
+        self.table.write(batch, version)
 
     def result(self) -> DataFrame:
-        return self.table()
-
-    def _layers(self) -> tuple[Folder | None, list[Folder]]:
-        """The last version that has a snapshot, and the versions after it."""
-        later: list[Folder] = []
-        for _, version in self.versions.newest_first():
-            if version.glob("snapshot"):
-                return version, later
-            later.append(version)
-        return None, later
-
-    def _overlay(self, snapshot: Folder, later: Sequence[Folder]) -> DataFrame:
-        rows = snapshot.read("snapshot", self._schema)
-        if not later:
-            return rows
-        newest = one_per_payment(read_together(later, "changes", self._schema), ["n_messages"])
-        return replace_rows(rows, materialize(newest))
+        return self.table.read().drop("sent_at")
 
 
 class ClassBalance(CurrentPayments):
@@ -86,13 +61,15 @@ class ClassBalance(CurrentPayments):
     def __init__(self, feed: DataFrame, folder: Folder):
         super().__init__(feed, folder, ("step", "fraud"))
 
-    def on_changes(self, changes: DataFrame, version: Folder) -> None:
+    def write(self, batch: DataFrame, version: Folder) -> None:
+        changes = self.table.write(batch, version)
         counts = _count_by_day(changes, 1)
         if previous := self.versions.latest():
             counts = counts.union(previous.read("report").drop("ratio"))
             corrected = materialize(changes.where(F.col("n_messages") > 1).select("row_id"))
             if corrected.n_rows:
-                counts = counts.union(_count_by_day(lookup(self.table(), corrected, ["row_id"], "left_semi"), -1))
+                # This version is not published yet, so the table still shows the states before it.
+                counts = counts.union(_count_by_day(lookup(self.table.read(), corrected, ["row_id"], "left_semi"), -1))
         report = counts.groupBy("step").agg(*[F.sum(name).alias(name) for name in _COUNTS])
         version.write("report", report.where(F.greatest(*_COUNTS) > 0).withColumn("ratio", legit_per_fraud()))
 

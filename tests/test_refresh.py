@@ -36,7 +36,8 @@ def test_a_feed_may_be_merged_in_pieces_and_again(spark, either_scale, odd_dir,
         merged = upsert(history, piece, str(tmp_path))
     result = merged.select("row_id", "action", "message_id", *PAYMENT_COLUMNS)
     assert_matches_sql(result, odd_dir, updates.MERGED_PAYMENTS_SQL)
-    assert list(Versions.at(spark, str(tmp_path)).published()) == [0, 1]
+    first, second = Versions.at(spark, str(tmp_path)).published().values()
+    assert second.read("changes").count() < 75 < first.read("snapshot").count()
 
 
 def test_a_stopped_refresh_leaves_features_and_state_of_the_same_run(spark, tables, tmp_path, monkeypatch):
