@@ -110,7 +110,7 @@ def prepare_table(
     if split_first:
         labelled = stratified_split(labelled, test_size, roles, seed)
         learning_rows, _ = train_and_test(labelled)
-    imputer = _fit_imputer(learning_rows, roles)
+    imputer = _fit_imputer(learning_rows, profile, roles)
 
     def encode_and_split(version: Folder) -> tuple[Preprocessor, dict[str, DataFrame]]:
         fitted = Preprocessor.fit(learning_rows, roles, imputer=imputer, categories_from=labelled)
@@ -146,7 +146,7 @@ def clean_table(rows: DataFrame, output: str | None = None, roles: Roles = PAYME
     """
     spark = rows.sparkSession
     labelled, profile = _tidy(rows, roles)
-    imputer = _fit_imputer(labelled, roles)
+    imputer = _fit_imputer(labelled, profile, roles)
     with Versions.at(spark, output, "cleaned").publish() as version:
         cleaned, *_ = concurrently(
             spark,
@@ -187,8 +187,11 @@ def _tidy(rows: DataFrame, roles: Roles) -> tuple[DataFrame, Profile]:
     return labelled.drop(*profile.constant), profile
 
 
-def _fit_imputer(rows: DataFrame, roles: Roles) -> Imputer:
-    return Imputer.fit(rows, rows.drop(roles.key, roles.label, *BOOKKEEPING).columns)
+def _fit_imputer(rows: DataFrame, profile: Profile, roles: Roles) -> Imputer:
+    """Fill values for the columns with gaps, and for all features, in which later data may have some."""
+    features = roles.features(rows.columns)
+    wanted = [name for name, n_missing in profile.n_missing.items() if n_missing or name in features]
+    return Imputer.fit(rows, [name for name in wanted if name != roles.label])
 
 
 def _profile_reports(spark: SparkSession, profile: Profile) -> dict[str, DataFrame]:

@@ -18,7 +18,7 @@ TASK_ROWS = "spark.paysieve.taskRows"
 _DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, TASK_ROWS: 1_000_000}
 _ROWS_WORTH_A_TASK = 100_000
 _COSTLY_ROWS_WORTH_A_TASK = 10_000
-_COSTLY_ROWS_PER_CORE = 500_000
+_COSTLY_ROWS_PER_CORE = 200_000
 _MAX_TASKS = 100_000
 
 

@@ -113,6 +113,11 @@ def test_constant_columns_are_judged_before_rows_are_dropped_and_fill_values_aft
     assert records(cleaned) == [(0, 7, 1.0, 0), (1, 7, 1.0, 1)]
 
 
+def test_identifiers_without_gaps_are_left_alone(spark):
+    table = small_table(spark, [(1, 1, 0), (2, 2, 1)], "row_id bigint, step bigint, fraud bigint")
+    assert clean_table(table).dtypes == table.dtypes
+
+
 @pytest.mark.parametrize(
     "labels, strategy, complaint",
     [
