@@ -1,37 +1,44 @@
 """Joins that hold up when one key has a large part of the rows.
 
 A table whose measured size allows it is broadcast, so the rows do not move. Otherwise both sides are shuffled,
-and the rows of hot keys are salted over as many tasks as their number calls for.
+and the rows of hot keys are salted over as many tasks as the rows they produce call for.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
-from paysieve.operators.measured import Measured
+from paysieve.operators.measured import Measured, materialize
 from paysieve.session import broadcast_bytes, task_count, task_rows
 
 _SLOTS = 16_384
 
 
 def lookup(
-    rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: Measured,
+    on: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Join `rows` to `table`, which has at most one row per key. The columns of `rows` keep their order.
 
-    In a chain of lookups, pass the first input as `keys_from`: hot keys are then counted there, without running
-    the earlier joins again.
+    Args:
+        keys_from: in a chain of lookups, the first input. Hot keys are then counted there, without running the
+            earlier joins again.
+        unique: whether no key is frequent in `rows` either, which saves looking for hot ones.
     """
     if table.is_small:
         joined = rows.join(F.broadcast(table.rows), list(on), how)
     else:
-        salt = _Salt.measure(rows if keys_from is None else keys_from, on)
+        salt = _Salt() if unique else _Salt.measure(rows if keys_from is None else keys_from, on)
         partners = salt.replicate(table.rows).hint(_join_strategy(table))
         joined = salt.sprinkle(rows).join(partners, [*on, *salt.columns], how).drop(*salt.columns)
     names = list(dict.fromkeys([*rows.columns, *joined.columns]))
@@ -39,13 +46,36 @@ def lookup(
 
 
 def pair_up(rows: DataFrame, partners: Measured, on: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be repeated, and hot, on either side."""
-    if partners.is_small:
-        return rows.join(F.broadcast(partners.rows), list(on))
-    ours, theirs = _Salt.measure(rows, on, "_our_salt"), _Salt.measure(partners.rows, on, "_their_salt")
-    salts = [*ours.columns, *theirs.columns]
-    left, right = theirs.replicate(ours.sprinkle(rows)), ours.replicate(theirs.sprinkle(partners.rows))
-    return left.join(right.hint("merge"), [*on, *salts]).drop(*salts)
+    """An inner join in which a key may be repeated, and hot, on either side.
+
+    A key with more pairs than one task should make is cut into a grid, whose cells go to different tasks.
+    """
+    spark, key = rows.sparkSession, _key_hash(rows, on)
+    hot = _grids(rows.groupBy(key.alias("_key")).count(), partners.rows.groupBy(key.alias("_key")).count())
+    if hot.n_rows == 0:
+        return rows.join(F.broadcast(partners.rows) if partners.is_small else partners.rows.hint("merge"), list(on))
+    ours, theirs = (_Salt(f"_{side}_salt", key, hot.renamed(_key="_key", _fan_out=side)) for side in ("ours", "theirs"))
+    cell = [*on, ours.name, theirs.name]
+    n_tasks = max(task_count(spark, hot.totals["n_pairs"]), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The number of tasks is stated because Spark would merge them by their input, which says little of their output.
+    left = theirs.replicate(ours.scatter(rows)).repartition(n_tasks, *map(named, cell))
+    right = ours.replicate(theirs.scatter(partners.rows)).repartition(n_tasks, *map(named, cell))
+    return left.join(right.hint("merge"), cell).drop(ours.name, theirs.name)
+
+
+def _grids(our_counts: DataFrame, their_counts: DataFrame) -> Measured:
+    """For each key with too many pairs, the numbers of parts that our rows and theirs are cut into."""
+    limit = task_rows(our_counts.sparkSession)
+    both = our_counts.toDF("_key", "n_ours").join(their_counts.toDF("_key", "n_theirs"), "_key")
+    n_ours, n_theirs = F.col("n_ours").cast("double"), F.col("n_theirs").cast("double")
+
+    def parts(n_rows: Column, n_partners: Column) -> Column:
+        return F.ceil(n_rows / F.greatest(F.lit(math.sqrt(limit)), limit / n_partners)).cast("int")
+
+    grids = both.where(n_ours * n_theirs > limit).withColumns(
+        {"ours": parts(n_ours, n_theirs), "theirs": parts(n_theirs, n_ours)}
+    )
+    return materialize(grids, n_pairs=F.sum(n_ours * n_theirs).cast("bigint"))
 
 
 class RepeatedLookup:
@@ -56,10 +86,11 @@ class RepeatedLookup:
     """
 
     def __init__(self, stored: Measured, on: Sequence[str]):
+        spark = stored.rows.sparkSession
         self._on = on
-        self._salt = _Salt.measure(stored.rows, on)
+        self._salt = _Salt.measure(stored.rows, on) if stored.n_rows > task_rows(spark) else _Salt()
         keys = [named(name) for name in (*on, *self._salt.columns)]
-        n_tasks = task_count(stored.rows.sparkSession, stored.n_rows)
+        n_tasks = task_count(spark, stored.n_rows)
         self._placed = self._salt.sprinkle(stored.rows).repartition(n_tasks, *keys).sortWithinPartitions(*keys)
         self.rows = self._placed.drop(*self._salt.columns)
 
@@ -85,42 +116,57 @@ def _join_strategy(table: Measured) -> str:
     return "shuffle_hash" if share <= broadcast_bytes(spark) else "merge"
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The hash of a join key. The other side's keys get the same hashes only if they have the same types."""
+    return F.xxhash64(*[named(key).cast(rows.schema[key].dataType) for key in on])
+
+
 @dataclass(frozen=True)
 class _Salt:
-    """An extra join key that spreads one side's hot keys, and the number of values it takes in each hot slot.
+    """An extra join key that spreads one side's hot keys. Of the other side, only their partners are replicated.
 
-    Keys are counted by hash slot rather than one by one, so the count shuffles and collects a fixed number of
-    rows. Of the other side, only the rows in hot slots are replicated.
+    Attributes:
+        hot: the hash of each hot key, `_key`, and the number of values its salt takes, `_fan_out`; None if no key
+            is hot.
     """
 
-    name: str
-    slot: Column
-    fan_outs: Mapping[int, int]
+    name: str = "_salt"
+    key: Column | None = None
+    hot: Measured | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, on: Sequence[str], name: str = "_salt") -> _Salt:
-        # The other side's keys fall into the same slots only if they are hashed as the same types.
-        keys = [named(key).cast(rows.schema[key].dataType) for key in on]
-        slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
-        counts = dict(rows.groupBy(slot).count().collect())
-        fair_share = max(task_rows(rows.sparkSession), 2 * sum(counts.values()) / _SLOTS)
-        return cls(name, slot, {hot: math.ceil(n / fair_share) for hot, n in counts.items() if n > fair_share})
+    def measure(cls, rows: DataFrame, on: Sequence[str]) -> _Salt:
+        """Count by a fixed number of hash slots, which shuffles next to nothing, and by key only in crowded slots."""
+        limit, key = task_rows(rows.sparkSession), _key_hash(rows, on)
+        slot = F.pmod(key, F.lit(_SLOTS))
+        crowded = [number for number, _ in rows.groupBy(slot).count().where(F.col("count") > limit).collect()]
+        if not crowded:
+            return cls()
+        counts = rows.where(slot.isin(crowded)).groupBy(key.alias("_key")).count().where(F.col("count") > limit)
+        hot = materialize(counts.select("_key", F.ceil(F.col("count") / limit).cast("int").alias("_fan_out")))
+        return cls(key=key, hot=hot) if hot.n_rows else cls()
 
     @property
     def columns(self) -> list[str]:
         """The salt's column, or none if no key is hot."""
-        return [self.name] if self.fan_outs else []
+        return [self.name] if self.hot else []
 
     def sprinkle(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. The partition number separates even identical rows, and a retry reproduces it."""
-        return rows.withColumn(self.name, F.spark_partition_id() % self._fan_out()) if self.fan_outs else rows
+        return self._add(rows, F.spark_partition_id() % F.col("_fan_out"))
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Like `sprinkle`, but rows of one partition are separated too, by their content."""
+        content = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
+        return self._add(rows, F.pmod(F.hash(F.spark_partition_id(), *content), F.col("_fan_out")))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Give each row of the other side every salt that its key can have."""
-        if not self.fan_outs:
-            return rows
-        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), self._fan_out() - 1)))
+        return self._add(rows, F.explode(F.sequence(F.lit(0), F.col("_fan_out") - 1)))
 
-    def _fan_out(self) -> Column:
-        entries = ", ".join(f"{slot}, {fan_out}" for slot, fan_out in self.fan_outs.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self.slot), F.lit(1))
+    def _add(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if not self.hot:
+            return rows
+        hot = F.broadcast(self.hot.rows) if self.hot.is_small else self.hot.rows
+        marked = rows.join(hot, self.key == F.col("_key"), "left").fillna({"_fan_out": 1})
+        return marked.withColumn(self.name, salt).drop("_key", "_fan_out")

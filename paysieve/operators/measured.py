@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from paysieve.functions.columns import named
 from paysieve.session import broadcast_bytes, shared_folder
-from paysieve.sources.folders import Folder
+from paysieve.sources.folders import ScratchFolder
 
 _WORD = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.NullType)
@@ -27,12 +27,14 @@ class Measured:
     Attributes:
         variable_bytes: what its texts, arrays and other values of varying length take together.
         totals: the further aggregates that were asked for when it was stored.
+        files: the folder that was made to store it.
     """
 
     rows: DataFrame
     n_rows: int
     variable_bytes: int
     totals: Mapping[str, Any] = field(default_factory=dict)
+    files: ScratchFolder | None = None
 
     @property
     def n_bytes(self) -> int:
@@ -45,6 +47,11 @@ class Measured:
         """Whether the table may be broadcast."""
         return self.n_bytes <= broadcast_bytes(self.rows.sparkSession)
 
+    def release(self) -> None:
+        """Remove the stored files, once everything that derives from the table has been stored in its turn."""
+        if self.files:
+            self.files.remove()
+
     def bounding(self, rows: DataFrame) -> Measured:
         """The same bounds for `rows`, a derived table that has no more rows and no more text than this one."""
         return replace(self, rows=rows)
@@ -69,7 +76,8 @@ def materialize(rows: DataFrame, /, **totals: Column) -> Measured:
     """Checkpoint `rows` in the shared folder. The aggregates in `totals` are computed in the same pass."""
     shared_folder(rows.sparkSession)
     observed, observation = _observe(rows, totals)
-    return _measured(observed.checkpoint(), observation)
+    stored = observed.checkpoint()
+    return _measured(stored, observation, ScratchFolder.of_checkpoint(stored))
 
 
 def materialize_in_parts(rows: DataFrame, column: str, values: Iterable[str], /, **totals: Column) -> Measured:
@@ -87,7 +95,8 @@ def materialize_as_table(rows: DataFrame, /, **totals: Column) -> Measured:
     inherits the optimizer's size estimate, whose number of digits would multiply with every iteration.
     """
     observed, observation = _observe(rows, totals)
-    return _measured(Folder.scratch(rows.sparkSession).write("rows", observed), observation)
+    files = ScratchFolder.create(rows.sparkSession)
+    return _measured(files.write("rows", observed), observation, files)
 
 
 def _variable_bytes(rows: DataFrame) -> Column:
@@ -112,6 +121,6 @@ def _observe(rows: DataFrame, totals: Mapping[str, Column]) -> tuple[DataFrame,
     return rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), observation
 
 
-def _measured(stored: DataFrame, observation: Observation) -> Measured:
+def _measured(stored: DataFrame, observation: Observation, files: ScratchFolder) -> Measured:
     totals = dict(observation.get)
-    return Measured(stored, totals.pop("_n_rows"), totals.pop("_variable_bytes") or 0, totals)
+    return Measured(stored, totals.pop("_n_rows"), totals.pop("_variable_bytes") or 0, totals, files)

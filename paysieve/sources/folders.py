@@ -37,15 +37,6 @@ class Folder:
         """A new folder below the session's shared folder."""
         return cls(spark, shared_folder(spark)) / "paysieve" / f"{purpose}-{uuid.uuid4().hex}"
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Folder:
-        """A fresh folder for intermediate tables, which is removed again when the application ends."""
-        folder = cls.fresh(spark, "scratch")
-        files, path = hadoop_path(spark, folder.path)
-        files.mkdirs(path)
-        files.deleteOnExit(path)
-        return folder
-
     @classmethod
     def at(cls, spark: SparkSession, path: str | None, purpose: str) -> Folder:
         """The folder at `path`, or a fresh one named after `purpose` if there is no path."""
@@ -79,6 +70,28 @@ class Folder:
         files.create(path, False).close()
 
 
+class ScratchFolder(Folder):
+    """A folder of intermediate results that this run made for itself. No other kind of folder is ever removed."""
+
+    @classmethod
+    def create(cls, spark: SparkSession) -> ScratchFolder:
+        """A fresh folder, which is removed when the application ends, if not before."""
+        folder = cls(spark, Folder.fresh(spark, "scratch").path)
+        files, path = hadoop_path(spark, folder.path)
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        return folder
+
+    @classmethod
+    def of_checkpoint(cls, stored: DataFrame) -> ScratchFolder:
+        """The folder that `checkpoint()` has just made for `stored`."""
+        return cls(stored.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+
+    def remove(self) -> None:
+        files, path = hadoop_path(self.spark, self.path)
+        files.delete(path, True)
+
+
 def read_together(folders: Sequence[Folder], name: str, schema: StructType | str | None = None) -> DataFrame:
     """The tables called `name` in several folders, as one."""
     reader = folders[0].spark.read
