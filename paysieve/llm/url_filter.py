@@ -91,7 +91,9 @@ def _posteriors(groups: DataFrame, keys: Sequence[str]) -> Measured:
     """
     n, bad, rate = F.col("n_labelled"), F.col("n_bad"), F.col("prior_rate")
     dispersion = F.when(n > 1, F.pow(bad - n * rate, 2) / (n * rate * (1 - rate)))
-    stored = materialize(groups, excess=F.sum(dispersion - 1), freedom=F.sum(F.when(n > 1, n - 1)))
+    # A group has pulled its parent's rate towards its own, so only the rest of the parent's evidence can differ.
+    rest = F.when(n > 1, 1 - n / F.col("prior_evidence"))
+    stored = materialize(groups, excess=F.sum(dispersion - rest), freedom=F.sum((n - 1) * rest))
     excess, freedom = stored.totals["excess"], stored.totals["freedom"]
     fitted = excess / freedom if freedom else 1.0
     correlation = min(max(fitted, 1 / (_STRONGEST_PRIOR + 1)), 1 / (_WEAKEST_PRIOR + 1))
