@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from paysieve.llm import suffix_tree
 from paysieve.llm.batches import map_groups, map_texts
 from paysieve.llm.corpus import Corpus
+from paysieve.llm.expressions import content_hash
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize, materialize_as_table
 
@@ -42,9 +43,12 @@ def remove_repeated_passages(
         raise ValueError("window and subtree_leaves must be at least 1.")
     corpus = Corpus.of(docs, id_column, text_column)
     anchor_words = math.ceil(window / 3)
-    leaves = _leaves(corpus, window, anchor_words)
+    surplus = _surplus_copies(corpus)
+    leaves = _leaves(corpus, surplus, window, anchor_words)
     spans = materialize_as_table(_merge_spans(_repeats(leaves, window, anchor_words, subtree_leaves)))
     leaves.release()
+    inherited = lookup(surplus.rows, spans.renamed(first="doc", spans="spans"), ["first"], "inner").drop("first")
+    spans = materialize_as_table(spans.rows.unionByName(inherited))
 
     had_text = corpus.column(text_column).isNotNull()
     rows = corpus.join(spans).withColumns({"text": corpus.text, "had_text": had_text}).drop(corpus.column(text_column))
@@ -58,16 +62,26 @@ def remove_repeated_passages(
     })
 
 
-def _leaves(corpus: Corpus, window: int, anchor_words: int) -> Measured:
+def _surplus_copies(corpus: Corpus) -> Measured:
+    """All but two of the `doc`s with the same text, each with the `first` of them. More would add no repeat."""
+    digests = materialize_as_table(corpus.rows.select("doc", content_hash(corpus.text).alias("digest"))).rows
+    ends = F.min("doc").alias("first"), F.max("doc").alias("last")
+    groups = digests.groupBy("digest").agg(*ends, F.count("*").alias("n"))
+    copies = lookup(digests, materialize(groups.where("n > 2")), ["digest"], "inner")
+    return materialize(copies.where("doc NOT IN (first, last)").select("doc", "first"))
+
+
+def _leaves(corpus: Corpus, surplus: Measured, window: int, anchor_words: int) -> Measured:
     """The suffixes at anchors that occur twice. Any other leaf hangs too near the root to be part of a repeat."""
-    step = partial(suffix_tree.find_anchors, window=window, anchor_words=anchor_words)
-    anchors = materialize_as_table(map_texts(corpus.texts, step, suffix_tree.ANCHOR_SCHEMA))
+    text, shape = corpus.text.alias("text"), {"window": window, "anchor_words": anchor_words}
+    texts = corpus.join(surplus, "left_anti").select("doc", text)
+    anchors = map_texts(texts, partial(suffix_tree.find_anchors, **shape), suffix_tree.ANCHOR_SCHEMA)
+    anchors = materialize_as_table(anchors)
     shared = materialize_as_table(anchors.rows.groupBy("anchor").count().where("count > 1").drop("count"))
-    flat_list = F.flatten(F.collect_list(F.array("position", "before", "after")))
-    wanted = lookup(anchors.rows, shared, ["anchor"], "left_semi").groupBy("doc").agg(flat_list.alias("anchors"))
-    wanted = materialize_as_table(wanted)
-    texts = corpus.join(wanted, "inner").select("doc", corpus.text.alias("text"), "anchors")
-    leaves = materialize_as_table(map_texts(texts, suffix_tree.cut_leaves, suffix_tree.LEAF_SCHEMA))
+    wanted = lookup(anchors.rows, shared, ["anchor"], "left_semi")
+    wanted = materialize_as_table(_merge_spans(wanted.selectExpr("doc", "anchor_no AS start", "anchor_no + 1 AS end")))
+    texts = corpus.join(wanted, "inner").select("doc", text, "spans")
+    leaves = materialize_as_table(map_texts(texts, partial(suffix_tree.cut_leaves, **shape), suffix_tree.LEAF_SCHEMA))
     for table in (anchors, shared, wanted):
         table.release()
     return leaves
@@ -121,11 +135,11 @@ def _prefix(n_words: int) -> Column:
     return F.xxhash64(F.substring_index(suffix, " ", n_words))
 
 
-def _merge_spans(repeats: DataFrame) -> DataFrame:
-    """Each document's `spans`: the union of its repeats, as a flat ascending list of starts and ends."""
+def _merge_spans(ranges: DataFrame) -> DataFrame:
+    """Each document's `spans`: the union of its ranges, as a flat ascending list of starts and ends."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = repeats.withColumn("reached", reached)
+    marked = ranges.withColumn("reached", reached)
     is_after_gap = F.col("reached") < F.col("start")
     gaps = F.flatten(F.collect_list(F.when(is_after_gap, F.array("reached", "start"))))
     return marked.groupBy("doc").agg(F.sort_array(F.concat(gaps, F.array(F.min("start"), F.max("end")))).alias("spans"))

@@ -8,6 +8,7 @@ shows as an internal node at least one anchor deep, and the words before the lea
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,35 +16,47 @@ import pyarrow as pa
 from paysieve.llm.batches import from_lists, owners, ranges, run_bounds
 from paysieve.llm.words import Words, ngram_hashes
 
-ANCHOR_SCHEMA = "doc bigint, position int, before int, after int, anchor bigint"
+ANCHOR_SCHEMA = "doc bigint, anchor_no int, anchor bigint"
 LEAF_SCHEMA = "doc bigint, position int, before int, after int, context string"
 REPEAT_SCHEMA = "doc bigint, start int, end int"
 
 _POSITION_BITS = np.uint64(32)
 
 
+@dataclass(frozen=True)
+class _Anchors:
+    """The anchors of a batch, in text order.
+
+    Attributes:
+        places, firsts, ends: the numbers of the words at which each stands, and at which its windows start and end.
+        offsets: the number of each text's first anchor, followed by the number of all.
+    """
+
+    hashes: np.ndarray
+    places: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, window: int, anchor_words: int) -> _Anchors:
+        starts = ranges(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
+        hashes = ngram_hashes(words.hashes(), anchor_words)
+        # With the position in the low bits, a plain minimum finds the leftmost of the lowest hashes.
+        ranked = (hashes >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
+        chosen = _sliding_minimum(ranked, window - anchor_words + 1)[starts].astype(np.uint32).astype(np.int64)
+        bounds = run_bounds(chosen)
+        places, firsts, lasts = chosen[bounds[:-1]], starts[bounds[:-1]], starts[bounds[1:] - 1]
+        return cls(hashes[places], places, firsts, lasts + window, np.searchsorted(places, words.offsets))
+
+
 def find_anchors(texts: pa.RecordBatch, window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
-    """Each anchor's `position` and hash, and how many words `before` it and from it on its windows cover."""
-    words = Words.of(texts["text"])
-    n_windows = np.maximum(words.counts - window + 1, 0)
-    starts = ranges(words.offsets[:-1], n_windows)
-    if not len(starts):
-        return
-    hashes = ngram_hashes(words.hashes(), anchor_words)
-    # With the position in the low bits, a plain minimum finds the leftmost of the lowest hashes.
-    ranked = (hashes >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
-    chosen = _sliding_minimum(ranked, window - anchor_words + 1)[starts].astype(np.uint32).astype(np.int64)
-
-    bounds = run_bounds(chosen)
-    anchors, first, last = chosen[bounds[:-1]], starts[bounds[:-1]], starts[bounds[1:] - 1]
-    row = np.searchsorted(words.offsets, anchors, "right") - 1
-    yield pa.record_batch({
-        "doc": texts["doc"].take(row),
-        "position": (anchors - words.offsets[row]).astype(np.int32),
-        "before": (anchors - first).astype(np.int32),
-        "after": (last + window - anchors).astype(np.int32),
-        "anchor": hashes[anchors].view(np.int64),
-    })
+    """Each anchor's number in its text, and its hash."""
+    anchors = _Anchors.of(Words.of(texts["text"]), window, anchor_words)
+    row = owners(anchors.offsets)
+    numbers = (np.arange(len(row)) - anchors.offsets[row]).astype(np.int32)
+    hashes = anchors.hashes.view(np.int64)
+    yield pa.record_batch({"doc": texts["doc"].take(row), "anchor_no": numbers, "anchor": hashes})
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,16 +67,26 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def cut_leaves(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Give each anchor in `anchors`, a flat list of (position, before, after), its words joined by single spaces."""
+def cut_leaves(texts: pa.RecordBatch, window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
+    """A leaf for each anchor in `spans`, a flat list of (start, end) in anchor numbers.
+
+    Its `context` holds the words that its windows cover, joined by single spaces: some `before` its `position`, and
+    the rest `after`.
+    """
     words = Words.of(texts["text"]).tidied()
-    offsets, fields = from_lists(texts["anchors"])
-    row = owners(offsets // 3)
-    position, before, after = fields.reshape(-1, 3).T.copy()
-    anchors = words.offsets[row] + position
-    context = words.passages(anchors - before, anchors + after).cast(pa.string())
-    columns = {"doc": texts["doc"].take(row), "position": position, "before": before, "after": after}
-    yield pa.record_batch({**columns, "context": context})
+    anchors = _Anchors.of(words, window, anchor_words)
+    offsets, fields = from_lists(texts["spans"])
+    first, end = anchors.offsets[owners(offsets // 2)] + fields.reshape(-1, 2).T
+    wanted = ranges(first, end - first)
+    row = owners(anchors.offsets)[wanted]
+    places, firsts, ends = anchors.places[wanted], anchors.firsts[wanted], anchors.ends[wanted]
+    yield pa.record_batch({
+        "doc": texts["doc"].take(row),
+        "position": (places - words.offsets[row]).astype(np.int32),
+        "before": (places - firsts).astype(np.int32),
+        "after": (ends - places).astype(np.int32),
+        "context": words.passages(firsts, ends).cast(pa.string()),
+    })
 
 
 def maximal_repeats(leaves: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, split_words, w
 
 
 def corpus(window: int) -> list[str | None]:
-    """Passages just below, at and above the window, near copies, repeats in one text, and a passage in many."""
+    """Passages just below, at and above the window, copies, repeats in one text, and a passage in many."""
     rng = random.Random(window)
     texts = list(ODD_TEXTS)
     for length in (window - 1, window, window + 1, 3 * window):
@@ -19,6 +19,7 @@ def corpus(window: int) -> list[str | None]:
     original, twice, everywhere = prose(rng, 500), prose(rng, window + 4), prose(rng, window + 2)
     texts += [with_words_changed(rng, original, 6) for _ in range(3)] + [f"{twice} {prose(rng, 7)} {twice}"]
     texts += [f"{prose(rng, 5)} {everywhere} {prose(rng, 5)}" for _ in range(50)]
+    texts += [prose(rng, window)] * 40 + [prose(rng, window - 1)] * 4
     return texts + [prose(rng, 150, vocabulary=2) for _ in range(8)]
 
 
