@@ -27,6 +27,7 @@ def lookup(
     how: str = "left",
     keys_from: DataFrame | None = None,
     unique: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows` to `table`, which has at most one row per key. The columns of `rows` keep their order.
 
@@ -34,8 +35,9 @@ def lookup(
         keys_from: in a chain of lookups, the first input. Hot keys are then counted there, without running the
             earlier joins again.
         unique: whether no key is frequent in `rows` either, which saves looking for hot ones.
+        may_broadcast: false for a table that is about as large as `rows`, so that a broadcast could save little.
     """
-    if table.is_small:
+    if may_broadcast and table.is_small:
         joined = rows.join(F.broadcast(table.rows), list(on), how)
     else:
         salt = _Salt() if unique else _Salt.measure(rows if keys_from is None else keys_from, on)
