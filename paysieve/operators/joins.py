@@ -18,6 +18,8 @@ from paysieve.operators.measured import Measured, materialize
 from paysieve.session import broadcast_bytes, task_count, task_rows
 
 _SLOTS = 16_384
+# The hot keys are broadcast, so only this many are split. Any other key has less than a millionth of the work.
+_MAX_HOT_KEYS = 1_000_000
 
 
 def lookup(
@@ -58,7 +60,7 @@ def pair_up(rows: DataFrame, partners: Measured, on: Sequence[str]) -> DataFrame
         return rows.join(F.broadcast(partners.rows) if partners.is_small else partners.rows.hint("merge"), list(on))
     ours, theirs = (_Salt(f"_{side}_salt", key, hot.renamed(_key="_key", _fan_out=side)) for side in ("ours", "theirs"))
     cell = [*on, ours.name, theirs.name]
-    n_tasks = max(task_count(spark, hot.totals["n_pairs"]), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = max(task_count(spark, hot.totals["work"]), int(spark.conf.get("spark.sql.shuffle.partitions")))
     # The number of tasks is stated because Spark would merge them by their input, which says little of their output.
     left = theirs.replicate(ours.scatter(rows)).repartition(n_tasks, *map(named, cell))
     right = ours.replicate(theirs.scatter(partners.rows)).repartition(n_tasks, *map(named, cell))
@@ -77,7 +79,13 @@ def _grids(our_counts: DataFrame, their_counts: DataFrame) -> Measured:
     grids = both.where(n_ours * n_theirs > limit).withColumns(
         {"ours": parts(n_ours, n_theirs), "theirs": parts(n_theirs, n_ours)}
     )
-    return materialize(grids, n_pairs=F.sum(n_ours * n_theirs).cast("bigint"))
+    return _hottest(grids, n_ours * n_theirs)
+
+
+def _hottest(keys: DataFrame, work: Column) -> Measured:
+    """The keys that are to be split, with their total `work`."""
+    hot = materialize(keys, work=F.sum(work).cast("bigint"))
+    return hot if hot.n_rows <= _MAX_HOT_KEYS else _hottest(hot.rows.orderBy(work.desc()).limit(_MAX_HOT_KEYS), work)
 
 
 class RepeatedLookup:
@@ -145,7 +153,8 @@ class _Salt:
         if not crowded:
             return cls()
         counts = rows.where(slot.isin(crowded)).groupBy(key.alias("_key")).count().where(F.col("count") > limit)
-        hot = materialize(counts.select("_key", F.ceil(F.col("count") / limit).cast("int").alias("_fan_out")))
+        fan_out = F.ceil(F.col("count") / limit).cast("int").alias("_fan_out")
+        hot = _hottest(counts, F.col("count")).select("_key", fan_out)
         return cls(key=key, hot=hot) if hot.n_rows else cls()
 
     @property
@@ -169,6 +178,5 @@ class _Salt:
     def _add(self, rows: DataFrame, salt: Column) -> DataFrame:
         if not self.hot:
             return rows
-        hot = F.broadcast(self.hot.rows) if self.hot.is_small else self.hot.rows
-        marked = rows.join(hot, self.key == F.col("_key"), "left").fillna({"_fan_out": 1})
+        marked = rows.join(F.broadcast(self.hot.rows), self.key == F.col("_key"), "left").fillna({"_fan_out": 1})
         return marked.withColumn(self.name, salt).drop("_key", "_fan_out")
