@@ -35,7 +35,13 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
-        return cls.of(_number_values(_values(rows, columns).distinct(), "code"), columns)
+        return cls.from_values(cells(rows, columns).distinct(), columns)
+
+    @classmethod
+    def from_values(cls, values: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        """Number the values that a table of distinct (column_name, value) has for `columns`."""
+        wanted = values.where(F.col("column_name").isin(list(columns)) & F.col("value").isNotNull())
+        return cls.of(_number_values(wanted.select("column_name", "value"), "code"), columns)
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:

@@ -8,19 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import (
-    cells,
-    named,
-    nan_as_null,
-    percent,
-    population_variance,
-    spell_missing,
-    whole_quotient,
-)
+from paysieve.functions.columns import cells, named, nan_as_null, percent, spell_missing, whole_quotient
 from paysieve.operators.classes import NONE, OVERSAMPLE, STRATEGIES, UNDERSAMPLE, ClassSizes
-from paysieve.operators.joins import lookup
-from paysieve.operators.measured import materialize
-from paysieve.operators.medians import exact_medians
+from paysieve.operators.medians import describe_numbers
 from paysieve.operators.running import number_rows
 from paysieve.operators.splitting import TEST, TRAIN, count_test_rows
 from paysieve.roles import PAYMENT_ROLES, TEST_SIZE
@@ -131,9 +121,11 @@ def imbalance_by_day(rows: DataFrame, day: str = "step", label: str = PAYMENT_RO
 
 def amount_profile(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: present and missing amounts, and their exact median, mean and population deviation."""
-    amounts, amount = nan_as_null(rows.select(*by, "amount")), F.col("amount")
-    spread = F.sqrt(population_variance(amount))
-    moments = materialize(amounts.groupBy(*by).agg(F.avg(amount).alias("mean_amount"), spread.alias("std_amount")))
-    return lookup(moments.rows, exact_medians(amounts, by, "amount"), by).select(
-        *by, "n_present", "n_missing", F.col("median").alias("median_amount"), "mean_amount", "std_amount"
+    return describe_numbers(nan_as_null(rows.select(*by, "amount")), by, "amount").rows.select(
+        *by,
+        "n_present",
+        "n_missing",
+        F.col("median").alias("median_amount"),
+        F.col("mean").alias("mean_amount"),
+        F.sqrt("variance").alias("std_amount"),
     )

@@ -10,10 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysieve.functions.columns import cells, is_numeric, present
-from paysieve.operators.medians import exact_medians
-from paysieve.operators.sketches import estimate_medians
-from paysieve.session import concurrently
+from paysieve.functions.columns import present
+from paysieve.operators.census import Census
 from paysieve.sources.folders import Folder
 from paysieve.sources.tables import small_table
 
@@ -44,12 +42,14 @@ class Imputer:
         Ties for the commonest value go to the smallest. With `exact=False`, medians take one pass instead of
         two and may be off by 0.05% of the values in rank.
         """
-        numbers = [name for name in columns if is_numeric(rows, name)]
-        texts = [name for name in columns if isinstance(rows.schema[name].dataType, (T.StringType, T.BooleanType))]
-        modes, medians = concurrently(
-            rows.sparkSession, lambda: _modes(rows, texts), lambda: _medians(rows, numbers, exact)
-        )
-        fills = modes | medians
+        return cls.of(Census.take(rows, columns, exact=exact))
+
+    @classmethod
+    def of(cls, census: Census) -> Imputer:
+        fills = _modes(census)
+        for name, found in census.numbers.items():
+            n_missing, median = (found["n_missing"], found["median"]) if found else (0, None)
+            fills[name] = Fill(name, "median", n_missing, number_value=median)
         return cls(tuple(fills[name] for name in sorted(fills)))
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -68,31 +68,18 @@ class Imputer:
         return cls(tuple(sorted(Fill(*row) for row in folder.read(_TABLE, _SCHEMA).collect())))
 
 
-def _modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Fill]:
-    """Count by value and then keep each column's best, so that no task holds a whole column's values."""
-    fills = {name: Fill(name, "mode") for name in columns}
-    if columns:
+def _modes(census: Census) -> dict[str, Fill]:
+    """Keep the best of each column's counted values, so that no task holds all of them."""
+    fills = {name: Fill(name, "mode") for name in census.texts}
+    if fills:
         value, count = F.col("value"), F.col("count")
         best = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
         n_missing = F.sum(F.when(value.isNull(), count).otherwise(0))
-        counts = cells(rows, columns).groupBy("column_name", "value").count()
-        for name, missing, mode in counts.groupBy("column_name").agg(n_missing, best["value"]).collect():
+        for name, missing, mode in census.value_counts.groupBy("column_name").agg(n_missing, best["value"]).collect():
             fills[name] = Fill(name, "mode", missing, text_value=mode)
     return fills
 
 
-def _medians(rows: DataFrame, columns: Sequence[str], exact: bool) -> dict[str, Fill]:
-    fills = {name: Fill(name, "median") for name in columns}
-    if columns:
-        if exact:
-            medians = exact_medians(cells(rows, columns, "double"), ["column_name"], "value").rows
-        else:
-            medians = estimate_medians(rows, columns)
-        for name, missing, median in medians.select("column_name", "n_missing", "median").collect():
-            fills[name] = Fill(name, "median", missing, number_value=median)
-    return fills
-
-
 def _filled(rows: DataFrame, fill: Fill) -> Column:
     value, kind = present(rows, fill.column_name), rows.schema[fill.column_name].dataType
     if fill.text_value is not None:

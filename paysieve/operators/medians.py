@@ -18,7 +18,12 @@ _LOG_OFFSET = 750
 
 
 def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
-    """One row per group: `by`, n_present, n_missing and median.
+    """One row per group: `by`, n_present, n_missing and median. See `describe_numbers`."""
+    return describe_numbers(rows, by, value).select(*by, "n_present", "n_missing", "median")
+
+
+def describe_numbers(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
+    """One row per group: `by`, n_present, n_missing, and the present values' mean, population variance and median.
 
     Null values are missing. An even count takes the mean of the middle two, and a group without values gets
     null. The `by` columns must not be null, and `value` must be a double other than NaN.
@@ -29,8 +34,9 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
     """
     number, low, high = F.col(value), F.col("_low"), F.col("_high")
     groups = materialize(_middle_ranges(rows, by, number), n_undecided=F.sum(F.when(low < high, F.col("_inside"))))
+    known = [*by, "n_present", "n_missing", "mean", "variance"]
     if not groups.totals["n_undecided"]:
-        return groups.select(*by, "n_present", "n_missing", low.alias("median"))
+        return groups.select(*known, low.alias("median"))
 
     tallies = (
         lookup(rows.select(*by, value), groups.where(low < high), by, "inner")
@@ -42,11 +48,11 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
     lower, upper = _middle_two(F.col("_below") + F.col("_rank"), F.col("n_present"), number, number)
     middles = ranked.groupBy(*by).agg(F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2).alias("median"))
     completed = lookup(groups.rows, groups.bounding(middles), by).withColumn("median", F.coalesce("median", low))
-    return groups.bounding(completed.select(*by, "n_present", "n_missing", "median"))
+    return groups.bounding(completed.select(*known, "median"))
 
 
 def _middle_ranges(rows: DataFrame, by: Sequence[str], number: Column) -> DataFrame:
-    """Per group: its counts, a range `_low` to `_high` with the middle, and the values `_below` and `_inside` it."""
+    """Per group: its moments, a range `_low` to `_high` with the middle, and the values `_below` and `_inside` it."""
     magnitude = F.floor((F.log(F.abs(number)) + _LOG_OFFSET) * _BUCKETS_PER_LOG)
     bucket = F.when(number == 0, 0.0).otherwise(F.signum(number) * magnitude)
     buckets = rows.groupBy(*by, bucket.alias("bucket")).agg(
@@ -54,15 +60,22 @@ def _middle_ranges(rows: DataFrame, by: Sequence[str], number: Column) -> DataFr
         F.count("*").alias("n_cells"),
         F.min(number).alias("low"),
         F.max(number).alias("high"),
+        F.avg(number).alias("centre"),
+        F.var_pop(number).alias("spread"),
     )
     n, rank, total = F.col("n"), F.col("rank"), F.col("total")
     group = Window.partitionBy(*by)
     ranked = buckets.withColumns({"rank": F.sum(n).over(group.orderBy("bucket")), "total": F.sum(n).over(group)})
+    ranked = ranked.withColumn("overall", F.try_divide(F.sum(n * F.col("centre")).over(group), total))
+    variance = F.try_divide(F.sum(n * (F.col("spread") + (F.col("centre") - F.col("overall")) ** 2)), F.sum(n))
+    is_constant = F.min("low") == F.max("high")
     low, high = _middle_two(rank, total, F.col("low"), F.col("high"))
     below, through = _middle_two(rank, total, rank - n, rank)
     return ranked.groupBy(*by).agg(
         F.sum(n).alias("n_present"),
         F.sum(F.col("n_cells") - n).alias("n_missing"),
+        F.when(is_constant, F.min("low")).otherwise(F.max("overall")).alias("mean"),
+        F.when(is_constant, 0.0).otherwise(variance).alias("variance"),
         low.alias("_low"),
         high.alias("_high"),
         below.alias("_below"),

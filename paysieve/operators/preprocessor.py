@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import existing, named, spell_missing
+from paysieve.operators.census import Census
 from paysieve.operators.encoding import Vocabulary
 from paysieve.operators.imputing import Imputer
-from paysieve.operators.scaling import Scaler
+from paysieve.operators.scaling import Moments, Scaler
 from paysieve.roles import PAYMENT_ROLES, Roles
 from paysieve.session import concurrently
 from paysieve.sources.folders import Folder
@@ -38,25 +39,37 @@ class Preprocessor:
         rows: DataFrame,
         roles: Roles = PAYMENT_ROLES,
         *,
-        imputer: Imputer | None = None,
+        fill: Sequence[str] | None = None,
         categories_from: DataFrame | None = None,
     ) -> Preprocessor:
-        """Learn fill values from `rows`, and then codes and scaler from the filled rows.
+        """Learn fill values from `rows`, and the codes and the scaler of the filled rows.
+
+        Wherever they can, all three come from one census, so the filled rows need not be read.
 
         Args:
-            imputer: fill values that are known already.
+            fill: the columns that get fill values; by default the features.
             categories_from: a larger table whose categories should all get codes, such as train and test together.
         """
         feature_names = roles.features(rows.columns)
-        if imputer is None:
-            imputer = Imputer.fit(rows, feature_names)
-        categories = imputer.apply(rows if categories_from is None else categories_from)
-        vocabulary, scaler = concurrently(
-            rows.sparkSession,
-            lambda: Vocabulary.fit(categories, existing(rows, roles.categorical)),
-            lambda: Scaler.fit(imputer.apply(rows), existing(rows, roles.numeric)),
-        )
-        return cls(imputer, vocabulary, scaler, tuple(feature_names))
+        categorical, numeric = existing(rows, roles.categorical), existing(rows, roles.numeric)
+        census = Census.take(rows, feature_names if fill is None else fill)
+        imputer = Imputer.of(census)
+
+        def fit_vocabulary() -> Vocabulary:
+            if categories_from is None and set(categorical) <= set(census.texts):
+                return Vocabulary.from_values(census.value_counts, categorical)
+            return Vocabulary.fit(imputer.apply(rows if categories_from is None else categories_from), categorical)
+
+        def fit_scaler() -> Scaler:
+            counted = {name: found for name in numeric if (found := census.numbers.get(name))}
+            derived = [
+                Moments.of(name, found.n_present, found.mean, found.variance).filled(found.n_missing, found.median)
+                for name, found in counted.items()
+            ]
+            measured = Scaler.fit(imputer.apply(rows), [name for name in numeric if name not in counted])
+            return Scaler(tuple(sorted([*derived, *measured.moments])))
+
+        return cls(imputer, *concurrently(rows.sparkSession, fit_vocabulary, fit_scaler), tuple(feature_names))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill, encode and scale in place. The job fails on a category that has no code."""
@@ -111,7 +124,7 @@ def encode_and_scale(rows: DataFrame, roles: Roles = PAYMENT_ROLES) -> tuple[Dat
     Nothing is filled: a missing category is encoded as the text 'nan', and a missing number stays null.
     """
     spelled = spell_missing(rows, existing(rows, roles.categorical))
-    fitted = Preprocessor.fit(spelled, roles, imputer=Imputer(()))
+    fitted = Preprocessor.fit(spelled, roles, fill=())
     return fitted.apply(spelled), fitted
 
 

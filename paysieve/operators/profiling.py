@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import cells, existing, percent, present, spell_missing
-from paysieve.operators.cleaning import is_constant
+from paysieve.operators.classes import ClassSizes
 from paysieve.operators.measured import materialize
 from paysieve.sources.tables import small_table
 
@@ -34,10 +34,21 @@ class Profile:
     @classmethod
     def of(cls, rows: DataFrame, droppable: Iterable[str] = ()) -> Profile:
         candidates = existing(rows, droppable)
-        n_rows, n_present, verdicts = rows.agg(
-            F.count("*"),
-            F.array(*[F.count(present(rows, name)) for name in rows.columns]),
-            F.array(*[is_constant(present(rows, name)) for name in candidates]),
+        return cls._add_up(rows.agg(*_tallies(rows, candidates)), rows, candidates)
+
+    @classmethod
+    def with_classes(cls, rows: DataFrame, label: str, droppable: Iterable[str] = ()) -> tuple[Profile, ClassSizes]:
+        """The profile, and from the same pass the sizes of the labelled rows' classes."""
+        candidates = existing(rows, droppable)
+        parts = materialize(rows.groupBy(present(rows, label).alias("_class")).agg(*_tallies(rows, candidates))).rows
+        return cls._add_up(parts, rows, candidates), ClassSizes.of(parts.select("_class", "n").dropna())
+
+    @classmethod
+    def _add_up(cls, parts: DataFrame, rows: DataFrame, candidates: Sequence[str]) -> Profile:
+        n_rows, n_present, verdicts = parts.agg(
+            F.zeroifnull(F.sum("n")),
+            F.array(*[F.zeroifnull(F.sum(f"present{i}")) for i in range(len(rows.columns))]),
+            F.array(*[F.min(f"low{i}").eqNullSafe(F.max(f"high{i}")) for i in range(len(candidates))]),
         ).first()
         constant = tuple(name for name, verdict in zip(candidates, verdicts) if verdict)
         types = {name: kind for name, kind in rows.dtypes if name not in constant}
@@ -60,6 +71,16 @@ class Profile:
         return small_table(spark, records, "column_name string, n_missing bigint, total_missing bigint")
 
 
+def _tallies(rows: DataFrame, candidates: Sequence[str]) -> list[Column]:
+    """Aggregates over any part of `rows`, from which the profile of the whole follows."""
+    return [
+        F.count("*").alias("n"),
+        *[F.count(present(rows, name)).alias(f"present{i}") for i, name in enumerate(rows.columns)],
+        *[F.min(present(rows, name)).alias(f"low{i}") for i, name in enumerate(candidates)],
+        *[F.max(present(rows, name)).alias(f"high{i}") for i, name in enumerate(candidates)],
+    ]
+
+
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of distinct present values per column.
 

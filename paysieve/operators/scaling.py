@@ -28,6 +28,20 @@ class Moments(NamedTuple):
     variance: float | None
     scale: float | None
 
+    @classmethod
+    def of(cls, name: str, n: int, mean: float | None, variance: float | None) -> Moments:
+        if n and not (math.isfinite(mean) and math.isfinite(variance)):
+            raise ValueError(_INFINITE + name)
+        return cls(name, n, mean, variance, (math.sqrt(variance) or 1.0) if n else None)
+
+    def filled(self, n_gaps: int, value: float | None) -> Moments:
+        """The moments after `n_gaps` cells have been filled with `value`, if there is one."""
+        if value is None:
+            return self
+        share, distance = n_gaps / (self.n + n_gaps), value - self.mean
+        variance = (1 - share) * (self.variance + share * distance * distance)
+        return self.of(self.column_name, self.n + n_gaps, self.mean + share * distance, variance)
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -41,12 +55,7 @@ class Scaler:
         if not columns:
             return cls(())
         found = rows.agg(*[F.struct(*_moments(present(rows, name).cast("double"))) for name in columns]).first()
-        moments = []
-        for name, (n, mean, variance) in zip(columns, found):
-            if n and not (math.isfinite(mean) and math.isfinite(variance)):
-                raise ValueError(_INFINITE + name)
-            moments.append(Moments(name, n, mean, variance, (math.sqrt(variance) or 1.0) if n else None))
-        return cls(tuple(sorted(moments)))
+        return cls(tuple(sorted(Moments.of(name, *moments) for name, moments in zip(columns, found))))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each number with its z-score, in place. Missing cells become null."""

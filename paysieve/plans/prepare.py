@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.operators import imbalance
-from paysieve.operators.classes import NONE, OVERSAMPLE, ClassSizes, check_strategy
+from paysieve.operators.classes import NONE, OVERSAMPLE, UNDERSAMPLE, ClassSizes, check_strategy
 from paysieve.operators.cleaning import cast_label, clean_headers, drop_unlabelled
 from paysieve.operators.imputing import Imputer
-from paysieve.operators.measured import materialize_as_table
+from paysieve.operators.measured import materialize, materialize_as_table
 from paysieve.operators.preprocessor import Preprocessor, select_features
 from paysieve.operators.profiling import Profile
 from paysieve.operators.resampling import balance
-from paysieve.operators.splitting import marked_union, stratified_split, train_and_test
+from paysieve.operators.splitting import count_test_rows, marked_union, stratified_split, train_and_test
 from paysieve.roles import BOOKKEEPING, PAYMENT_ROLES, SEED, TEST_SIZE, Roles
 from paysieve.session import concurrently
 from paysieve.sources.folders import Folder, Versions, literal_path
@@ -102,40 +102,43 @@ def prepare_table(
     """
     check_strategy(strategy)
     spark = rows.sparkSession
-    labelled, profile = _tidy(rows, roles)
-    sizes = ClassSizes.count(labelled, roles.label)
+    rows = _tidy(rows, roles)
+    profile, sizes = Profile.with_classes(rows.drop(roles.key, *BOOKKEEPING), roles.label, roles.droppable)
     sizes.require_two_classes()
 
-    learning_rows = labelled
+    learning_rows = labelled = drop_unlabelled(rows, roles.label).drop(*profile.constant)
     if split_first:
         labelled = stratified_split(labelled, test_size, roles, seed)
         learning_rows, _ = train_and_test(labelled)
-    imputer = _fit_imputer(learning_rows, profile, roles)
+    fill = _columns_to_fill(profile, roles)
+    fitted = Preprocessor.fit(learning_rows, roles, fill=fill, categories_from=labelled if split_first else None)
 
-    def encode_and_split(version: Folder) -> tuple[Preprocessor, dict[str, DataFrame]]:
-        fitted = Preprocessor.fit(learning_rows, roles, imputer=imputer, categories_from=labelled)
-        encoded, _ = concurrently(
-            spark, lambda: version.write("encoded", fitted.apply(labelled)), lambda: fitted.save(version / "fitted")
-        )
-        features = select_features(encoded, roles)
+    def encode_and_split(version: Folder) -> tuple[DataFrame, DataFrame]:
+        encoded = version.write("encoded", fitted.apply(labelled))
         if split_first:
             train, test = (select_features(part, roles) for part in train_and_test(encoded))
-            train, test = balance(train, strategy, roles, seed), balance(test, NONE)
+            sets = marked_union(balance(train, strategy, roles, seed), balance(test, NONE))
         else:
-            balanced = balance(features, strategy, roles, seed)
-            train, test = train_and_test(stratified_split(balanced, test_size, roles, seed))
-        return fitted, {"encoded": encoded, "features": features, **version.write_all(train=train, test=test)}
+            balanced = balance(select_features(encoded, roles), strategy, roles, seed)
+            # The split reads its input three times, and an undersample is far smaller than what it is drawn from.
+            balanced = materialize(balanced).rows if strategy == UNDERSAMPLE else balanced
+            sets = stratified_split(balanced, test_size, roles, seed)
+        return encoded, version.write("sets", sets, partition_by="split")
+
+    def report(folder: Folder) -> dict[str, DataFrame]:
+        split_sizes = _split_sizes(sizes, strategy, split_first, test_size).withColumnRenamed("_class", roles.label)
+        reports = {**_profile_reports(spark, profile), **_class_reports(sizes, roles), "split_sizes": split_sizes}
+        return folder.write_all(**reports)
 
     with Versions.at(spark, output, "prepared").publish() as version:
-        (fitted, tables), cleaned, reports = concurrently(
+        (encoded, sets), cleaned, reports, _ = concurrently(
             spark,
             lambda: encode_and_split(version),
-            lambda: version.write("cleaned", imputer.apply(labelled)),
-            lambda: (version / "reports").write_all(**_profile_reports(spark, profile), **_class_reports(sizes, roles)),
+            lambda: version.write("cleaned", fitted.imputer.apply(labelled)),
+            lambda: report(version / "reports"),
+            lambda: fitted.save(version / "fitted"),
         )
-        sets = marked_union(tables["train"], tables["test"]).groupBy("split", named(roles.label))
-        reports["split_sizes"] = (version / "reports").write("split_sizes", sets.agg(F.count("*").alias("n_rows")))
-    return Prepared(version, cleaned, fitted=fitted, reports=reports, **tables)
+    return Prepared(version, cleaned, encoded, select_features(encoded, roles), *train_and_test(sets), fitted, reports)
 
 
 def clean_table(rows: DataFrame, output: str | None = None, roles: Roles = PAYMENT_ROLES) -> DataFrame:
@@ -145,8 +148,10 @@ def clean_table(rows: DataFrame, output: str | None = None, roles: Roles = PAYME
     and gaps before any row was dropped.
     """
     spark = rows.sparkSession
-    labelled, profile = _tidy(rows, roles)
-    imputer = _fit_imputer(labelled, profile, roles)
+    rows = _tidy(rows, roles)
+    profile = Profile.of(rows.drop(roles.key, *BOOKKEEPING), roles.droppable)
+    labelled = drop_unlabelled(rows, roles.label).drop(*profile.constant)
+    imputer = Imputer.fit(labelled, _columns_to_fill(profile, roles))
     with Versions.at(spark, output, "cleaned").publish() as version:
         cleaned, *_ = concurrently(
             spark,
@@ -177,21 +182,30 @@ def publish_features(labelled: DataFrame, output: str | None = None, roles: Role
     return features
 
 
-def _tidy(rows: DataFrame, roles: Roles) -> tuple[DataFrame, Profile]:
-    """The labelled rows without constant columns, and the profile taken before any row was dropped."""
+def _tidy(rows: DataFrame, roles: Roles) -> DataFrame:
+    """The rows with clean names, a whole-number label and a key."""
     rows = cast_label(clean_headers(rows), roles.label)
-    if roles.key not in rows.columns:
-        rows = materialize_as_table(rows.select(F.monotonically_increasing_id().alias(roles.key), "*")).rows
-    labelled = drop_unlabelled(rows, roles.label)
-    profile = Profile.of(rows.drop(roles.key, *BOOKKEEPING), roles.droppable)
-    return labelled.drop(*profile.constant), profile
+    if roles.label not in rows.columns:
+        raise ValueError(f"The table has no label column {roles.label!r}.")
+    if roles.key in rows.columns:
+        return rows
+    return materialize_as_table(rows.select(F.monotonically_increasing_id().alias(roles.key), "*")).rows
+
 
+def _columns_to_fill(profile: Profile, roles: Roles) -> list[str]:
+    """The columns with gaps, and all features, in which later data may have some."""
+    features = roles.features(profile.types)
+    return [name for name, n_gaps in profile.n_missing.items() if name != roles.label and (n_gaps or name in features)]
 
-def _fit_imputer(rows: DataFrame, profile: Profile, roles: Roles) -> Imputer:
-    """Fill values for the columns with gaps, and for all features, in which later data may have some."""
-    features = roles.features(rows.columns)
-    wanted = [name for name, n_missing in profile.n_missing.items() if n_missing or name in features]
-    return Imputer.fit(rows, [name for name in wanted if name != roles.label])
+
+def _split_sizes(sizes: ClassSizes, strategy: str, split_first: bool, test_size: float | int) -> DataFrame:
+    """The rows of each set and class. They follow from the class sizes, so the sets are not read again."""
+    before = sizes if split_first else sizes.balanced(strategy)
+    quotas = before.apportion(before.n_rows - count_test_rows(before.n_rows, test_size)).rows
+    train, test = quotas.selectExpr("_class", "quota AS n"), quotas.selectExpr("_class", "n - quota AS n")
+    if split_first:
+        train = ClassSizes.of(train.where("n > 0")).balanced(strategy).table.rows
+    return marked_union(train, test).where("n > 0").selectExpr("split", "_class", "n AS n_rows")
 
 
 def _profile_reports(spark: SparkSession, profile: Profile) -> dict[str, DataFrame]:

@@ -18,6 +18,7 @@ from paysieve.session import concurrently, shared_folder
 log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
+_VERSIONS = "v[0-9]*-*"
 
 
 def literal_path(path: str) -> str:
@@ -45,9 +46,9 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the table `name` and return the stored table."""
-        rows.write.parquet((self / name).path)
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store `rows` as the table `name`, with a subfolder per value of `partition_by`, and return it as stored."""
+        rows.write.parquet((self / name).path, partitionBy=partition_by)
         return self.read(name, rows.schema)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -125,13 +126,14 @@ class Versions:
 
     def newest_first(self) -> Iterator[tuple[int, Folder]]:
         """The complete versions with their numbers. Markers are looked up only as far back as the caller reads."""
-        for name in sorted((path.rpartition("/")[2] for path in self.root.glob("v[0-9]*-*")), reverse=True):
+        for name in sorted((path.rpartition("/")[2] for path in self.root.glob(_VERSIONS)), reverse=True):
             if (self.root / name).glob(_MARKER):
-                yield int(name[1:].partition("-")[0]), self.root / name
+                yield _version_number(name), self.root / name
 
     def published(self) -> dict[int, Folder]:
         """All complete versions by number, oldest first."""
-        return dict(reversed(list(self.newest_first())))
+        names = sorted(path.split("/")[-2] for path in self.root.glob(f"{_VERSIONS}/{_MARKER}"))
+        return {_version_number(name): self.root / name for name in names}
 
     def next_number(self) -> int:
         return next((number + 1 for number, _ in self.newest_first()), 0)
@@ -164,3 +166,7 @@ class Versions:
             with self.publish() as version:
                 write(version)
         return version
+
+
+def _version_number(name: str) -> int:
+    return int(name[1:].partition("-")[0])

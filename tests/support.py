@@ -3,11 +3,13 @@
 import contextlib
 import io
 import math
+import re
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("payments", "csv_lines", "payment_feed", "fraud_verdicts", "wide_payments")
 
@@ -72,3 +74,26 @@ def roc_auc(labels, scores) -> float:
     """The share of all pairs of a fraud and a legitimate row in which the fraud scores higher; ties count half."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def scans_by(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The location of every file scan in the plans that `job` runs."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def last_execution() -> int:
+        events.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).count()
+    first = last_execution() + 1
+    job()
+    executions = [store.execution(number) for number in range(first, last_execution() + 1)]
+    plans = [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+    return [location for plan in plans for location in _scanned_locations(plan)]
+
+
+def _scanned_locations(plan: str) -> list[str]:
+    """A formatted plan shows the tree that ran, then the tree before adaptation, and then the nodes of both."""
+    locations = dict(re.findall(r"\((\d+)\) Scan \w+ *\n(?:.+\n)*?Location: \w+ ?\[(.*)\]", plan))
+    tree = re.split("== Initial Plan ==|\n\n", plan)[0]
+    return [locations[node] for node in re.findall(r"Scan \w+ +\((\d+)\)", tree) if node in locations]

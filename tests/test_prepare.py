@@ -4,14 +4,15 @@ from collections import Counter
 
 import pytest
 
-from paysieve import Preprocessor, Versions, prepare, prepare_table
+from paysieve import Folder, Preprocessor, Versions, prepare, prepare_table
 from paysieve.cli import available_queries, main
 from paysieve.plans.prepare import clean_table
 from paysieve.queries.features import FEATURE_MATRIX_SQL
+from paysieve.queries.loading import load_and_clean, prepare_oversampled
 from paysieve.queries.sampling import prepare_split_first, prepare_undersampled
 from paysieve.sources.tables import small_table
 from tests.odd_tables import write_files
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import Stop, assert_same_rows, records, run_sql, scans_by, stop
 
 # Made-up payments, few enough to work out every result by hand.
 TEN_PAYMENTS = """\
@@ -71,8 +72,8 @@ def test_the_command_line_gives_the_same_sets_from_one_file_without_a_schema(spa
     assert "features: age, gender, category, amount" in capsys.readouterr().out
     version = Versions.at(spark, str(tmp_path)).current()
     assert "zipcodeOri" not in version.read("cleaned").columns
-    assert_same_rows(version.read("train"), prepared.train)
-    assert_same_rows(version.read("test"), prepared.test)
+    assert_same_rows(version.read("sets/split=train"), prepared.train)
+    assert_same_rows(version.read("sets/split=test"), prepared.test)
 
 
 def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):
@@ -92,6 +93,36 @@ def test_undersampled_rows_are_rows_of_the_feature_table(spark, odd_dir):
     assert sum(row[1] == "train" for row in rows) == len(rows) * 4 // 5
 
 
+def test_the_whole_job_reads_its_source_at_most_six_times(spark, small_dir):
+    scans = scans_by(spark, lambda: prepare_undersampled(spark, small_dir))
+    assert 0 < sum(location.endswith("payments.parquet") for location in scans) <= 6
+    assert 0 < sum(location.endswith("encoded") for location in scans) <= 3
+    assert not any("/sets" in location for location in scans)
+
+
+@pytest.mark.parametrize("query", [prepare_undersampled, prepare_split_first])
+def test_the_reported_split_sizes_are_those_of_the_stored_sets(spark, odd_dir, tmp_path, query):
+    sets = query(spark, odd_dir, str(tmp_path))
+    report = Versions.at(spark, str(tmp_path)).current().read("reports/split_sizes")
+    assert_same_rows(report, sets.groupBy("split", "fraud").count())
+
+
+def test_a_stopped_job_is_rerun_from_its_staged_copy_with_the_same_result(spark, source, tmp_path, monkeypatch):
+    touch = Folder.touch
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "touch", lambda place, name: touch(place, name) if "/staged/" in place.path else stop())
+        prepare_oversampled(spark, source, str(tmp_path))
+    assert Versions.at(spark, str(tmp_path)).latest() is None
+    assert_same_rows(prepare_oversampled(spark, "/no/such/folder", str(tmp_path)), prepare_oversampled(spark, source))
+
+
+def test_cleaning_stores_reports_on_the_table_before_its_gaps_are_filled(spark, source, tmp_path):
+    load_and_clean(spark, source, str(tmp_path))
+    reports = Versions.at(spark, str(tmp_path)).current() / "reports"
+    assert records(reports.read("missing_cells")) == [("amount", 2, 4), ("category", 1, 4), ("gender", 1, 4)]
+    assert ("amount", 8, "double", 10, 9) in records(reports.read("profile"))
+
+
 def test_splitting_first_keeps_the_test_set_out_of_fitting_and_balancing(spark, odd_dir):
     sets = prepare_split_first(spark, odd_dir).toPandas()
     originals = sets[~sets["is_copy"]].set_index("row_id").sort_index()
