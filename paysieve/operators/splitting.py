@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import existing, named
-from paysieve.functions.randomness import chance
+from paysieve.functions.randomness import chance, ticket
 from paysieve.operators.classes import ClassSizes, Lottery
 from paysieve.operators.joins import lookup
+from paysieve.operators.running import number_rows
 from paysieve.roles import PAYMENT_ROLES, SEED, TEST_SIZE, Roles
 
 TRAIN, TEST = "train", "test"
@@ -43,6 +44,15 @@ def stratified_split(
     return drawn.withColumn("split", F.when(F.col("split"), TRAIN).otherwise(TEST))
 
 
+def stratified_folds(rows: DataFrame, n_folds: int, roles: Roles = PAYMENT_ROLES, seed: int = SEED) -> DataFrame:
+    """Add `fold`, from 1, at random. The folds' sizes differ by at most one, in each class and in all."""
+    if n_folds < 2:
+        raise ValueError("Cross-validation needs at least two folds.")
+    order = [named(roles.label), ticket(seed, "fold", named(roles.key)), named(roles.key)]
+    queue = number_rows(rows, "fold", by=[], order=order, n_rows=rows.count())
+    return queue.withColumn("fold", F.col("fold") % n_folds + 1)
+
+
 def stable_split(
     rows: DataFrame, test_size: float = TEST_SIZE, roles: Roles = PAYMENT_ROLES, seed: int = SEED
 ) -> DataFrame:

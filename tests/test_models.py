@@ -2,14 +2,18 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve.models.classifier import FraudModel
-from paysieve.models.metrics import evaluate
+from paysieve.models.metrics import best_threshold, evaluate
 from paysieve.models.surroundings import GRAPH_FEATURES, Surroundings
+from paysieve.operators.preprocessor import Preprocessor
 from paysieve.plans.experiments import HoldOut, train_tabular
+from paysieve.plans.tuning import CANDIDATES
 from paysieve.queries import models
+from paysieve.queries.profiling import LATEST_MESSAGES_SQL
 from paysieve.queries.streams import stream_fraud_scoring
 from paysieve.roles import CATEGORICAL, FEATURES
 from paysieve.sources.folders import Versions
@@ -17,6 +21,8 @@ from paysieve.sources.tables import read_table, small_table
 from tests.planted_tables import tabular_odds
 from tests.support import assert_same_rows, records, roc_auc, run_sql
 
+TABULAR_SCHEMA = "row_id bigint, category string, amount double, fraud bigint"
+
 
 def labelled_payments(tables: str):
     return run_sql(tables, "FROM payments WHERE fraud IN (0, 1)").df().set_index("row_id").sort_index()
@@ -153,3 +159,90 @@ def test_perfectly_separable_classes_can_be_learnt(spark):
     assert roc_auc(scored["fraud"], scored["score"]) > 0.99
     with pytest.raises(ValueError, match="both fraudulent and legitimate"):
         train_tabular(table.where("fraud = 0"))
+
+
+def held_out_scores(spark, rows: list[tuple[str, float, int]]):
+    """Train on the first half of some (category, amount, fraud), and return the second half with its scores."""
+    table = small_table(spark, [(i, *row) for i, row in enumerate(rows)], TABULAR_SCHEMA)
+    train, test = (table.where(f"row_id {side} {len(rows) // 2}") for side in ("<", ">="))
+    return train_tabular(train).score(test.withColumn("given_amount", F.col("amount"))).toPandas()
+
+
+@pytest.mark.parametrize("n_categories", [256, 512, 2_048])
+def test_every_category_has_a_weight_of_its_own(spark, n_categories):
+    rng = random.Random(6)
+    codes = [rng.randrange(n_categories) for _ in range(16_000)]
+    rows = [(f"{code:04d}", rng.random(), int((code < n_categories / 2) == (rng.random() < 0.97))) for code in codes]
+    scored = held_out_scores(spark, rows)
+    assert roc_auc(scored["fraud"], scored["score"]) > 0.95
+
+
+def test_a_few_huge_amounts_do_not_blur_the_others(spark):
+    rng = random.Random(7)
+    amounts = [1e6 if i % 6_000 == 0 else round(rng.uniform(80, 100), 2) for i in range(30_000)]
+    chances = [0.01 + 0.2 * (amount - 96) if 96 < amount <= 100 else 0.01 * (amount < 96) for amount in amounts]
+    rows = [(rng.choice("ab"), amount) for amount in amounts]
+    rows = [(*row, int(rng.random() < chance * (1.2 if row[0] == "a" else 0.4))) for row, chance in zip(rows, chances)]
+    scored = held_out_scores(spark, rows)
+    assert roc_auc(scored["fraud"], scored["score"]) > roc_auc(scored["fraud"], scored["given_amount"]) > 0.85
+
+
+def test_the_baseline_beats_the_amount_alone_on_the_standard_tables(spark, data_dir):
+    given = labelled_payments(data_dir)
+    test = given.join(models.baseline_fraud_model(spark, data_dir).drop("fraud").toPandas().set_index("row_id"))
+    test = test.query("split == 'test'").fillna({"amount": given["amount"].median()})
+    assert roc_auc(test["fraud"], test["score"]) > roc_auc(test["fraud"], test["amount"])
+
+
+def test_the_threshold_is_the_highest_score_with_the_best_f1(spark, either_scale):
+    rows = [(0.9, 1), (0.8, 0), (0.7, 0), (0.6, 1), *[(i / 200, 0) for i in range(100)]]
+    assert best_threshold(small_table(spark, rows, "score double, fraud bigint")) == 0.9
+    assert best_threshold(small_table(spark, [*rows, (0.6, 1)], "score double, fraud bigint")) == 0.6
+
+
+def test_alerts_use_the_best_validation_threshold_and_beat_the_merchants_share(spark, data_dir, tmp_path):
+    scores = models.raise_fraud_alerts(spark, data_dir, str(tmp_path)).toPandas().set_index("row_id")
+    history = labelled_payments(data_dir).join(scores.drop(columns="fraud"))
+    arrived = run_sql(data_dir, f"FROM ({LATEST_MESSAGES_SQL}) ANTI JOIN payments USING (row_id)").df()
+    arrived = arrived.set_index("row_id").join(scores.query("split == 'new'").drop(columns="fraud"))
+    assert len(scores) == len(history) + len(arrived) and arrived["score"].between(0, 1).all()
+
+    validation = history.query("split == 'validation'")
+    labels, values = validation["fraud"].to_numpy(), validation["score"].to_numpy()
+    f1_scores = [(2 * labels[values >= x].sum() / ((values >= x).sum() + labels.sum()), x) for x in values[labels == 1]]
+    best_f1, threshold = max(f1_scores)
+    assert len(validation) == -(-len(history) // 5) and (scores["is_alert"] == (scores["score"] >= threshold)).all()
+
+    train, new = history.query("split == 'train'"), arrived.dropna(subset="fraud").astype({"fraud": int})
+    share = new["merchant"].map(train.groupby("merchant")["fraud"].mean()).fillna(train["fraud"].mean())
+    assert roc_auc(new["fraud"], new["score"]) > roc_auc(new["fraud"], share)
+
+    version = Versions.at(spark, str(tmp_path)).current()
+    assert_same_rows(version.read("alerts"), arrived.query("is_alert")["score"].items())
+    report = {row["split"]: row for row in version.read("report").collect()}
+    assert (report["validation"]["f1_score"], report["new"]["threshold"]) == pytest.approx((best_f1, threshold))
+    assert report["new"]["precision_score"] == pytest.approx(new.query("is_alert")["fraud"].mean())
+
+
+def test_tuning_scores_each_fold_from_the_others_and_tests_only_the_winner(spark, planted_dir, payments, tmp_path):
+    stored = models.tune_fraud_model(spark, planted_dir, str(tmp_path))
+    scores = stored.toPandas()
+    test, folds = scores.query("fold == 0").join(payments["amount"], "row_id"), scores.query("fold > 0")
+    assert len(test) == -(-len(payments) // 5) and len(folds) == len(CANDIDATES) * (len(payments) - len(test))
+    assert (scores.groupby("row_id")["fold"].nunique() == 1).all()
+    assert (folds.groupby(["candidate", "fraud", "fold"]).size().groupby("fraud").agg(np.ptp) <= 1).all()
+
+    auc = {key: roc_auc(rows["fraud"], rows["score"]) for key, rows in scores.groupby(["candidate", "fold"])}
+    best = max(sorted(CANDIDATES), key=lambda name: sum(auc[name, fold] for fold in range(1, 6)))
+    assert set(test["candidate"]) == {best} and (scores["is_best"] == (scores["candidate"] == best)).all()
+    assert auc[best, 0] > roc_auc(test["fraud"], test["amount"].fillna(payments["amount"].median()))
+    version = Versions.at(spark, str(tmp_path)).current()
+    assert_same_rows(version.read("report")["candidate", "fold", "roc_auc"], [(*key, x) for key, x in auc.items()])
+
+    rows = read_table(spark, planted_dir, "payments").select("row_id", *FEATURES)
+    rows = rows.join(stored.where("is_best").select("row_id", "fraud", "fold"), "row_id")
+    others = rows.where("fold > 1").drop("fold")
+    unaware = FraudModel.train(others, Preprocessor.fit(others), settings=CANDIDATES[best])
+    for fold, model in enumerate([FraudModel.load(version / "model"), unaware]):
+        again = model.score(rows.where(F.col("fold") == fold))["row_id", "score"]
+        assert_same_rows(again, stored.where(f"is_best AND fold = {fold}")["row_id", "score"], abs_tol=1e-6)
