@@ -33,6 +33,16 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\z")
 
 
+def without_return(line: Column) -> Column:
+    """The line without the carriage return of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line is well formed but for its last field, which opens a quote and does not close it."""
+    return line.rlike(rf"\A(?:{_FIELD},)*+'[^']*+(?:''[^']*+)*+\z")
+
+
 def raw_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes.
 
@@ -81,6 +91,12 @@ def as_number(text: Column) -> Column:
     return F.when(_is_written_as(text, _NUMBER), F.when(F.abs(number) < math.inf, number))
 
 
+def as_label(text: Column) -> Column:
+    """The text as a number truncated toward zero; null if it is no number or the result does not fit 64 bits."""
+    number = as_number(text)
+    return F.coalesce(as_integer(text), F.when((number >= -(2.0**63)) & (number < 2.0**63), number.try_cast("bigint")))
+
+
 def _is_written_as(text: Column, numeral: str) -> Column:
     # Every numeral sorts before the colon, so a cheap comparison spares words the regular expression.
     return (text < ":") & text.rlike(numeral)

@@ -11,8 +11,8 @@ from paysieve.sources.delivery import Delivery
 from paysieve.sources.folders import Versions
 from paysieve.sources.tables import read_table
 
-_IS_INTEGER = "(regexp_full_match({0}, ' *[+-]?[0-9]+ *') AND try_cast({0} AS BIGINT) IS NOT NULL)"
-_IS_NUMBER = (
+IS_INTEGER_SQL = "(regexp_full_match({0}, ' *[+-]?[0-9]+ *') AND try_cast({0} AS BIGINT) IS NOT NULL)"
+IS_NUMBER_SQL = (
     "(regexp_full_match({0}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
     " AND coalesce(isfinite(try_cast({0} AS DOUBLE)), false))"
 )
@@ -30,11 +30,11 @@ WITH matched AS (
            coalesce(names = {list(PAYMENT_HEADER)}, false) AS is_payment_file
     FROM matched QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no) = 1
 ), checked AS (
-    SELECT *, CASE WHEN NOT {_IS_INTEGER.format('v[1]')} AND v[1] IS NOT NULL THEN 'step'
-                   WHEN NOT {_IS_INTEGER.format('v[5]')} AND v[5] IS NOT NULL THEN 'zipcodeori'
-                   WHEN NOT {_IS_INTEGER.format('v[7]')} AND v[7] IS NOT NULL THEN 'zipmerchant'
-                   WHEN NOT {_IS_NUMBER.format('v[9]')} AND v[9] IS NOT NULL THEN 'amount'
-                   WHEN NOT {_IS_NUMBER.format('v[10]')} AND v[10] IS NOT NULL THEN 'fraud' END AS first_bad,
+    SELECT *, CASE WHEN NOT {IS_INTEGER_SQL.format('v[1]')} AND v[1] IS NOT NULL THEN 'step'
+                   WHEN NOT {IS_INTEGER_SQL.format('v[5]')} AND v[5] IS NOT NULL THEN 'zipcodeori'
+                   WHEN NOT {IS_INTEGER_SQL.format('v[7]')} AND v[7] IS NOT NULL THEN 'zipmerchant'
+                   WHEN NOT {IS_NUMBER_SQL.format('v[9]')} AND v[9] IS NOT NULL THEN 'amount'
+                   WHEN NOT {IS_NUMBER_SQL.format('v[10]')} AND v[10] IS NOT NULL THEN 'fraud' END AS first_bad,
            CASE WHEN NOT is_payment_file THEN 'header' WHEN fields IS NULL THEN 'quoting'
                 WHEN len(fields) > 10 THEN 'too_many_fields' WHEN first_bad IS NOT NULL THEN 'bad_number' END AS reason
     FROM (SELECT *, [if(t IN {MISSING_TOKENS}, NULL, t) FOR t IN texts] AS v FROM matched)
@@ -107,8 +107,8 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 INFERRED_TYPES_SQL = PARSED_LINES_SQL + f"""
 SELECT file_path, column_no, column_name,
        CASE WHEN count(x) = 0 THEN 'double'
-            WHEN bool_and(x IS NULL OR {_IS_INTEGER.format('x')}) THEN 'bigint'
-            WHEN bool_and(x IS NULL OR {_IS_NUMBER.format('x')}) THEN 'double'
+            WHEN bool_and(x IS NULL OR {IS_INTEGER_SQL.format('x')}) THEN 'bigint'
+            WHEN bool_and(x IS NULL OR {IS_NUMBER_SQL.format('x')}) THEN 'double'
             WHEN bool_and(x IN {BOOLEAN_TOKENS}) THEN 'boolean' ELSE 'string' END AS data_type,
        count(x) AS n_present, count(v) - count(x) AS n_missing
 FROM (

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paysieve.operators.resampling import is_copy
+from paysieve.plans.any_csv import clean_by_header, load_declared
 from paysieve.plans.prepare import clean_table, prepare
 from paysieve.roles import FEATURES, NUMBER_COLUMNS, PAYMENT_COLUMNS
+from paysieve.sources.delivery import open_delivery
 from paysieve.sources.folders import Folder
 from paysieve.sources.staging import stage_payments
+from paysieve.sources.tables import WIDE_SCHEMA
+from paysieve.sources.text_files import CSV_FILES
 from paysieve.streaming.ingest import CsvIngest
 
 
@@ -29,6 +34,20 @@ def load_and_clean(spark: SparkSession, data_dir: str, output: str | None = None
     return cleaned.withColumns({name: value.cast("double") for name, value in numbers.items()}).select(*PAYMENT_COLUMNS)
 
 
+def load_untyped_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make a typed and cleaned table of the files of each header, whatever it is, and return all their cells."""
+    with open_delivery(spark, data_dir) as delivery:
+        return clean_by_header(delivery, output)
+
+
+def load_multiline_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, schema: str = WIDE_SCHEMA, pattern: str = CSV_FILES
+) -> DataFrame:
+    """Load files whose quoted fields may hold line breaks, by default with the columns of `wide_payments`."""
+    with open_delivery(spark, data_dir, pattern, multiline=True) as delivery:
+        return load_declared(delivery, StructType.fromDDL(schema), output)
+
+
 def prepare_oversampled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job with its defaults, from delivered files to oversampled and stratified train and test rows."""
     return prepare(spark, data_dir, output).both_sets.select("split", is_copy(), *FEATURES, "fraud")

@@ -6,18 +6,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from paysieve.functions.csv_text import clean_name, field_texts, is_blank, raw_fields
+from paysieve.functions.csv_text import clean_name, field_texts, is_blank, raw_fields, without_return
 from paysieve.operators.joins import lookup
-from paysieve.operators.measured import Measured, materialize
+from paysieve.operators.measured import Measured, materialize, materialize_as_table
 from paysieve.operators.running import running_total
 from paysieve.session import default_settings, keep_cores_busy
-from paysieve.sources.folders import hadoop_path, literal_path
+from paysieve.sources.multiline import join_records
+from paysieve.sources.text_files import CSV_FILES, add_overlooked, find_overlooked, relative_path, scan_text
 
-CSV_FILES = "*.csv"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Parsing a file costs far more than opening it, so tasks should get equal bytes rather than equal numbers of files.
 SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
@@ -29,8 +29,9 @@ class Delivery:
 
     Attributes:
         lines: one row (file_path, line_no, line_text) per line.
-        files: one row per file: file_path, a number `file_id`, n_lines and n_data_lines; and of its first
-            non-blank line `header_no`, `header_text` and the cleaned `names`, which are null if it is badly quoted.
+        files: one row per file: file_path, a number `file_id`, n_lines and n_data_lines; of its first non-blank
+            line `header_no`, `header_text` and the cleaned `names`, which are null if it is badly quoted; and
+            `is_cut_off`, which says that it ends inside a field that spans lines.
     """
 
     lines: DataFrame
@@ -40,49 +41,47 @@ class Delivery:
     def from_lines(cls, lines: DataFrame) -> Delivery:
         """The CSV files in a table of (file_path, line_no, line_text)."""
         lines = lines.where(F.col("file_path").endswith(".csv"))
-        filled = ~is_blank(F.col("line_text"))
-        files = _describe_files(
-            lines.groupBy("file_path").agg(
-                F.max("line_no").alias("n_lines"),
-                F.count_if(filled).alias("n_filled"),
-                F.min(F.when(filled, F.struct("line_no", "line_text"))).alias("first"),
-            )
-        )
+        files = _describe_files(_count_lines(lines))
         return cls(keep_cores_busy(lines, files.totals["n_lines"] or 0), files)
 
     @classmethod
-    def from_scan(cls, scan: DataFrame, folder: str) -> Delivery:
+    def from_scan(cls, scan: DataFrame, folder: str, multiline: bool = False) -> Delivery:
         """The files that `scan_text` found in `folder`, named relative to it.
 
         Spark reads a large file as many blocks in parallel. A first pass counts each block's lines, which tells
-        every block the number of its first line. The lines themselves are never shuffled.
+        every block the number of its first line. The lines themselves are never shuffled, unless `multiline`
+        allows line breaks in quoted fields; then each "line" of the delivery is a whole record.
         """
         position, filled = F.col("position"), ~is_blank(F.col("line_text"))
-        positioned = scan.withColumn("position", F.monotonically_increasing_id())
+        positioned = scan.withColumns(
+            {"position": F.monotonically_increasing_id(), "line_text": without_return(F.col("value"))}
+        )
         lines_so_far = F.sum("n_lines").over(Window.partitionBy("url").orderBy("block"))
         blocks = materialize(
-            positioned.groupBy("url", "block")
+            positioned.groupBy("url", "file_size", "block")
             .agg(
                 F.count("*").alias("n_lines"),
+                F.sum(F.octet_length("value") + 1).alias("n_bytes"),
                 F.max(position).alias("last"),
                 F.count_if(filled).alias("n_filled"),
                 F.min(F.when(filled, F.struct(position, "line_text"))).alias("first"),
             )
             .withColumn("shift", lines_so_far - F.col("last"))
-            .withColumn("file_path", _relative_path(F.col("url"), scan.sparkSession, folder))
-        )
-        first = F.struct((F.col("first.position") + F.col("shift")).alias("line_no"), "first.line_text")
-        files = blocks.rows.groupBy("file_path").agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("n_filled").alias("n_filled"),
-            F.min(F.when(F.col("first").isNotNull(), first)).alias("first"),
+            .withColumn("file_path", relative_path(F.col("url"), scan.sparkSession, folder))
         )
         as_counted = (F.col("last") - position).between(0, F.col("n_lines") - 1)
         line_no = F.when(as_counted, position + F.col("shift")).otherwise(
             F.raise_error(F.concat(F.lit("A file changed while it was being read: "), "url"))
         )
-        lines = lookup(positioned, blocks.bounding(blocks.rows.drop("first")), ["url", "block"])
-        return cls(lines.select("file_path", line_no.alias("line_no"), "line_text"), _describe_files(files))
+        places = blocks.select("url", "block", "file_path", "n_lines", "last", "shift")
+        lines = lookup(positioned, places, ["url", "block"]).withColumn("line_no", line_no)
+        if not multiline:
+            return cls(lines.select("file_path", "line_no", "line_text"), _describe_files(_add_up_blocks(blocks.rows)))
+
+        records, cut_off = join_records(lines.select("file_path", "line_no", F.col("value").alias("line_text")))
+        records = materialize_as_table(records).rows
+        files = lookup(_count_lines(records), cut_off, ["file_path"], unique=True)
+        return cls(records, _describe_files(files, F.isnotnull("is_cut_off")))
 
     def require_files(self) -> Delivery:
         if self.files.n_rows == 0:
@@ -118,29 +117,48 @@ class Delivery:
 
 
 @contextmanager
-def open_delivery(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> Iterator[Delivery]:
-    """The files below `folder` whose names match `pattern`. There must be one. Read them inside the block.
+def open_delivery(
+    spark: SparkSession, folder: str, pattern: str = CSV_FILES, multiline: bool = False
+) -> Iterator[Delivery]:
+    """All files below `folder` whose names match `pattern`. There must be one. Read them inside the block.
 
     Spark derives the size of a file's blocks from the number of cores, which changes as executors come and go.
     That number is held still here, so that every pass sees the same blocks.
     """
     n_cores = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, {**SCAN_SETTINGS, "spark.sql.files.minPartitionNum": n_cores}):
-        yield Delivery.from_scan(scan_text(spark.read, folder, pattern), folder).require_files()
+        scan = add_overlooked(scan_text(spark.read, folder, pattern), folder, find_overlooked(spark, folder, pattern))
+        yield Delivery.from_scan(scan, folder, multiline).require_files()
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = CSV_FILES) -> DataFrame:
-    """One row (url, block, line_text) per line of the matching files at any depth, as a batch or as a stream."""
-    text = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(literal_path(folder), lineSep="\n")
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+def _count_lines(lines: DataFrame) -> DataFrame:
+    filled = ~is_blank(F.col("line_text"))
+    return lines.groupBy("file_path").agg(
+        F.max("line_no").alias("n_lines"),
+        F.count_if(filled).alias("n_filled"),
+        F.min(F.when(filled, F.struct("line_no", "line_text"))).alias("first"),
     )
 
 
-def _describe_files(files: DataFrame) -> Measured:
+def _add_up_blocks(blocks: DataFrame) -> DataFrame:
+    """What `_count_lines` would find. Spark's reader drops a byte-order mark, which shows as bytes that no line has."""
+    first = F.struct((F.col("first.position") + F.col("shift")).alias("line_no"), "first.line_text")
+    files = blocks.groupBy("file_path").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_filled").alias("n_filled"),
+        F.min(F.when(F.col("first").isNotNull(), first)).alias("first"),
+        (F.max("file_size") > F.sum("n_bytes")).alias("has_mark"),
+    )
+    opening = F.when(F.col("first.line_no") == 1, F.col("first.line_text"))
+    restored = F.concat_ws("", F.lit(_BYTE_ORDER_MARK), opening)
+    marked = F.struct(F.lit(1).cast("bigint").alias("line_no"), restored.alias("line_text"))
+    return files.withColumns({
+        "n_filled": F.col("n_filled") + (F.col("has_mark") & opening.isNull()).cast("int"),
+        "first": F.when(F.col("has_mark"), marked).otherwise(F.col("first")),
+    })
+
+
+def _describe_files(files: DataFrame, is_cut_off: Column | bool = False) -> Measured:
     names = F.transform(field_texts(F.col("first.line_text")), clean_name)
     return materialize(
         files.select(
@@ -151,13 +169,7 @@ def _describe_files(files: DataFrame) -> Measured:
             F.col("first.line_no").alias("header_no"),
             F.col("first.line_text").alias("header_text"),
             names.alias("names"),
+            F.lit(is_cut_off).alias("is_cut_off"),
         ),
         n_lines=F.sum("n_lines"),
     )
-
-
-def _relative_path(url: Column, spark: SparkSession, folder: str) -> Column:
-    """A file's path below `folder`, or its bare name if `folder` is the file itself."""
-    _, root = hadoop_path(spark, folder)
-    below = F.regexp_replace(url, rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{root.depth()}}}/", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

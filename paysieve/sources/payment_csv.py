@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.csv_text import as_integer, as_number, field_texts, unless_missing
-from paysieve.operators.cleaning import whole_label
+from paysieve.functions.csv_text import as_integer, as_label, as_number, field_texts, unless_missing
 from paysieve.roles import PAYMENT_COLUMNS, PAYMENT_HEADER
 from paysieve.sources.delivery import Delivery
 
@@ -50,7 +49,7 @@ def check_lines(delivery: Delivery) -> DataFrame:
 
     A valid line has a null `reason`, a `row_id` and the ten payment columns. The reasons are 'header' for a file
     with another header, 'quoting', 'too_many_fields', and 'bad_number', for which `bad_column` names the field.
-    A short line is valid; its last fields are missing.
+    A short line is valid; its last fields are missing. So is a label too large for 64 bits, which becomes null.
     """
     lines = payment_texts(delivery.numbered_data_lines(is_payment_file=is_payment_file()))
     parsed = lines.withColumns({f"_{name}": read(F.col(name)) for name, read in _READERS.items()})
@@ -66,7 +65,7 @@ def check_lines(delivery: Delivery) -> DataFrame:
     judged = parsed.withColumn("reason", F.explode(F.array(reason)))
     typed = judged.withColumns({
         **{name: F.col(f"_{name}") for name in _READERS},
-        "fraud": F.when(F.isnull("reason"), F.coalesce(as_integer(F.col("fraud")), whole_label(F.col("_fraud")))),
+        "fraud": F.when(F.isnull("reason"), as_label(F.col("fraud"))),
         "bad_column": F.when(F.col("reason") == "bad_number", bad_column),
         "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text")),
     })

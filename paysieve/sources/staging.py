@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.sources.delivery import CSV_FILES, open_delivery
+from paysieve.sources.delivery import open_delivery
 from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.payment_csv import check_lines, rejected_lines, valid_rows
+from paysieve.sources.text_files import CSV_FILES
 from paysieve.sources.untyped_csv import read_inferred
 
 

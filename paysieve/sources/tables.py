@@ -14,6 +14,11 @@ from paysieve.sources.folders import Folder, literal_path
 
 PAYMENT_FIELDS = ", ".join(f"{name} {kind}" for name, kind in PAYMENT_TYPES.items())
 FEED_SCHEMA = f"message_id bigint, row_id bigint, sent_at timestamp_ntz, {PAYMENT_FIELDS}"
+WIDE_SCHEMA = (
+    "row_id bigint, step bigint, customer string, age string, zipcodeori bigint, merchant string, zipmerchant bigint, "
+    "category string, amount double, fraud double, channel string, currency string, instalments bigint, fee double, "
+    "balance double, distance_km double, memo string"
+)
 VERDICT_SCHEMA = "verdict_id bigint, row_id bigint, fraud bigint, decided_at timestamp_ntz"
 
 # A backlog is worked off in micro-batches of about this many bytes.

@@ -23,7 +23,7 @@ def infer_types(delivery: Delivery) -> DataFrame:
         "file_path",
         "column_no",
         "column_name",
-        _data_type().alias("data_type"),
+        inferred_type(F.col("kinds")).alias("data_type"),
         F.coalesce("n_present", F.lit(0)).alias("n_present"),
         F.coalesce("n_missing", F.lit(0)).alias("n_missing"),
     )
@@ -39,7 +39,7 @@ def read_inferred(delivery: Delivery) -> DataFrame:
     if len(headers) != 1 or headers[0] is None:
         raise ValueError(f"The files must share one readable header, but have {headers}.")
     names = check_names(name or f"column_{no}" for no, name in enumerate(headers[0], 1))
-    types = dict(_tally(delivery).select("column_no", _data_type()).collect())
+    types = dict(_tally(delivery).select("column_no", inferred_type(F.col("kinds"))).collect())
 
     fields = field_texts(F.col("line_text"))
     complaint = F.format_string("Line %d of %s is badly quoted or has too many fields.", "line_no", "file_path")
@@ -61,20 +61,27 @@ def _tally(delivery: Delivery, *by: str) -> DataFrame:
         *by, (F.col("pos") + 1).cast("bigint").alias("column_no"), unless_missing(F.col("col")).alias("value")
     )
     value = F.col("value")
-    kind = (
+    return values.groupBy(*by, "column_no").agg(
+        F.bit_or(value_kind(value)).alias("kinds"),
+        F.count(value).alias("n_present"),
+        F.count_if(value.isNull()).alias("n_missing"),
+    )
+
+
+def value_kind(value: Column) -> Column:
+    """The bit that stands for the narrowest type of one value, or 0 if it is missing."""
+    return (
         F.when(value.isNull(), 0)
         .when(as_integer(value).isNotNull(), _INTEGER)
         .when(as_number(value).isNotNull(), _NUMBER)
         .when(value.isin(*BOOLEAN_TOKENS), _BOOLEAN)
         .otherwise(_TEXT)
     )
-    return values.groupBy(*by, "column_no").agg(
-        F.bit_or(kind).alias("kinds"), F.count(value).alias("n_present"), F.count_if(value.isNull()).alias("n_missing")
-    )
 
 
-def _data_type() -> Column:
-    kinds = F.coalesce("kinds", F.lit(0))
+def inferred_type(kinds: Column) -> Column:
+    """The name of the narrowest type for a column, from the bitwise or of its values' kinds."""
+    kinds = F.coalesce(kinds, F.lit(0))
     return (
         F.when(kinds == _INTEGER, "bigint")
         .when(kinds <= _INTEGER + _NUMBER, "double")

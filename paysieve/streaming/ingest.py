@@ -2,36 +2,52 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from paysieve.sources.delivery import SCAN_SETTINGS, Delivery, scan_text
+from paysieve.sources.delivery import SCAN_SETTINGS, Delivery
 from paysieve.sources.folders import Folder
 from paysieve.sources.payment_csv import check_lines, valid_rows
 from paysieve.sources.staging import store_checked_lines
 from paysieve.sources.tables import BATCH_BYTES, small_table
+from paysieve.sources.text_files import add_overlooked, find_overlooked, scan_text
 from paysieve.streaming.job import StreamJob
 
-_COUNTER = "last_row_id bigint"
+_COUNTER = "last_row_id bigint, overlooked_files array<string>"
 
 
 class CsvIngest(StreamJob):
     """Stages each CSV file at any depth of `source` once. Files must appear whole, for example by a rename.
 
     Each batch publishes its typed `lines`, its `rejected` lines and a `ledger` with one row per file that has data.
-    Row ids continue from batch to batch.
+    Row ids continue from batch to batch. Files whose names Spark's stream overlooks are taken along by the next
+    batch, or when the job is next started.
     """
 
     settings = SCAN_SETTINGS
 
     def __init__(self, source: str, folder: Folder):
-        super().__init__(scan_text(folder.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), source), folder)
-        self._source = source
+        self._source, self._wake_ups = source, folder / "wake-ups"
+        if not self._wake_ups.glob("_READY"):
+            self._wake_ups.touch("_READY")
+        arrivals = scan_text(folder.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), source)
+        super().__init__(arrivals.union(scan_text(folder.spark.readStream, self._wake_ups.path, "*")), folder)
+
+    def start(self, **trigger) -> StreamingQuery:
+        _, staged_before = self._counter()
+        if find_overlooked(self._wake_ups.spark, self._source).keys() - staged_before:
+            # An empty file that the stream does see makes sure that there is a batch.
+            self._wake_ups.touch(uuid.uuid4().hex)
+        return super().start(**trigger)
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        previous = self.versions.latest()
-        last_row_id = previous.read("counter", _COUNTER).first()[0] if previous else 0
-        delivery = Delivery.from_scan(batch, self._source)
+        last_row_id, staged_before = self._counter()
+        found = find_overlooked(version.spark, self._source)
+        overlooked = {path: size for path, size in found.items() if path not in staged_before}
+        delivery = Delivery.from_scan(add_overlooked(batch, self._source, overlooked), self._source)
         lines = store_checked_lines(check_lines(delivery).withColumn("row_id", F.col("row_id") + last_row_id), version)
 
         staged = F.isnull("reason")
@@ -41,8 +57,8 @@ class CsvIngest(StreamJob):
             F.count_if(staged & (F.col("fraud") == 1)).alias("n_fraud"),
             F.count_if(staged & F.isnull("fraud")).alias("n_unlabelled"),
         )
-        counter = small_table(version.spark, [(last_row_id + (delivery.files.totals["n_lines"] or 0),)], _COUNTER)
-        version.write_all(ledger=ledger, counter=counter)
+        counter = last_row_id + (delivery.files.totals["n_lines"] or 0), [*staged_before, *overlooked]
+        version.write_all(ledger=ledger, counter=small_table(version.spark, [counter], _COUNTER))
 
     def result(self) -> DataFrame:
         return self.appended("ledger")
@@ -50,3 +66,9 @@ class CsvIngest(StreamJob):
     def payments(self) -> DataFrame:
         """All payments staged so far."""
         return valid_rows(self.appended("lines"))
+
+    def _counter(self) -> tuple[int, set[str]]:
+        """The last row id given out, and the overlooked files staged so far."""
+        previous = self.versions.latest()
+        last_row_id, paths = previous.read("counter", _COUNTER).first() if previous else (0, [])
+        return last_row_id, set(paths)

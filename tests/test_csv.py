@@ -1,18 +1,21 @@
 """Reading real folders of files. Their contents are made up, and some are corrupted on purpose."""
 
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve.functions.csv_text import field_texts
+from paysieve.queries.loading import load_multiline_csv, load_untyped_csv
 from paysieve.session import default_settings
+from paysieve.sources import text_files
 from paysieve.sources.delivery import Delivery, open_delivery
 from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.payment_csv import check_lines, rejected_lines, valid_rows
 from paysieve.sources.staging import stage_payments, stage_untyped
 from paysieve.sources.tables import read_table, small_table
-from tests.odd_tables import HEADER, ODD_FILES, ODD_LINES, write_files
+from tests.odd_tables import AWKWARD_NAMES, HEADER, ODD_FILES, ODD_LINES, write_files
 from tests.support import Stop, assert_same_rows, records, stop
 
 
@@ -96,6 +99,43 @@ def test_staging_redoes_a_stopped_copy_and_leaves_a_complete_one_alone(spark, tm
     assert set((tmp_path / "staged").rglob("*")) == stored
 
 
+def test_files_of_any_name_are_staged_with_their_true_line_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 50)
+    source = write_files(tmp_path / "in", dict.fromkeys(AWKWARD_NAMES, [HEADER, *ODD_LINES[:7]]), "\r\n")
+    staged = stage_payments(spark, source, str(tmp_path / "out"))
+    assert_same_rows(staged["file_path", "step"], itertools.product(AWKWARD_NAMES, range(1, 6)))
+    rejected = Versions.at(spark, str(tmp_path / "out")).current().read("rejected")
+    assert_same_rows(rejected["file_path", "line_no"], itertools.product(AWKWARD_NAMES, [7, 8]))
+    assert records(stage_payments(spark, f"{source}/_c.csv")[["file_path"]]) == [("_c.csv",)] * 5
+
+
+def test_files_that_cannot_be_read_are_reported_by_name(spark, tmp_path, monkeypatch):
+    def unknown_store(*_):
+        raise OSError("Arrow has no such file system.")
+
+    monkeypatch.setattr(text_files, "arrow_path", unknown_store)
+    assert stage_payments(spark, write_files(tmp_path, {"a.csv": [HEADER, ODD_LINES[0]]})).count() == 1
+    with pytest.raises(OSError, match="_late/b.csv"):
+        stage_payments(spark, write_files(tmp_path, {"_late/b.csv": [HEADER]}))
+
+
+def test_a_label_beyond_64_bits_becomes_null(spark, tmp_path):
+    labels = {"1e30": None, "-1e30": None, "9223372036854775808": None, "9223372036854775807": 2**63 - 1, "1e3": 1000}
+    source = write_files(tmp_path, {"a.csv": [HEADER, *[f",{label},,,,,,,,{label}" for label in labels]]})
+    assert dict(records(stage_payments(spark, source)["customer", "fraud"])) == labels
+
+
+def test_a_byte_order_mark_is_part_of_the_header_in_a_folder_as_in_a_table(spark, tmp_path):
+    marked = ["\ufeff" + HEADER, ODD_LINES[0]]
+    files = {"a.csv": marked, "_b.csv": marked, "c.csv": ["\ufeff", HEADER, ODD_LINES[0]], "d.csv": [HEADER, "1"]}
+    lines = [(name, line_no, text) for name in files for line_no, text in enumerate(files[name], 1)]
+    archived = Delivery.from_lines(small_table(spark, lines, "file_path string, line_no bigint, line_text string"))
+    with open_delivery(spark, write_files(tmp_path, files)) as delivered:
+        assert_same_rows(delivered.files.rows.drop("file_id"), archived.files.rows.drop("file_id"))
+        assert_same_rows(check_lines(delivered), check_lines(archived))
+        assert records(valid_rows(check_lines(delivered))[["file_path"]]) == [("d.csv",)]
+
+
 def test_a_folder_without_csv_files_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV file"):
         stage_payments(spark, write_files(tmp_path, {"notes.txt": ["hello"], "A.CSV": [HEADER]}))
@@ -120,3 +160,60 @@ def test_untyped_files_must_agree_with_one_header(spark, tmp_path):
         stage_untyped(spark, source)
     with pytest.raises(Exception, match="Line 2 of 1.csv"):
         stage_untyped(spark, source, pattern="1.*")
+
+
+def test_each_header_gets_a_cleaned_table_with_types_from_all_its_files(spark, tmp_path):
+    header = "n, 'flag' ,zipcodeOri,zipMerchant,text,none,fraud"
+    files = {
+        "1.csv": [header, "1,True,7,1,b,,0.9", ",,07,1,a,,1", "9,x,8,1,a,,yes", "9,x,8,1,a,,1e30", "'", ",,,,,,,"],
+        "deep/2.csv": [header.replace(" ", ""), "2,FALSE,7,1,NA,,-1.5", "100,true,7,2,b"],
+        "other.csv": ["a,A,", "1.5,x"],
+        "empty.csv": ["only,names"],
+        "bad.csv": ["'a,b", "1,2"],
+    }
+    cells = load_untyped_csv(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    assert records(cells.where("file_path = '1.csv' AND line_no = 3").drop("file_path", "line_no")) == [
+        (1, "n", "bigint", None, 1.5),
+        (2, "flag", "boolean", "false", None),
+        (4, "zipMerchant", "bigint", None, 1.0),
+        (5, "text", "string", "a", None),
+        (6, "none", "double", None, None),
+        (7, "fraud", "bigint", None, 1.0),
+    ]
+    version = Versions.at(spark, str(tmp_path / "out")).current()
+    tables = {tuple(table.columns): records(table) for table in map(spark.read.parquet, version.glob("tables/*"))}
+    assert tables == {
+        ("n", "flag", "zipMerchant", "text", "none", "fraud"): [
+            (1.0, True, 1, "b", None, 0),
+            (1.5, False, 1, "a", None, 1),
+            (2.0, False, 1, "a", None, -1),
+        ],
+        ("a#1", "A#2", "#3"): [(1.5, "x", None)],
+        ("only", "names"): [],
+    }
+    reasons = {4: "bad_label", 5: "bad_label", 6: "quoting", 7: "too_many_fields", 2: "header"}
+    assert dict(records(version.read("rejected")["line_no", "reason"])) == reasons
+    assert records(version.read("rejected_files")) == [("bad.csv", "'a,b", "header")]
+    report = version.read("columns").where("column_name IN ('zipcodeOri', 'fraud')").drop("header_id")
+    assert records(report) == [(3, "zipcodeOri", "bigint", True, 4, 0), (7, "fraud", "bigint", False, 4, 1)]
+
+
+def test_records_that_span_lines_blocks_and_chunks_come_back_whole(spark, tmp_path, either_scale):
+    rng = random.Random(8)
+    pieces = ["\n", "\r\n", "\r", "'", ",", "x", " ", "\nid,memo,note\n", '"', "\\", "\n\n", ",'", "',"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 7))) for _ in range(300)] + ["long\n" * 130] * 2
+    rows = list(zip(range(151), texts[::2], texts[1::2]))
+    written = [",".join([str(i), *["'" + text.replace("'", "''") + "'" for text in fields]]) for i, *fields in rows]
+    files = {
+        "a.csv": ["id,memo,note", *written],
+        "reordered.csv": ["'no\nte',memo,id", "x,it's,-1", "", "x,NA,-2", "x,y,three", "x,'a\nb'c,4"],
+        "cut.csv": ["id,memo,note", "-3,whole,", "-4,'never", "closed"],
+    }
+    source, output = write_files(tmp_path / "in", files, "\r\n"), str(tmp_path / "out")
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        loaded = load_multiline_csv(spark, source, output, "id bigint, memo string, note string")
+    assert_same_rows(loaded, [*rows, (-1, "it's", None), (-2, None, None)])
+    version = Versions.at(spark, output).current()
+    assert records(version.read("rejected_files")["file_path", "reason"]) == [("cut.csv", "unclosed_quote")]
+    reasons = {2: "unclosed_quote", 3: "unclosed_quote", 6: "bad_value", 7: "quoting"}
+    assert dict(records(version.read("rejected")["line_no", "reason"])) == reasons
