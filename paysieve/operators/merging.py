@@ -41,13 +41,15 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     return one_per_payment(verdicts.where(F.col("fraud").isNotNull()), ["decided_at", "verdict_id"])
 
 
-def as_merged(history: DataFrame) -> DataFrame:
-    """The history as a table that no message has touched yet: `action` is 'kept', and there is no message."""
-    return nan_as_null(history).withColumns({
-        "action": F.lit("kept"),
-        "sent_at": F.lit(None).cast("timestamp_ntz"),
-        "message_id": F.lit(None).cast("bigint"),
-    })
+def first_merge(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The history with `feed` merged in by one join. `action` is 'kept' where there is no message."""
+    columns = [name for name in PAYMENT_COLUMNS if name in history.columns]
+    messages = latest_messages(feed, columns).select("row_id", *SENDING_ORDER, F.struct(*columns).alias("_sent"))
+    both = nan_as_null(history).withColumn("action", F.lit("updated")).join(messages, "row_id", "full")
+    is_kept = F.isnull("message_id")
+    values = {name: F.when(is_kept, F.col(name)).otherwise(F.col("_sent")[name]) for name in columns}
+    action = F.when(is_kept, "kept").otherwise(F.coalesce("action", F.lit("inserted")))
+    return both.withColumns({**values, "action": action}).drop("_sent")
 
 
 def pending_changes(merged: DataFrame, feed: DataFrame) -> Measured:
@@ -58,10 +60,10 @@ def pending_changes(merged: DataFrame, feed: DataFrame) -> Measured:
     """
     messages = materialize(latest_messages(feed, [name for name in PAYMENT_COLUMNS if name in merged.columns]))
     stamps = merged.select("row_id", F.col("action").alias("_action"), F.struct(*SENDING_ORDER).alias("_sent"))
-    addressed = messages.bounding(lookup(stamps, messages.select("row_id"), ["row_id"], "left_semi"))
+    addressed = messages.bounding(lookup(stamps, messages.select("row_id"), ["row_id"], "left_semi", unique=True))
     before = F.col("_action")
     return materialize(
-        lookup(messages.rows, addressed, ["row_id"])
+        lookup(messages.rows, addressed, ["row_id"], unique=True)
         .where(F.isnull("_sent.message_id") | (F.struct(*SENDING_ORDER) > F.col("_sent")))
         .withColumn("action", F.when(before.isNull() | (before == "inserted"), "inserted").otherwise("updated"))
         .drop("_action", "_sent")
@@ -70,7 +72,7 @@ def pending_changes(merged: DataFrame, feed: DataFrame) -> Measured:
 
 def replace_rows(rows: DataFrame, replacements: Measured) -> DataFrame:
     """`rows` with each replacement taking the place of the row with its row_id, or added if there is none."""
-    untouched = lookup(rows, replacements.select("row_id"), ["row_id"], "left_anti")
+    untouched = lookup(rows, replacements.select("row_id"), ["row_id"], "left_anti", unique=True)
     return untouched.unionByName(replacements.rows, allowMissingColumns=True)
 
 
@@ -88,7 +90,7 @@ def relabel(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     changes = {"old_fraud": given, "fraud": F.coalesce(decided, given), "action": action}
-    return lookup(rows, winners, ["row_id"]).withColumns(changes).drop("_decided")
+    return lookup(rows, winners, ["row_id"], unique=True).withColumns(changes).drop("_decided")
 
 
 def outside_history(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -97,5 +99,5 @@ def outside_history(rows: DataFrame, history: DataFrame) -> DataFrame:
     The history is first narrowed to the ids in question, so it is only scanned while those are few.
     """
     asked = materialize(rows.select("row_id").distinct())
-    found = asked.bounding(lookup(history.select("row_id"), asked, ["row_id"], "left_semi"))
+    found = asked.bounding(lookup(history.select("row_id"), asked, ["row_id"], "left_semi", unique=True))
     return lookup(rows, found, ["row_id"], "left_anti")

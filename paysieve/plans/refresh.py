@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from paysieve.functions.columns import named
 from paysieve.operators import merging
 from paysieve.operators.cleaning import drop_unlabelled
 from paysieve.operators.encoding import Vocabulary
@@ -27,24 +29,32 @@ def upsert(history: DataFrame, feed: DataFrame, output: str | None = None) -> Da
     nothing new publishes nothing.
     """
     table = KeyedTable(Versions.at(history.sparkSession, output, "merged"), merging.SENDING_ORDER)
-    is_first_run = table.versions.latest() is None
-    before = merging.as_merged(history) if is_first_run else table.read()
-    changes = merging.pending_changes(before, feed)
-    if is_first_run or changes.n_rows:
+    if table.versions.latest() is None:
+        table.versions.publish_once(partial(table.write, merging.first_merge(history, feed)))
+    elif (changes := merging.pending_changes(table.read(), feed)).n_rows:
         with table.versions.publish() as version:
-            table.write(merging.replace_rows(before, changes) if is_first_run else changes.rows, version)
+            table.write(changes.rows, version)
     return table.read()
 
 
 def merge_verdicts(history: DataFrame, verdicts: DataFrame, output: str | None = None) -> DataFrame:
-    """Publish the relabelled `payments`, which are returned, and the `unmatched_verdicts`."""
-    with Versions.at(history.sparkSession, output, "relabelled").publish() as version:
-        relabelled, _ = concurrently(
-            version.spark,
-            lambda: version.write("payments", merging.relabel(history, verdicts)),
-            lambda: version.write("unmatched_verdicts", merging.outside_history(verdicts, history).distinct()),
-        )
-    return relabelled
+    """Publish the relabelled `payments`, which are returned, and the `unmatched_verdicts`, unless both are current."""
+    versions = Versions.at(history.sparkSession, output, "relabelled")
+    tables = {
+        "payments": merging.relabel(history, verdicts),
+        "unmatched_verdicts": merging.outside_history(verdicts, history).distinct(),
+    }
+    latest = versions.latest()
+    if latest and all(_checksum(rows) == _checksum(latest.read(name)) for name, rows in tables.items()):
+        return latest.read("payments")
+    with versions.publish() as version:
+        return version.write_all(**tables)["payments"]
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """Equal for tables with the same rows in any order. It takes a scan, where comparing the rows takes a shuffle."""
+    row_hash = F.xxhash64(*[part for name in rows.columns for part in (named(name), named(name).isNull())])
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
 
 
 def refresh_features(history: DataFrame, feed: DataFrame, verdicts: DataFrame, output: str | None = None) -> DataFrame:
@@ -57,8 +67,15 @@ def refresh_features(history: DataFrame, feed: DataFrame, verdicts: DataFrame, o
 
 
 def refit_vocabulary(versions: Versions, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Publish the current vocabulary plus the feed's values as the next version; return old and new codes."""
-    vocabulary, recoding = Vocabulary.load(versions.current(), columns).extend(feed)
+    """Publish the current vocabulary plus the feed's values as the next version; return old and new codes.
+
+    If the feed adds nothing to a refitted vocabulary, nothing is published and that refit's codes are returned
+    again. So a retry still gets the map with which stored features have to be recoded.
+    """
+    current = versions.current()
+    vocabulary, recoding = Vocabulary.load(current, columns).extend(feed)
+    if current.glob("recoding") and recoding.where(F.isnull("old_code")).isEmpty():
+        return current.read("recoding")
     with versions.publish() as version:
         stored, _ = concurrently(
             version.spark, lambda: version.write("recoding", recoding), lambda: vocabulary.save(version)

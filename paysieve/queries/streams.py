@@ -18,7 +18,8 @@ from paysieve.queries.updates import saved_preprocessor, saved_scaler, screened_
 from paysieve.roles import CATEGORICAL
 from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.tables import read_table, stream_feed, stream_verdicts
-from paysieve.streaming.current import ClassBalance, CurrentPayments
+from paysieve.streaming.balance import ClassBalance
+from paysieve.streaming.current import CurrentPayments
 from paysieve.streaming.labelling import LabelledPayments
 from paysieve.streaming.monitors import AmountDrift, MissingCells, UnseenValues
 from paysieve.streaming.serving import FeatureStream, ScoreStream

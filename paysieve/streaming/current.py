@@ -7,17 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.imbalance import label_counts, legit_per_fraud
-from paysieve.operators.joins import lookup
-from paysieve.operators.measured import materialize
 from paysieve.operators.merging import SENDING_ORDER
 from paysieve.roles import PAYMENT_COLUMNS
 from paysieve.sources.folders import Folder
 from paysieve.sources.keyed import COMPACT_AFTER, KeyedTable
 from paysieve.streaming.job import StreamJob, distinct_messages
 
-_COUNTS = ("n_legit", "n_fraud", "n_unlabelled")
-
 
 class CurrentPayments(StreamJob):
     """A stored table with one row per payment: its last-sent message and its number of distinct messages.
@@ -49,33 +44,3 @@ class CurrentPayments(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read().drop("sent_at")
-
-
-class ClassBalance(CurrentPayments):
-    """The class counts and imbalance ratio of each day, stored as `report`.
-
-    A batch adds its payments' new states to the last report and takes back the states they replace. Only payments
-    with more than one message can have one, and only those are looked up.
-    """
-
-    def __init__(self, feed: DataFrame, folder: Folder):
-        super().__init__(feed, folder, ("step", "fraud"))
-
-    def write(self, batch: DataFrame, version: Folder) -> None:
-        changes = self.table.write(batch, version)
-        counts = _count_by_day(changes, 1)
-        if previous := self.versions.latest():
-            counts = counts.union(previous.read("report").drop("ratio"))
-            corrected = materialize(changes.where(F.col("n_messages") > 1).select("row_id"))
-            if corrected.n_rows:
-                # This version is not published yet, so the table still shows the states before it.
-                counts = counts.union(_count_by_day(lookup(self.table.read(), corrected, ["row_id"], "left_semi"), -1))
-        report = counts.groupBy("step").agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        version.write("report", report.where(F.greatest(*_COUNTS) > 0).withColumn("ratio", legit_per_fraud()))
-
-    def result(self) -> DataFrame:
-        return self.versions.current().read("report")
-
-
-def _count_by_day(payments: DataFrame, sign: int) -> DataFrame:
-    return payments.where(F.isnotnull("step")).groupBy("step").agg(*label_counts(F.col("fraud"), sign))

@@ -2,52 +2,73 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import pair_up
-from paysieve.operators.measured import materialize
+from paysieve.operators.measured import Measured, materialize
 from paysieve.roles import FEATURES
+from paysieve.session import concurrently
+from paysieve.sources.daily import MAX_PIECES, DailyTable
 from paysieve.sources.folders import Folder
 from paysieve.streaming.job import StreamJob, distinct_messages
 
 
+@dataclass(frozen=True)
+class _Side:
+    """The messages or the verdicts: those of this batch, the days they fall on, and those stored before."""
+
+    new: Measured
+    days: list[date]
+    stored: DailyTable
+
+    def store(self, version: Folder) -> None:
+        self.stored.append(self.new.rows, self.days, version)
+
+
 class LabelledPayments(StreamJob):
     """Appends to `labelled` one row per message and verdict of the same payment, decided within `days` of sending.
 
     Either may arrive first, however late. A stream-stream join would therefore hold both sides in its state for
-    ever, each payment in one task. Here they are appended to the tables `messages` and `verdicts`, and a batch is
-    joined with itself and with just those days of the past that it can match.
+    ever, each payment in one task. Here they are stored by day, and a batch is joined with itself and with just
+    those days that it can match. A late row adds its own two weeks, but not the time in between.
     """
 
-    def __init__(self, feed: DataFrame, verdicts: DataFrame, folder: Folder, days: int = 14):
+    def __init__(
+        self, feed: DataFrame, verdicts: DataFrame, folder: Folder, days: int = 14, max_pieces: int = MAX_PIECES
+    ):
         messages = distinct_messages(feed, "row_id", "sent_at", *FEATURES)
         decided = distinct_messages(verdicts.dropna(subset="fraud"), "row_id", "decided_at", "fraud", key="verdict_id")
         super().__init__(messages.unionByName(decided, allowMissingColumns=True), folder)
-        self._patience = timedelta(days=days)
+        self._columns = {"messages": messages.columns, "verdicts": decided.columns}
+        self._delays = [timedelta(days=delay) for delay in range(days + 1)]
+        self._max_pieces = max_pieces
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        dated = batch.withColumn("day", F.to_date(F.coalesce("sent_at", "decided_at")))
-        arrived = materialize(dated, first=F.min("day"), last=F.max("day"))
-        new = version.write_all(
-            messages=arrived.rows.dropna(subset="message_id").drop("verdict_id", "decided_at", "fraud"),
-            verdicts=arrived.rows.dropna(subset="verdict_id").drop("message_id", "sent_at", *FEATURES),
-        )
-        pairs = self._pair(new["messages"], new["verdicts"])
-        if arrived.n_rows and self.versions.latest():
-            first, last, day = arrived.totals["first"], arrived.totals["last"], F.col("day")
-            old_messages = self.appended("messages").where(day.between(first - self._patience, last))
-            old_verdicts = self.appended("verdicts").where(day.between(first, last + self._patience))
-            pairs = pairs.union(self._pair(old_messages, new["verdicts"]))
-            pairs = pairs.union(self._pair(new["messages"], old_verdicts))
-        version.write("labelled", pairs)
+        arrived = materialize(batch)
+        messages, verdicts = self._side(arrived, "messages", "sent_at"), self._side(arrived, "verdicts", "decided_at")
+        pairs = self._pair(messages.new.rows, verdicts.new)
+        if days := messages.stored.days & {day - delay for day in verdicts.days for delay in self._delays}:
+            pairs = pairs.union(self._pair(messages.stored.read(days), verdicts.new))
+        if days := verdicts.stored.days & {day + delay for day in messages.days for delay in self._delays}:
+            pairs = pairs.union(self._pair(verdicts.stored.read(days), messages.new))
+        stores = [partial(side.store, version) for side in (messages, verdicts)]
+        concurrently(version.spark, partial(version.write, "labelled", pairs), *stores)
+        arrived.release()
 
     def result(self) -> DataFrame:
         return self.appended("labelled")
 
-    def _pair(self, messages: DataFrame, verdicts: DataFrame) -> DataFrame:
-        in_time = F.col("decided_at").between(F.col("sent_at"), F.col("sent_at") + F.lit(self._patience))
-        pairs = pair_up(messages.drop("day"), materialize(verdicts.drop("day")), ["row_id"]).where(in_time)
+    def _side(self, arrived: Measured, name: str, time_column: str) -> _Side:
+        new = arrived.where(F.isnotnull(time_column)).select(*self._columns[name])
+        days = [day for (day,) in new.rows.select(F.to_date(time_column)).distinct().collect()]
+        return _Side(new, days, DailyTable(self.versions, name, new.rows.schema, time_column, self._max_pieces))
+
+    def _pair(self, rows: DataFrame, partners: Measured) -> DataFrame:
+        in_time = F.col("decided_at").between(F.col("sent_at"), F.col("sent_at") + F.lit(self._delays[-1]))
+        pairs = pair_up(rows, partners, ["row_id"]).where(in_time)
         return pairs.select("message_id", "verdict_id", "row_id", *FEATURES, "fraud")

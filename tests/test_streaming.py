@@ -1,5 +1,6 @@
 """Streams that get their input in shuffled pieces, and are stopped on the way, must end like one clean run."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,15 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paysieve.cli import main
+from paysieve.models.classifier import FraudModel
 from paysieve.queries import streams
+from paysieve.sources.daily import DailyTable
 from paysieve.sources.delivery import Delivery
-from paysieve.sources.folders import Folder
+from paysieve.sources.folders import Folder, Versions, read_together
 from paysieve.sources.payment_csv import check_lines, rejected_lines, valid_rows
-from paysieve.sources.tables import read_table, stream_feed
+from paysieve.sources.tables import read_table, stream_feed, stream_verdicts
 from paysieve.streaming.current import CurrentPayments
 from paysieve.streaming.ingest import CsvIngest
-from tests.odd_tables import ODD_FILES, write_files
-from tests.support import assert_matches_sql, assert_same_rows, records, stop
+from paysieve.streaming.labelling import LabelledPayments
+from tests.odd_tables import AWKWARD_NAMES, HEADER, ODD_FILES, ODD_LINES, START, write_files, write_table
+from tests.support import assert_matches_sql, assert_same_rows, records, scans_by, stop
 
 EQUIVALENT_SQL = {
     streams.stream_stage_feed: streams.CURRENT_PAYMENTS_SQL,
@@ -60,6 +64,54 @@ def test_batching_and_stops_do_not_change_the_result(spark, odd_dir, tmp_path, m
     assert_matches_sql(run(), odd_dir, EQUIVALENT_SQL[query])
 
 
+def test_scoring_resumes_after_stops_and_quarantines_each_unseen_message_once(spark, odd_dir, tmp_path, monkeypatch):
+    def run():
+        return streams.stream_fraud_scoring(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+
+    deliver(odd_dir, tmp_path / "inbox", 0, 2)
+    run()
+    deliver(odd_dir, tmp_path / "inbox", 1, 2)
+    run_and_stop(run, monkeypatch, after_publishing=False)
+    run_and_stop(run, monkeypatch, after_publishing=True)
+    scores, output = run(), Folder(spark, str(tmp_path / "output"))
+
+    model = FraudModel.load(Versions(output / "model").current())
+    expected = model.screen(read_table(spark, odd_dir, "payment_feed").distinct())
+    assert_same_rows(scores, expected.select(scores.columns))
+    quarantine = read_together(list(Versions(output / "batches").published().values()), "quarantine")
+    assert records(quarantine[["message_id"]]) == records(scores.where("score IS NULL")[["message_id"]]) != []
+
+
+def test_corrections_change_the_class_balance_without_a_scan_of_stored_payments(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "output")
+    streams.stream_class_balance(spark, deliver(odd_dir, tmp_path / "inbox", 0, 2), output)
+    inbox = deliver(odd_dir, tmp_path / "inbox", 1, 2)
+    scans = scans_by(spark, lambda: streams.stream_class_balance(spark, inbox, output))
+    assert {location.rpartition("/")[2] for location in scans} == {"1.parquet", "report"}
+
+
+def test_the_label_join_reads_as_much_for_a_late_batch_as_for_an_early_one(spark, tmp_path, monkeypatch):
+    read, files_read = DailyTable.read, []
+
+    def counted(table, days):
+        files_read[-1] += len(read(table, days).inputFiles())
+        return read(table, days)
+
+    monkeypatch.setattr(DailyTable, "read", counted)
+    for batch in range(7):
+        # Every batch has a row of its own day and a straggler from the first.
+        moments = {2 * batch: START + timedelta(days=3 * batch + 3), 2 * batch + 1: START}
+        messages = [{"message_id": i, "row_id": i % 2, "sent_at": moments[i]} for i in moments]
+        verdicts = [{"verdict_id": i, "row_id": i % 2, "fraud": 1, "decided_at": moments[i]} for i in moments]
+        write_table(tmp_path / "payment_feed.parquet" / f"{batch}.parquet", messages)
+        write_table(tmp_path / "fraud_verdicts.parquet" / f"{batch}.parquet", verdicts)
+        sources = stream_feed(spark, str(tmp_path)), stream_verdicts(spark, str(tmp_path))
+        files_read.append(0)
+        pairs = LabelledPayments(*sources, Folder(spark, str(tmp_path / "output")), days=2, max_pieces=2).catch_up()
+    assert pairs.distinct().count() == pairs.count() == 7 + 7 * 7
+    assert 0 < max(files_read[3:]) <= max(files_read[:3])
+
+
 def test_changes_are_folded_into_snapshots(spark, odd_dir, tmp_path):
     for piece in range(4):
         feed = stream_feed(spark, deliver(odd_dir, tmp_path / "inbox", piece, 4))
@@ -101,3 +153,15 @@ def test_each_arriving_file_is_staged_once(spark, odd_dir, tmp_path, monkeypatch
     assert_same_rows(job.payments().drop("row_id"), valid_rows(expected).drop("row_id"))
     assert_same_rows(job.appended("rejected"), rejected_lines(expected))
     assert job.payments().select("row_id").distinct().count() == 14
+
+
+def test_no_name_and_no_label_keeps_a_file_from_being_staged(spark, tmp_path):
+    source = write_files(tmp_path / "inbox", {"_first.csv": [HEADER, "1"]})
+    job = CsvIngest(source, Folder(spark, str(tmp_path / "output")))
+    assert records(job.catch_up()) == [("_first.csv", 1, 0, 0, 1)]
+    write_files(tmp_path / "inbox", {"huge.csv": [HEADER, ",,,,,,,,,1e30"]})
+    job.catch_up()
+    write_files(tmp_path / "inbox", dict.fromkeys(AWKWARD_NAMES, [HEADER, *ODD_LINES[:7]]))
+    expected = [("_first.csv", 1, 0, 0, 1), ("huge.csv", 1, 0, 0, 1), *[(name, 5, 2, 1, 1) for name in AWKWARD_NAMES]]
+    assert_same_rows(job.catch_up(), expected)
+    assert_same_rows(job.catch_up(), expected)
