@@ -41,17 +41,17 @@ class _Grouping:
         total: the sum of all volumes.
     """
 
-    links: DataFrame
+    links: Measured
     volumes: Measured
     total: float
 
     @classmethod
     def of(cls, links: DataFrame, total: float) -> _Grouping:
-        links = materialize_as_table(links.groupBy("a", "b").agg(F.sum("weight").alias("weight"))).rows
-        inner = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0))
-        volumes = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("volume"), inner.alias("inner"))
+        stored = materialize_as_table(links.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        inner = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)).alias("inner")
+        volumes = stored.rows.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("volume"), inner)
         modularity = F.sum(F.col("inner") / total - (F.col("volume") / total) ** 2)
-        return cls(links, materialize(volumes, modularity=modularity), total)
+        return cls(stored, materialize(volumes, modularity=modularity), total)
 
     @property
     def modularity(self) -> float:
@@ -72,7 +72,10 @@ def find_communities(graph: PaymentGraph, tolerance: float = 0.005) -> Communiti
             break
         mergers = _safe_mergers(best, grouping.total, step_no)
         steps.append(materialize(regroup(grouping.volumes.renamed(node="node", group="node").rows, mergers, "group")))
-        grouping = _Grouping.of(regroup(grouping.links, steps[-1], "a", "b"), grouping.total)
+        superseded = (best, grouping.links, grouping.volumes)
+        grouping = _Grouping.of(regroup(grouping.links.rows, steps[-1], "a", "b"), grouping.total)
+        for table in superseded:
+            table.release()
     members = graph.with_names(final_groups(steps)).select("node_type", "node_id", F.col("group").alias("community_id"))
     return Communities(members, grouping.modularity, grouping.volumes.n_rows)
 
@@ -102,7 +105,7 @@ def _best_start(graph: PaymentGraph) -> tuple[Measured, _Grouping]:
 
 def _best_partners(grouping: _Grouping) -> Measured:
     """For each community `a` that could gain from a merger: the best partner `b`, the gain and both volumes."""
-    pairs = describe_nodes(grouping.links.where(F.col("a") != F.col("b")), grouping.volumes, "ab", "volume")
+    pairs = describe_nodes(grouping.links.rows.where(F.col("a") != F.col("b")), grouping.volumes, "ab", "volume")
     total = grouping.total
     gain = 2 * (F.col("weight") / total - (F.col("a_volume") / total) * (F.col("b_volume") / total))
     best = F.max_by(F.struct("b", "gain", "a_volume", "b_volume"), F.struct("gain", -F.col("b")))

@@ -22,13 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of a component's size, whatever its diameter, and a hub costs only a partial minimum.
     """
     steps: list[Measured] = []
+    previous = None
     while True:
         steps.append(_join_lowest_neighbour(edges, SEED + len(steps)))
         between = regroup(edges, steps[-1], "a", "b").where(F.col("a") != F.col("b"))
         remaining = materialize_as_table(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if previous:
+            previous.release()
         if remaining.n_rows == 0:
             return final_groups(steps)
-        edges = remaining.rows
+        previous, edges = remaining, remaining.rows
 
 
 def _join_lowest_neighbour(edges: DataFrame, seed: int) -> Measured:
@@ -36,7 +39,9 @@ def _join_lowest_neighbour(edges: DataFrame, seed: int) -> Measured:
     own, theirs = (ticket(seed, "components", F.col(end)) for end in "ab")
     lowest = F.min_by(F.when(own < theirs, F.col("a")).otherwise(F.col("b")), F.least(own, theirs))
     choices = materialize(both_ways(edges).groupBy(F.col("a").alias("node")).agg(lowest.alias("group")))
-    return materialize(regroup(choices.rows, choices, "group"))
+    step = materialize(regroup(choices.rows, choices, "group"))
+    choices.release()
+    return step
 
 
 def regroup(rows: DataFrame, step: Measured, *columns: str) -> DataFrame:

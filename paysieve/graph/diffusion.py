@@ -64,10 +64,12 @@ def diffuse(graph: PaymentGraph, source: Column, damping: float, tolerance: floa
     state = {side: graph.side(side).select(*start) for side in SIDES}
     with graph.sender() as send:
         for turn, side in enumerate(itertools.cycle((MERCHANT, CUSTOMER))):
-            other = state[OTHER_SIDE[side]]
-            own = state[side].rows.select("node", "source", value.alias("old"))
+            old, other = state[side], state[OTHER_SIDE[side]]
+            own = old.rows.select("node", "source", value.alias("old"))
             received = send(OTHER_SIDE[side], other.select("node", "value")).unionByName(own, allowMissingColumns=True)
             state[side] = materialize(received.groupBy("node").agg(*summaries).select(*update), **checks)
+            if turn >= len(SIDES):
+                old.release()
             if turn and _error_bound(state[side].totals, other.totals, overshoot, damping) <= tolerance:
                 break
     solved = [state[side].rows.select("node", F.greatest(value, F.lit(0.0)).alias("value")) for side in SIDES]

@@ -28,7 +28,10 @@ def embed_nodes(graph: PaymentGraph, dimensions: int = 32, sweeps: int = 2, seed
     with graph.sender() as send:
         for side in [MERCHANT] + [CUSTOMER, MERCHANT] * sweeps:
             damped = _rescale(vectors[side], axes, "1 / sqrt(n_payments)")
+            superseded = vectors.get(OTHER_SIDE[side])
             vectors[OTHER_SIDE[side]] = materialize(send(side, damped).groupBy("node").agg(*sums))
+            if superseded:
+                superseded.release()
 
     units = DataFrame.union(*[_rescale(side, axes, "1").rows for side in vectors.values()])
     named = lookup(units, graph.nodes.select("node", "node_type", "node_id"), ["node"])

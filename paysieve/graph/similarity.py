@@ -10,6 +10,10 @@ is exact all the same:
    best so far, it need not look there at all.
 3. Among a hub's merchants with the same busier hubs, the ones with the fewest customers are the most similar to
    anybody. Only those few, the delegates, are offered. The busiest hub has k + 1, however many merchants it pays.
+
+A few dozen hubs that each pay a different half of the merchants make nearly every merchant a delegate, and then the
+time is quadratic. Memory and storage are not: the pairs are scored in the cells of a grid, and each task passes on
+only the best k of each merchant.
 """
 
 from __future__ import annotations
@@ -36,10 +40,11 @@ def similar_merchants(
     """
     hubs = _find_hubs(graph, hub_degree, max_hubs)
     merchants = _list_hubs(graph, hubs)
-    shared = materialize(_count_shared(lookup(graph.edges.rows, hubs, [CUSTOMER], "left_anti"))).rows
+    ordinary = graph.edges.bounding(lookup(graph.edges.rows, hubs, [CUSTOMER], "left_anti"))
+    shared = materialize(_count_shared(ordinary)).rows
     best = _keep_best(both_ways(_score(shared, merchants)), k)
     if hubs.n_rows:
-        offers = _score(materialize(_offer_delegates(merchants, best, k)).rows, merchants)
+        offers = _offer_delegates(merchants, best, k)
         # An offer counts hubs only, so it yields to the full count of a pair that was found before.
         fullest = [F.max(name).alias(name) for name in ("n_shared", "similarity")]
         best = _keep_best(offers.unionByName(best.rows.drop("rank")).groupBy("a", "b").agg(*fullest), k)
@@ -68,32 +73,36 @@ def _list_hubs(graph: PaymentGraph, hubs: Measured) -> Measured:
     )
 
 
-def _count_shared(edges: DataFrame) -> DataFrame:
+def _count_shared(edges: Measured) -> DataFrame:
     """For merchants a < b: how many of these ordinary customers pay both."""
     left, right = (edges.select(CUSTOMER, F.col(MERCHANT).alias(end)) for end in "ab")
-    pairs = left.join(right.hint("merge"), CUSTOMER).where(F.col("a") < F.col("b"))
+    pairs = pair_up(left.rows, right, [CUSTOMER]).where(F.col("a") < F.col("b"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
 
 
 def _offer_delegates(merchants: Measured, best: Measured, k: int) -> DataFrame:
-    """Pairs of a merchant `a` and a delegate `b` of one of its hubs that might enter its best `k`."""
+    """Each merchant `a` scored, by shared hubs alone, against the delegates `b` that might enter its best `k`."""
     # Two merchants whose least busy shared hub is `hub` share at most `reach` hubs.
     members = merchants.rows.select("*", F.posexplode("hubs").alias("place", "hub"))
-    members = members.withColumn("reach", F.col("place") + 1)
+    members = members.withColumn("reach", F.col("place") + 1).withColumn("hubs", F.slice("hubs", 1, "reach"))
 
-    alike = Window.partitionBy(F.slice("hubs", F.lit(1), F.col("reach"))).orderBy("degree", "node")
+    alike = Window.partitionBy("hubs").orderBy("degree", "node")
     # One more than k, because a merchant may be among the delegates itself.
     smallest = members.withColumn("turn", F.row_number().over(alike)).where(F.col("turn") <= k + 1)
-    delegates = materialize(smallest.selectExpr("hub", "node AS b", "degree AS b_degree", "reach AS b_reach"))
+    delegates = smallest.selectExpr("hub", "node AS b", "degree AS b_degree", "reach AS b_reach", "hubs AS b_hubs")
 
     bars = best.where(F.col("rank") == k).renamed(node="a", bar="similarity")
     seekers = (
-        lookup(members.drop("hubs"), merchants.bounding(bars.rows), ["node"])
-        .selectExpr("hub", "node AS a", "degree AS a_degree", "reach", "coalesce(bar, 0) AS bar")
+        lookup(members, merchants.bounding(bars.rows), ["node"])
+        .selectExpr("hub", "node AS a", "degree AS a_degree", "reach", "hubs", "coalesce(bar, 0) AS bar")
         .where(F.col("reach") / F.col("a_degree") >= F.col("bar"))
     )
     promising = (F.col("a") != F.col("b")) & (_jaccard(F.least("reach", "b_reach")) >= F.col("bar"))
-    return pair_up(seekers, delegates, ["hub"]).where(promising).select("a", "b", F.lit(0).alias("n_shared")).distinct()
+    offers = pair_up(seekers, materialize(delegates), ["hub"]).where(promising)
+    offers = offers.withColumn("n_shared", F.array_size(F.array_intersect("hubs", "b_hubs")).cast("bigint"))
+    offers = offers.select("hub", "a", "b", "n_shared", _jaccard(F.col("n_shared")).alias("similarity"))
+    # A pair is undercounted at its busier hubs, and counted in full at the last one that it shares.
+    return _best_per(offers, ["hub", "a"], k).drop("hub", "rank")
 
 
 def _score(pairs: DataFrame, merchants: Measured) -> DataFrame:
@@ -110,6 +119,10 @@ def _jaccard(n_shared: Column) -> Column:
 
 
 def _keep_best(scored: DataFrame, k: int) -> Measured:
+    return materialize(_best_per(scored, ["a"], k))
+
+
+def _best_per(scored: DataFrame, keys: list[str], k: int) -> DataFrame:
     # Spark applies the limit inside every task before the shuffle, so a merchant with many partners stays cheap.
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
-    return materialize(scored.withColumn("rank", rank).where(F.col("rank") <= k))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("similarity"), "b"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.graph import distances
+from paysieve.graph import similarity
 from paysieve.graph.components import connected_components
 from paysieve.graph.embeddings import embed_nodes
 from paysieve.graph.network import PaymentGraph
 from paysieve.graph.similarity import similar_merchants
+from paysieve.operators.measured import materialize
 from paysieve.queries import graph
-from paysieve.sources.folders import Versions
+from paysieve.session import TASK_ROWS, default_settings, shared_folder
+from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.tables import read_table, small_table
 from tests.odd_tables import write_table
 from tests.support import assert_matches_sql, assert_same_rows, records, roc_auc, run_sql
@@ -146,6 +149,23 @@ def test_hubs_never_change_the_most_similar_merchants(spark, tmp_path, hub_degre
     assert_matches_sql(similar, data_dir, graph.SIMILAR_MERCHANTS_SQL)
 
 
+def test_half_overlapping_hubs_store_no_more_than_the_best_pairs(spark, tmp_path, monkeypatch):
+    rng, stored = random.Random(5), []
+    payments = [(f"c{i}", f"m{m}", 0) for i in range(24) for m in rng.sample(range(400), 200)]
+    data_dir = write_payments(tmp_path, payments)
+    monkeypatch.setattr(similarity, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    with default_settings(spark, {TASK_ROWS: "20000"}):
+        assert_matches_sql(graph.merchant_similarity(spark, data_dir), data_dir, graph.SIMILAR_MERCHANTS_SQL)
+    assert max(table.n_rows for table in stored) <= len(payments)
+
+
+def test_an_iterative_algorithm_keeps_only_its_last_checkpoints(spark, shapes_dir):
+    checkpoints = Folder(spark, shared_folder(spark))
+    before = set(checkpoints.glob("rdd-*"))
+    ranks = graph.graph_pagerank(spark, shapes_dir)
+    assert 0 < len(set(checkpoints.glob("rdd-*")) - before) <= 8 and not ranks.isEmpty()
+
+
 def test_embeddings_predict_edges_they_have_not_seen(spark, data_dir):
     payments = read_table(spark, data_dir, "payments")
     is_hidden = F.xxhash64("customer", "merchant") % 10 == 0
