@@ -28,12 +28,7 @@ def export_graph(payments: DataFrame, output: str | None = None) -> DataFrame:
 
     Payments that lack a customer or a merchant go to the Parquet table `incomplete_payments`.
     """
-    summaries = {
-        "total_amount": F.round(F.sum(present(payments, "amount")), 4),
-        "first_step": F.min("step"),
-        "last_step": F.max("step"),
-    }
-    edges = materialize(count_edges(payments, **summaries).drop("n_labelled")).rows
+    edges = materialize(describe_edges(payments)).rows
     files = {"edges": edges, "customers": _nodes(edges, CUSTOMER), "merchants": _nodes(edges, MERCHANT)}
     with Versions.at(payments.sparkSession, output, "graph").publish() as version:
         concurrently(
@@ -46,6 +41,18 @@ def export_graph(payments: DataFrame, output: str | None = None) -> DataFrame:
     return stored.fillna("", subset=list(SIDES))
 
 
+def describe_edges(payments: DataFrame) -> DataFrame:
+    """One row per edge: n_payments, n_fraud, total_amount, first_step and last_step.
+
+    Amounts are added as decimals wherever they fit, so that the order of the rows cannot make a total look changed.
+    """
+    amount = present(payments, "amount")
+    exact = F.round(F.sum(amount.try_cast("decimal(28, 10)")), 4).cast("double")
+    total = F.when(F.max(F.abs(amount)) < 1e17, exact).otherwise(F.round(F.sum(amount), 4))
+    edges = count_edges(payments, total_amount=total, first_step=F.min("step"), last_step=F.max("step"))
+    return edges.drop("n_labelled")
+
+
 def _nodes(edges: DataFrame, side: str) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in ("n_payments", "n_fraud")]
     return edges.groupBy(side).agg(F.count("*").alias("degree"), *totals)

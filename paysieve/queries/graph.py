@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.graph import components, diffusion, statistics
+from paysieve.graph import components, diffusion, refresh, statistics
 from paysieve.graph.communities import find_communities
 from paysieve.graph.distances import hops_from
 from paysieve.graph.embeddings import embed_nodes
 from paysieve.graph.export import export_graph
 from paysieve.graph.network import PaymentGraph
 from paysieve.graph.similarity import similar_merchants
+from paysieve.queries.updates import UP_TO_DATE_PAYMENTS_SQL
 from paysieve.sources.folders import Versions
 from paysieve.sources.tables import read_table, small_table
 
@@ -38,10 +39,32 @@ def graph_export(spark: SparkSession, data_dir: str, output: str | None = None)
     return export_graph(read_table(spark, data_dir, "payments"), output)
 
 
-EDGES_SQL = f"""
-SELECT customer, merchant, count(*) AS n_payments, count(*) FILTER (fraud = 1) AS n_fraud,
-       round(sum(amount) FILTER (NOT isnan(amount)), 4) AS total_amount, min(step) AS first_step, max(step) AS last_step
-FROM ({_LINKED_SQL}) GROUP BY ALL
+def edges_sql(payments: str) -> str:
+    """The edges of the payments that the query `payments` returns."""
+    return f"""
+    SELECT customer, merchant, count(*) AS n_payments, count(*) FILTER (fraud = 1) AS n_fraud,
+           round(sum(amount) FILTER (NOT isnan(amount)), 4) AS total_amount,
+           min(step) AS first_step, max(step) AS last_step
+    FROM ({payments}) WHERE customer IS NOT NULL AND merchant IS NOT NULL GROUP BY ALL
+    """
+
+
+EDGES_SQL = edges_sql("FROM payments")
+
+
+def refresh_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge feed and verdicts into the stored graph, and return the edge changes that a graph database must apply."""
+    tables = [read_table(spark, data_dir, name) for name in ("payments", "payment_feed", "fraud_verdicts")]
+    return refresh.refresh_graph(*tables, output)
+
+
+EDGE_CHANGES_SQL = f"""
+SELECT customer, merchant,
+       CASE WHEN o.n_payments IS NULL THEN 'inserted' WHEN n.n_payments IS NULL THEN 'deleted' ELSE 'updated' END
+       AS action, n.* EXCLUDE (customer, merchant)
+FROM ({EDGES_SQL}) o FULL JOIN ({edges_sql(UP_TO_DATE_PAYMENTS_SQL)}) n USING (customer, merchant)
+WHERE (o.n_payments, o.n_fraud, o.total_amount, o.first_step, o.last_step)
+      IS DISTINCT FROM (n.n_payments, n.n_fraud, n.total_amount, n.first_step, n.last_step)
 """
 
 

@@ -71,10 +71,12 @@ def refresh_feature_matrix(spark: SparkSession, data_dir: str, output: str | Non
     return refresh.refresh_features(*tables, output)
 
 
-REFRESHED_FEATURES_SQL = features_sql(f"""
+UP_TO_DATE_PAYMENTS_SQL = f"""
 SELECT * REPLACE (coalesce(decided, fraud) AS fraud)
-FROM ({MERGED_PAYMENTS_SQL}) LEFT JOIN ({LATEST_VERDICTS_SQL}) USING (row_id) WHERE coalesce(decided, fraud) IS NOT NULL
-""")
+FROM ({MERGED_PAYMENTS_SQL}) LEFT JOIN ({LATEST_VERDICTS_SQL}) USING (row_id)
+"""
+
+REFRESHED_FEATURES_SQL = features_sql(f"FROM ({UP_TO_DATE_PAYMENTS_SQL}) WHERE fraud IS NOT NULL")
 
 
 def refit_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -45,6 +45,7 @@ EQUIVALENT_SQL = {
     updates.refit_scaler: updates.DAILY_SCALERS_SQL,
     updates.transform_new_payments: updates.NEW_PAYMENT_FEATURES_SQL,
     graph.graph_export: graph.EDGES_SQL,
+    graph.refresh_graph: graph.EDGE_CHANGES_SQL,
     graph.graph_node_stats: graph.NODE_STATS_SQL,
     graph.graph_features: graph.FEATURES_BEFORE_DAY_SQL,
     graph.merchant_similarity: graph.SIMILAR_MERCHANTS_SQL,

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve import Folder, Preprocessor, Versions
-from paysieve.plans.refresh import refresh_features, upsert
+from paysieve.graph.network import SIDES
+from paysieve.graph.refresh import refresh_graph
+from paysieve.plans.refresh import merge_verdicts, refresh_features, upsert
 from paysieve.queries import updates
+from paysieve.queries.graph import edges_sql
 from paysieve.roles import PAYMENT_COLUMNS
 from paysieve.sources.tables import read_table
 from tests.support import Stop, assert_matches_sql, assert_same_rows, records, stop
@@ -59,10 +62,41 @@ def test_verdicts_without_a_payment_are_set_aside(spark, either_scale, odd_dir,
     assert_matches_sql(unmatched, odd_dir, "SELECT DISTINCT * FROM fraud_verdicts ANTI JOIN payments USING (row_id)")
 
 
-def test_refitting_a_vocabulary_again_keeps_its_codes(spark, odd_dir, tmp_path):
+def test_verdicts_are_published_again_only_if_they_change_something(spark, tables, tmp_path):
+    history, _, verdicts = tables
+    versions = Versions.at(spark, str(tmp_path))
+    for given, n_versions in [(verdicts.where("verdict_id < 40"), 1), (verdicts, 2), (verdicts.union(verdicts), 2)]:
+        relabelled = merge_verdicts(history, given, str(tmp_path))
+        assert len(versions.published()) == n_versions
+    assert_same_rows(relabelled["row_id", "fraud"], versions.current().read("payments")["row_id", "fraud"])
+
+
+def test_a_retried_refit_returns_the_map_that_stored_features_still_need(spark, odd_dir, tmp_path):
     first = updates.refit_vocabulary(spark, odd_dir, str(tmp_path))
-    again = updates.refit_vocabulary(spark, odd_dir, str(tmp_path))
-    assert_same_rows(again, first.withColumn("old_code", F.col("new_code")))
+    assert not first.where("old_code IS NULL").isEmpty()
+    assert_same_rows(updates.refit_vocabulary(spark, odd_dir, str(tmp_path)), first)
+    assert len(Versions.at(spark, str(tmp_path)).published()) == 2
+
+
+def test_a_graph_is_refreshed_step_by_step_whole_and_only_once(spark, odd_dir, tables, tmp_path, monkeypatch):
+    history, feed, verdicts = tables
+    versions = Versions.at(spark, str(tmp_path))
+    refresh_graph(history, feed.where("message_id < 75"), verdicts.limit(0), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "touch", stop)
+        refresh_graph(*tables, str(tmp_path))
+    changes = records(refresh_graph(*tables, str(tmp_path)))
+    assert records(refresh_graph(*tables, str(tmp_path))) == changes
+
+    _, old, new = versions.published().values()
+    assert_matches_sql(new.read("edges"), odd_dir, edges_sql(updates.UP_TO_DATE_PAYMENTS_SQL))
+    applied = {row[:2]: row[2:] for row in records(old.read("edges"))} | {row[:2]: row[3:] for row in changes}
+    assert_same_rows(new.read("edges"), [(*ends, *values) for ends, values in applied.items() if values[0]])
+
+    before, after = ({end for row in records(graph.read("edges")) for end in zip(SIDES, row)} for graph in (old, new))
+    expected = [(*node, "inserted" if node in after else "deleted") for node in before ^ after]
+    assert {row[:2] for row in records(new.read("nodes"))} == after
+    assert_same_rows(new.read("node_changes"), expected)
 
 
 def test_the_quarantine_names_the_unseen_values(spark, small_dir, tmp_path):
