@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named
 from paysieve.operators import imbalance
 from paysieve.operators.classes import NONE, OVERSAMPLE, UNDERSAMPLE, ClassSizes, check_strategy
 from paysieve.operators.cleaning import cast_label, clean_headers, drop_unlabelled
