@@ -38,7 +38,8 @@ def test_url_verdicts(spark, data_dir):
     for page in pages:
         row, (_, host, path, *_) = found[page["page_id"]], urlsplit(page["url"])
         rules = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
-        rule = max([rule for rule in rules if path.startswith(rule.path)], key=lambda rule: len(rule.name), default=None)
+        rules = [rule for rule in rules if path.startswith(rule.path)]
+        rule = max(rules, key=lambda rule: len(rule.name), default=None)
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule and rule.name)
         assert row["verdict"] == (rule.verdict if rule else "block" if row["bad_rate_bound"] > 0.4 else "allow")
 
