@@ -19,8 +19,6 @@ from paysieve.llm.pieces import PieceTrie, Vocabulary
 from paysieve.roles import SEED
 
 _SAMPLE_SCHEMA = "sample_no int, token_ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
-# The more text shares a lattice, the more of its words are repeats that cost nothing to analyse.
-_LATTICE_BYTES = 2 << 20
 
 
 def sample_segmentations(
@@ -57,7 +55,7 @@ def sample_segmentations(
         F.coalesce(named(text_column).cast("string"), F.lit("")).alias("text"),
     )
     schema = StructType([rows.schema["key"], *StructType.fromDDL(_SAMPLE_SCHEMA)])
-    return map_texts(rows, encode, schema, _LATTICE_BYTES).withColumnRenamed("key", id_column)
+    return map_texts(rows, encode, schema).withColumnRenamed("key", id_column)
 
 
 def encode_batch(
