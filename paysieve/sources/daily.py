@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysieve.session import task_count
 from paysieve.sources.folders import Folder, Versions, literal_path
 from paysieve.sources.tables import small_table
 
 MAX_PIECES = 8
 
-_INDEX = "day date, version string"
+_INDEX = "day date, version string, n_rows bigint"
 
 
 class DailyTable:
@@ -27,10 +28,10 @@ class DailyTable:
     def __init__(self, versions: Versions, name: str, schema: StructType, time_column: str, max_pieces: int):
         self._root, self._name, self._schema, self._max_pieces = versions.root, name, schema, max_pieces
         self._day = F.to_date(time_column)
-        self._pieces: dict[date, list[str]] = {}
+        self._pieces: dict[date, dict[str, int]] = {}
         if latest := versions.latest():
-            for day, version in latest.read(f"{name}_index", _INDEX).collect():
-                self._pieces.setdefault(day, []).append(version)
+            for day, version, n_rows in latest.read(f"{name}_index", _INDEX).collect():
+                self._pieces.setdefault(day, {})[version] = n_rows
 
     @property
     def days(self) -> set[date]:
@@ -41,14 +42,16 @@ class DailyTable:
         folders = [self._root / piece / self._name / f"day={day}" for day in days for piece in self._pieces[day]]
         return self._root.spark.read.schema(self._schema).parquet(*[literal_path(folder.path) for folder in folders])
 
-    def append(self, rows: DataFrame, days: Collection[date], version: Folder) -> None:
-        """Store `rows`, which fall on `days`, in the version that is being published."""
-        merged = {day for day in days if len(self._pieces.get(day, ())) >= self._max_pieces}
+    def append(self, rows: DataFrame, day_sizes: Mapping[date, int], version: Folder) -> None:
+        """Store `rows`, of which `day_sizes` counts each day's, in the version that is being published."""
+        merged = {day for day in day_sizes if len(self._pieces.get(day, ())) >= self._max_pieces}
+        sizes = {day: n + (sum(self._pieces[day].values()) if day in merged else 0) for day, n in day_sizes.items()}
         if merged:
             rows = rows.unionByName(self.read(merged))
-        by_day = rows.withColumn("day", self._day).hint("rebalance", "day")
+        n_tasks = task_count(version.spark, sum(sizes.values()))
+        by_day = rows.withColumn("day", self._day).repartitionByRange(n_tasks, "day", F.xxhash64(*rows.columns))
         by_day.write.partitionBy("day").parquet((version / self._name).path)
 
-        index = [(day, piece) for day, pieces in self._pieces.items() if day not in merged for piece in pieces]
-        index += [(day, version.path.rpartition("/")[2]) for day in days]
+        index = [(day, *piece) for day in self.days - merged for piece in self._pieces[day].items()]
+        index += [(day, version.path.rpartition("/")[2], n_rows) for day, n_rows in sizes.items()]
         version.write(f"{self._name}_index", small_table(version.spark, index, _INDEX))

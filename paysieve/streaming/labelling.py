@@ -20,10 +20,10 @@ from paysieve.streaming.job import StreamJob, distinct_messages
 
 @dataclass(frozen=True)
 class _Side:
-    """The messages or the verdicts: those of this batch, the days they fall on, and those stored before."""
+    """The messages or the verdicts: those of this batch, how many fall on each day, and those stored before."""
 
     new: Measured
-    days: list[date]
+    days: dict[date, int]
     stored: DailyTable
 
     def store(self, version: Folder) -> None:
@@ -65,7 +65,7 @@ class LabelledPayments(StreamJob):
 
     def _side(self, arrived: Measured, name: str, time_column: str) -> _Side:
         new = arrived.where(F.isnotnull(time_column)).select(*self._columns[name])
-        days = [day for (day,) in new.rows.select(F.to_date(time_column)).distinct().collect()]
+        days = dict(new.rows.groupBy(F.to_date(time_column)).count().collect())
         return _Side(new, days, DailyTable(self.versions, name, new.rows.schema, time_column, self._max_pieces))
 
     def _pair(self, rows: DataFrame, partners: Measured) -> DataFrame:
