@@ -160,7 +160,8 @@ def test_half_overlapping_hubs_store_no_more_than_the_best_pairs(spark, tmp_path
 
 
 def test_an_iterative_algorithm_keeps_only_its_last_checkpoints(spark, shapes_dir):
-    checkpoints = Folder(spark, shared_folder(spark))
+    shared_folder(spark)
+    checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
     before = set(checkpoints.glob("rdd-*"))
     ranks = graph.graph_pagerank(spark, shapes_dir)
     assert 0 < len(set(checkpoints.glob("rdd-*")) - before) <= 8 and not ranks.isEmpty()
