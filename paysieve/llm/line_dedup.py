@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, combinations, islice
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +150,20 @@ def _later_neighbours(lines: Measured, max_edits: int) -> DataFrame:
 
     earlier = lines.renamed(first_doc="doc", first_line_no="line_no", first_text="text")
     with_texts = lookup(lookup(pairs, earlier, ["first_doc", "first_line_no"]), lines, _PLACE, keys_from=pairs)
-    return with_texts.where(F.levenshtein("text", "first_text", max_edits) >= 0).select(*_PLACE).distinct()
+    return map_texts(with_texts, partial(_verified, max_edits=max_edits), "doc bigint, line_no int").distinct()
+
+
+def _verified(pairs: pa.RecordBatch, max_edits: int) -> Iterator[pa.RecordBatch]:
+    texts = zip(pairs["text"].to_pylist(), pairs["first_text"].to_pylist())
+    yield pairs.select(_PLACE).filter([within_edits(a, b, max_edits) for a, b in texts])
+
+
+def within_edits(a: str, b: str, max_edits: int) -> bool:
+    """Whether the edit distance is at most `max_edits`. Unlike Spark's `levenshtein`, this is linear in the length."""
+    if max_edits == 0 or abs(len(a) - len(b)) > max_edits:
+        return a == b
+    same = len(commonprefix([a, b]))
+    return any(within_edits(a[same + i :], b[same + j :], max_edits - 1) for i, j in [(1, 1), (1, 0), (0, 1)])
 
 
 def _variants(lines: pa.RecordBatch, max_edits: int) -> Iterator[pa.RecordBatch]:

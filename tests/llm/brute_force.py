@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from math import inf
 
 from tests.llm.support import split_words
 
@@ -49,10 +50,19 @@ def quality_counts(text: str | None) -> tuple[int, ...]:
 
 
 def is_within(a: str, b: str, max_edits: int) -> bool:
-    if a == b or max_edits == 0 or abs(len(a) - len(b)) > max_edits:
-        return a == b
-    same = next((i for i, pair in enumerate(zip(a, b)) if pair[0] != pair[1]), min(len(a), len(b)))
-    return any(is_within(a[same + i :], b[same + j :], max_edits - 1) for i, j in [(1, 0), (0, 1), (1, 1)])
+    """The textbook table of edit distances, keeping only the cells that are within the bound."""
+    if abs(len(a) - len(b)) > max_edits:
+        return False
+    above = {j: j for j in range(min(len(b), max_edits) + 1)}
+    for i, character in enumerate(a, 1):
+        row = {}
+        for j in range(max(0, i - max_edits), min(len(b), i + max_edits) + 1):
+            replaced = above.get(j - 1, inf) + (character != b[j - 1 : j])
+            if (distance := min(replaced, above.get(j, inf) + 1, row.get(j - 1, inf) + 1)) <= max_edits:
+                row[j] = distance
+        if not (above := row):
+            break
+    return len(b) in above
 
 
 def without_repeated_lines(texts, max_edits: int) -> list[str | None]:

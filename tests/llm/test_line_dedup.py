@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paysieve.llm.line_dedup import deletion_keys, remove_repeated_lines
+from paysieve.llm.line_dedup import deletion_keys, remove_repeated_lines, within_edits
 from tests.llm.brute_force import is_within, without_repeated_lines
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
@@ -52,4 +52,4 @@ def test_two_lines_share_an_affordable_key_exactly_if_they_are_near(a, b, max_ed
         for key in keys.tolist()
         for affordable in range(max_edits - n_deleted + n_shared + 1)
     }
-    assert bool(probes & theirs) == is_within(a, b, max_edits)
+    assert bool(probes & theirs) == within_edits(a, b, max_edits) == is_within(a, b, max_edits)
