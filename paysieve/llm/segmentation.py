@@ -44,10 +44,10 @@ def sample_segmentations(
     """
     if n_samples < 1 or not 0 <= alpha <= 1:
         raise ValueError("n_samples must be at least 1, and alpha between 0 and 1.")
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, PieceTrie.of(vocabulary)))
+    trie = PieceTrie.of(vocabulary)
 
     def encode(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield encode_batch(texts, *model.value, n_samples, alpha)
+        yield encode_batch(texts, vocabulary, trie, n_samples, alpha)
 
     rows = docs.select(
         named(id_column).alias("key"),
