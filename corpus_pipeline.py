@@ -1,10 +1,16 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode. Part of `paysieve.llm`.
 
-Each stage takes what the one before it kept. All but the last return the columns of `documents`.
+Each stage takes what the one before it kept. All but the last return just the columns of `documents`, whatever other
+columns they are given. Every row is a document of its own, even with a null or repeated id, a null language or source
+is a value like any other, and an empty table gives an empty one.
+
+On a cluster: spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +29,21 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them."""
     return judge_quality(docs).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines within one edit of an earlier line, and the documents that have no word left."""
+    """Drop the lines within one edit of an earlier line, and the documents that are then without a word."""
     shortened = remove_repeated_lines(docs, max_edits=1).where(has_word(F.col("text")))
     return shortened.withColumn("n_chars", F.char_length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents whose 5-word shingles are at least 80% alike."""
+    """Keep the smallest id of each group of documents whose 5-word shingles are at least 80% alike.
+
+    Null and empty texts are alike to nothing and stay.
+    """
     return cluster_similar(docs, n=5, threshold=0.8).where("kept").select(DOCUMENT_COLUMNS)
 
 
@@ -44,7 +53,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample two segmentations of every row, and check that they decode to its text."""
+    """Sample two segmentations of every row and check that they decode to its text; a null text has one, empty."""
     return sample_segmentations(docs, Vocabulary.load())
 
 
@@ -68,3 +77,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stored = Versions(folder / name).publish_once(lambda version: version.write("rows", stage(spark, docs, sf_dir)))
         docs = stored.read("rows")
     return docs
+
+
+if __name__ == "__main__":
+    session = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(session, *sys.argv[1:])
