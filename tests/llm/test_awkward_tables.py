@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from paysieve.llm.exact_dedup import mark_exact_copies
 from paysieve.llm.jaccard_join import cluster_similar
 from paysieve.llm.line_dedup import remove_repeated_lines
@@ -14,7 +15,7 @@ from paysieve.llm.quality import judge_quality
 from paysieve.llm.sharding import shuffle_into_shards
 from paysieve.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import CLASHING_NAMES, prose, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 
 A, B, C = (prose(random.Random(seed), 60) for seed in range(3))
 
@@ -33,6 +34,14 @@ OPERATORS = {
     "mix": (lambda docs: mix_sources(docs, cycling_weights(docs, [3, 2]), budget=2), "copies", [2] * 6),
 }
 
+# The ids that each stage of the pipeline returns for the rows, where chance has no part in them.
+STAGE_IDS = {
+    "quality_rules": [1, 1, None, 2, 2],
+    "line_dedup": [1, 2, 2],
+    "near_duplicates": [1, 2, 2, None],
+    "sentencepiece": [1, 1, None, 2, 2] * 2 + [None],
+}
+
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_null_and_repeated_ids_and_clashing_names_have_a_defined_result(spark, name):
@@ -50,3 +59,17 @@ def test_null_and_repeated_ids_and_clashing_names_have_a_defined_result(spark, n
 def test_an_empty_table_gives_no_rows(spark, name):
     operator, column, _ = OPERATORS[name]
     assert operator(table(spark, [])).select(column).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", STAGES, ids=dict(STAGES))
+def test_a_stage_takes_awkward_rows_and_none(spark, name, stage):
+    extra = {"n_chars": F.lit(None).cast("bigint"), **{clash: F.lit("mine") for clash in [*CLASHING_NAMES, "copies"]}}
+    result = stage(spark, table(spark, ROWS).withColumns(extra), "unused")
+    assert (result.columns == DOCUMENT_COLUMNS) == (name != STAGES[-1][0])
+    if name in STAGE_IDS:
+        assert_same_rows(result.select("doc_id"), zip(STAGE_IDS[name]))
+    else:
+        # A third of the 300 words is to come from source x.
+        taken = dict(records(result.dropna(subset="text").groupBy("source").count()))
+        assert taken["x"] in (1, 2) and taken[None] in (3, 4)
+    assert stage(spark, table(spark, []).withColumns(extra), "unused").isEmpty()
