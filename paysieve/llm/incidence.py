@@ -14,10 +14,13 @@ from paysieve.llm.words import GOLDEN, Words, ngram_hashes, scramble
 
 SUMMARY_SCHEMA = "doc bigint, size bigint, set_hash bigint, set_check bigint"
 COLUMN_BLOCK_SCHEMA = "column_block bigint, columns binary, docs binary, shared_columns binary"
-PRIVATE_SCHEMA = "docs array<bigint>, counts array<bigint>"
+TALLY_SCHEMA = "row_block bigint, gaps binary, counts binary"
+PRIVATE_SCHEMA = "doc bigint, n_private bigint"
 ROW_SCHEMA = "doc bigint, columns array<bigint>"
 LINK_SCHEMA = "doc bigint, n_links bigint, root bigint"
 
+# Documents whose numbers differ only in this many low bits share a block of rows.
+_NEIGHBOUR_BITS = 6
 _PANEL_CELLS = 1 << 21
 # Adding one sparse entry to the product costs about as much as this many multiplications of dense ones.
 _SPARSE_COST = 500
@@ -69,22 +72,21 @@ class Shingler:
         bounds = run_bounds(columns[order])
         firsts, is_single = order[bounds[:-1]], np.diff(bounds) == 1
         single, shared = np.sort(firsts[is_single]), firsts[~is_single]
-        block = ((columns >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).astype(np.min_scalar_type(n_blocks))
+        block = _block_of(columns, n_blocks)
         short, docs = columns.astype(np.uint32), np.repeat(texts["doc"].to_numpy(), np.diff(offsets))
         present = np.unique(block[firsts])
 
-        def packed(entries: np.ndarray, *fields: np.ndarray) -> Iterator[pa.Array]:
+        def packed(entries: np.ndarray, *fields: np.ndarray) -> list[pa.Array]:
             entries = entries[np.argsort(block[entries], kind="stable")]
             ends = np.append(np.searchsorted(block[entries], present), len(entries))
-            for field in fields:
-                yield as_binary(ends * field.itemsize, field[entries]).cast(pa.binary())
+            return [_records(ends, field[entries]) for field in fields]
 
         fields = [present.astype(np.int64), *packed(single, short, docs), *packed(shared, short)]
         yield pa.record_batch(fields, ["column_block", "columns", "docs", "shared_columns"])
 
 
-def count_private_columns(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For each whole block of columns, how many of them each document has to itself."""
+def tally_private_columns(blocks: pa.RecordBatch, n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """For each whole block of columns, how many of them each document has to itself, packed by block of rows."""
     bounds = run_bounds(blocks["column_block"].to_numpy())
     for start, end in zip(bounds, bounds[1:]):
         block = blocks.slice(start, end - start)
@@ -97,8 +99,39 @@ def count_private_columns(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         differs = np.concatenate([[True], column[1:] != column[:-1], [True]])
         private = entry[differs[1:] & differs[:-1]]
         owner, counts = np.unique(docs[private[private < len(docs)]], return_counts=True)
-        whole = np.array([0, len(owner)])
-        yield pa.record_batch({"docs": as_lists(whole, owner), "counts": as_lists(whole, counts)})
+        yield _pack_tallies(owner, counts, n_blocks)
+
+
+def _pack_tallies(docs: np.ndarray, counts: np.ndarray, n_blocks: int) -> pa.RecordBatch:
+    """Ascending `docs` travel as the gaps between them, which compress to a byte or two."""
+    block = _block_of(scramble((docs >> _NEIGHBOUR_BITS).view(np.uint64)), n_blocks)
+    order = np.argsort(block, kind="stable")
+    docs, bounds = docs[order], run_bounds(block[order])
+    gaps = np.diff(docs, prepend=0)
+    gaps[bounds[:-1]] = docs[bounds[:-1]]
+    return pa.record_batch({
+        "row_block": block[order[bounds[:-1]]].astype(np.int64),
+        "gaps": _records(bounds, gaps),
+        "counts": _records(bounds, counts[order].astype(np.uint32)),
+    })
+
+
+def add_up_tallies(tallies: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each document's number of private columns, for whole blocks of rows."""
+    offsets, gaps = from_binary(tallies["gaps"])
+    totals, bounds = offsets_of(gaps.view(np.int64)), offsets // 8
+    docs, owner = np.unique(totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds)), return_inverse=True)
+    n_private = np.bincount(owner, from_binary(tallies["counts"])[1].view(np.uint32))
+    yield pa.record_batch({"doc": docs, "n_private": n_private.astype(np.int64)})
+
+
+def _block_of(hashes: np.ndarray, n_blocks: int) -> np.ndarray:
+    """A block number from the high half of each hash, in the narrowest type, which sorts fastest."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)).astype(np.min_scalar_type(n_blocks))
+
+
+def _records(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    return as_binary(bounds * values.itemsize, values).cast(pa.binary())
 
 
 def link_tiles(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:

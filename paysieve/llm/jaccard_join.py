@@ -94,25 +94,26 @@ def _group_equal_sets(corpus: Corpus, shingler: incidence.Shingler) -> Measured:
 
 def _rows_that_may_link(corpus: Corpus, members: Measured, shingler: incidence.Shingler, bound: Fraction) -> Measured:
     """The `columns`, `size` and `copies` of the leaders that share enough n-grams with all the others together."""
-    spark, text = corpus.rows.sparkSession, corpus.text.alias("text")
+    text = corpus.text.alias("text")
     followers = materialize_as_table(members.rows.where("doc != leader").select("doc"))
-    n_entries = members.totals["n_entries"] or 0
-    n_blocks = max(math.ceil(n_entries / COLUMN_BLOCK_ENTRIES), spark.sparkContext.defaultParallelism)
-    cut = partial(shingler.column_blocks, n_blocks=n_blocks)
-    blocks = map_texts(corpus.join(followers, "left_anti").select("doc", text), cut, incidence.COLUMN_BLOCK_SCHEMA)
-    counted = map_groups(
-        blocks, ["column_block"], incidence.count_private_columns, incidence.PRIVATE_SCHEMA, n_tasks=n_blocks
-    )
-    private = counted.select(F.inline(F.arrays_zip("docs", "counts"))).toDF("doc", "n_private")
-
+    texts = corpus.join(followers, "left_anti").select("doc", text)
+    private = _count_private(texts, shingler, members.totals["n_entries"] or 0)
     leaders = members.rows.where("doc = leader AND size > 0").select("doc", "size", "copies")
-    totals = [F.sum(name).alias(name) for name in ("size", "copies", "n_private")]
-    leaders = leaders.unionByName(private, allowMissingColumns=True).groupBy("doc").agg(*totals)
+    leaders = leaders.join(private.hint("merge"), "doc", "left")
     n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))
     hopeful = leaders.where(bound.denominator * n_shared >= bound.numerator * F.col("size")).drop("n_private")
     hopeful = materialize_as_table(hopeful)
     rows = map_texts(corpus.join(hopeful, "left_semi").select("doc", text), shingler.rows, incidence.ROW_SCHEMA)
-    return materialize_as_table(lookup(rows, hopeful, ["doc"], unique=True), n_entries=F.sum("size"))
+    return materialize_as_table(lookup(rows, hopeful, ["doc"], unique=True))
+
+
+def _count_private(texts: DataFrame, shingler: incidence.Shingler, n_entries: int) -> DataFrame:
+    """How many columns no other row has, as `n_private`. The matrix is transposed and back, in packed blocks."""
+    n_blocks = max(math.ceil(n_entries / COLUMN_BLOCK_ENTRIES), texts.sparkSession.sparkContext.defaultParallelism)
+    blocks = map_texts(texts, partial(shingler.column_blocks, n_blocks=n_blocks), incidence.COLUMN_BLOCK_SCHEMA)
+    tally = partial(incidence.tally_private_columns, n_blocks=n_blocks)
+    tallies = map_groups(blocks, ["column_block"], tally, incidence.TALLY_SCHEMA, n_tasks=n_blocks)
+    return map_groups(tallies, ["row_block"], incidence.add_up_tallies, incidence.PRIVATE_SCHEMA)
 
 
 def _leading_entries(rows: DataFrame, bound: Fraction) -> DataFrame:
@@ -123,7 +124,8 @@ def _leading_entries(rows: DataFrame, bound: Fraction) -> DataFrame:
     entries = rows.select("doc", "size", F.explode("columns").alias("column"))
     frequencies = materialize_as_table(entries.groupBy("column").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc").orderBy(F.desc("count"), F.desc("column"))
-    ranked = lookup(entries, frequencies, ["column"], "inner").withColumn("rest", F.row_number().over(commonest_first))
+    shared = lookup(entries, frequencies, ["column"], "inner", may_broadcast=False)
+    ranked = shared.withColumn("rest", F.row_number().over(commonest_first))
     p, q, rest = bound.numerator, bound.denominator, F.col("rest").cast("bigint")
     largest = whole_quotient(rest * (p + q), F.lit(p)) - F.col("size")
     leading = ranked.where(q * rest >= p * F.col("size")).select("doc", "size", "column", largest.alias("largest"))
