@@ -16,6 +16,9 @@ Step = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 TEXT_BYTES = 1 << 20
 GROUP_BYTES = 4 << 20
 
+# Spark keeps several copies of an Arrow batch outside its heap, and by default a batch of texts may be 64 MB.
+_ARROW_BYTES_SETTING, _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def map_texts(rows: DataFrame, step: Step, schema: StructType | str, text_bytes: int = TEXT_BYTES) -> DataFrame:
     """Apply `step` to batches of whole rows whose column `text`, never null, holds about `text_bytes` together."""
@@ -26,7 +29,7 @@ def map_texts(rows: DataFrame, step: Step, schema: StructType | str, text_bytes:
             for start, end in zip(bounds, bounds[1:]):
                 yield from step(batch.slice(start, end - start))
 
-    return rows.mapInArrow(run, schema)
+    return _map_in_small_batches(rows, run, schema)
 
 
 def map_groups(
@@ -47,7 +50,14 @@ def map_groups(
             yield from step(groups)
 
     dealt = rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
-    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return _map_in_small_batches(dealt.sortWithinPartitions(*keys, *order), run, schema)
+
+
+def _map_in_small_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """The batch size is read when the plan runs, so it stays set in a session that has not chosen one itself."""
+    if rows.sparkSession.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BYTES_SETTING, _ARROW_BYTES)
+    return rows.mapInArrow(run, schema)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

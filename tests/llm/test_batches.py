@@ -36,6 +36,14 @@ def test_a_group_reaches_its_step_whole_however_the_stream_is_cut(spark, monkeyp
     assert max(in_call for *_, in_call in found) <= 25 + 59
 
 
+def test_spark_hands_long_texts_over_in_small_batches(spark):
+    def measure(texts):
+        yield pa.record_batch({"n_bytes": [texts.get_total_buffer_size()]})
+
+    texts = spark.range(30, numPartitions=1).selectExpr("concat(id, repeat('x', 1000000)) AS text")
+    assert max(n_bytes for (n_bytes,) in batches.map_texts(texts, measure, "n_bytes bigint").collect()) < 10_000_000
+
+
 def test_texts_reach_their_step_in_batches_of_bounded_size(spark):
     def count(texts):
         yield pa.record_batch({"n": [len(texts)]})
