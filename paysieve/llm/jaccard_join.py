@@ -109,10 +109,12 @@ def _rows_that_may_link(corpus: Corpus, members: Measured, shingler: incidence.S
 
 def _count_private(texts: DataFrame, shingler: incidence.Shingler, n_entries: int) -> DataFrame:
     """How many columns no other row has, as `n_private`. The matrix is transposed and back, in packed blocks."""
-    n_blocks = max(math.ceil(n_entries / COLUMN_BLOCK_ENTRIES), texts.sparkSession.sparkContext.defaultParallelism)
+    spark = texts.sparkSession
+    n_blocks = max(math.ceil(n_entries / COLUMN_BLOCK_ENTRIES), spark.sparkContext.defaultParallelism)
+    n_tasks = min(n_blocks, task_count(spark, n_entries))
     blocks = map_texts(texts, partial(shingler.column_blocks, n_blocks=n_blocks), incidence.COLUMN_BLOCK_SCHEMA)
     tally = partial(incidence.tally_private_columns, n_blocks=n_blocks)
-    tallies = map_groups(blocks, ["column_block"], tally, incidence.TALLY_SCHEMA, n_tasks=n_blocks)
+    tallies = map_groups(blocks, ["column_block"], tally, incidence.TALLY_SCHEMA, n_tasks=n_tasks)
     return map_groups(tallies, ["row_block"], incidence.add_up_tallies, incidence.PRIVATE_SCHEMA)
 
 
