@@ -24,6 +24,8 @@ CSV_FILES = "*.csv"
 
 BLOCK_BYTES = 64 << 20
 _LINES_PER_BATCH = 10_000
+# Spark does look into folders whose names start like Parquet's summary files.
+_LISTED_ANYWAY = ("_metadata", "_common_metadata")
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = CSV_FILES) -> DataFrame:
@@ -99,9 +101,10 @@ def arrow_path(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _is_overlooked(path: str, pattern: str) -> bool:
-    names = path.split("/")
+    *folders, file = path.split("/")
+    names = [file, *[folder for folder in folders if not folder.startswith(_LISTED_ANYWAY)]]
     is_hidden = any(name.startswith(".") or (name.startswith("_") and "=" not in name) for name in names)
-    return fnmatchcase(names[-1], pattern) and (is_hidden or ":" in names[-1])
+    return fnmatchcase(file, pattern) and (is_hidden or ":" in file)
 
 
 def _list_with_hadoop(spark: SparkSession, folder: str) -> Iterator[str]:

@@ -57,7 +57,10 @@ ODD_FILES = {
     "other/old.csv.bak": [HEADER, ODD_LINES[0]],
 }
 
-AWKWARD_NAMES = ["a.csv", "_late/b.csv", "_c.csv", ".d.csv", "T10:00.csv", "a:b/é.csv", "_k=1/e.csv", "_a+b %2F é.csv"]
+AWKWARD_NAMES = [
+    "a.csv", "_late/b.csv", "_c.csv", ".d.csv", "2024-01-01T10:00.csv", "a:b/é.csv", "_k=1/e.csv", "_a+b %2F é.csv",
+    "_metadata/f.csv", "_metadata.csv",
+]
 
 _TYPES = {
     pa.int64(): "row_id step zipcodeori zipmerchant fraud message_id verdict_id line_no instalments",
