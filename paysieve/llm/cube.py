@@ -25,6 +25,8 @@ BLOCK_ROWS = 20_000
 
 _N_CONSTRAINTS = 2
 _EDGE = 1e-9
+# So many of a block's first steps move its largest unit, each against about so many others.
+_WIDE_STEPS, _WIDE_STEP_UNITS = 100, 200
 
 
 def balanced_sample(units: DataFrame, seed: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -68,11 +70,12 @@ def _fly_blocks(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def settle(chances: Sequence[float], sizes: Sequence[int], random: np.random.Generator, lands: bool) -> list[float]:
     """The chances of units in ascending order of size after the flight and, if it `lands`, the landing.
 
-    Large and small units take turns. A unit moves by the difference of its neighbours' sizes, so this order
-    decides the largest early and leaves middling ones to the landing.
+    Units are decided from the largest down, so that small ones are left for the landing. Most steps move only three
+    units (Chauvet and Tillé, 2006), which makes the flight linear.
     """
-    chances, n = list(chances), len(chances)
-    units = [n - 1 - turn // 2 if turn % 2 == 0 else turn // 2 for turn in range(n)]
+    chances = list(chances)
+    _decide_largest(chances, sizes, random)
+    units = list(reversed(range(len(chances))))
     for n_constraints in range(_N_CONSTRAINTS, -1, -1) if lands else [_N_CONSTRAINTS]:
         moving: list[int] = []
         for unit in units:
@@ -85,6 +88,23 @@ def settle(chances: Sequence[float], sizes: Sequence[int], random: np.random.Gen
     return chances
 
 
+def _decide_largest(chances: list[float], sizes: Sequence[int], random: np.random.Generator) -> None:
+    """Two neighbours cannot make up for an outsized unit, so it moves against many units at once.
+
+    The direction is the unit's own axis, projected onto the null space. The others yield as far as they have room.
+    """
+    units = list(range(len(chances)))
+    for _ in range(_WIDE_STEPS):
+        units = [unit for unit in units if 0 < chances[unit] < 1]
+        others = units[: -1 : 1 + len(units) // _WIDE_STEP_UNITS]
+        if not others or sizes[others[0]] == sizes[others[-1]]:
+            return
+        room, size = np.array([(chances[unit] * (1 - chances[unit]), sizes[unit]) for unit in others]).T
+        mean = np.average(size, weights=room)
+        shares = room / room.sum() + (sizes[units[-1]] - mean) * room * (size - mean) / (room @ (size - mean) ** 2)
+        _step(chances, [units[-1], *others], [1, *(-shares).tolist()], random.random())
+
+
 def _null_vector(sizes: Sequence[int]) -> Sequence[int]:
     """A move of three units that keeps their count and size, of two that keeps their size, or of one."""
     if len(sizes) == 1:
@@ -95,7 +115,7 @@ def _null_vector(sizes: Sequence[int]) -> Sequence[int]:
     return (1, -1, 0) if a == b else (c - b, a - c, b - a)
 
 
-def _step(chances: list[float], units: Sequence[int], direction: Sequence[int], draw: float) -> None:
+def _step(chances: list[float], units: Sequence[int], direction: Sequence[float], draw: float) -> None:
     """Move forwards or backwards to the face of the cube, with the odds that leave every expectation unchanged."""
     forwards = backwards = math.inf
     for unit, slope in zip(units, direction):

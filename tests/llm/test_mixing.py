@@ -69,6 +69,13 @@ def test_the_flight_keeps_both_totals_and_leaves_at_most_two_units():
     assert (flown.sum(), flown @ sizes) == pytest.approx((chances.sum(), chances @ sizes))
 
 
+def test_an_outsized_unit_is_not_left_to_the_landing():
+    rng = np.random.default_rng(4)
+    sizes = [*sorted(rng.integers(10, 1_000, 400).tolist()), 20_000]
+    misses = [abs(np.dot(settle([0.4] * 401, sizes, rng, lands=True), sizes) - 0.4 * sum(sizes)) for _ in range(20)]
+    assert max(misses) < 1_000
+
+
 def test_every_unit_is_drawn_with_its_own_chance():
     rng = np.random.default_rng(3)
     sizes, chances = [0, 0, 5, 5, 9, 30, 400], [0.5, 0.1, 0.9, 0.3, 0.3, 0.7, 0.2]
