@@ -71,7 +71,7 @@ def shuffle_into_shards(
 def write_shards(sharded: DataFrame, output: Versions) -> DataFrame:
     """Publish the rows with one folder per shard, and return the stored table.
 
-    A shard's files, read in the order of their names, give its rows in slot order.
+    A shard's files, read in the order of their part numbers, give its rows in slot order.
     """
     with output.publish() as version:
         writer = sharded.sortWithinPartitions("shard", "slot").write.option("compression", "zstd")
