@@ -21,7 +21,7 @@ from paysieve.functions.randomness import ticket
 from paysieve.llm.batches import map_groups, run_bounds
 from paysieve.operators.measured import materialize_as_table
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 
 _N_CONSTRAINTS = 2
 _EDGE = 1e-9
