@@ -30,8 +30,8 @@ class Census:
     numbers: Mapping[str, Row | None]
 
     @classmethod
-    def take(cls, rows: DataFrame, columns: Sequence[str], *, exact: bool = True) -> Census:
-        """With `exact=False`, a numeric column's row holds only n_missing and an estimated median."""
+    def take(cls, rows: DataFrame, columns: Sequence[str], *, exact: bool = True, moments: bool = False) -> Census:
+        """`moments` adds means and variances. Without `exact`, numbers get only n_missing and an estimated median."""
         numbers = [name for name in columns if is_numeric(rows, name)]
         texts = [name for name in columns if isinstance(rows.schema[name].dataType, (T.StringType, T.BooleanType))]
 
@@ -44,7 +44,7 @@ class Census:
                 return []
             if not exact:
                 return estimate_medians(rows, numbers).collect()
-            return describe_numbers(cells(rows, numbers, "double"), ["column_name"], "value").rows.collect()
+            return describe_numbers(cells(rows, numbers, "double"), ["column_name"], "value", moments).rows.collect()
 
         value_counts, described = concurrently(rows.sparkSession, count_values, describe)
         return cls(texts, value_counts, dict.fromkeys(numbers) | {row["column_name"]: row for row in described})

@@ -19,11 +19,11 @@ _LOG_OFFSET = 750
 
 def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
     """One row per group: `by`, n_present, n_missing and median. See `describe_numbers`."""
-    return describe_numbers(rows, by, value).select(*by, "n_present", "n_missing", "median")
+    return describe_numbers(rows, by, value, moments=False)
 
 
-def describe_numbers(rows: DataFrame, by: Sequence[str], value: str) -> Measured:
-    """One row per group: `by`, n_present, n_missing, and the present values' mean, population variance and median.
+def describe_numbers(rows: DataFrame, by: Sequence[str], value: str, moments: bool = True) -> Measured:
+    """One row per group: `by`, n_present, n_missing, with `moments` mean and population variance, and median.
 
     Null values are missing. An even count takes the mean of the middle two, and a group without values gets
     null. The `by` columns must not be null, and `value` must be a double other than NaN.
@@ -33,8 +33,9 @@ def describe_numbers(rows: DataFrame, by: Sequence[str], value: str) -> Measured
     passes count before they shuffle, so neither a huge group nor a very common value burdens one task.
     """
     number, low, high = F.col(value), F.col("_low"), F.col("_high")
-    groups = materialize(_middle_ranges(rows, by, number), n_undecided=F.sum(F.when(low < high, F.col("_inside"))))
-    known = [*by, "n_present", "n_missing", "mean", "variance"]
+    known = [*by, "n_present", "n_missing", *(["mean", "variance"] if moments else [])]
+    groups = _middle_ranges(rows, by, number).select(*known, low, high, "_below", "_inside")
+    groups = materialize(groups, n_undecided=F.sum(F.when(low < high, F.col("_inside"))))
     if not groups.totals["n_undecided"]:
         return groups.select(*known, low.alias("median"))
 
@@ -65,8 +66,11 @@ def _middle_ranges(rows: DataFrame, by: Sequence[str], number: Column) -> DataFr
     )
     n, rank, total = F.col("n"), F.col("rank"), F.col("total")
     group = Window.partitionBy(*by)
-    ranked = buckets.withColumns({"rank": F.sum(n).over(group.orderBy("bucket")), "total": F.sum(n).over(group)})
-    ranked = ranked.withColumn("overall", F.try_divide(F.sum(n * F.col("centre")).over(group), total))
+    ranked = buckets.withColumns({
+        "rank": F.sum(n).over(group.orderBy("bucket")),
+        "total": F.sum(n).over(group),
+        "overall": F.try_divide(F.sum(n * F.col("centre")).over(group), F.sum(n).over(group)),
+    })
     variance = F.try_divide(F.sum(n * (F.col("spread") + (F.col("centre") - F.col("overall")) ** 2)), F.sum(n))
     is_constant = F.min("low") == F.max("high")
     low, high = _middle_two(rank, total, F.col("low"), F.col("high"))

@@ -52,7 +52,7 @@ class Preprocessor:
         """
         feature_names = roles.features(rows.columns)
         categorical, numeric = existing(rows, roles.categorical), existing(rows, roles.numeric)
-        census = Census.take(rows, feature_names if fill is None else fill)
+        census = Census.take(rows, feature_names if fill is None else fill, moments=True)
         imputer = Imputer.of(census)
 
         def fit_vocabulary() -> Vocabulary:
