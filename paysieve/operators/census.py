@@ -6,9 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysieve.functions.columns import cells, is_numeric
+from paysieve.operators.encoding import Vocabulary
 from paysieve.operators.measured import materialize
 from paysieve.operators.medians import describe_numbers
 from paysieve.operators.sketches import estimate_medians
@@ -20,24 +22,38 @@ class Census:
     """What some columns hold. Columns that are neither text, boolean nor numeric are left out.
 
     Attributes:
-        texts: the text and boolean columns.
-        value_counts: one row (column_name, value, count) per value of those, null included.
+        texts: the n_missing and the mode of each text or boolean column, or None if the table is empty.
         numbers: each numeric column's row of `describe_numbers`, or None if the table is empty.
+        vocabulary: the codes that were asked for, if all their columns are among `texts`.
     """
 
-    texts: Sequence[str]
-    value_counts: DataFrame
+    texts: Mapping[str, Row | None]
     numbers: Mapping[str, Row | None]
+    vocabulary: Vocabulary | None
 
     @classmethod
-    def take(cls, rows: DataFrame, columns: Sequence[str], *, exact: bool = True, moments: bool = False) -> Census:
+    def take(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        *,
+        codes: Sequence[str] = (),
+        moments: bool = False,
+        exact: bool = True,
+    ) -> Census:
         """`moments` adds means and variances. Without `exact`, numbers get only n_missing and an estimated median."""
+        spark = rows.sparkSession
         numbers = [name for name in columns if is_numeric(rows, name)]
         texts = [name for name in columns if isinstance(rows.schema[name].dataType, (T.StringType, T.BooleanType))]
 
-        def count_values() -> DataFrame:
+        def count_texts() -> Sequence:
             counts = cells(rows, texts).groupBy("column_name", "value").count()
-            return materialize(counts).rows if texts else counts
+            if not (codes and set(codes) <= set(texts)):
+                return _modes(counts) if texts else [], None
+            is_coded = F.col("column_name").isin(list(codes)) & F.col("value").isNotNull()
+            stored = materialize(counts, n_codes=F.count_if(is_coded))
+            values, n_codes = stored.rows.where(is_coded).drop("count"), stored.totals["n_codes"]
+            return concurrently(spark, lambda: _modes(stored.rows), lambda: Vocabulary.number(values, n_codes, codes))
 
         def describe() -> list[Row]:
             if not numbers:
@@ -46,5 +62,17 @@ class Census:
                 return estimate_medians(rows, numbers).collect()
             return describe_numbers(cells(rows, numbers, "double"), ["column_name"], "value", moments).rows.collect()
 
-        value_counts, described = concurrently(rows.sparkSession, count_values, describe)
-        return cls(texts, value_counts, dict.fromkeys(numbers) | {row["column_name"]: row for row in described})
+        (modes, vocabulary), described = concurrently(spark, count_texts, describe)
+        return cls(_by_column(texts, modes), _by_column(numbers, described), vocabulary)
+
+
+def _modes(counts: DataFrame) -> list[Row]:
+    """Keep the best of each column's counted values, so that no task holds all of them."""
+    value, count = F.col("value"), F.col("count")
+    best = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
+    n_missing = F.sum(F.when(value.isNull(), count).otherwise(0))
+    return counts.groupBy("column_name").agg(n_missing.alias("n_missing"), best["value"].alias("mode")).collect()
+
+
+def _by_column(columns: Sequence[str], found: Sequence[Row]) -> dict[str, Row | None]:
+    return dict.fromkeys(columns) | {row["column_name"]: row for row in found}

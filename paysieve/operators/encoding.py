@@ -35,13 +35,13 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
-        return cls.from_values(cells(rows, columns).distinct(), columns)
+        values = materialize(_values(rows, columns).distinct())
+        return cls.number(values.rows, values.n_rows, columns)
 
     @classmethod
-    def from_values(cls, values: DataFrame, columns: Sequence[str]) -> Vocabulary:
-        """Number the values that a table of distinct (column_name, value) has for `columns`."""
-        wanted = values.where(F.col("column_name").isin(list(columns)) & F.col("value").isNotNull())
-        return cls.of(_number_values(wanted.select("column_name", "value"), "code"), columns)
+    def number(cls, values: DataFrame, n_values: int, columns: Sequence[str]) -> Vocabulary:
+        """The vocabulary of `columns` from a table of their distinct (column_name, value)."""
+        return cls.of(number_rows(values, "code", by=["column_name"], order=["value"], n_rows=n_values), columns)
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
@@ -77,12 +77,13 @@ class Vocabulary:
         New values take their place in the order and so shift later codes. Returns the new vocabulary and the
         table (column_name, value, old_code, new_code) with which stored features can be recoded.
         """
-        merged = (
+        merged = materialize(
             self.table.unionByName(_values(rows, list(self.columns)), allowMissingColumns=True)
             .groupBy("column_name", "value")
             .agg(F.max("code").alias("old_code"))
         )
-        recoding = materialize_in_parts(_number_values(merged, "new_code"), "column_name", self.columns)
+        numbered = number_rows(merged.rows, "new_code", by=["column_name"], order=["value"], n_rows=merged.n_rows)
+        recoding = materialize_in_parts(numbered, "column_name", self.columns)
         codes = recoding.select("column_name", "value", F.col("new_code").alias("code"))
         return self._in_parts(codes, self.columns), recoding.rows
 
@@ -116,8 +117,3 @@ class Vocabulary:
 
 def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells(rows, columns).where(F.col("value").isNotNull())
-
-
-def _number_values(values: DataFrame, name: str) -> DataFrame:
-    stored = materialize(values)
-    return number_rows(stored.rows, name, by=["column_name"], order=["value"], n_rows=stored.n_rows)

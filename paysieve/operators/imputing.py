@@ -46,9 +46,11 @@ class Imputer:
 
     @classmethod
     def of(cls, census: Census) -> Imputer:
-        fills = _modes(census)
+        fills = {}
+        for name, found in census.texts.items():
+            fills[name] = Fill(name, "mode", found.n_missing, text_value=found.mode) if found else Fill(name, "mode")
         for name, found in census.numbers.items():
-            n_missing, median = (found["n_missing"], found["median"]) if found else (0, None)
+            n_missing, median = (found.n_missing, found.median) if found else (0, None)
             fills[name] = Fill(name, "median", n_missing, number_value=median)
         return cls(tuple(fills[name] for name in sorted(fills)))
 
@@ -68,18 +70,6 @@ class Imputer:
         return cls(tuple(sorted(Fill(*row) for row in folder.read(_TABLE, _SCHEMA).collect())))
 
 
-def _modes(census: Census) -> dict[str, Fill]:
-    """Keep the best of each column's counted values, so that no task holds all of them."""
-    fills = {name: Fill(name, "mode") for name in census.texts}
-    if fills:
-        value, count = F.col("value"), F.col("count")
-        best = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
-        n_missing = F.sum(F.when(value.isNull(), count).otherwise(0))
-        for name, missing, mode in census.value_counts.groupBy("column_name").agg(n_missing, best["value"]).collect():
-            fills[name] = Fill(name, "mode", missing, text_value=mode)
-    return fills
-
-
 def _filled(rows: DataFrame, fill: Fill) -> Column:
     value, kind = present(rows, fill.column_name), rows.schema[fill.column_name].dataType
     if fill.text_value is not None:

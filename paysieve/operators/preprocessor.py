@@ -52,12 +52,13 @@ class Preprocessor:
         """
         feature_names = roles.features(rows.columns)
         categorical, numeric = existing(rows, roles.categorical), existing(rows, roles.numeric)
-        census = Census.take(rows, feature_names if fill is None else fill, moments=True)
+        codes = categorical if categories_from is None else ()
+        census = Census.take(rows, feature_names if fill is None else fill, codes=codes, moments=True)
         imputer = Imputer.of(census)
 
         def fit_vocabulary() -> Vocabulary:
-            if categories_from is None and set(categorical) <= set(census.texts):
-                return Vocabulary.from_values(census.value_counts, categorical)
+            if census.vocabulary:
+                return census.vocabulary
             return Vocabulary.fit(imputer.apply(rows if categories_from is None else categories_from), categorical)
 
         def fit_scaler() -> Scaler:

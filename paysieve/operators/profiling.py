@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import cells, existing, percent, present, spell_missing
 from paysieve.operators.classes import ClassSizes
 from paysieve.operators.measured import materialize
+from paysieve.session import concurrently
 from paysieve.sources.tables import small_table
 
 
@@ -41,7 +42,12 @@ class Profile:
         """The profile, and from the same pass the sizes of the labelled rows' classes."""
         candidates = existing(rows, droppable)
         parts = materialize(rows.groupBy(present(rows, label).alias("_class")).agg(*_tallies(rows, candidates))).rows
-        return cls._add_up(parts, rows, candidates), ClassSizes.of(parts.select("_class", "n").dropna())
+        profile, sizes = concurrently(
+            rows.sparkSession,
+            lambda: cls._add_up(parts, rows, candidates),
+            lambda: ClassSizes.of(parts.select("_class", "n").dropna()),
+        )
+        return profile, sizes
 
     @classmethod
     def _add_up(cls, parts: DataFrame, rows: DataFrame, candidates: Sequence[str]) -> Profile:

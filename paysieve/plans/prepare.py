@@ -109,10 +109,8 @@ def prepare_table(
     if split_first:
         labelled = stratified_split(labelled, test_size, roles, seed)
         learning_rows, _ = train_and_test(labelled)
-    fill = _columns_to_fill(profile, roles)
-    fitted = Preprocessor.fit(learning_rows, roles, fill=fill, categories_from=labelled if split_first else None)
 
-    def encode_and_split(version: Folder) -> tuple[DataFrame, DataFrame]:
+    def encode_and_split(fitted: Preprocessor, version: Folder) -> tuple[DataFrame, DataFrame]:
         encoded = version.write("encoded", fitted.apply(labelled))
         if split_first:
             train, test = (select_features(part, roles) for part in train_and_test(encoded))
@@ -124,18 +122,25 @@ def prepare_table(
             sets = stratified_split(balanced, test_size, roles, seed)
         return encoded, version.write("sets", sets, partition_by="split")
 
+    def fit_and_store(version: Folder) -> tuple[Preprocessor, DataFrame, DataFrame, DataFrame]:
+        fill = _columns_to_fill(profile, roles)
+        fitted = Preprocessor.fit(learning_rows, roles, fill=fill, categories_from=labelled if split_first else None)
+        cleaned, (encoded, sets), _ = concurrently(
+            spark,
+            lambda: version.write("cleaned", fitted.imputer.apply(labelled)),
+            lambda: encode_and_split(fitted, version),
+            lambda: fitted.save(version / "fitted"),
+        )
+        return fitted, cleaned, encoded, sets
+
     def report(folder: Folder) -> dict[str, DataFrame]:
         split_sizes = _split_sizes(sizes, strategy, split_first, test_size).withColumnRenamed("_class", roles.label)
         reports = {**_profile_reports(spark, profile), **_class_reports(sizes, roles), "split_sizes": split_sizes}
         return folder.write_all(**reports)
 
     with Versions.at(spark, output, "prepared").publish() as version:
-        (encoded, sets), cleaned, reports, _ = concurrently(
-            spark,
-            lambda: encode_and_split(version),
-            lambda: version.write("cleaned", fitted.imputer.apply(labelled)),
-            lambda: report(version / "reports"),
-            lambda: fitted.save(version / "fitted"),
+        (fitted, cleaned, encoded, sets), reports = concurrently(
+            spark, lambda: fit_and_store(version), lambda: report(version / "reports")
         )
     return Prepared(version, cleaned, encoded, select_features(encoded, roles), *train_and_test(sets), fitted, reports)
 
