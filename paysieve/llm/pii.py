@@ -27,7 +27,8 @@ def pseudonymize(
     A value is permuted among all valid values of its format under `secret`. So a card number stays a card number
     with a right check digit, equal values get equal pseudonyms in every document and layout, and different values
     never do. No table of values is kept and nothing is shuffled. What only looks like personal data, such as a
-    number with a wrong check digit or the 30th of February, is left alone.
+    number with a wrong check digit or the 30th of February, is left alone. One layout is linked only with itself:
+    see `DayFirstDate`.
 
     A null text stays null and has no kinds. Texts of any length keep their length, rows are treated one by one
     whatever their other columns hold, and an input column named `pii_kinds` is replaced.

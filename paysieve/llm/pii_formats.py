@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import string
 
 from pyspark.sql import Column
@@ -9,6 +10,31 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.expressions import let
 
+# The first and last character of each alphabet within which characters are replaced, in code point order.
+_ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ")
+_IN_ALPHABET = f"[{''.join(map('-'.join, _ALPHABETS))}]"
+
+# The countries whose international bank account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 class Format:
     """One way of writing one kind of personal data. The methods build expressions on a matched value.
@@ -45,22 +71,23 @@ class Characters(Format):
         return F.transform(self._characters(value), lambda character: F.ascii(character) - _alphabet_start(character))
 
     def radices(self, value: Column) -> Column:
-        return F.transform(self._characters(value), lambda character: F.when(character <= "9", 10).otherwise(26))
+        return F.transform(self._characters(value), _alphabet_size)
 
     def write(self, value: Column, symbols: Column) -> Column:
         before, secret, after = (F.regexp_extract(value, self.secret_part, group) for group in (1, 2, 3))
         characters = F.zip_with(self._characters(value), symbols, lambda old, new: F.char(_alphabet_start(old) + new))
-        return F.concat(before, substitute(secret, "[A-Za-z0-9]", characters), after)
+        return F.concat(before, substitute(secret, _IN_ALPHABET, characters), after)
 
     def _characters(self, value: Column) -> Column:
-        return _matches(F.regexp_extract(value, self.secret_part, 2), "[A-Za-z0-9]")
+        return _matches(F.regexp_extract(value, self.secret_part, 2), _IN_ALPHABET)
 
 
 class Email(Characters):
-    """Everything but the top-level domain is replaced. Addresses that differ only in case stay linked."""
+    """All but the top-level domain is replaced, accented letters too. Addresses that differ in case stay linked."""
 
     kind = "email"
-    pattern = r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,63}+"
+    _LATIN = "A-Za-z0-9À-ÖØ-öø-ÿ"
+    pattern = rf"[{_LATIN}][{_LATIN}_.%+-]{{0,63}}+@(?:[{_LATIN}-]{{1,63}}+\.){{1,126}}[A-Za-z]{{2,63}}+"
     secret_part = r"^()(.*)(\.[A-Za-z]+)$"
 
 
@@ -81,12 +108,22 @@ class Credential(Characters):
 
 
 class Iban(Characters):
-    """A bank account number keeps its country and gets new check digits."""
+    """A bank account number keeps its country and gets new check digits.
+
+    The country says where it ends, so that a currency or a sum after it is not taken for its last group.
+    """
 
     kind = "iban"
-    pattern = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)"
     secret_part = "^(.{4})(.*)()$"
 
+    def __init__(self) -> None:
+        listed = [
+            rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+            for length, countries in _IBAN_COUNTRIES.items()
+        ]
+        of_any_length = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)"
+        self.pattern = rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*listed, of_any_length])})"
+
     def is_valid(self, value: Column) -> Column:
         return F.substring(value, 3, 2) == self._check_digits(value)
 
@@ -158,14 +195,27 @@ class Fields(Format):
 
 
 class NorthAmericanPhone(Fields):
-    """Area code, exchange and line, in any of the usual layouts."""
+    """Area code, exchange and line, in any of the usual layouts.
+
+    Codes below 200 are not assigned. They count only after `+1`, where the number is a mistyped one and still
+    personal, and they stay below 200.
+    """
 
     kind = "phone"
     pattern = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
     field = r"\d{3}(?=\D*\d{3}\D*\d{4}$)|\d{3}(?=\D*\d{4}$)|\d{4}$"
 
+    def is_valid(self, value: Column) -> Column:
+        return value.startswith("+1") | (F.array_min(self._codes(value)) >= 200)
+
     def ranges(self, value: Column) -> Column:
-        return F.lit([[200, 999], [200, 999], [0, 9999]])
+        def side(code: Column) -> Column:
+            return F.when(code < 200, F.lit([0, 199])).otherwise(F.lit([200, 999]))
+
+        return F.array_append(F.transform(self._codes(value), side), F.lit([0, 9999]))
+
+    def _codes(self, value: Column) -> Column:
+        return F.slice(_numbers(value, self.field), 1, 2)
 
 
 class InternationalPhone(Characters):
@@ -225,6 +275,41 @@ class Date(Format):
         return F.date_format(day, self._layout)
 
 
+class DayFirstDate(Format):
+    """A date as dd/MM/yyyy whose day is above 12, so that it cannot be read month first.
+
+    Its pseudonym must be such a date too, or it could not be restored, and so differs from the one that the same
+    day gets in the other layouts. A leap day moves to another of the 7 times 7 leap years.
+    """
+
+    kind = "date"
+    pattern = r"\d\d/\d\d/(?:19|20)\d\d"
+    _DAYS = [
+        f"{day}/{month:02}/" for month in range(1, 13) for day in range(13, calendar.monthrange(1900, month)[1] + 1)
+    ]
+    _LEAP_DAY = "29/02/"
+
+    def is_valid(self, value: Column) -> Column:
+        return (value >= "13") & F.try_to_date(value, "dd/MM/yyyy").isNotNull()
+
+    def symbols(self, value: Column) -> Column:
+        year = F.substring(value, 7, 4).cast("int") - 1900
+        leap_year = F.floor(year / 4) - 1
+        usual = F.array(F.array_position(self._days(), F.substring(value, 1, 6)) - 1, year)
+        return F.when(value.startswith(self._LEAP_DAY), F.array(F.floor(leap_year / 7), leap_year % 7)).otherwise(usual)
+
+    def radices(self, value: Column) -> Column:
+        return F.when(value.startswith(self._LEAP_DAY), F.lit([7, 7])).otherwise(F.lit([len(self._DAYS), 200]))
+
+    def write(self, value: Column, symbols: Column) -> Column:
+        leap = F.concat(F.lit(self._LEAP_DAY), (1904 + 4 * (7 * symbols[0] + symbols[1])).cast("string"))
+        usual = F.concat(self._days()[symbols[0]], (1900 + symbols[1]).cast("string"))
+        return F.when(value.startswith(self._LEAP_DAY), leap).otherwise(usual)
+
+    def _days(self) -> Column:
+        return F.split(F.lit(" ".join(self._DAYS)), " ")
+
+
 # Where two formats match at the same place, the earlier one is taken.
 FORMATS = (
     Email(),
@@ -237,7 +322,9 @@ FORMATS = (
     SocialSecurityNumber(),
     IpAddress(),
     Date("yyyy-MM-dd"),
+    Date("yyyy/MM/dd"),
     Date("MM/dd/yyyy"),
+    DayFirstDate(),
     Date("dd.MM.yyyy"),
 )
 
@@ -257,4 +344,8 @@ def _numbers(value: Column, pattern: str) -> Column:
 
 
 def _alphabet_start(character: Column) -> Column:
-    return F.when(character <= "9", ord("0")).when(character <= "Z", ord("A")).otherwise(ord("a"))
+    return F.coalesce(*[F.when(character <= last, ord(first)) for first, last in _ALPHABETS])
+
+
+def _alphabet_size(character: Column) -> Column:
+    return F.coalesce(*[F.when(character <= last, ord(last) - ord(first) + 1) for first, last in _ALPHABETS])
