@@ -15,6 +15,7 @@ from paysieve import queries
 from paysieve.operators.classes import OVERSAMPLE, STRATEGIES
 from paysieve.plans.prepare import SOURCE_FORMATS, prepare
 from paysieve.roles import SEED, TEST_SIZE
+from paysieve.session import session_builder
 from paysieve.sources.folders import Folder, Versions
 from paysieve.streaming.ingest import CsvIngest
 
@@ -72,8 +73,7 @@ def _fraction_or_count(text: str) -> float | int:
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("paysieve").config("spark.ui.enabled", "false")
-    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    return session_builder().getOrCreate()
 
 
 def _prepare(options: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""What the library needs from a Spark session: a shared folder, size limits and concurrent jobs."""
+"""What the library needs from a Spark session: settings, a shared folder, size limits and concurrent jobs."""
 
 from __future__ import annotations
 
@@ -21,6 +21,24 @@ _COSTLY_ROWS_WORTH_A_TASK = 10_000
 _COSTLY_ROWS_PER_CORE = 200_000
 _MAX_TASKS = 100_000
 
+# A job is a chain of many similar queries. With these settings their generated code is compiled once and reused.
+_CODE_REUSE = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+
+def session_builder(name: str = "paysieve") -> SparkSession.Builder:
+    """A builder for an application that runs only this library's jobs. Any other session gives the same results."""
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_CODE_REUSE)
+    )
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is still sent whole to every executor."""

@@ -2,9 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from paysieve.session import BROADCAST_BYTES, TASK_ROWS, default_settings
+from paysieve.session import BROADCAST_BYTES, TASK_ROWS, default_settings, session_builder
 from tests.odd_tables import write_odd_tables
 from tests.planted_tables import write_planted_tables
 
@@ -12,16 +11,12 @@ from tests.planted_tables import write_planted_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("paysieve-tests")
-        .config("spark.ui.enabled", "false")
+        session_builder("paysieve-tests")
+        .master("local[*]")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
