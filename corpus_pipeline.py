@@ -22,6 +22,7 @@ from paysieve.llm.pieces import Vocabulary
 from paysieve.llm.quality import judge_quality
 from paysieve.llm.queries import SOURCE_WEIGHTS
 from paysieve.llm.segmentation import sample_segmentations
+from paysieve.session import session_builder
 from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.tables import read_table
 
@@ -80,5 +81,4 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 if __name__ == "__main__":
-    session = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(session, *sys.argv[1:])
+    run(session_builder("corpus-pipeline").getOrCreate(), *sys.argv[1:])

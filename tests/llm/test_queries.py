@@ -1,6 +1,7 @@
 """The queries and the pipeline on the standard tables, against plain Python and against the labels."""
 
 import hashlib
+import re
 import zlib
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -63,6 +64,9 @@ def test_pseudonymized_documents(spark, data_dir, texts):
     assert [new != old for (new, _), old in zip(found, texts.values())] == [n > 0 for _, n in found]
     addresses = {word for text in texts.values() for word in split_words(text) if "@" in word}
     assert addresses and not addresses & {word for text, _ in found for word in split_words(text)}
+    phone = re.compile(r"\+1 \(\d{3}\) \d{3}-\d{4}")
+    phones = {number for text in texts.values() for number in phone.findall(text)}
+    assert phones and not phones & {number for text, _ in found for number in phone.findall(text)}
     assert by_id(pseudonymize(replaced, queries.TRIAL_SECRET, restore=True), "text") == list(texts.values())
 
 
