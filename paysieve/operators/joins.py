@@ -30,6 +30,7 @@ def lookup(
     keys_from: DataFrame | None = None,
     unique: bool = False,
     may_broadcast: bool = True,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, which has at most one row per key. The columns of `rows` keep their order.
 
@@ -38,12 +39,13 @@ def lookup(
             earlier joins again.
         unique: whether no key is frequent in `rows` either, which saves looking for hot ones.
         may_broadcast: false for a table that is about as large as `rows`, so that a broadcast could save little.
+        n_buckets: if `rows` are stored in buckets of a `unique` key, their number; `table` is cut into as many.
     """
     if may_broadcast and table.is_small:
         joined = rows.join(F.broadcast(table.rows), list(on), how)
     else:
         salt = _Salt() if unique else _Salt.measure(rows if keys_from is None else keys_from, on)
-        partners = salt.replicate(table.rows).hint(_join_strategy(table))
+        partners = salt.replicate(table.rows).hint(_join_strategy(table, n_buckets))
         joined = salt.sprinkle(rows).join(partners, [*on, *salt.columns], how).drop(*salt.columns)
     names = list(dict.fromkeys([*rows.columns, *joined.columns]))
     return joined if names == joined.columns else joined.select(*[named(name) for name in names])
@@ -119,10 +121,10 @@ class RepeatedLookup:
         return self._placed.join(partners, [*self._on, *self._salt.columns]).drop(*self._salt.columns)
 
 
-def _join_strategy(table: Measured) -> str:
+def _join_strategy(table: Measured, n_tasks: int | None) -> str:
     """Hash each task's share of the table if that is known to be small, which saves sorting the other side."""
     spark = table.rows.sparkSession
-    share = table.n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = table.n_bytes / (n_tasks or int(spark.conf.get("spark.sql.shuffle.partitions")))
     return "shuffle_hash" if share <= broadcast_bytes(spark) else "merge"
 
 

@@ -51,6 +51,19 @@ class Folder:
         rows.write.parquet((self / name).path, partitionBy=partition_by)
         return self.read(name, rows.schema)
 
+    def write_in_buckets(self, name: str, rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+        """Like `write`, but hashed by `key` into one file per bucket. A join on `key` then moves only its other side.
+
+        Spark learns of buckets from its catalog alone. The entry is dropped once the table is open; the files stay.
+        """
+        entry = f"paysieve_{uuid.uuid4().hex}"
+        writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+        writer.saveAsTable(entry, "parquet", path=hadoop_path(self.spark, (self / name).path)[1].toString())
+        try:
+            return self.spark.table(entry)
+        finally:
+            self.spark.sql(f"DROP TABLE {entry}")
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store several tables at once and return the stored tables by name."""
         stored = concurrently(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
