@@ -9,7 +9,10 @@ itself a Gumbel variable around the set's log mass, and the lattice's backward s
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 
@@ -18,6 +21,8 @@ from paysieve.llm.pieces import PieceTrie, Vocabulary
 from paysieve.llm.words import GOLDEN, scramble
 
 _NO_EDGES = np.zeros(0, np.int32)
+# Chunks advance together, a byte or a piece per array step. Too few are longer than this for such a step to pay.
+_LONG_CHUNK = 1_024
 
 
 class Lattice:
@@ -64,7 +69,7 @@ class Lattice:
         self.log_chance = np.empty(len(self.piece))
         order = np.argsort(self._room.astype(np.min_scalar_type(self._room.max(initial=0))), kind="stable")
         bounds, n_edges = run_bounds(self._room.take(order)), np.diff(self.first_edge)
-        for room, (start, end) in enumerate(zip(bounds, bounds[1:]), 1):
+        for room, (start, end) in enumerate(zip(bounds[:_LONG_CHUNK], bounds[1:]), 1):
             nodes = order[start:end]
             counts = n_edges.take(nodes)
             edges, firsts = ranges(self.first_edge.take(nodes), counts), offsets_of(counts)[:-1]
@@ -74,12 +79,27 @@ class Lattice:
             scale = through.take(firsts)
             sums = scale + np.log(np.bincount(owner, np.exp(through - scale.take(owner))))
             log_sums[nodes], self.log_chance[edges] = sums, through - sums.take(owner)
+        self._weigh_far_edges(log_weights, log_sums, n_edges)
         self._chance = np.exp(self.log_chance)
         with np.errstate(divide="ignore"):
             self.log_others = np.log(np.maximum(-np.expm1(self.log_chance), 0))
         # A node's last edge takes whatever rounding leaves over.
         self._chance[self.first_edge[1:] - 1] = np.inf
 
+    def _weigh_far_edges(self, log_weights: np.ndarray, log_sums: np.ndarray, n_edges: np.ndarray) -> None:
+        """The rest of the backward pass in long chunks, node by node."""
+        nodes = np.flatnonzero(self._room > _LONG_CHUNK)[::-1]
+        counts = n_edges.take(nodes)
+        edges, owner = ranges(self.first_edge.take(nodes), counts), np.repeat(nodes, counts)
+        weights, lengths = log_weights.take(self.piece.take(edges)), self.length.take(edges)
+        following = np.where(lengths == self._room.take(owner), -1, owner + lengths)
+        sums, steps = memoryview(log_sums), zip(memoryview(weights), memoryview(following))
+        for node, count in zip(memoryview(nodes), memoryview(counts)):
+            through = [weight + sums[after] for weight, after in islice(steps, count)]
+            scale = max(through)
+            sums[node] = scale + math.log(sum([math.exp(value - scale) for value in through]))
+        self.log_chance[edges] = weights + log_sums.take(following) - log_sums.take(owner)
+
     def descend(self, offsets: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
         """For each text, the edges of a random path from the given byte offset to its end.
 
@@ -90,10 +110,15 @@ class Lattice:
         nodes, room = self._chunk_nodes + places - starts, self._chunk_offsets[1:] - places
         streams = np.repeat(seeds - self._text_offsets[:-1].view(np.uint64) * GOLDEN, n_chunks)
         taken = np.full(self._text_offsets[-1], -1, np.int32)
+        for chunk in np.flatnonzero(room > _LONG_CHUNK):
+            # A long chunk draws at all its nodes at once, and its path then only follows the choices.
+            ahead = np.arange(room[chunk])
+            edges = self._choose(nodes[chunk] + ahead, _draws(streams[chunk], places[chunk] + ahead))
+            reached = np.fromiter(_follow(memoryview(self.length.take(edges))), np.int64)
+            taken[places[chunk] + reached], room[chunk] = edges.take(reached), 0
         while len(going := np.flatnonzero(room > 0)):
             places, nodes, room, streams = (array.take(going) for array in (places, nodes, room, streams))
-            draws = (scramble(streams + places.view(np.uint64) * GOLDEN) >> np.uint64(11)).view(np.int64) * 2.0**-53
-            taken[places] = edges = self._choose(nodes, draws)
+            taken[places] = edges = self._choose(nodes, _draws(streams, places))
             lengths = self.length.take(edges)
             places, nodes, room = places + lengths, nodes + lengths, room - lengths
         used = np.flatnonzero(taken >= 0)
@@ -110,6 +135,19 @@ class Lattice:
         return chosen
 
 
+def _draws(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each stream's uniform number for a byte offset."""
+    return (scramble(streams + places.view(np.uint64) * GOLDEN) >> np.uint64(11)).view(np.int64) * 2.0**-53
+
+
+def _follow(lengths: Sequence[int]) -> Iterator[int]:
+    """The places reached from 0 by always going as far as `lengths` says there."""
+    place = 0
+    while place < len(lengths):
+        yield place
+        place += lengths[place]
+
+
 @dataclass(frozen=True, order=True)
 class _Branch:
     """The segmentations that begin with the edges `prefix` and go on with none of the edges `barred`."""

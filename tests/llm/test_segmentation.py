@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from paysieve.llm import lattice
 from paysieve.llm.pieces import DEFAULT_MODEL, PieceTrie, Vocabulary
 from paysieve.llm.segmentation import decoded, encode_batch, sample_segmentations
 from tests.llm.support import ODD_TEXTS, documents, prose, table
@@ -76,6 +77,17 @@ def test_draws_follow_sampling_without_replacement_and_their_scores_are_unbiased
         assert estimates[ids] == pytest.approx(chance, abs=4 * np.sqrt(chance / n))
 
 
+@pytest.mark.parametrize("long_chunk", [1, 5, 300])
+def test_long_unbroken_runs_are_sampled_like_any_other_text(draw, monkeypatch, long_chunk):
+    rng = random.Random(6)
+    texts = ["x" * 900, "".join(rng.choices("acgt", k=800)), "a" + " " * 700 + "😀", "", prose(rng, 60), "x" * 900]
+    expected = draw(texts, 4)
+    monkeypatch.setattr(lattice, "_LONG_CHUNK", long_chunk)
+    found = draw(texts, 4)
+    assert [row["token_ids"] for row in found] == [row["token_ids"] for row in expected]
+    assert [row["log_prob"] for row in found] == pytest.approx([row["log_prob"] for row in expected])
+
+
 def test_every_sample_is_distinct_and_decodes_to_its_whole_text(spark, vocabulary, processor):
     texts = [*ODD_TEXTS, "<s> </s> <0x41>", " " * 40, "a;\r\n" * 50, prose(random.Random(1), 20_000)]
     samples = sample_segmentations(documents(spark, texts), vocabulary, 3)
