@@ -39,34 +39,35 @@ def mark_exact_copies(
     if keep not in _KEEPERS:
         raise ValueError(f"keep must be one of {sorted(_KEEPERS)}, not {keep!r}.")
     corpus = Corpus.of(docs, id_column, text_column)
-    rows = corpus.rows.withColumns({"digest": digest(corpus.text), "bytes": corpus.text.cast("binary")})
-    digests = materialize_as_table(rows.select("digest")).rows
-    shared = materialize(digests.groupBy("digest").count().where("count > 1").drop("count"))
-
-    suspects = lookup(rows, shared, ["digest"], "left_semi", keys_from=digests)
-    groups = suspects.groupBy("digest", "bytes").agg(_KEEPERS[keep]("doc").alias("keeper"), F.count("*").alias("size"))
-    by_digest, by_bytes = _split_off_collisions(materialize_as_table(groups), corpus)
-
-    marked = lookup(rows, by_digest, ["digest"], keys_from=digests)
-    marked = lookup(marked, by_bytes, ["digest", "bytes"]) if by_bytes.n_rows else marked
-    alone = F.struct(F.col("doc").alias("keeper"), corpus.id.alias("keep_id"), F.lit(1).cast("bigint").alias("size"))
-    group = F.coalesce(*[name for name in ("collided_group", "group") if name in marked.columns], alone)
-    results = {"keep_id": group["keep_id"], "group_size": group["size"], "kept": group["keeper"] == F.col("doc")}
-    return corpus.restore(marked, results)
-
-
-def _split_off_collisions(groups: Measured, corpus: Corpus) -> tuple[Measured, Measured]:
-    """The groups that their digest identifies, without their texts, and those that only their bytes identify."""
-    named_groups = corpus.with_ids(groups.rows, "keeper", "keep_id")
+    digests = materialize_as_table(corpus.rows.select("doc", digest(corpus.text).alias("digest")))
+    shared = materialize(digests.rows.groupBy("digest").count().where("count > 1").drop("count"))
+    suspects = materialize_as_table(lookup(digests.rows, shared, ["digest"], "left_semi"))
+    digests.release()
+
+    marked = corpus.join(_compare_bytes(suspects, corpus, _KEEPERS[keep]("doc")))
+    return corpus.restore(marked, {
+        "keep_id": F.when(F.col("kept").isNull(), corpus.id).otherwise(F.col("keep_id")),
+        "group_size": F.coalesce("size", F.lit(1)),
+        "kept": F.coalesce("kept", F.lit(True)),
+    })
+
+
+def _compare_bytes(suspects: Measured, corpus: Corpus, keeper: Column) -> Measured:
+    """The `keep_id`, group `size` and `kept` of each suspect. Only those whose digests collide are joined by bytes."""
+    content = corpus.text.cast("binary").alias("bytes")
+    texts = corpus.join(suspects, "inner").select("doc", "digest", content)
+    groups = texts.groupBy("digest", "bytes").agg(keeper.alias("keeper"), F.count("*").alias("size"))
+    groups = materialize_as_table(groups)
     collided = materialize(groups.rows.groupBy("digest").count().where("count > 1").drop("count"))
-    group = F.struct("keeper", "keep_id", "size")
 
-    def described(how: str, *columns: Column | str) -> Measured:
-        return materialize(lookup(named_groups, collided, ["digest"], how).select(*columns))
+    def members(rows: DataFrame, how: str, *keys: str) -> DataFrame:
+        chosen = lookup(groups.rows.select(*keys, "keeper", "size"), collided, ["digest"], how)
+        found = lookup(rows, materialize_as_table(corpus.with_ids(chosen, "keeper", "keep_id")), keys, "inner")
+        return found.select("doc", "keep_id", "size", (F.col("keeper") == F.col("doc")).alias("kept"))
 
-    tables = (
-        described("left_anti", "digest", group.alias("group")),
-        described("left_semi", "digest", "bytes", group.alias("collided_group")),
-    )
+    verdicts = members(suspects.rows, "left_anti", "digest")
+    if collided.n_rows:
+        verdicts = verdicts.unionAll(members(texts, "left_semi", "digest", "bytes"))
+    stored = materialize_as_table(verdicts)
     groups.release()
-    return tables
+    return stored
