@@ -12,13 +12,14 @@ from pyspark.sql.types import IntegralType
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize_as_table
 from paysieve.operators.running import number_rows
+from paysieve.sources.folders import ScratchFolder
 
 
-@dataclass(frozen=True)
+@dataclass
 class Corpus:
     """The caller's rows, each with a number `doc` that is unique and rises with its id.
 
-    Operators make their decisions in narrow tables keyed by `doc` and join them to the texts once. Going through
+    Operators make their decisions in narrow tables keyed by `doc` and join those to the texts. Going through
     this class gives them all the same answers to awkward input:
 
     - Every row is a document of its own, even if its id is null or repeated. Null ids come last, and rows with
@@ -28,29 +29,34 @@ class Corpus:
 
     Attributes:
         rows: `doc`, and the caller's columns under neutral names that no working column can clash with.
+        n_splits: the number of tasks in which Spark reads the caller's table.
         names: the caller's names for those columns.
         renumbered: whether `doc` differs from the id.
+        n_buckets: set once `rows` has become a copy that is stored in so many buckets of `doc`.
     """
 
     rows: DataFrame
     n_rows: int
+    n_splits: int
     names: Sequence[str]
     id_column: str
     text_column: str
     renumbered: bool
+    n_buckets: int | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, id_column: str, text_column: str) -> Corpus:
         """Unique integer ids serve as they are. Any other ids cost a sort and a stored copy of the table."""
         rows = docs.toDF(*map(_neutral_name, range(len(docs.columns))))
         identity = _neutral_name(docs.columns.index(id_column))
-        n_rows, n_ids = rows.agg(F.count("*"), F.count_distinct(identity)).first()
+        ids = rows.select(identity, F.spark_partition_id().alias("split"))
+        n_rows, n_ids, last_split = ids.agg(F.count("*"), F.count_distinct(identity), F.max("split")).first()
         renumbered = n_ids < n_rows or not isinstance(rows.schema[identity].dataType, IntegralType)
         if renumbered:
             rows = _renumbered(rows, identity, n_rows)
         else:
             rows = rows.withColumn("doc", F.col(identity).cast("bigint"))
-        return cls(rows, n_rows, docs.columns, id_column, text_column, renumbered)
+        return cls(rows, n_rows, (last_split or 0) + 1, docs.columns, id_column, text_column, renumbered)
 
     def column(self, name: str) -> Column:
         """The column of `rows` that the caller calls `name`."""
@@ -69,9 +75,23 @@ class Corpus:
         """Just `doc` and `text`."""
         return self.rows.select("doc", self.text.alias("text"))
 
-    def join(self, decisions: Measured, how: str = "left") -> DataFrame:
-        """`rows` joined to a table with at most one row per `doc`."""
-        return lookup(self.rows, decisions, ["doc"], how, unique=True)
+    def join(self, decisions: Measured, how: str = "left", *, again: bool = False) -> DataFrame:
+        """`rows` joined to a table with at most one row per `doc`.
+
+        Args:
+            again: whether more joins will follow. If this one has to shuffle the texts, they are then kept in
+                buckets of about a split's size, and the later ones move only their decisions.
+        """
+        if again and not self.n_buckets and not decisions.is_small:
+            self._store_in_buckets()
+        return lookup(self.rows, decisions, ["doc"], how, unique=True, n_buckets=self.n_buckets)
+
+    def _store_in_buckets(self) -> None:
+        spark = self.rows.sparkSession
+        fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        self.n_buckets = min(max(self.n_splits, fewest), most)
+        self.rows = ScratchFolder.create(spark).write_in_buckets("rows", self.rows, "doc", self.n_buckets)
 
     def with_ids(self, rows: DataFrame, doc_column: str, name: str) -> DataFrame:
         """Add, as `name`, the caller's id of the document whose number stands in `doc_column`."""

@@ -77,9 +77,10 @@ def cluster_similar(
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "leader").alias("component"),
     )
-    found = corpus.join(materialize_as_table(corpus.with_ids(found, "component", "component_id")))
-    results = {name: F.col(name) for name in ("n_shingles", "n_links", "component_id")}
-    return corpus.restore(found, {**results, "kept": F.col("component") == F.col("doc")})
+    # If `kept` were derived after the join, a filter on it would become a join key and shuffle the texts again.
+    found = found.withColumn("kept", F.col("component") == F.col("doc"))
+    found = corpus.join(materialize_as_table(corpus.with_ids(found, "component", "component_id").drop("component")))
+    return corpus.restore(found, {name: F.col(name) for name in ("n_shingles", "n_links", "component_id", "kept")})
 
 
 def _group_equal_sets(corpus: Corpus, shingler: incidence.Shingler) -> Measured:
@@ -96,14 +97,15 @@ def _rows_that_may_link(corpus: Corpus, members: Measured, shingler: incidence.S
     """The `columns`, `size` and `copies` of the leaders that share enough n-grams with all the others together."""
     text = corpus.text.alias("text")
     followers = materialize_as_table(members.rows.where("doc != leader").select("doc"))
-    texts = corpus.join(followers, "left_anti").select("doc", text)
+    texts = corpus.join(followers, "left_anti", again=True).select("doc", text)
     private = _count_private(texts, shingler, members.totals["n_entries"] or 0)
     leaders = members.rows.where("doc = leader AND size > 0").select("doc", "size", "copies")
     leaders = leaders.join(private.hint("merge"), "doc", "left")
     n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))
     hopeful = leaders.where(bound.denominator * n_shared >= bound.numerator * F.col("size")).drop("n_private")
     hopeful = materialize_as_table(hopeful)
-    rows = map_texts(corpus.join(hopeful, "left_semi").select("doc", text), shingler.rows, incidence.ROW_SCHEMA)
+    texts = corpus.join(hopeful, "left_semi", again=True).select("doc", text)
+    rows = map_texts(texts, shingler.rows, incidence.ROW_SCHEMA)
     return materialize_as_table(lookup(rows, hopeful, ["doc"], unique=True))
 
 

@@ -128,8 +128,8 @@ def _texts_of(places: DataFrame, corpus: Corpus) -> Measured:
     def picked(line: Column) -> Column:
         return F.transform("wanted", lambda i: F.struct(i.alias("line_no"), line[i].alias("text")))
 
-    texts = corpus.join(wanted, "inner").select("doc", F.inline(let(F.split(corpus.text, "\n"), picked)))
-    return materialize_as_table(texts)
+    rows = corpus.join(wanted, "inner", again=True)
+    return materialize_as_table(rows.select("doc", F.inline(let(F.split(corpus.text, "\n"), picked))))
 
 
 def _later_neighbours(lines: Measured, max_edits: int) -> DataFrame:

@@ -74,13 +74,13 @@ def _surplus_copies(corpus: Corpus) -> Measured:
 def _leaves(corpus: Corpus, surplus: Measured, window: int, anchor_words: int) -> Measured:
     """The suffixes at anchors that occur twice. Any other leaf hangs too near the root to be part of a repeat."""
     text, shape = corpus.text.alias("text"), {"window": window, "anchor_words": anchor_words}
-    texts = corpus.join(surplus, "left_anti").select("doc", text)
+    texts = corpus.join(surplus, "left_anti", again=True).select("doc", text)
     anchors = map_texts(texts, partial(suffix_tree.find_anchors, **shape), suffix_tree.ANCHOR_SCHEMA)
     anchors = materialize_as_table(anchors)
     shared = materialize_as_table(anchors.rows.groupBy("anchor").count().where("count > 1").drop("count"))
     wanted = lookup(anchors.rows, shared, ["anchor"], "left_semi")
     wanted = materialize_as_table(_merge_spans(wanted.selectExpr("doc", "anchor_no AS start", "anchor_no + 1 AS end")))
-    texts = corpus.join(wanted, "inner").select("doc", text, "spans")
+    texts = corpus.join(wanted, "inner", again=True).select("doc", text, "spans")
     leaves = materialize_as_table(map_texts(texts, partial(suffix_tree.cut_leaves, **shape), suffix_tree.LEAF_SCHEMA))
     for table in (anchors, shared, wanted):
         table.release()
