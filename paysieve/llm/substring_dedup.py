@@ -81,7 +81,8 @@ def _leaves(corpus: Corpus, surplus: Measured, window: int, anchor_words: int) -
     wanted = lookup(anchors.rows, shared, ["anchor"], "left_semi")
     wanted = materialize_as_table(_merge_spans(wanted.selectExpr("doc", "anchor_no AS start", "anchor_no + 1 AS end")))
     texts = corpus.join(wanted, "inner", again=True).select("doc", text, "spans")
-    leaves = materialize_as_table(map_texts(texts, partial(suffix_tree.cut_leaves, **shape), suffix_tree.LEAF_SCHEMA))
+    leaves = map_texts(texts, partial(suffix_tree.cut_leaves, **shape), suffix_tree.LEAF_SCHEMA)
+    leaves = _store_with_prefixes(leaves, anchor_words)
     for table in (anchors, shared, wanted):
         table.release()
     return leaves
@@ -111,28 +112,38 @@ def _repeats(leaves: Measured, window: int, longest_prefix: int, subtree_leaves:
         F.lit(window).alias("after"),
         F.concat_ws(" ", F.slice("words", F.col("skip") + 1, window)).alias("context"),
     )
-    return repeats.unionAll(_repeats(materialize_as_table(suffixes), window, window, subtree_leaves))
+    return repeats.unionAll(_repeats(_store_with_prefixes(suffixes, window), window, window, subtree_leaves))
 
 
 def _partition_by_prefix(leaves: DataFrame, longest_prefix: int, subtree_leaves: int) -> tuple[DataFrame, Measured]:
     """The leaves with the hash of the shortest `prefix` that few enough share, and the prefixes that stay crowded.
 
-    All leaves start with a prefix of one word, and those in crowded groups double theirs.
+    All leaves start with a prefix of one word, and those in crowded groups double theirs. Counting reads only the
+    stored hashes, never the words.
     """
-    length = 1
-    grouped = leaves.withColumn("prefix", _prefix(length))
+    hashes = list(_prefix_lengths(longest_prefix))
+    grouped = leaves.withColumnRenamed(hashes.pop(0), "prefix")
     while True:
         crowded = materialize(grouped.groupBy("prefix").count().where(F.col("count") > subtree_leaves))
-        if not crowded.n_rows or length == longest_prefix:
-            return grouped, crowded
-        length = min(2 * length, longest_prefix)
-        longer = F.when(F.col("count").isNull(), F.col("prefix")).otherwise(_prefix(length))
-        grouped = lookup(grouped, crowded, ["prefix"]).withColumn("prefix", longer).drop("count")
+        if not crowded.n_rows or not hashes:
+            return grouped.drop(*hashes), crowded
+        longer = hashes.pop(0)
+        prefix = F.when(F.col("count").isNull(), F.col("prefix")).otherwise(F.col(longer))
+        grouped = lookup(grouped, crowded, ["prefix"]).withColumn("prefix", prefix).drop("count", longer)
 
 
-def _prefix(n_words: int) -> Column:
+def _store_with_prefixes(leaves: DataFrame, longest_prefix: int) -> Measured:
+    """The leaves, with a hash of their suffix's first words for every length that a prefix may get."""
     suffix = F.call_function("substring_index", F.col("context"), F.lit(" "), -F.col("after"))
-    return F.xxhash64(F.substring_index(suffix, " ", n_words))
+    lengths = _prefix_lengths(longest_prefix)
+    hashes = {name: F.xxhash64(F.substring_index("suffix", " ", n_words)) for name, n_words in lengths.items()}
+    return materialize_as_table(leaves.withColumn("suffix", suffix).withColumns(hashes).drop("suffix"))
+
+
+def _prefix_lengths(longest: int) -> dict[str, int]:
+    """The lengths 1, 2, 4 and so on up to `longest`, by the name of the column that holds their hashes."""
+    lengths = (min(1 << doublings, longest) for doublings in range(longest.bit_length() + 1))
+    return {f"prefix{n_words}": n_words for n_words in lengths}
 
 
 def _merge_spans(ranges: DataFrame) -> DataFrame:
