@@ -7,9 +7,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,6 +23,12 @@ log = logging.getLogger(__name__)
 _MARKER = "_PUBLISHED"
 _VERSIONS = "v[0-9]*-*"
 
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch folders", default=None)
+
+
+class UnknownStore(OSError):
+    """Arrow has no file system for a path, so only Spark's own readers and writers can reach it."""
+
 
 def literal_path(path: str) -> str:
     """The path with its wildcard characters escaped, as Spark's readers expect it."""
@@ -94,16 +103,43 @@ class ScratchFolder(Folder):
         files, path = hadoop_path(spark, folder.path)
         files.mkdirs(path)
         files.deleteOnExit(path)
-        return folder
+        return folder._in_scope()
 
     @classmethod
     def of_checkpoint(cls, stored: DataFrame) -> ScratchFolder:
         """The folder that `checkpoint()` has just made for `stored`."""
-        return cls(stored.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return cls(stored.sparkSession, path)._in_scope()
 
     def remove(self) -> None:
         files, path = hadoop_path(self.spark, self.path)
         files.delete(path, True)
+        files.cancelDeleteOnExit(path)
+
+    def _in_scope(self) -> ScratchFolder:
+        if (made := _scope.get()) is not None:
+            made.append(self)
+        return self
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[ScratchFolder], None]]:
+    """Remove, at the end of the block, the scratch folders that this thread makes in it.
+
+    The block is given a function that spares a folder, which then belongs to the enclosing scope if there is one.
+    """
+    made: list[ScratchFolder] = []
+    spared: list[ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield spared.append
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            if folder in spared:
+                folder._in_scope()
+            else:
+                folder.remove()
 
 
 def read_together(folders: Sequence[Folder], name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -121,6 +157,17 @@ def hadoop_path(spark: SparkSession, path: str):
     return files, files.makeQualified(location)
 
 
+def arrow_path(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system that holds `path`, which tasks can use too, and the path in it."""
+    uri = hadoop_path(spark, path)[1].toUri()
+    try:
+        if uri.getScheme() == "file":
+            return fs.LocalFileSystem(), uri.getPath()
+        return fs.FileSystem.from_uri(uri.toASCIIString().replace("s3a://", "s3://", 1))
+    except (OSError, pa.ArrowException) as error:
+        raise UnknownStore(f"Arrow cannot open {path}.") from error
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered results of a recurring job, each visible whole or not at all.
@@ -162,6 +209,10 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been published at {self.root.path}.")
         return version
 
+    def appended(self, name: str) -> DataFrame:
+        """The table `name` of all complete versions together. There must be one."""
+        return read_together(list(self.published().values()) or [self.current()], name)
+
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Folder]:
         """Yield an empty folder that becomes version `number`, by default the next, if the block succeeds."""
