@@ -1,8 +1,16 @@
 """Turns large, imbalanced payment data into training data, graph features and fraud scores, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from paysieve.operators.preprocessor import Preprocessor
 from paysieve.plans.prepare import Prepared, prepare, prepare_table
 from paysieve.roles import Roles
+from paysieve.sources.dialect import EXPORTED, Dialect
 from paysieve.sources.folders import Folder, Versions
 
-__all__ = ["Folder", "Prepared", "Preprocessor", "Roles", "Versions", "prepare", "prepare_table"]
+__all__ = ["EXPORTED", "Dialect", "Folder", "Prepared", "Preprocessor", "Roles", "Versions", "prepare", "prepare_table"]
+
+# Task code travels with its tasks, so executors need the Python libraries but no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,6 +16,7 @@ from paysieve.operators.classes import OVERSAMPLE, STRATEGIES
 from paysieve.plans.prepare import SOURCE_FORMATS, prepare
 from paysieve.roles import SEED, TEST_SIZE
 from paysieve.session import session_builder
+from paysieve.sources.dialect import EXPORTED, PLAIN
 from paysieve.sources.folders import Folder, Versions
 from paysieve.streaming.ingest import CsvIngest
 
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("source", help="the folder in which files arrive")
     ingest.add_argument("output", help="the folder to publish in; the job resumes from there")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep watching, for example every '5 minutes'")
+    ingest.add_argument("--exported", action="store_true", help="allow compression, byte-order marks and line breaks")
     ingest.set_defaults(command=_ingest)
 
     query = commands.add_parser("run", help="run one query over a folder of the standard tables")
@@ -94,7 +96,7 @@ def _prepare(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    job = CsvIngest(options.source, Folder(_session(), options.output))
+    job = CsvIngest(options.source, Folder(_session(), options.output), EXPORTED if options.exported else PLAIN)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:

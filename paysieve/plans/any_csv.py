@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
-from functools import partial
-from itertools import groupby
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +15,7 @@ from paysieve.roles import Roles
 from paysieve.session import concurrently
 from paysieve.sources.delivery import Delivery
 from paysieve.sources.folders import Folder, Versions
+from paysieve.sources.many_tables import write_tables
 from paysieve.sources.untyped_csv import inferred_type, value_kind
 
 # The roles of the payment columns, under the names that they have in delivered files.
@@ -27,7 +23,8 @@ DELIVERED_ROLES = Roles(droppable=("zipcodeOri", "zipMerchant"))
 
 _COLUMN = ["header_id", "column_no"]
 _TYPES = ("bigint", "double", "boolean", "string")
-_TABLES_AT_ONCE = 8
+# What a typed cell takes in memory besides its text.
+_CELL_BYTES = 48
 
 
 def clean_by_header(delivery: Delivery, output: str | None = None, roles: Roles = DELIVERED_ROLES) -> DataFrame:
@@ -35,8 +32,9 @@ def clean_by_header(delivery: Delivery, output: str | None = None, roles: Roles
 
     Types are inferred from every value, and the label is truncated. Then constant droppable columns and lines
     without a label go, and gaps are filled with the column's median or commonest value. All headers share the same
-    few passes. Published together are `tables/<header_id>`, the report `columns`, which counts the lines before
-    unlabelled ones are dropped, and what was set aside: `rejected` lines and `rejected_files`.
+    few jobs, and none of them reaches the driver. Published together are `tables/<header_id>`, the report `columns`,
+    which counts the lines before unlabelled ones are dropped, and what was set aside: `rejected` lines and
+    `rejected_files`.
     """
     is_label = F.transform("names", lambda name: name == roles.label)
     labels = F.filter("fields", lambda _, place: F.col("is_label")[place])
@@ -47,14 +45,11 @@ def clean_by_header(delivery: Delivery, output: str | None = None, roles: Roles
         columns = _describe_columns(delivery, _cells(lines), roles)
         labelled = lines.where("is_labelled")
         kept = _add_fill_values(_cells(labelled), columns.where(~F.col("is_dropped")))
-
-        in_order = sorted(kept.rows.collect(), key=lambda column: (column["header_id"], column["column_no"]))
-        writes = [partial(version.write, "columns", columns.rows)] + [
-            partial((version / "tables").write, header_id, _typed_table(labelled, list(its_columns)))
-            for header_id, its_columns in groupby(in_order, key=lambda column: column["header_id"])
-        ]
-        for start in range(0, len(writes), _TABLES_AT_ONCE):
-            concurrently(version.spark, *writes[start : start + _TABLES_AT_ONCE])
+        concurrently(
+            version.spark,
+            lambda: version.write("columns", columns.rows),
+            lambda: _write_typed_tables(labelled, kept, version / "tables"),
+        )
 
     return _typed_cells(_cells(labelled), kept).select(
         "file_path",
@@ -71,7 +66,8 @@ def load_declared(delivery: Delivery, schema: StructType, output: str | None = N
     """Publish and return `rows`, one per record, with the columns of `schema` found by name in each file's header.
 
     A column that a file lacks is null there. Records with a value that does not fit its type go to `rejected`, as do
-    malformed ones, and files that cannot be read at all to `rejected_files`.
+    malformed ones, and files that cannot be read at all to `rejected_files`. Where a quote is never closed, the lines
+    are rejected one by one, and `broken_records` says where it opens.
     """
     places = F.array(*[F.array_position("names", column.name).cast("int") - 1 for column in schema])
     texts = [F.get("fields", F.col("places")[i]) for i in range(len(schema))]
@@ -87,25 +83,26 @@ def _stage(delivery: Delivery, version: Folder, fault: Column, **about_file: Col
 
     `fault` may give a further reason to reject a well-formed line.
     """
-    file_fault = F.when(F.col("is_cut_off"), "unclosed_quote").when(F.isnull("names"), "header")
-    header = {"header_id": F.md5(F.to_json("names")), "width": F.array_size("names"), "reason": file_fault}
+    header = {"header_id": _header_id(), "width": F.array_size("names")}
     lines = delivery.data_lines(**header, **about_file).withColumn("fields", field_texts(F.col("line_text")))
 
     lacking = F.col("width") - F.array_size("fields")
-    line_fault = F.when(F.isnull("fields"), "quoting").when(lacking < 0, "too_many_fields")
+    misfit = F.when(F.isnull("width"), "header").when(F.isnull("fields"), "quoting").when(lacking < 0, "too_many_fields")
     padded = F.transform(F.concat("fields", F.array_repeat(F.lit(""), lacking)), unless_missing)
-    lines = lines.withColumns({"reason": F.coalesce("reason", line_fault), "fields": padded})
+    lines = lines.withColumns({"reason": F.coalesce("fault", misfit), "fields": padded}).drop("fault")
     lines = lines.withColumn("reason", F.coalesce("reason", fault))
     lines = lines.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
-    stored = version.write("lines", lines, partition_by="header_id")
-    version.write_all(
-        rejected=stored.dropna(subset="reason").select("file_path", "line_no", "reason", "line_text"),
-        rejected_files=delivery.files.rows.select("file_path", "header_text", file_fault.alias("reason")).dropna(),
-    )
+    stored = version.write("lines", lines)
+    rejected = stored.dropna(subset="reason").select("file_path", "line_no", "reason", "line_text")
+    version.write_all(rejected=rejected, **delivery.quarantine())
     return stored.where(F.isnull("reason"))
 
 
+def _header_id() -> Column:
+    return F.md5(F.to_json("names"))
+
+
 def _cells(lines: DataFrame) -> DataFrame:
     cells = lines.select("header_id", "file_path", "line_no", F.posexplode("fields").alias("place", "value"))
     return cells.withColumn("column_no", (F.col("place") + 1).cast("bigint"))
@@ -121,8 +118,8 @@ def _describe_columns(delivery: Delivery, cells: DataFrame, roles: Roles) -> Mea
         F.bit_or(value_kind(value)).alias("kinds"),
         *[is_constant(value.try_cast(kind)).alias(kind) for kind in _TYPES],
     )
-    headers = delivery.files.rows.where(~F.col("is_cut_off")).select("names").distinct()
-    names = headers.select(F.md5(F.to_json("names")).alias("header_id"), F.posexplode("names").alias("place", "name"))
+    headers = delivery.files.rows.where(F.isnull("file_fault")).select("names").distinct()
+    names = headers.select(_header_id().alias("header_id"), F.posexplode("names").alias("place", "name"))
     names = names.select("header_id", (F.col("place") + 1).cast("bigint").alias("column_no"), F.col("name"))
 
     columns = names.join(tallies, _COLUMN, "left").fillna(0, ["n_rows", "n_missing"])
@@ -151,16 +148,32 @@ def _add_fill_values(cells: DataFrame, columns: Measured) -> Measured:
     return materialize(filled)
 
 
-def _typed_table(lines: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    """The lines of one header. Integers become doubles if their median has a fraction, and unusable names numbers."""
-    uses = Counter(column["column_name"].lower() for column in columns)
-
-    def cleaned(column: Row) -> Column:
-        name, median = column["column_name"], column["median"]
-        kind = "double" if median and not median.is_integer() else column["data_type"]
-        text = F.col("fields")[column["column_no"] - 1]
-        value = as_label(text) if column["data_type"] == "bigint" else text
-        filled = F.coalesce(value.cast(kind), F.lit(column["mode"] or median).try_cast(kind))
-        return filled.alias(name if name and uses[name.lower()] == 1 else f"{name}#{column['column_no']}")
-
-    return lines.where(F.col("header_id") == columns[0]["header_id"]).select(*map(cleaned, columns))
+def _write_typed_tables(lines: DataFrame, columns: Measured, folder: Folder) -> None:
+    """A table per header. Integers become doubles if their median has a fraction, and unusable names get numbers."""
+    name = F.col("column_name")
+    is_usable = (name != "") & (F.count("*").over(Window.partitionBy("header_id", F.lower(name))) == 1)
+    planned = columns.rows.withColumns({
+        "name": F.when(is_usable, name).otherwise(F.concat_ws("#", name, "column_no")),
+        "type": F.when(F.col("median") % 1 != 0, "double").otherwise(F.col("data_type")),
+    })
+    in_order = F.sort_array(F.collect_list(F.struct("column_no", "name", "type", "data_type", "mode", "median")))
+    layouts = materialize(planned.groupBy(F.col("header_id").alias("table")).agg(in_order.alias("columns")))
+
+    def cleaned(column: Column) -> Column:
+        text = F.element_at("fields", column["column_no"].cast("int"))
+        number = F.when(column["data_type"] == "bigint", as_label(text)).otherwise(text.cast("double"))
+        values = {
+            "bigint": F.coalesce(as_label(text), column["median"].try_cast("bigint")),
+            "double": F.coalesce(number, column["median"]),
+            "boolean": F.coalesce(text, column["mode"]).cast("boolean"),
+            "string": F.coalesce(text, column["mode"]),
+        }
+        return F.struct(*[F.when(column["type"] == kind, values[kind]).alias(kind) for kind in _TYPES])
+
+    rows = lookup(lines.withColumnRenamed("header_id", "table"), layouts, ["table"], "inner").select(
+        "table",
+        F.xxhash64("file_path", "line_no").alias("key"),
+        (F.octet_length(F.array_join("fields", "")) + _CELL_BYTES * F.col("width")).alias("n_bytes"),
+        F.transform("columns", cleaned).alias("cells"),
+    )
+    write_tables(folder, rows, layouts)

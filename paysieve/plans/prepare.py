@@ -19,10 +19,11 @@ from paysieve.operators.resampling import balance
 from paysieve.operators.splitting import count_test_rows, marked_union, stratified_split, train_and_test
 from paysieve.roles import BOOKKEEPING, PAYMENT_ROLES, SEED, TEST_SIZE, Roles
 from paysieve.session import concurrently
+from paysieve.sources.dialect import EXPORTED, PLAIN, Dialect
 from paysieve.sources.folders import Folder, Versions, literal_path
 from paysieve.sources.staging import stage_payments, stage_untyped
 
-SOURCE_FORMATS = ("payment-csv", "csv", "parquet")
+SOURCE_FORMATS = ("payment-csv", "csv", "exported-csv", "parquet")
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,15 @@ def prepare(
     strategy: str = OVERSAMPLE,
     *,
     source_format: str = "payment-csv",
+    dialect: Dialect | None = None,
     **options,
 ) -> Prepared:
     """Run the whole job on the file or folder `source`. See `prepare_table` for `options`.
 
     `source_format` is 'payment-csv' for deliveries with the payment schema, 'csv' for files whose columns and
-    types are to be inferred, or 'parquet' for a staged table. CSV files are staged in `<output>/staged`, unless
-    an earlier run has done so.
+    types are to be inferred, 'exported-csv' for such files that may also be compressed or have byte-order marks and
+    quoted line breaks, or 'parquet' for a staged table. A `dialect` allows just some of that, in any CSV format.
+    CSV files are staged in `<output>/staged`, unless an earlier run has done so.
     """
     check_strategy(strategy)
     if source_format not in SOURCE_FORMATS:
@@ -76,8 +79,9 @@ def prepare(
     if source_format == "parquet":
         rows = spark.read.parquet(literal_path(source))
     else:
-        stage = stage_untyped if source_format == "csv" else stage_payments
-        rows = stage(spark, source, (root / "staged").path)
+        stage = stage_payments if source_format == "payment-csv" else stage_untyped
+        usual = EXPORTED if source_format == "exported-csv" else PLAIN
+        rows = stage(spark, source, (root / "staged").path, dialect or usual)
     return prepare_table(rows, root.path, strategy, **options)
 
 

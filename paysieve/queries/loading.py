@@ -8,13 +8,14 @@ from pyspark.sql.types import StructType
 
 from paysieve.operators.resampling import is_copy
 from paysieve.plans.any_csv import clean_by_header, load_declared
+from paysieve.plans.exports import load_export
 from paysieve.plans.prepare import clean_table, prepare
 from paysieve.roles import FEATURES, NUMBER_COLUMNS, PAYMENT_COLUMNS
 from paysieve.sources.delivery import open_delivery
+from paysieve.sources.dialect import PLAIN, Dialect
 from paysieve.sources.folders import Folder
 from paysieve.sources.staging import stage_payments
 from paysieve.sources.tables import WIDE_SCHEMA
-from paysieve.sources.text_files import CSV_FILES
 from paysieve.streaming.ingest import CsvIngest
 
 
@@ -41,13 +42,22 @@ def load_untyped_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def load_multiline_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None, schema: str = WIDE_SCHEMA, pattern: str = CSV_FILES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    schema: str = WIDE_SCHEMA,
+    pattern: str = PLAIN.pattern,
 ) -> DataFrame:
     """Load files whose quoted fields may hold line breaks, by default with the columns of `wide_payments`."""
-    with open_delivery(spark, data_dir, pattern, multiline=True) as delivery:
+    with open_delivery(spark, data_dir, Dialect(pattern, multiline=True)) as delivery:
         return load_declared(delivery, StructType.fromDDL(schema), output)
 
 
+def load_exported_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make one typed and cleaned table of files as other tools export them, and return its cells."""
+    return load_export(spark, data_dir, output).cells()
+
+
 def prepare_oversampled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job with its defaults, from delivered files to oversampled and stratified train and test rows."""
     return prepare(spark, data_dir, output).both_sets.select("split", is_copy(), *FEATURES, "fraud")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.csv_text import clean_name, field_texts, is_blank, raw_fields, without_return
 from paysieve.operators.joins import lookup
-from paysieve.operators.measured import Measured, materialize, materialize_as_table
+from paysieve.operators.measured import Measured, materialize
 from paysieve.operators.running import running_total
 from paysieve.session import default_settings, keep_cores_busy
+from paysieve.sources.dialect import PLAIN, Dialect
 from paysieve.sources.multiline import join_records
-from paysieve.sources.text_files import CSV_FILES, add_overlooked, find_overlooked, relative_path, scan_text
+from paysieve.sources.text_files import relative_path, scan_files, scan_folder
+
+DAMAGED = "damaged"
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 # Parsing a file costs far more than opening it, so tasks should get equal bytes rather than equal numbers of files.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 @dataclass(frozen=True)
@@ -28,34 +31,34 @@ class Delivery:
     """Lines and files. Everything done with them works line by line, so a file may be of any size.
 
     Attributes:
-        lines: one row (file_path, line_no, line_text) per line.
+        lines: one row (file_path, line_no, line_text, fault) per line. Only a line of a broken record has a fault.
         files: one row per file: file_path, a number `file_id`, n_lines and n_data_lines; of its first non-blank
             line `header_no`, `header_text` and the cleaned `names`, which are null if it is badly quoted; and
-            `is_cut_off`, which says that it ends inside a field that spans lines.
+            a `file_fault` if it could not be unpacked or ends inside a field that spans lines.
+        broken_records: where records may span lines, the ranges of lines that were not put together.
     """
 
     lines: DataFrame
     files: Measured
+    broken_records: DataFrame | None = None
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Delivery:
         """The CSV files in a table of (file_path, line_no, line_text)."""
         lines = lines.where(F.col("file_path").endswith(".csv"))
-        files = _describe_files(_count_lines(lines))
-        return cls(keep_cores_busy(lines, files.totals["n_lines"] or 0), files)
+        files = _describe_files(_count_lines(lines), _no_fault())
+        return cls(keep_cores_busy(lines, files.totals["n_lines"] or 0).withColumn("fault", _no_fault()), files)
 
     @classmethod
-    def from_scan(cls, scan: DataFrame, folder: str, multiline: bool = False) -> Delivery:
-        """The files that `scan_text` found in `folder`, named relative to it.
+    def from_scan(cls, scan: DataFrame, folder: str, dialect: Dialect) -> Delivery:
+        """The files in a scan of `folder`, named relative to it.
 
         Spark reads a large file as many blocks in parallel. A first pass counts each block's lines, which tells
-        every block the number of its first line. The lines themselves are never shuffled, unless `multiline`
+        every block the number of its first line. The lines themselves are never shuffled, unless the dialect
         allows line breaks in quoted fields; then each "line" of the delivery is a whole record.
         """
         position, filled = F.col("position"), ~is_blank(F.col("line_text"))
-        positioned = scan.withColumns(
-            {"position": F.monotonically_increasing_id(), "line_text": without_return(F.col("value"))}
-        )
+        positioned = scan.withColumn("line_text", without_return(F.col("value")))
         lines_so_far = F.sum("n_lines").over(Window.partitionBy("url").orderBy("block"))
         blocks = materialize(
             positioned.groupBy("url", "file_size", "block")
@@ -65,6 +68,7 @@ class Delivery:
                 F.max(position).alias("last"),
                 F.count_if(filled).alias("n_filled"),
                 F.min(F.when(filled, F.struct(position, "line_text"))).alias("first"),
+                F.bool_or("is_damaged").alias("is_damaged"),
             )
             .withColumn("shift", lines_so_far - F.col("last"))
             .withColumn("file_path", relative_path(F.col("url"), scan.sparkSession, folder))
@@ -75,13 +79,17 @@ class Delivery:
         )
         places = blocks.select("url", "block", "file_path", "n_lines", "last", "shift")
         lines = lookup(positioned, places, ["url", "block"]).withColumn("line_no", line_no)
-        if not multiline:
-            return cls(lines.select("file_path", "line_no", "line_text"), _describe_files(_add_up_blocks(blocks.rows)))
-
-        records, cut_off = join_records(lines.select("file_path", "line_no", F.col("value").alias("line_text")))
-        records = materialize_as_table(records).rows
-        files = lookup(_count_lines(records), cut_off, ["file_path"], unique=True)
-        return cls(records, _describe_files(files, F.isnotnull("is_cut_off")))
+        damage = F.when(F.col("is_damaged"), DAMAGED)
+        if not dialect.multiline:
+            files = _describe_files(_add_up_blocks(blocks.rows, dialect.keeps_marks), damage)
+            return cls(lines.select("file_path", "line_no", "line_text", _no_fault().alias("fault")), files)
+
+        raw_lines = lines.select("file_path", "line_no", F.col("value").alias("line_text"))
+        records = join_records(raw_lines, dialect.max_record_bytes)
+        files = _count_lines(records.rows)
+        for faulty in (records.cut_off_files, blocks.where(F.col("is_damaged")).select("file_path", "is_damaged")):
+            files = lookup(files, faulty, ["file_path"], unique=True)
+        return cls(records.rows, _describe_files(files, F.coalesce(damage, "file_fault")), records.broken.rows)
 
     def require_files(self) -> Delivery:
         if self.files.n_rows == 0:
@@ -93,12 +101,17 @@ class Delivery:
         return replace(self, files=self.files.where(condition))
 
     def data_lines(self, **about_file: Column) -> DataFrame:
-        """The non-blank lines after each header, with the given expressions over their file's columns."""
-        files = self.files.select("file_path", "header_no", *[fact.alias(name) for name, fact in about_file.items()])
+        """The non-blank lines after each header, with the given expressions over their file's columns.
+
+        A line's `fault` is that of its file, or else its own.
+        """
+        facts = [fact.alias(name) for name, fact in about_file.items()]
+        files = self.files.select("file_path", "header_no", "file_fault", *facts)
         return (
             lookup(self.lines.where(~is_blank(F.col("line_text"))), files, ["file_path"], "inner")
             .where(F.col("line_no") > F.col("header_no"))
-            .drop("header_no")
+            .withColumn("fault", F.coalesce("file_fault", "fault"))
+            .drop("header_no", "file_fault")
         )
 
     def numbered_data_lines(self, **about_file: Column) -> DataFrame:
@@ -115,20 +128,41 @@ class Delivery:
             "file_path", "file_id", (F.col("pos") + 1).cast("bigint").alias("column_no"), "col.*"
         )
 
+    def quarantine(self) -> dict[str, DataFrame]:
+        """Reports to publish: `rejected_files`, of which nothing can be loaded, and any `broken_records`."""
+        has_bad_header = F.isnotnull("header_text") & F.isnull("names")
+        reason = F.coalesce("file_fault", F.when(has_bad_header, "header")).alias("reason")
+        reports = {"rejected_files": self.files.rows.select("file_path", "header_text", reason).dropna(subset="reason")}
+        if self.broken_records is not None:
+            reports["broken_records"] = self.broken_records.withColumnRenamed("fault", "reason")
+        return reports
+
 
 @contextmanager
-def open_delivery(
-    spark: SparkSession, folder: str, pattern: str = CSV_FILES, multiline: bool = False
-) -> Iterator[Delivery]:
-    """All files below `folder` whose names match `pattern`. There must be one. Read them inside the block.
+def open_delivery(spark: SparkSession, folder: str, dialect: Dialect = PLAIN) -> Iterator[Delivery]:
+    """All of the dialect's files below `folder`. There must be one. Read them inside the block."""
+    with _steady_blocks(spark):
+        yield Delivery.from_scan(scan_folder(spark, folder, dialect), folder, dialect).require_files()
+
+
+@contextmanager
+def open_files(spark: SparkSession, folder: str, sizes: Mapping[str, int], dialect: Dialect) -> Iterator[Delivery]:
+    """Like `open_delivery`, for just the files with these paths below `folder` and these sizes. There may be none."""
+    with _steady_blocks(spark):
+        yield Delivery.from_scan(scan_files(spark, folder, sizes, dialect), folder, dialect)
+
+
+def _steady_blocks(spark: SparkSession) -> AbstractContextManager:
+    """Spark derives the size of a file's blocks from the number of cores, which changes as executors come and go.
 
-    Spark derives the size of a file's blocks from the number of cores, which changes as executors come and go.
     That number is held still here, so that every pass sees the same blocks.
     """
     n_cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {**SCAN_SETTINGS, "spark.sql.files.minPartitionNum": n_cores}):
-        scan = add_overlooked(scan_text(spark.read, folder, pattern), folder, find_overlooked(spark, folder, pattern))
-        yield Delivery.from_scan(scan, folder, multiline).require_files()
+    return default_settings(spark, {**_SCAN_SETTINGS, "spark.sql.files.minPartitionNum": n_cores})
+
+
+def _no_fault() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _count_lines(lines: DataFrame) -> DataFrame:
@@ -140,14 +174,15 @@ def _count_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _add_up_blocks(blocks: DataFrame) -> DataFrame:
+def _add_up_blocks(blocks: DataFrame, keeps_marks: bool) -> DataFrame:
     """What `_count_lines` would find. Spark's reader drops a byte-order mark, which shows as bytes that no line has."""
     first = F.struct((F.col("first.position") + F.col("shift")).alias("line_no"), "first.line_text")
     files = blocks.groupBy("file_path").agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum("n_filled").alias("n_filled"),
         F.min(F.when(F.col("first").isNotNull(), first)).alias("first"),
-        (F.max("file_size") > F.sum("n_bytes")).alias("has_mark"),
+        (F.lit(keeps_marks) & (F.zeroifnull(F.max("file_size")) > F.sum("n_bytes"))).alias("has_mark"),
+        F.bool_or("is_damaged").alias("is_damaged"),
     )
     opening = F.when(F.col("first.line_no") == 1, F.col("first.line_text"))
     restored = F.concat_ws("", F.lit(_BYTE_ORDER_MARK), opening)
@@ -158,7 +193,7 @@ def _add_up_blocks(blocks: DataFrame) -> DataFrame:
     })
 
 
-def _describe_files(files: DataFrame, is_cut_off: Column | bool = False) -> Measured:
+def _describe_files(files: DataFrame, fault: Column) -> Measured:
     names = F.transform(field_texts(F.col("first.line_text")), clean_name)
     return materialize(
         files.select(
@@ -169,7 +204,7 @@ def _describe_files(files: DataFrame, is_cut_off: Column | bool = False) -> Meas
             F.col("first.line_no").alias("header_no"),
             F.col("first.line_text").alias("header_text"),
             names.alias("names"),
-            F.lit(is_cut_off).alias("is_cut_off"),
+            fault.alias("file_fault"),
         ),
         n_lines=F.sum("n_lines"),
     )

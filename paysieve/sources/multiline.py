@@ -2,10 +2,15 @@
 
 A line maps the state it starts in, inside or outside a quoted field, to the state it ends in. Such maps compose, so
 the state before every line follows from one pass inside chunks of lines and one over the chunks of each file.
+
+A stray quote makes one record of all the lines after it. So records are first judged as ranges of line numbers, and
+only the sound ones are put together.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,14 +20,59 @@ from paysieve.operators.measured import Measured, materialize, materialize_as_ta
 from paysieve.operators.running import running_total
 from paysieve.session import task_rows
 
+UNCLOSED_QUOTE, TOO_LONG = "unclosed_quote", "record_too_long"
+
 _CHUNK = ["file_path", "chunk"]
+_RECORD = ["file_path", "record"]
+_LINE = ["file_path", "line_no", "line_text"]
 
 
-def join_records(lines: DataFrame) -> tuple[DataFrame, Measured]:
-    """The records in `lines`, each under the number of its first line, and the files that end inside a quoted field.
+@dataclass(frozen=True)
+class Records:
+    """The records of some files, both stored.
 
-    `lines` has file_path, line_no and line_text, in which a carriage return before the line feed is still there.
+    Attributes:
+        rows: file_path, line_no, line_text and `fault`. A sound record is one row, under the number of its first
+            line. The lines of a broken one stay apart, and so do all lines of a file that ends inside quotes.
+        broken: file_path, first_line_no, last_line_no, n_bytes and `fault` of each record that is not closed or is
+            too long. The stray quote is to be looked for from its first line on.
     """
+
+    rows: DataFrame
+    broken: Measured
+
+    @property
+    def cut_off_files(self) -> Measured:
+        """The files that end inside a quoted field, with `file_fault`."""
+        return _cut_off_files(self.broken)
+
+
+def join_records(lines: DataFrame, max_record_bytes: int) -> Records:
+    """`lines` has file_path, line_no and line_text, in which a carriage return before the line feed is still there."""
+    text, fault = F.col("line_text"), F.col("fault")
+    placed = _place_lines(lines)
+    is_part, opens = F.col("continues") | F.col("goes_on"), (~F.col("continues")).cast("int")
+    parts = placed.rows.where(is_part)
+    parts = running_total(parts, "record", opens, by=["file_path"], order=["line_no"], n_rows=placed.n_rows)
+    parts = materialize_as_table(parts)
+    broken = _broken_ranges(parts.rows, max_record_bytes)
+
+    judged = lookup(parts.rows, broken.select(*_RECORD, "fault"), _RECORD)
+    judged = lookup(judged, _cut_off_files(broken), ["file_path"], keys_from=parts.rows)
+    judged = judged.withColumn("fault", F.coalesce("file_fault", fault))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = judged.where(fault.isNull()).groupBy(*_RECORD).agg(F.min("line_no"), F.array_join(in_order, "\n"))
+
+    sound = placed.rows.where(~is_part).select(_LINE).union(joined.drop("record"))
+    rows = sound.unionByName(judged.where(fault.isNotNull()).select(*_LINE, fault), allowMissingColumns=True)
+    stored = materialize_as_table(rows.withColumn("line_text", without_return(text)))
+    placed.release()
+    parts.release()
+    return Records(stored.rows, broken.bounding(broken.rows.drop("record")))
+
+
+def _place_lines(lines: DataFrame) -> Measured:
+    """The lines with `continues` and `goes_on`: whether each starts and whether it ends inside a quoted field."""
     text = F.col("line_text")
     mapped = lines.withColumns({
         "chunk": F.floor(F.col("line_no") / task_rows(lines.sparkSession)),
@@ -33,22 +83,31 @@ def join_records(lines: DataFrame) -> tuple[DataFrame, Measured]:
 
     at_end = [F.max_by(name, "line_no").alias(name) for name in ("from_outside", "from_inside")]
     chunks = _compose(mapped.rows.groupBy(*_CHUNK).agg(*at_end), Window.partitionBy("file_path").orderBy("chunk"))
-    chunks = materialize(chunks.select(*_CHUNK, F.col("before_from_outside").alias("entered_inside"), "from_outside"))
-    cut_off = chunks.rows.groupBy("file_path").agg(F.max_by("from_outside", "chunk").alias("is_cut_off"))
+    chunks = materialize(chunks.select(*_CHUNK, F.col("before_from_outside").alias("entered_inside")))
 
     entered_inside = F.col("entered_inside")
-    placed = lookup(mapped.rows, chunks.select(*_CHUNK, "entered_inside"), _CHUNK, unique=True).select(
-        *lines.columns,
+    placed = lookup(mapped.rows, chunks, _CHUNK, unique=True).select(
+        *_LINE,
         F.when(entered_inside, F.col("before_from_inside")).otherwise(F.col("before_from_outside")).alias("continues"),
         F.when(entered_inside, F.col("from_inside")).otherwise(F.col("from_outside")).alias("goes_on"),
     )
-    is_part, opens = F.col("continues") | F.col("goes_on"), (~F.col("continues")).cast("int")
-    parts = placed.where(is_part)
-    parts = running_total(parts, "record", opens, by=["file_path"], order=["line_no"], n_rows=mapped.n_rows)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = parts.groupBy("file_path", "record").agg(F.min("line_no"), F.array_join(in_order, "\n")).drop("record")
-    records = placed.where(~is_part).select("file_path", "line_no", "line_text").union(joined)
-    return records.withColumn("line_text", without_return(text)), chunks.bounding(cut_off.where("is_cut_off"))
+    return mapped.bounding(placed)
+
+
+def _broken_ranges(parts: DataFrame, max_record_bytes: int) -> Measured:
+    """All of these aggregates are partial ones, so a record of any length passes through no single task."""
+    ranges = parts.groupBy(*_RECORD).agg(
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+        (F.sum(F.octet_length("line_text") + 1) - 1).alias("n_bytes"),
+        F.bool_and("goes_on").alias("is_open"),
+    )
+    fault = F.when(F.col("is_open"), UNCLOSED_QUOTE).when(F.col("n_bytes") > max_record_bytes, TOO_LONG)
+    return materialize(ranges.withColumn("fault", fault).dropna(subset="fault").drop("is_open"))
+
+
+def _cut_off_files(broken: Measured) -> Measured:
+    return broken.where(F.col("fault") == UNCLOSED_QUOTE).renamed(file_path="file_path", file_fault="fault")
 
 
 def _compose(rows: DataFrame, in_order: WindowSpec) -> DataFrame:

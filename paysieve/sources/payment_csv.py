@@ -47,15 +47,17 @@ def payment_texts(lines: DataFrame) -> DataFrame:
 def check_lines(delivery: Delivery) -> DataFrame:
     """Every data line, either typed or with the first `reason` why it cannot be loaded.
 
-    A valid line has a null `reason`, a `row_id` and the ten payment columns. The reasons are 'header' for a file
-    with another header, 'quoting', 'too_many_fields', and 'bad_number', for which `bad_column` names the field.
-    A short line is valid; its last fields are missing. So is a label too large for 64 bits, which becomes null.
+    A valid line has a null `reason`, a `row_id` and the ten payment columns. The reasons are the fault of its file
+    or record, 'header' for a file with another header, 'quoting', 'too_many_fields', and 'bad_number', for which
+    `bad_column` names the field. A short line is valid; its last fields are missing. So is a label too large for
+    64 bits, which becomes null.
     """
     lines = payment_texts(delivery.numbered_data_lines(is_payment_file=is_payment_file()))
     parsed = lines.withColumns({f"_{name}": read(F.col(name)) for name, read in _READERS.items()})
     bad_column = F.coalesce(*[F.when(F.col(name).isNotNull() & F.isnull(f"_{name}"), name) for name in _READERS])
     reason = (
-        F.when(~F.col("is_payment_file"), "header")
+        F.when(F.isnotnull("fault"), F.col("fault"))
+        .when(~F.col("is_payment_file"), "header")
         .when(F.isnull("n_fields"), "quoting")
         .when(F.col("n_fields") > len(PAYMENT_COLUMNS), "too_many_fields")
         .when(bad_column.isNotNull(), "bad_number")

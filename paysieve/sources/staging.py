@@ -4,40 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.sources.delivery import open_delivery
+from paysieve.sources.delivery import Delivery, open_delivery
+from paysieve.sources.dialect import PLAIN, Dialect
 from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.payment_csv import check_lines, rejected_lines, valid_rows
-from paysieve.sources.text_files import CSV_FILES
 from paysieve.sources.untyped_csv import read_inferred
 
 
-def stage_payments(spark: SparkSession, source: str, staging: str | None = None, pattern: str = CSV_FILES) -> DataFrame:
+def stage_payments(spark: SparkSession, source: str, staging: str | None = None, dialect: Dialect = PLAIN) -> DataFrame:
     """Stage the payment files at any depth of `source`, and return the staged payments.
 
-    Invalid lines and files with other headers go to the table `rejected`. A complete earlier copy in `staging`
-    is returned untouched, without a look at `source`. A copy that a stop left incomplete is ignored, and the new
-    one gets the same row ids.
+    Invalid lines and files with other headers go to the table `rejected`; see also `Delivery.quarantine`. A complete
+    earlier copy in `staging` is returned untouched, without a look at `source`. A copy that a stop left incomplete is
+    ignored, and the new one gets the same row ids.
     """
 
     def stage(version: Folder) -> None:
-        with open_delivery(spark, source, pattern) as delivery:
-            store_checked_lines(check_lines(delivery), version)
+        with open_delivery(spark, source, dialect) as delivery:
+            store_checked_lines(check_lines(delivery), delivery, version)
 
     return valid_rows(Versions.at(spark, staging, "staged").publish_once(stage).read("lines"))
 
 
-def stage_untyped(spark: SparkSession, source: str, staging: str | None = None, pattern: str = CSV_FILES) -> DataFrame:
+def stage_untyped(spark: SparkSession, source: str, staging: str | None = None, dialect: Dialect = PLAIN) -> DataFrame:
     """Like `stage_payments`, for files with any one header; each column's type is inferred from its values."""
 
     def stage(version: Folder) -> None:
-        with open_delivery(spark, source, pattern) as delivery:
-            version.write("rows", read_inferred(delivery))
+        with open_delivery(spark, source, dialect) as delivery:
+            version.write_all(rows=read_inferred(delivery), **delivery.quarantine())
 
     return Versions.at(spark, staging, "staged").publish_once(stage).read("rows")
 
 
-def store_checked_lines(checked: DataFrame, version: Folder) -> DataFrame:
-    """Write the results of `check_lines` as `lines`, so the text is parsed once, and copy out the `rejected`."""
+def store_checked_lines(checked: DataFrame, delivery: Delivery, version: Folder) -> DataFrame:
+    """Write the results of `check_lines` as `lines`, so the text is parsed once, and copy out what is set aside."""
     stored = version.write("lines", checked)
-    version.write("rejected", rejected_lines(stored))
+    version.write_all(rejected=rejected_lines(stored), **delivery.quarantine())
     return stored

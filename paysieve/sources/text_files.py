@@ -1,114 +1,152 @@
-"""The lines of all matching files below a folder, whatever the files are called.
+"""The lines of a delivery's files, whatever the files are called and however they are packed.
 
-Spark's readers pass over files and folders whose names start with `.` or `_`, and cannot open a file with a colon
-in its name. Those overlooked files are found and read through Arrow's file systems instead, also block by block.
+Spark's text reader does most of it. But it passes over files and folders whose names start with `.` or `_`, and
+cannot open a file with a colon in its name. Tasks read those overlooked files, and the compressed ones, through Arrow's
+file systems instead.
+
+A scan has one row per line: the file's `url` and `file_size`, the `block` of it that one task has read, a `position`
+that rises by one from line to line of a block, the `value`, and `is_damaged` on a blank last line of a file that could
+not be unpacked. Only Spark's reader gives the size, which tells whether it has dropped a byte-order mark.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
+import math
 from collections.abc import Iterator, Mapping
-from fnmatch import fnmatchcase
-from itertools import islice
+from functools import partial
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from paysieve.sources.folders import hadoop_path, literal_path
+from paysieve.operators.measured import materialize_as_table
+from paysieve.sources.dialect import Dialect
+from paysieve.sources.folders import UnknownStore, arrow_path, hadoop_path, literal_path
+from paysieve.sources.listing import LISTING_SCHEMA, list_files
 from paysieve.sources.tables import small_table
-
-CSV_FILES = "*.csv"
+from paysieve.sources.unpacking import PACKINGS, DamagedFile, unpacked
 
 BLOCK_BYTES = 64 << 20
-_LINES_PER_BATCH = 10_000
+
+_BATCH_BYTES = 1 << 20
+_LINE_SCHEMA = "file_path string, block bigint, position bigint, value binary, is_damaged boolean"
+_PACKED_NAME = rf"\.(?:{'|'.join(suffix[1:] for suffix in PACKINGS)})\z"
 # Spark does look into folders whose names start like Parquet's summary files.
 _LISTED_ANYWAY = ("_metadata", "_common_metadata")
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = CSV_FILES) -> DataFrame:
-    """One row (url, file_size, block, value) per line of the files that Spark can read, as a batch or as a stream."""
-    text = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(literal_path(folder), lineSep="\n")
-    url = F.col("_metadata.file_path")
-    return text.where(~url.rlike(":[^/]*$")).select(
-        url.alias("url"), "_metadata.file_size", F.col("_metadata.file_block_start").alias("block"), "value"
-    )
+def scan_folder(spark: SparkSession, folder: str, dialect: Dialect) -> DataFrame:
+    """The scan of all of the dialect's files at any depth of `folder`."""
 
+    def needs_arrow(path: str) -> bool:
+        return dialect.is_packed(path) or (dialect.is_plain(path) and _is_overlooked(path))
 
-def find_overlooked(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> dict[str, int]:
-    """The sizes, by relative path, of the matching files that `scan_text` leaves out.
+    scan, others = _read_with_spark(spark, [folder], dialect), list_files(spark, folder, needs_arrow)
+    return scan.union(_read_with_arrow(others.rows, folder, dialect)) if others.n_rows else scan
 
-    If the folder lies in a store that Arrow cannot open and has such files, `OSError` names them.
-    """
-    try:
-        store, root = arrow_path(spark, folder)
-    except (OSError, pa.ArrowException) as error:
-        if lost := [path for path in _list_with_hadoop(spark, folder) if _is_overlooked(path, pattern)]:
-            raise OSError(f"These files in {folder} cannot be read under their names: {lost}") from error
-        return {}
-    found = [store.get_file_info(root)]
-    if found[0].type == fs.FileType.Directory:
-        found = store.get_file_info(fs.FileSelector(root, recursive=True))
-    sizes = {file.path[len(root) + 1 :] or file.base_name: file.size for file in found if file.is_file}
-    return {path: size for path, size in sizes.items() if _is_overlooked(path, pattern)}
-
-
-def add_overlooked(scan: DataFrame, folder: str, sizes: Mapping[str, int]) -> DataFrame:
-    """The rows of `scan_text` together with those of the files that `find_overlooked` returned."""
-    spark, block_bytes = scan.sparkSession, BLOCK_BYTES
-    blocks = [(path, size, start) for path, size in sorted(sizes.items()) for start in range(0, size, block_bytes)]
-    if not blocks:
-        return scan
-    store, root = arrow_path(spark, folder)
-    is_one_file = store.get_file_info(root).is_file
-
-    def lines_starting_in(path: str, start: int) -> Iterator[bytes]:
-        with io.BufferedReader(store.open_input_file(root if is_one_file else f"{root}/{path}"), 1 << 20) as file:
-            position = file.seek(start - 1) + len(file.readline()) if start else 0
-            while position < start + block_bytes and (line := file.readline()):
-                position += len(line)
-                yield line.removesuffix(b"\n")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in enumerate(batch.to_pylist()):
-                lines = lines_starting_in(block["path"], block["block"])
-                while some := list(islice(lines, _LINES_PER_BATCH)):
-                    yield batch.take([row] * len(some)).append_column("value", pa.array(some, pa.binary()))
-
-    schema = "path string, file_size bigint, block bigint"
-    tasks = small_table(spark, blocks, schema).repartition(len(blocks), "path", "block")
-    lines = tasks.sortWithinPartitions("path", "block").mapInArrow(read, f"{schema}, value binary")
-    return scan.union(lines.select(F.url_encode("path"), "file_size", "block", F.col("value").cast("string")))
+
+def scan_files(spark: SparkSession, folder: str, sizes: Mapping[str, int], dialect: Dialect) -> DataFrame:
+    """The scan of just the files with these paths below `folder` and these sizes. No folder is listed."""
+    others = {path for path in sizes if dialect.is_packed(path) or _is_overlooked(path) or ":" in path}
+    scan = _read_with_spark(spark, [f"{folder}/{path}" for path in sizes if path not in others], dialect)
+    listing = small_table(spark, [(path, sizes[path]) for path in others], LISTING_SCHEMA)
+    return scan.union(_read_with_arrow(listing, folder, dialect)) if others else scan
 
 
 def relative_path(url: Column, spark: SparkSession, folder: str) -> Column:
     """A scanned file's path below `folder`, or its bare name if `folder` is the file itself."""
     _, root = hadoop_path(spark, folder)
     below = F.regexp_replace(url, rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{root.depth()}}}/", "")
-    # An overlooked file has its relative path as its url, encoded down to the slashes.
+    # A file that Arrow has read has its relative path as its url, encoded down to the slashes.
     return F.url_decode(F.when(url.contains("/"), F.replace(below, F.lit("+"), F.lit("%2B"))).otherwise(url))
 
 
-def arrow_path(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system that holds `path`, which tasks can use too, and the path in it."""
-    uri = hadoop_path(spark, path)[1].toUri()
-    if uri.getScheme() == "file":
-        return fs.LocalFileSystem(), uri.getPath()
-    return fs.FileSystem.from_uri(uri.toASCIIString().replace("s3a://", "s3://", 1))
-
-
-def _is_overlooked(path: str, pattern: str) -> bool:
+def _is_overlooked(path: str) -> bool:
     *folders, file = path.split("/")
     names = [file, *[folder for folder in folders if not folder.startswith(_LISTED_ANYWAY)]]
-    is_hidden = any(name.startswith(".") or (name.startswith("_") and "=" not in name) for name in names)
-    return fnmatchcase(file, pattern) and (is_hidden or ":" in file)
+    return ":" in file or any(name.startswith(".") or (name.startswith("_") and "=" not in name) for name in names)
+
+
+def _read_with_spark(spark: SparkSession, paths: list[str], dialect: Dialect) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=dialect.pattern)
+    url, left_to_arrow = F.col("_metadata.file_path"), ":[^/]*$" + (f"|{_PACKED_NAME}" if dialect.unpack else "")
+    return reader.text([literal_path(path) for path in paths], lineSep="\n").where(~url.rlike(left_to_arrow)).select(
+        url.alias("url"),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        "value",
+        F.lit(False).alias("is_damaged"),
+    )
 
 
-def _list_with_hadoop(spark: SparkSession, folder: str) -> Iterator[str]:
-    files, root = hadoop_path(spark, folder)
-    found, prefix = files.listFiles(root, True), f"{root.toString()}/"
-    while found.hasNext():
-        yield found.next().getPath().toString().removeprefix(prefix)
+def _read_with_arrow(files: DataFrame, folder: str, dialect: Dialect) -> DataFrame:
+    """Plain files are read block by block. A compressed one is streamed by one task, once, into a stored table."""
+    spark = files.sparkSession
+    try:
+        store, root = arrow_path(spark, folder)
+    except UnknownStore as error:
+        some = [path for path, _ in files.take(20)]
+        raise OSError(f"Files such as {some} in {folder} cannot be read in this store.") from error
+    if store.get_file_info(root).is_file:
+        root = root.rpartition("/")[0]
+
+    is_packed = F.lit(dialect.unpack) & F.col("file_path").rlike(_PACKED_NAME)
+    last_start = F.when(is_packed | (F.col("file_size") == 0), 0).otherwise(F.col("file_size") - 1)
+    blocks = files.select("file_path", F.explode(F.sequence(F.lit(0), last_start, F.lit(BLOCK_BYTES))).alias("block"))
+    n_bytes, any_packed = files.agg(F.sum("file_size"), F.bool_or(is_packed)).first()
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / BLOCK_BYTES))
+    read = partial(_read_blocks, store=store, root=root, dialect=dialect)
+    lines = blocks.repartition(n_tasks, "file_path", "block").mapInArrow(read, _LINE_SCHEMA)
+    if any_packed:
+        lines = materialize_as_table(lines).rows
+    size, value = F.lit(None).cast("bigint"), F.col("value").cast("string")
+    return lines.select(F.url_encode("file_path"), size, "block", "position", value, "is_damaged")
+
+
+def _read_blocks(
+    blocks: Iterator[pa.RecordBatch], store: fs.FileSystem, root: str, dialect: Dialect
+) -> Iterator[pa.RecordBatch]:
+    for batch in blocks:
+        for row, block in enumerate(batch.to_pylist()):
+            position = 0
+            for lines, is_damaged in _lines_of_block(store, root, block["file_path"], block["block"], dialect):
+                if block["block"] == position == 0 and not dialect.keeps_marks:
+                    lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
+                yield (
+                    batch.take(np.full(len(lines), row))
+                    .append_column("position", pa.array(position + np.arange(len(lines))))
+                    .append_column("value", pa.array(lines, pa.binary()))
+                    .append_column("is_damaged", pa.repeat(is_damaged, len(lines)))
+                )
+                position += len(lines)
+
+
+def _lines_of_block(
+    store: fs.FileSystem, root: str, path: str, start: int, dialect: Dialect
+) -> Iterator[tuple[list[bytes], bool]]:
+    """The lines that start in a block, some at a time, and whether they stand for the damage that ended the file."""
+    with store.open_input_file(f"{root}/{path}") as stored:
+        if dialect.is_packed(path):
+            try:
+                with unpacked(stored, path) as content:
+                    yield from ((lines, False) for lines in _lines_starting_within(content, math.inf))
+            except DamagedFile:
+                yield [b""], True
+        else:
+            content = io.BufferedReader(stored, _BATCH_BYTES)
+            first = content.seek(start - 1) + len(content.readline()) if start else 0
+            yield from ((lines, False) for lines in _lines_starting_within(content, start + BLOCK_BYTES - first))
+
+
+def _lines_starting_within(content: BinaryIO, n_bytes: float) -> Iterator[list[bytes]]:
+    while n_bytes > 0 and (text := content.read(min(_BATCH_BYTES, n_bytes))):
+        if not text.endswith(b"\n"):
+            text += content.readline()
+        n_bytes -= len(text)
+        yield text.removesuffix(b"\n").split(b"\n")

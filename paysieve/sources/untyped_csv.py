@@ -33,8 +33,10 @@ def read_inferred(delivery: Delivery) -> DataFrame:
     """All files as one table of row_id, file_path and their columns, with types inferred from every value.
 
     The files must share one header. Short lines are padded; the job fails on a badly quoted or overlong line.
-    A `row_id` or `file_path` of their own takes the place of the added one, and a nameless column is numbered.
+    A `row_id` or `file_path` of their own takes the place of the added one, and a nameless column is numbered. Files
+    and records with a fault are left out, and have no say in the header or the types.
     """
+    delivery = delivery.only(F.isnull("file_fault"))
     headers = [row["names"] for row in delivery.files.rows.dropna(subset="header_no")[["names"]].distinct().take(2)]
     if len(headers) != 1 or headers[0] is None:
         raise ValueError(f"The files must share one readable header, but have {headers}.")
@@ -44,7 +46,8 @@ def read_inferred(delivery: Delivery) -> DataFrame:
     fields = field_texts(F.col("line_text"))
     complaint = F.format_string("Line %d of %s is badly quoted or has too many fields.", "line_no", "file_path")
     checked = F.when(F.array_size("fields") <= len(names), F.col("fields")).otherwise(F.raise_error(complaint))
-    lines = delivery.numbered_data_lines().withColumn("fields", fields).withColumn("fields", checked)
+    lines = delivery.numbered_data_lines().where(F.isnull("fault"))
+    lines = lines.withColumn("fields", fields).withColumn("fields", checked)
     columns = [
         unless_missing(F.get("fields", place)).cast(types.get(place + 1, "double")).alias(name)
         for place, name in enumerate(names)
@@ -53,7 +56,7 @@ def read_inferred(delivery: Delivery) -> DataFrame:
 
 
 def _tally(delivery: Delivery, *by: str) -> DataFrame:
-    lines = delivery.data_lines(file_id=F.col("file_id"), width=F.array_size("names"))
+    lines = delivery.data_lines(file_id=F.col("file_id"), width=F.array_size("names")).where(F.isnull("fault"))
     lines = lines.withColumn("fields", field_texts(F.col("line_text")))
     lacking = F.col("width") - F.array_size("fields")
     padded = F.when(lacking >= 0, F.concat("fields", F.array_repeat(F.lit(""), lacking)))

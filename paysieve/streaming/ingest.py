@@ -1,55 +1,100 @@
-"""Staging CSV files as they arrive in a folder."""
+"""Staging CSV files as they arrive in a folder.
 
-from __future__ import annotations
+Spark's file source lists the whole tree on the driver for every batch, remembers every path there, and overlooks
+some names. So here the stream only keeps time. On each trigger the executors list the tree and join it with a stored
+manifest, and the driver learns of nothing but the new files.
+"""
 
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysieve.sources.delivery import SCAN_SETTINGS, Delivery
-from paysieve.sources.folders import Folder
+from paysieve.functions.columns import whole_quotient
+from paysieve.operators.measured import Measured, materialize
+from paysieve.operators.running import running_total
+from paysieve.sources.delivery import open_files
+from paysieve.sources.dialect import PLAIN, Dialect
+from paysieve.sources.folders import Folder, ScratchFolder, Versions, scratch_scope
+from paysieve.sources.listing import LISTING_SCHEMA, list_files
+from paysieve.sources.manifest import Manifest
 from paysieve.sources.payment_csv import check_lines, valid_rows
 from paysieve.sources.staging import store_checked_lines
 from paysieve.sources.tables import BATCH_BYTES, small_table
-from paysieve.sources.text_files import add_overlooked, find_overlooked, scan_text
-from paysieve.streaming.job import StreamJob
 
-_COUNTER = "last_row_id bigint, overlooked_files array<string>"
+# A backlog is worked off in batches of at most this many files, whose paths the driver holds.
+BATCH_FILES = 10_000
+
+_COUNTER = "last_row_id bigint"
 
 
-class CsvIngest(StreamJob):
+class CsvIngest:
     """Stages each CSV file at any depth of `source` once. Files must appear whole, for example by a rename.
 
-    Each batch publishes its typed `lines`, its `rejected` lines and a `ledger` with one row per file that has data.
-    Row ids continue from batch to batch. Files whose names Spark's stream overlooks are taken along by the next
-    batch, or when the job is next started.
+    Each batch publishes, as one version, its typed `lines`, its `rejected` lines, a `ledger` with one row per file that
+    has data, and its part of the manifest. So a file counts as taken exactly if its rows are visible, wherever a stop
+    comes. Row ids continue from batch to batch, and a trigger that finds no new file publishes nothing.
     """
 
-    settings = SCAN_SETTINGS
-
-    def __init__(self, source: str, folder: Folder):
-        self._source, self._wake_ups = source, folder / "wake-ups"
-        if not self._wake_ups.glob("_READY"):
-            self._wake_ups.touch("_READY")
-        arrivals = scan_text(folder.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), source)
-        super().__init__(arrivals.union(scan_text(folder.spark.readStream, self._wake_ups.path, "*")), folder)
+    def __init__(self, source: str, folder: Folder, dialect: Dialect = PLAIN):
+        self._spark, self._source, self._dialect = folder.spark, source, dialect
+        self.versions = Versions(folder / "batches")
 
     def start(self, **trigger) -> StreamingQuery:
-        _, staged_before = self._counter()
-        if find_overlooked(self._wake_ups.spark, self._source).keys() - staged_before:
-            # An empty file that the stream does see makes sure that there is a batch.
-            self._wake_ups.touch(uuid.uuid4().hex)
-        return super().start(**trigger)
-
-    def write(self, batch: DataFrame, version: Folder) -> None:
-        last_row_id, staged_before = self._counter()
-        found = find_overlooked(version.spark, self._source)
-        overlooked = {path: size for path, size in found.items() if path not in staged_before}
-        delivery = Delivery.from_scan(add_overlooked(batch, self._source, overlooked), self._source)
-        lines = store_checked_lines(check_lines(delivery).withColumn("row_id", F.col("row_id") + last_row_id), version)
+        """Start or resume the job with a trigger such as `processingTime="1 minute"`."""
+        manifest = Manifest.of(self.versions)
+
+        def stage_arrivals(*_) -> None:
+            nonlocal manifest
+            with scratch_scope():
+                backlog = self._backlog(manifest)
+                for batch in range(backlog.totals["n_batches"] or 0):
+                    with scratch_scope(), self.versions.publish(manifest.n_batches + 1) as version:
+                        files = backlog.rows.where(F.col("batch") == batch).select("file_path", "file_size")
+                        self._stage(files, _last_row_id(manifest), version)
+                        extended = manifest.with_batch(files, version)
+                    manifest = extended
+
+        # All progress is in the versions, so the clock starts afresh every time.
+        clock = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        writer = clock.writeStream.foreachBatch(stage_arrivals).trigger(**trigger)
+        return writer.start(checkpointLocation=ScratchFolder.create(self._spark).path)
+
+    def catch_up(self) -> DataFrame:
+        """Stage everything that has arrived, stop, and return the ledger."""
+        self.start(availableNow=True).awaitTermination()
+        # If nothing has ever arrived, an empty version 0 gives the tables their columns.
+        no_files = small_table(self._spark, [], LISTING_SCHEMA)
+        self.versions.publish_once(lambda version: self._stage(no_files, 0, version))
+        return self.result()
 
+    def result(self) -> DataFrame:
+        """The ledger of all files staged so far. It may be read while the job runs."""
+        return self.appended("ledger")
+
+    def payments(self) -> DataFrame:
+        """All payments staged so far."""
+        return valid_rows(self.appended("lines"))
+
+    def appended(self, name: str) -> DataFrame:
+        """The table `name` of all batches together."""
+        return self.versions.appended(name)
+
+    def _backlog(self, manifest: Manifest) -> Measured:
+        """The new files, each with the number of its `batch`. A file weighs its bytes, but never less than a share."""
+        dialect = self._dialect
+        listed = list_files(self._spark, self._source, lambda path: dialect.is_plain(path) or dialect.is_packed(path))
+        new = materialize(manifest.newcomers(listed.rows))
+        weight = F.least(F.greatest("file_size", F.lit(-(-BATCH_BYTES // BATCH_FILES))), F.lit(BATCH_BYTES))
+        weighed = running_total(new.rows, "so_far", weight, by=[], order=["file_path"], n_rows=new.n_rows)
+        batched = weighed.withColumn("batch", whole_quotient(F.col("so_far") - weight, F.lit(BATCH_BYTES)))
+        return materialize(batched, n_batches=F.max("batch") + 1)
+
+    def _stage(self, files: DataFrame, last_row_id: int, version: Folder) -> None:
+        with open_files(self._spark, self._source, dict(files.collect()), self._dialect) as delivery:
+            checked = check_lines(delivery).withColumn("row_id", F.col("row_id") + last_row_id)
+            lines = store_checked_lines(checked, delivery, version)
         staged = F.isnull("reason")
         ledger = lines.groupBy("file_path").agg(
             F.count_if(staged).alias("n_staged"),
@@ -57,18 +102,9 @@ class CsvIngest(StreamJob):
             F.count_if(staged & (F.col("fraud") == 1)).alias("n_fraud"),
             F.count_if(staged & F.isnull("fraud")).alias("n_unlabelled"),
         )
-        counter = last_row_id + (delivery.files.totals["n_lines"] or 0), [*staged_before, *overlooked]
-        version.write_all(ledger=ledger, counter=small_table(version.spark, [counter], _COUNTER))
-
-    def result(self) -> DataFrame:
-        return self.appended("ledger")
+        last_row_id += delivery.files.totals["n_lines"] or 0
+        version.write_all(ledger=ledger, counter=small_table(self._spark, [(last_row_id,)], _COUNTER))
 
-    def payments(self) -> DataFrame:
-        """All payments staged so far."""
-        return valid_rows(self.appended("lines"))
 
-    def _counter(self) -> tuple[int, set[str]]:
-        """The last row id given out, and the overlooked files staged so far."""
-        previous = self.versions.latest()
-        last_row_id, paths = previous.read("counter", _COUNTER).first() if previous else (0, [])
-        return last_row_id, set(paths)
+def _last_row_id(manifest: Manifest) -> int:
+    return manifest.parts[manifest.n_batches].read("counter", _COUNTER).first()[0] if manifest.parts else 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.columns import nan_as_null
 from paysieve.session import default_settings, is_local
-from paysieve.sources.folders import Folder, Versions, read_together
+from paysieve.sources.folders import Folder, Versions
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,7 +48,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    settings: Mapping[str, str] = _STATE_SETTINGS
 
     def __init__(self, stream: DataFrame, folder: Folder):
         self._stream = stream
@@ -68,7 +67,7 @@ class StreamJob(ABC):
         spark, progress = self._stream.sparkSession, self._folder / "progress"
         if self.versions.next_number() > 1 and not progress.glob("offsets"):
             raise RuntimeError(f"{progress.path} is lost, so the published batches cannot be continued.")
-        settings = dict(self.settings)
+        settings = dict(_STATE_SETTINGS)
         if is_local(spark):
             # The state keeps its first number of partitions for good. Only without a cluster is that safe to guess.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -86,7 +85,7 @@ class StreamJob(ABC):
 
     def appended(self, name: str) -> DataFrame:
         """The table `name` of all batches together."""
-        return read_together(list(self.versions.published().values()) or [self.versions.current()], name)
+        return self.versions.appended(name)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1

@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -67,3 +68,13 @@ def either_scale(request):
     """Run the test twice: as it is, and `at_scale`."""
     if request.param == "large":
         request.getfixturevalue("at_scale")
+
+
+@pytest.fixture
+def without_arrow_store(monkeypatch):
+    """Make local folders behave like a store for which Arrow has no file system."""
+
+    def unknown_store():
+        raise OSError("Arrow has no such file system.")
+
+    monkeypatch.setattr("paysieve.sources.folders.fs", SimpleNamespace(LocalFileSystem=unknown_store))

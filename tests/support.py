@@ -4,6 +4,7 @@ import contextlib
 import io
 import math
 import re
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -76,6 +77,18 @@ def roc_auc(labels, scores) -> float:
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs `work` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def scans_by(spark: SparkSession, job: Callable[[], object]) -> list[str]:
     """The location of every file scan in the plans that `job` runs."""
     store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()

@@ -3,20 +3,24 @@
 import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paysieve.functions.csv_text import field_texts
+from paysieve.plans.any_csv import load_declared
 from paysieve.queries.loading import load_multiline_csv, load_untyped_csv
 from paysieve.session import default_settings
-from paysieve.sources import text_files
+from paysieve.sources import many_tables, text_files
 from paysieve.sources.delivery import Delivery, open_delivery
+from paysieve.sources.dialect import Dialect
 from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.payment_csv import check_lines, rejected_lines, valid_rows
 from paysieve.sources.staging import stage_payments, stage_untyped
 from paysieve.sources.tables import read_table, small_table
 from tests.odd_tables import AWKWARD_NAMES, HEADER, ODD_FILES, ODD_LINES, write_files
-from tests.support import Stop, assert_same_rows, records, stop
+from tests.support import Stop, assert_same_rows, count_jobs, records, stop
 
 
 def split_by_hand(line: str) -> list[str] | None:
@@ -69,7 +73,7 @@ def test_files_read_in_many_blocks_keep_their_line_numbers(spark, tmp_path, eith
     folder = write_files(tmp_path / "in [box]", files, ending)
     tiny_blocks = default_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"})
     with tiny_blocks, open_delivery(spark, folder) as delivery:
-        expected = [(name, line_no, text) for name, lines in files.items() for line_no, text in enumerate(lines, 1)]
+        expected = [(name, no, text, None) for name, lines in files.items() for no, text in enumerate(lines, 1)]
         assert_same_rows(delivery.lines, expected)
         headers = delivery.files.rows.select("header_no", "header_text", "n_data_lines")
         assert records(headers) == [(1, "only", 0), (701, "line 0", 499)]
@@ -109,11 +113,7 @@ def test_files_of_any_name_are_staged_with_their_true_line_numbers(spark, tmp_pa
     assert records(stage_payments(spark, f"{source}/_c.csv")[["file_path"]]) == [("_c.csv",)] * 5
 
 
-def test_files_that_cannot_be_read_are_reported_by_name(spark, tmp_path, monkeypatch):
-    def unknown_store(*_):
-        raise OSError("Arrow has no such file system.")
-
-    monkeypatch.setattr(text_files, "arrow_path", unknown_store)
+def test_files_that_cannot_be_read_are_reported_by_name(spark, tmp_path, without_arrow_store):
     assert stage_payments(spark, write_files(tmp_path, {"a.csv": [HEADER, ODD_LINES[0]]})).count() == 1
     with pytest.raises(OSError, match="_late/b.csv"):
         stage_payments(spark, write_files(tmp_path, {"_late/b.csv": [HEADER]}))
@@ -159,7 +159,7 @@ def test_untyped_files_must_agree_with_one_header(spark, tmp_path):
     with pytest.raises(ValueError, match="share one readable header"):
         stage_untyped(spark, source)
     with pytest.raises(Exception, match="Line 2 of 1.csv"):
-        stage_untyped(spark, source, pattern="1.*")
+        stage_untyped(spark, source, dialect=Dialect("1.*"))
 
 
 def test_each_header_gets_a_cleaned_table_with_types_from_all_its_files(spark, tmp_path):
@@ -215,5 +215,76 @@ def test_records_that_span_lines_blocks_and_chunks_come_back_whole(spark, tmp_pa
     assert_same_rows(loaded, [*rows, (-1, "it's", None), (-2, None, None)])
     version = Versions.at(spark, output).current()
     assert records(version.read("rejected_files")["file_path", "reason"]) == [("cut.csv", "unclosed_quote")]
-    reasons = {2: "unclosed_quote", 3: "unclosed_quote", 6: "bad_value", 7: "quoting"}
+    reasons = {2: "unclosed_quote", 3: "unclosed_quote", 4: "unclosed_quote", 6: "bad_value", 7: "quoting"}
     assert dict(records(version.read("rejected")["line_no", "reason"])) == reasons
+
+
+def test_no_row_of_a_cut_off_file_is_longer_than_one_of_its_lines(spark, tmp_path, either_scale):
+    cut = ["id,memo", "1,'two", "lines'", "2,'stray", *[f"{i},plain" for i in range(3, 400)]]
+    source = write_files(tmp_path / "in", {"cut.csv": cut, "sound.csv": cut[:3], "no header.csv": ["'id", "1"]})
+    with open_delivery(spark, source, Dialect(multiline=True)) as delivery:
+        as_read = delivery.lines.where("file_path = 'cut.csv'")["line_no", "line_text"]
+        assert records(as_read) == list(enumerate(cut, 1))
+        loaded = load_declared(delivery, StructType.fromDDL("id bigint, memo string"), str(tmp_path / "out"))
+    assert records(loaded) == [(1, "two\nlines")]
+
+    version = Versions.at(spark, str(tmp_path / "out")).current()
+    assert records(version.read("broken_records")) == [
+        ("cut.csv", 4, len(cut), len("\n".join(cut[3:])), "unclosed_quote"),
+        ("no header.csv", 1, 2, 5, "unclosed_quote"),
+    ]
+    rejected = version.read("rejected").where("file_path = 'cut.csv'")["line_no", "reason", "line_text"]
+    assert records(rejected) == [(no, "unclosed_quote", text) for no, text in enumerate(cut[1:], 2)]
+
+
+def test_the_lines_between_two_stray_quotes_can_be_set_aside_by_their_size(spark, tmp_path, either_scale):
+    at_limit = ["1,'" + "x" * 94, "y'"]
+    swallowed = ["2,'stray", *[f"{i},plain" for i in range(3, 90)], "90,stray'"]
+    source = write_files(tmp_path / "in", {"a.csv": ["id,memo", *at_limit, *swallowed, "91,last"]})
+    staged = stage_untyped(spark, source, str(tmp_path / "out"), Dialect(multiline=True, max_record_bytes=100))
+    assert records(staged["id", "memo"]) == [(1, "x" * 94 + "\ny"), (91, "last")]
+    broken = Versions.at(spark, str(tmp_path / "out")).current().read("broken_records")
+    assert records(broken) == [("a.csv", 4, 92, len("\n".join(swallowed)), "record_too_long")]
+
+
+def files_with_headers(n_headers: int) -> dict[str, list[str]]:
+    """Each header has its own names, width and order of types, and one gap in every column."""
+    kinds = [("7", "9"), ("0.5", "1"), ("True", "true"), ("b", "a")]
+    files = {}
+    for number in range(n_headers):
+        columns = [(f"c{number}_{place}", *kinds[(number + place) % 4], "NA") for place in range(1 + number % 5)]
+        files[f"{number}.csv"] = list(map(",".join, zip(*columns)))
+    return files
+
+
+def assert_has_cleaned_tables(output, n_headers: int) -> None:
+    cleaned = [("int64", [7, 8, 9]), ("double", [0.5, 0.75, 1]), ("bool", [True] * 3), ("string", ["a", "a", "b"])]
+    tables = [pq.read_table(path) for path in output.glob("v*/tables/*")]
+    found = [[(c.name, str(c.type), sorted(table[c.name].to_pylist())) for c in table.schema] for table in tables]
+    expected = [[(f"c{n}_{i}", *cleaned[(n + i) % 4]) for i in range(1 + n % 5)] for n in range(n_headers)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_many_headers_take_no_more_jobs_than_a_few(spark, tmp_path):
+    n_jobs = {}
+    for n_headers in (5, 205):
+        source, output = write_files(tmp_path / f"in{n_headers}", files_with_headers(n_headers)), tmp_path / "out"
+        n_jobs[n_headers] = count_jobs(spark, lambda: load_untyped_csv(spark, source, str(output / str(n_headers))))
+        assert_has_cleaned_tables(output / str(n_headers), n_headers)
+    assert n_jobs[205] <= n_jobs[5] + 3
+
+
+def test_a_store_that_only_spark_can_write_gets_the_same_tables(spark, tmp_path, without_arrow_store):
+    load_untyped_csv(spark, write_files(tmp_path / "in", files_with_headers(5)), str(tmp_path / "out"))
+    assert_has_cleaned_tables(tmp_path / "out", 5)
+
+
+def test_a_header_with_most_of_the_lines_is_written_by_many_tasks(spark, tmp_path, at_scale, monkeypatch):
+    monkeypatch.setattr(many_tables, "FILE_BYTES", 2_000)
+    numbers = [2**63 - 1 - i for i in range(300)]
+    source = write_files(tmp_path / "in", {"large.csv": ["n", *map(str, numbers)], "small.csv": ["m", "1"]})
+    load_untyped_csv(spark, source, str(tmp_path / "out"))
+    small, large = sorted((tmp_path / "out").glob("v*/tables/*"), key=lambda table: len(list(table.iterdir())))
+    assert pq.read_table(small).to_pydict() == {"m": [1]}
+    assert sorted(pq.read_table(large)["n"].to_pylist(), reverse=True) == numbers
+    assert max(pq.read_metadata(file).num_rows for file in large.iterdir()) < 60
