@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paysieve.models.classifier import FraudModel
 from paysieve.models.metrics import best_threshold, evaluate
+from paysieve.models.newton import Design, fit_logistic
 from paysieve.models.surroundings import GRAPH_FEATURES, Surroundings
 from paysieve.operators.preprocessor import Preprocessor
 from paysieve.plans.experiments import HoldOut, train_tabular
@@ -161,6 +162,23 @@ def test_perfectly_separable_classes_can_be_learnt(spark):
         train_tabular(table.where("fraud = 0"))
 
 
+@pytest.mark.parametrize("n_levels", [5, 1_500])
+def test_small_and_large_models_reach_the_optimum(spark, n_levels):
+    rng, n, penalty = np.random.default_rng(4), 3_000, 1e-3
+    x, first, second = rng.normal(size=n), rng.integers(3, size=n), rng.integers(3, n_levels, size=n)
+    labels, weights = rng.logistic(size=n) < x + first - 2 * (second % 2), rng.dirichlet(np.ones(n))
+    rows = list(zip(*[column.tolist() for column in (labels, weights, x, first, second)]))
+    table = small_table(spark, rows, "label boolean, weight double, x double, first int, second int")
+    design = Design(F.col("label"), F.col("weight"), [F.col("x")], [F.col("first"), F.col("second")], n_levels)
+    # From so far away a full step overshoots, and has to be halved.
+    found = fit_logistic(table.repartition(3), design, penalty, intercept=5.0)
+
+    # The loss is strictly convex, so the optimum is the one place where its gradient vanishes.
+    inputs = np.column_stack([np.ones(n), x, np.eye(n_levels)[first] + np.eye(n_levels)[second]])
+    gradient = inputs.T @ (weights * (1 / (1 + np.exp(-inputs @ found)) - labels)) + penalty * np.append(0, found[1:])
+    assert np.abs(gradient).max() < 1e-3 * penalty
+
+
 def held_out_scores(spark, rows: list[tuple[str, float, int]]):
     """Train on the first half of some (category, amount, fraud), and return the second half with its scores."""
     table = small_table(spark, [(i, *row) for i, row in enumerate(rows)], TABULAR_SCHEMA)
