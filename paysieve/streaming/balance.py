@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +13,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paysieve.operators.imbalance import label_counts, legit_per_fraud
 from paysieve.sources.folders import Folder
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import StreamJob, state_partitions
 
 _COUNTS = ("n_legit", "n_fraud", "n_unlabelled")
-# Payments whose ids differ only in this many low bits share one entry of the state, and so one call into Python.
-_BLOCK_BITS = 10
+# The payments of one block share an entry of the state, and so one call into Python.
+_BLOCKS_PER_PARTITION = 32
+# Ids that differ only in this many low bits stay together, so that a run of new ids rewrites few blocks.
+_RUN_BITS = 10
+# A message is a row of whole numbers. Its label is one of these if it is not 0 or 1.
+_UNLABELLED, _COUNTS_NOWHERE = 2, 3
+_MESSAGE = ("row_id", "sent", "message_id", "step", "label")
 
 
 class ClassBalance(StreamJob):
@@ -26,10 +30,16 @@ class ClassBalance(StreamJob):
 
     The stream's state remembers where each payment is counted and emits only how the counts move. A batch thus
     reads nothing but its messages, their entries in the state and the last report.
+
+    Payments are hashed into `n_blocks` entries of 40 bytes a payment, however their ids are spread. The default grows
+    with the number of state partitions, and like that it is fixed for good when the job first starts.
     """
 
-    def __init__(self, feed: DataFrame, folder: Folder):
-        super().__init__(_count_changes(feed), folder)
+    def __init__(self, feed: DataFrame, folder: Folder, n_blocks: int | None = None):
+        if not folder.glob("blocks=*"):
+            folder.touch(f"blocks={n_blocks or _BLOCKS_PER_PARTITION * state_partitions(folder.spark)}")
+        (marker,) = folder.glob("blocks=*")
+        super().__init__(_count_changes(feed, int(marker.rpartition("=")[2])), folder)
 
     def write(self, batch: DataFrame, version: Folder) -> None:
         counts = batch.dropna(subset="step").groupBy("step").agg(*label_counts(F.col("fraud"), F.col("change")))
@@ -42,41 +52,49 @@ class ClassBalance(StreamJob):
         return self.versions.current().read("report")
 
 
-def _count_changes(feed: DataFrame) -> DataFrame:
+def _count_changes(feed: DataFrame, n_blocks: int) -> DataFrame:
     """A stream of (step, fraud, change). A redelivered or overtaken message is not the latest and changes nothing."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep each payment's latest message where it is read, so that a flood of them swamps no task."""
-        for batch in batches:
-            newest_first = batch.sort_by([("sent", "descending"), ("message_id", "descending")])
-            yield newest_first.take(np.unique(newest_first["row_id"].to_numpy(), return_index=True)[1])
-
-    def recount(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = {row_id: message for row_id, *message in zip(*state.get)} if state.exists else {}
-        changes: Counter[str] = Counter()
-        for messages in arrivals:
-            columns = [messages[name].tolist() for name in ("row_id", "sent", "message_id", "cell")]
-            for row_id, *message in zip(*columns):
-                if row_id in latest:
-                    changes[latest[row_id][-1]] -= 1
-                latest[row_id] = max(message, latest.get(row_id, message))
-                changes[latest[row_id][-1]] += 1
-        state.update((list(latest), *map(list, zip(*latest.values()))))
-        yield pd.DataFrame({"cell": list(changes), "change": list(changes.values())})
-
-    # As text, a step and a label pass through pandas exactly even where they are null.
+    fraud, label = F.col("fraud"), F.col("label")
     messages = feed.select(
-        F.shiftright("row_id", _BLOCK_BITS).alias("block"),
+        F.pmod(F.xxhash64(F.shiftright("row_id", _RUN_BITS)), F.lit(n_blocks)).alias("block"),
         "row_id",
         F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)").alias("sent"),
         "message_id",
-        F.to_json(F.struct("step", "fraud")).alias("cell"),
-    )
-    changes = messages.mapInArrow(thin, messages.schema).groupBy("block").applyInPandasWithState(
-        recount,
-        outputStructType="cell string, change bigint",
-        stateStructType="row_ids array<bigint>, sent array<bigint>, message_ids array<bigint>, cells array<string>",
+        F.zeroifnull("step").alias("step"),
+        F.when(F.isnull("step") | ~fraud.isin(0, 1), _COUNTS_NOWHERE).otherwise(fraud).alias("label"),
+    ).fillna({"label": _UNLABELLED})
+    changes = messages.mapInArrow(_thin, messages.schema).groupBy("block").applyInPandasWithState(
+        _recount,
+        outputStructType="step bigint, label bigint, change bigint",
+        stateStructType="latest_messages binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return changes.withColumn("cell", F.from_json("cell", "step bigint, fraud bigint")).select("cell.*", "change")
+    counted = changes.where(label != _COUNTS_NOWHERE)
+    return counted.select("step", F.nullif(label, F.lit(_UNLABELLED)).alias("fraud"), "change")
+
+
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each payment's latest message where it is read, so that a flood of them swamps no task."""
+    for batch in batches:
+        yield batch.filter(_is_latest(np.column_stack([batch[name] for name in _MESSAGE])))
+
+
+def _recount(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a block's new messages into its latest ones. Those that are displaced count -1, and their successors +1."""
+    before = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_MESSAGE))
+    parts = [np.column_stack([part[name].to_numpy() for name in _MESSAGE]) for part in arrivals]
+    messages = np.concatenate([before, *parts], dtype="<i8")
+    is_latest = _is_latest(messages)
+    state.update((bytearray(messages[is_latest].tobytes()),))
+    change = is_latest.astype(np.int64) - (np.arange(len(messages)) < len(before))
+    yield pd.DataFrame(np.column_stack([messages[:, -2:], change])[change != 0], columns=["step", "label", "change"])
+
+
+def _is_latest(messages: np.ndarray) -> np.ndarray:
+    """Marks one message of each payment: the last by time and then by id."""
+    row_id, sent, message_id = messages.T[:3]
+    order = np.lexsort([message_id, sent, row_id])
+    is_latest = np.ones(len(messages), bool)
+    is_latest[order[:-1]] = row_id[order[:-1]] != row_id[order[1:]]
+    return is_latest

@@ -14,6 +14,7 @@ from paysieve.functions.columns import nan_as_null
 from paysieve.session import default_settings, is_local
 from paysieve.sources.folders import Folder, Versions
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +24,13 @@ _STATE_SETTINGS = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a new stream's state keeps for good. Only without a cluster is it safe to guess."""
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def distinct_messages(feed: DataFrame, *columns: str, key: str = "message_id") -> DataFrame:
     """The `key` and the given columns of each message, once, with NaN as null. Only the keys are remembered.
 
@@ -67,10 +75,7 @@ class StreamJob(ABC):
         spark, progress = self._stream.sparkSession, self._folder / "progress"
         if self.versions.next_number() > 1 and not progress.glob("offsets"):
             raise RuntimeError(f"{progress.path} is lost, so the published batches cannot be continued.")
-        settings = dict(_STATE_SETTINGS)
-        if is_local(spark):
-            # The state keeps its first number of partitions for good. Only without a cluster is that safe to guess.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings = {**_STATE_SETTINGS, _PARTITIONS: str(state_partitions(spark))}
         writer = self._stream.writeStream.outputMode(self.output_mode).foreachBatch(self._publish).trigger(**trigger)
         with default_settings(spark, settings):
             return writer.start(checkpointLocation=progress.path)

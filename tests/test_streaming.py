@@ -15,6 +15,7 @@ from paysieve.sources.delivery import Delivery
 from paysieve.sources.folders import Folder, Versions, read_together
 from paysieve.sources.payment_csv import check_lines, rejected_lines, valid_rows
 from paysieve.sources.tables import read_table, stream_feed, stream_verdicts
+from paysieve.streaming.balance import ClassBalance
 from paysieve.streaming.current import CurrentPayments
 from paysieve.streaming.ingest import CsvIngest
 from paysieve.streaming.labelling import LabelledPayments
@@ -165,3 +166,23 @@ def test_no_name_and_no_label_keeps_a_file_from_being_staged(spark, tmp_path):
     expected = [("_first.csv", 1, 0, 0, 1), ("huge.csv", 1, 0, 0, 1), *[(name, 5, 2, 1, 1) for name in AWKWARD_NAMES]]
     assert_same_rows(job.catch_up(), expected)
     assert_same_rows(job.catch_up(), expected)
+
+
+def test_the_class_balance_has_few_state_entries_however_its_ids_are_spread(spark, tmp_path):
+    def deliver_labels(name: str, first_id: int, labels: list[int | None]) -> None:
+        messages = [
+            {"message_id": first_id + i, "row_id": (i - 99) << 40, "sent_at": START, "step": 2**62 + 1, "fraud": label}
+            for i, label in enumerate(labels)
+        ]
+        write_table(tmp_path / "payment_feed.parquet" / name, messages)
+
+    (tmp_path / "payment_feed.parquet").mkdir()
+    folder = Folder(spark, str(tmp_path / "output"))
+    deliver_labels("first.parquet", 0, [None] * 3_000)
+    running = ClassBalance(stream_feed(spark, str(tmp_path)), folder, n_blocks=16).start(availableNow=True)
+    running.awaitTermination()
+    assert running.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] == 16
+
+    deliver_labels("second.parquet", 3_000, [0] * 90 + [1] * 10 + [7])
+    resumed = ClassBalance(stream_feed(spark, str(tmp_path)), folder, n_blocks=999)
+    assert records(resumed.catch_up()) == [(2**62 + 1, 90, 10, 2_899, 9)]
