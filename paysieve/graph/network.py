@@ -65,12 +65,14 @@ def of_neighbour(column: str) -> Column:
     return F.when(is_customer, F.col(f"{MERCHANT}_{column}")).otherwise(F.col(f"{CUSTOMER}_{column}"))
 
 
-def describe_nodes(rows: DataFrame, nodes: Measured, ends: Iterable[str], *columns: str) -> DataFrame:
+def describe_nodes(
+    rows: DataFrame, nodes: Measured, ends: Iterable[str], *columns: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """For each of the columns `ends`, which hold node numbers, add `<end>_<column>` from a table keyed by `node`."""
     joined = rows
     for end in ends:
         facts = nodes.renamed(**{end: "node"}, **{f"{end}_{name}": name for name in columns})
-        joined = lookup(joined, facts, [end], keys_from=rows)
+        joined = lookup(joined, facts, [end], keys_from=rows if keys_from is None else keys_from)
     return joined
 
 

@@ -13,7 +13,8 @@ is exact all the same:
 
 A few dozen hubs that each pay a different half of the merchants make nearly every merchant a delegate, and then the
 time is quadratic. Memory and storage are not: the pairs are scored in the cells of a grid, and each task passes on
-only the best k of each merchant.
+only the best k of each merchant. The pairs of all other customers pass through the shuffle that counts them, and
+are cut down to the best k before anything is stored.
 """
 
 from __future__ import annotations
@@ -41,8 +42,7 @@ def similar_merchants(
     hubs = _find_hubs(graph, hub_degree, max_hubs)
     merchants = _list_hubs(graph, hubs)
     ordinary = graph.edges.bounding(lookup(graph.edges.rows, hubs, [CUSTOMER], "left_anti"))
-    shared = materialize(_count_shared(ordinary)).rows
-    best = _keep_best(both_ways(_score(shared, merchants)), k)
+    best = _keep_best(both_ways(_score_pairs(ordinary, merchants)), k)
     if hubs.n_rows:
         offers = _offer_delegates(merchants, best, k)
         # An offer counts hubs only, so it yields to the full count of a pair that was found before.
@@ -105,10 +105,14 @@ def _offer_delegates(merchants: Measured, best: Measured, k: int) -> DataFrame:
     return _best_per(offers, ["hub", "a"], k).drop("hub", "rank")
 
 
-def _score(pairs: DataFrame, merchants: Measured) -> DataFrame:
-    """The pairs with their shared hubs added to `n_shared`, and with their similarity."""
+def _score_pairs(edges: Measured, merchants: Measured) -> DataFrame:
+    """The pairs of `_count_shared` with their shared hubs added to `n_shared`, and with their similarity.
+
+    A merchant with many pairs has many edges, so the hot ones are looked for there and the pairs are made only once.
+    """
+    ends = edges.rows.select(*[F.col(MERCHANT).alias(end) for end in "ab"])
     return (
-        describe_nodes(pairs, merchants, "ab", "degree", "hubs")
+        describe_nodes(_count_shared(edges), merchants, "ab", "degree", "hubs", keys_from=ends)
         .withColumn("n_shared", F.col("n_shared") + F.array_size(F.array_intersect("a_hubs", "b_hubs")))
         .select("a", "b", "n_shared", _jaccard(F.col("n_shared")).alias("similarity"))
     )

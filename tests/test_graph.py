@@ -159,6 +159,16 @@ def test_half_overlapping_hubs_store_no_more_than_the_best_pairs(spark, tmp_path
     assert max(table.n_rows for table in stored) <= len(payments)
 
 
+def test_more_busy_customers_than_hubs_store_no_more_than_the_best_pairs(spark, tmp_path, monkeypatch):
+    rng, stored = random.Random(6), []
+    payments = [(f"c{i}", f"m{m}", 0) for i in range(24) for m in rng.sample(range(400), 200)]
+    data_dir = write_payments(tmp_path, payments)
+    monkeypatch.setattr(similarity, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    similar = similar_merchants(PaymentGraph.of(read_table(spark, data_dir, "payments")), max_hubs=2)
+    assert_matches_sql(similar, data_dir, graph.SIMILAR_MERCHANTS_SQL)
+    assert max(table.n_rows for table in stored) <= len(payments)
+
+
 def test_an_iterative_algorithm_keeps_only_its_last_checkpoints(spark, shapes_dir):
     shared_folder(spark)
     checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
