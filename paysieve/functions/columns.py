@@ -22,6 +22,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, with as many underscores before it as it takes to differ from all columns of `rows`."""
+    return unused_name(rows, f"_{name}") if name.lower() in map(str.lower, rows.columns) else name
+
+
 def existing(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of `names` that `rows` has."""
     return [name for name in names if name in rows.columns]

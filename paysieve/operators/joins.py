@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named
+from paysieve.functions.columns import named, unused_name
 from paysieve.operators.measured import Measured, materialize
 from paysieve.session import broadcast_bytes, task_count, task_rows
 
@@ -157,7 +157,7 @@ class _Salt:
         counts = rows.where(slot.isin(crowded)).groupBy(key.alias("_key")).count().where(F.col("count") > limit)
         fan_out = F.ceil(F.col("count") / limit).cast("int").alias("_fan_out")
         hot = _hottest(counts, F.col("count")).select("_key", fan_out)
-        return cls(key=key, hot=hot) if hot.n_rows else cls()
+        return cls(unused_name(rows, "_salt"), key, hot) if hot.n_rows else cls()
 
     @property
     def columns(self) -> list[str]:
@@ -166,19 +166,24 @@ class _Salt:
 
     def sprinkle(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. The partition number separates even identical rows, and a retry reproduces it."""
-        return self._add(rows, F.spark_partition_id() % F.col("_fan_out"))
+        return self._add(rows, F.spark_partition_id() % self._fan_out)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Like `sprinkle`, but rows of one partition are separated too, by their content."""
         content = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
-        return self._add(rows, F.pmod(F.hash(F.spark_partition_id(), *content), F.col("_fan_out")))
+        return self._add(rows, F.pmod(F.hash(F.spark_partition_id(), *content), self._fan_out))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Give each row of the other side every salt that its key can have."""
-        return self._add(rows, F.explode(F.sequence(F.lit(0), F.col("_fan_out") - 1)))
+        return self._add(rows, F.explode(F.sequence(F.lit(0), self._fan_out - 1)))
+
+    @property
+    def _fan_out(self) -> Column:
+        return F.coalesce(F.col(self.name)["_fan_out"], F.lit(1))
 
     def _add(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """The salt's own column first holds the row of its hot key, so that no other name of `rows` can clash."""
         if not self.hot:
             return rows
-        marked = rows.join(F.broadcast(self.hot.rows), self.key == F.col("_key"), "left").fillna({"_fan_out": 1})
-        return marked.withColumn(self.name, salt).drop("_key", "_fan_out")
+        hot = self.hot.rows.select(F.struct("_key", "_fan_out").alias(self.name))
+        return rows.join(F.broadcast(hot), self.key == F.col(self.name)["_key"], "left").withColumn(self.name, salt)
