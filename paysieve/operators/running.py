@@ -6,7 +6,7 @@ larger one is cut into ranges of the sort order, and each range adds the total o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from paysieve.operators.measured import materialize
 from paysieve.session import task_count
 
 
-def running_total(
-    rows: DataFrame, name: str, weight: Column, *, by: Sequence[str], order: Sequence[Column | str], n_rows: int
+def running_totals(
+    rows: DataFrame, weights: Mapping[str, Column], *, by: Sequence[str], order: Sequence[Column | str], n_rows: int
 ) -> DataFrame:
-    """Add the column `name`: the sum of `weight` over the row and those before it in its group.
+    """Add a column for each of `weights`: its sum over the row and those before it in its group.
 
     Args:
         by: the columns, never null, that form the groups; none for one total over everything.
@@ -30,24 +30,32 @@ def running_total(
     n_tasks = task_count(rows.sparkSession, n_rows)
     group = [named(column) for column in by]
     if n_tasks == 1:
-        return rows.withColumn(name, _sum_so_far(weight, group, order))
+        return rows.withColumns({name: _sum_so_far(weight, group, order) for name, weight in weights.items()})
 
     # The bounds of the ranges come from a sample, so they are stored before anything depends on them.
     cut = rows.repartitionByRange(n_tasks, *group, *order)
     ranged = materialize(cut.withColumn("_range", F.spark_partition_id())).rows
-    piece = [*group, F.col("_range")]
-    totals = ranged.groupBy(*piece).agg(F.sum(weight).alias("_total"))
-    before = _sum_so_far(F.col("_total"), group, ["_range"]) - F.col("_total")
+    piece, before = [*group, F.col("_range")], {name: f"_before_{name}" for name in weights}
+    totals = ranged.groupBy(*piece).agg(*[F.sum(weights[name]).alias(before[name]) for name in weights])
+    offsets = {name: _sum_so_far(F.col(name), group, ["_range"]) - F.col(name) for name in before.values()}
     # Only a group that continues from an earlier range has an offset: at most one group per range.
-    offsets = materialize(totals.select(*piece, before.alias("_before")).where(F.col("_before") != 0))
-    total = F.coalesce("_before", F.lit(0)) + _sum_so_far(weight, piece, order)
-    return lookup(ranged, offsets, [*by, "_range"]).withColumn(name, total).drop("_range", "_before")
+    continues = _sum_so_far(F.lit(1), group, ["_range"]) > 1
+    offsets = materialize(totals.withColumns({**offsets, "_goes_on": continues}).where("_goes_on").drop("_goes_on"))
+    sums = {name: F.zeroifnull(before[name]) + _sum_so_far(weight, piece, order) for name, weight in weights.items()}
+    return lookup(ranged, offsets, [*by, "_range"]).withColumns(sums).drop("_range", *before.values())
+
+
+def running_total(
+    rows: DataFrame, name: str, weight: Column, *, by: Sequence[str], order: Sequence[Column | str], n_rows: int
+) -> DataFrame:
+    """`running_totals` of one `weight`, as the column `name`."""
+    return running_totals(rows, {name: weight}, by=by, order=order, n_rows=n_rows)
 
 
 def number_rows(
     rows: DataFrame, name: str, *, by: Sequence[str], order: Sequence[Column | str], n_rows: int
 ) -> DataFrame:
-    """Add the column `name`: each row's position in its group, from 0. See `running_total` for the arguments."""
+    """Add the column `name`: each row's position in its group, from 0. See `running_totals` for the arguments."""
     counted = running_total(rows, name, F.lit(1), by=by, order=order, n_rows=n_rows)
     return counted.withColumn(name, F.col(name) - 1)
 

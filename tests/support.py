@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("payments", "csv_lines", "payment_feed", "fraud_verdicts", "wide_payments")
+TABLES = ("payments", "csv_lines", "payment_feed", "fraud_verdicts", "wide_payments", "documents", "benchmark")
 
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paysieve.queries import cleaning, deliveries, features, graph, imbalance, profiling, streams, updates
+from paysieve.queries import cleaning, deliveries, features, graph, imbalance, models, profiling, streams, updates
 from tests.support import assert_matches_sql
 
 EQUIVALENT_SQL = {
@@ -50,6 +50,7 @@ EQUIVALENT_SQL = {
     graph.graph_features: graph.FEATURES_BEFORE_DAY_SQL,
     graph.merchant_similarity: graph.SIMILAR_MERCHANTS_SQL,
     graph.fraud_rings: graph.FRAUD_RINGS_SQL,
+    models.fraud_score_curves: models.SIGNAL_CURVES_SQL,
     streams.stream_stage_feed: streams.CURRENT_PAYMENTS_SQL,
     streams.stream_class_balance: streams.DAILY_CLASS_BALANCE_SQL,
     streams.stream_null_counts: streams.DAILY_MISSING_CELLS_SQL,
