@@ -1,14 +1,18 @@
 """The definitions of the operators' results, written as plainly as possible."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
-from math import inf
+from math import floor, inf, log, log10
 
 from tests.llm.support import split_words
 
 
+def lower_ascii(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
 def windows(words: list[str], n: int) -> list[tuple[str, ...]]:
     return [tuple(words[start : start + n]) for start in range(len(words) - n + 1)]
 
@@ -17,7 +21,7 @@ def similar_groups(texts, n: int, threshold: str) -> list[tuple[int, int, int]]:
     """(n_shingles, n_links, smallest position reached) for each text."""
     sets = []
     for text in texts:
-        words = split_words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+        words = split_words(lower_ascii(text))
         sets.append({hash(window) for window in windows(words, min(n, len(words)))} if words else set())
     n_links, component, bound = Counter(), list(range(len(sets))), Fraction(threshold)
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
@@ -85,3 +89,80 @@ def capped_targets(sizes: dict, weights: dict, total: float, max_epochs: float)
         capped = {source: caps[source] for source in free if level * weights[source] > caps[source]}
         targets |= capped or {source: level * weights[source] for source in free}
     return targets
+
+
+def best_matches(texts, queries, k: int) -> list[tuple[int, int, int, int]]:
+    """(position of the query, rank, position of the text, score), from scoring every text for every query."""
+
+    def terms(text):
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower_ascii(text)))
+
+    docs = {place: counts for place, counts in enumerate(map(terms, texts)) if counts}
+    n_terms, df = sum(doc.total() for doc in docs.values()), Counter(term for doc in docs.values() for term in doc)
+
+    def score(query, doc):
+        m = 10 + 90 * doc.total() * len(docs) // n_terms
+        weights = {term: floor(1000 * log((2 * len(docs) + 2) / (2 * df[term] + 1))) for term in query}
+        return sum(weight * (10**9 * doc[term] // (1000 * doc[term] + 8 * m)) for term, weight in weights.items())
+
+    found = []
+    for number, query in enumerate(map(terms, queries)):
+        ranking = sorted((-score(query, doc), place) for place, doc in docs.items())[:k]
+        found += [(number, rank, place, -lack) for rank, (lack, place) in enumerate(ranking, 1) if lack]
+    return found
+
+
+def token_scores(texts, training) -> list[tuple[int, int, int, float]]:
+    """(n_tokens, n_known, train_tokens, base_score) for each text."""
+    counts = Counter(token for text in training for token in [*split_words(lower_ascii(text)), None])
+    total = counts.total()
+    found = [[counts[token] for token in [*split_words(lower_ascii(text)), None]] for text in texts]
+    mass = total + 0.1 * (len(counts) + 1)
+    return [(len(seen), sum(map(bool, seen)), total, sum(log10((c + 0.1) / mass) for c in seen)) for seen in found]
+
+
+class PartialMatcher:
+    """The textbook coder with escape method D and both exclusions, which learns byte by byte."""
+
+    def __init__(self, training, order: int):
+        self._order, self._followers = order, defaultdict(Counter)
+        for text in training:
+            for context, byte in self._events(text):
+                for start in range(order + 1):
+                    self._followers[context[start:]][byte] += 1
+                    if self._followers[context[start:]][byte] > 1:
+                        break
+
+    def _events(self, text):
+        data = b"\n" * self._order + " ".join(split_words(lower_ascii(text))).encode() + b"\n"
+        return [(data[place - self._order : place], data[place]) for place in range(self._order, len(data))]
+
+    def chance(self, context: bytes, byte: int) -> float:
+        chance, excluded = 1.0, set()
+        for start in range(len(context) + 1):
+            counts = {b: n for b, n in self._followers.get(context[start:], {}).items() if b not in excluded}
+            if byte in counts:
+                return chance * (counts[byte] - 0.5) / sum(counts.values())
+            if counts:
+                chance *= len(counts) / 2 / sum(counts.values())
+                excluded.update(counts)
+        return chance / (256 - len(excluded))
+
+    def score(self, text) -> float:
+        return sum(log10(self.chance(*event)) for event in self._events(text))
+
+
+def spelling_groups(words, min_length: int, min_count: int, min_ratio: float) -> list[tuple]:
+    """(word, form, root, n, n_near, form_n), from trying every possible edit of every word."""
+    counts = {word: n for word, n in Counter(words).items() if word and len(word) >= min_length and n >= min_count}
+    letters, near, forms = {"", *"".join(counts)}, {}, {}
+    for word in counts:
+        edits = {word[:i] + new + word[i + gone :] for i in range(len(word) + 1) for new in letters for gone in (0, 1)}
+        near[word] = sorted((edits & counts.keys()) - {word}, key=lambda other: (-counts[other], other))
+        if near[word] and counts[near[word][0]] >= min_ratio * counts[word]:
+            forms[word] = near[word][0]
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
