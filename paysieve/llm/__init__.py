@@ -3,10 +3,3 @@
 Each operator is a function from DataFrame to DataFrame in a module of its own, and `queries` applies them to the
 standard tables. Nothing else in the library depends on this subpackage.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its tasks, so executors need the Python libraries but no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 Step = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # A step's arrays take some tens of bytes per byte of input, and it is fastest while they fit the processor's cache.
 TEXT_BYTES = 1 << 20
@@ -22,14 +24,19 @@ _ARROW_BYTES_SETTING, _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch
 
 def map_texts(rows: DataFrame, step: Step, schema: StructType | str, text_bytes: int = TEXT_BYTES) -> DataFrame:
     """Apply `step` to batches of whole rows whose column `text`, never null, holds about `text_bytes` together."""
+    return map_text_stream(rows, lambda batches: chain.from_iterable(map(step, batches)), schema, text_bytes)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def map_text_stream(rows: DataFrame, run: Run, schema: StructType | str, text_bytes: int = TEXT_BYTES) -> DataFrame:
+    """Like `map_texts`, but `run` is given all batches of a task, so it can carry something from one to the next."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds = run_bounds(offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // text_bytes)
             for start, end in zip(bounds, bounds[1:]):
-                yield from step(batch.slice(start, end - start))
+                yield batch.slice(start, end - start)
 
-    return _map_in_small_batches(rows, run, schema)
+    return _map_in_small_batches(rows, lambda batches: run(cut(batches)), schema)
 
 
 def map_groups(
@@ -53,7 +60,7 @@ def map_groups(
     return _map_in_small_batches(dealt.sortWithinPartitions(*keys, *order), run, schema)
 
 
-def _map_in_small_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+def _map_in_small_batches(rows: DataFrame, run: Run, schema: StructType | str) -> DataFrame:
     """The batch size is read when the plan runs, so it stays set in a session that has not chosen one itself."""
     if rows.sparkSession.conf.get(_ARROW_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(_ARROW_BYTES_SETTING, _ARROW_BYTES)

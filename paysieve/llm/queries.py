@@ -1,8 +1,9 @@
-"""The corpus operators with their production settings, over the tables `documents`, `pages` and `labels`."""
+"""The corpus operators with their production settings, over `documents`, `pages`, `labels`, `benchmark`."""
 
 from __future__ import annotations
 
 import logging
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from paysieve.llm.exact_dedup import mark_exact_copies
 from paysieve.llm.expressions import words
 from paysieve.llm.jaccard_join import cluster_similar
+from paysieve.llm.lexical_search import LexicalIndex
 from paysieve.llm.line_dedup import remove_repeated_lines
+from paysieve.llm.lm_scoring import score_documents
 from paysieve.llm.mixing import cycling_weights, mix_sources
 from paysieve.llm.pieces import Vocabulary
 from paysieve.llm.pii import pseudonymize
+from paysieve.llm.postings import TERM
 from paysieve.llm.quality import judge_quality
 from paysieve.llm.segmentation import sample_segmentations
 from paysieve.llm.sharding import shuffle_into_shards, write_shards
@@ -121,6 +125,38 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, data_dir), max_edits=1)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, to see where it may have leaked into the corpus."""
+    index = LexicalIndex.build(_texts(spark, data_dir))
+    found = index.search(read_table(spark, data_dir, "benchmark"), k=10, id_column="item_id")
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("doc_id").cast("bigint"), "score")
+
+
+_TERMS_SQL = f"unnest(regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{TERM}'))"
+BEST_MATCHES_SQL = f"""
+WITH frequencies AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY ALL
+), corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM frequencies), gains AS (
+    SELECT doc_id, term, 10 + 90 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // n_terms AS m,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 8 * m)) AS gain
+    FROM frequencies, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark) JOIN gains USING (term) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by models of nine tenths of the corpus. The other tenth shows what unseen text scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = _texts(spark, data_dir).withColumn("held_out", held_out)
+    return score_documents(docs, held_out_column="held_out").drop("text")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -9,6 +9,7 @@ from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from paysieve.llm.exact_dedup import mark_exact_copies
 from paysieve.llm.jaccard_join import cluster_similar
 from paysieve.llm.line_dedup import remove_repeated_lines
+from paysieve.llm.lm_scoring import score_documents
 from paysieve.llm.mixing import cycling_weights, mix_sources
 from paysieve.llm.pii import pseudonymize
 from paysieve.llm.quality import judge_quality
@@ -32,6 +33,7 @@ OPERATORS = {
     "pii": (lambda docs: pseudonymize(docs, "made up"), "text", [A, A, A, B, C, None]),
     "shards": (lambda docs: shuffle_into_shards(docs, 6), "slot", [0] * 6),
     "mix": (lambda docs: mix_sources(docs, cycling_weights(docs, [3, 2]), budget=2), "copies", [2] * 6),
+    "scores": (lambda docs: score_documents(docs, 1), "n_known", [61] * 5 + [1]),
 }
 
 # The ids that each stage of the pipeline returns for the rows, where chance has no part in them.

@@ -15,7 +15,7 @@ from paysieve.llm.pii import pseudonymize
 from paysieve.sources.folders import Versions
 from tests.llm import brute_force
 from tests.llm.support import by_id, split_words
-from tests.support import Stop, assert_same_rows, stop
+from tests.support import Stop, assert_matches_sql, assert_same_rows, stop
 
 
 def read(folder: str, name: str) -> list[dict]:
@@ -117,6 +117,19 @@ def test_deduplicated_lines(spark, small_dir):
     assert by_id(queries.deduplicated_lines(spark, small_dir), "text") == brute_force.without_repeated_lines(texts, 1)
 
 
+def test_benchmark_matches(spark, data_dir):
+    assert_matches_sql(queries.benchmark_matches(spark, data_dir), data_dir, queries.BEST_MATCHES_SQL)
+
+
+def test_language_model_scores(spark, small_dir):
+    docs = read(small_dir, "documents")
+    texts, held_out = [row["text"] for row in docs], [zlib.crc32(b"%d" % row["doc_id"]) % 10 == 0 for row in docs]
+    training = [text for text, is_held_out in zip(texts, held_out) if not is_held_out]
+    coder, counts = brute_force.PartialMatcher(training, 5), brute_force.token_scores(texts, training)
+    expected = [(row["doc_id"], held_out[i], *counts[i], coder.score(texts[i])) for i, row in enumerate(docs)]
+    assert_same_rows(queries.language_model_scores(spark, small_dir).drop("bits_per_byte"), expected)
+
+
 def test_the_pipeline_applies_every_stage_and_resumes_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
     stages = corpus_pipeline.STAGES
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stop)])
