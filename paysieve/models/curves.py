@@ -21,8 +21,8 @@ def score_curves(
     """One row per value of `by` and distinct score: what flagging every row from that `threshold` up would give.
 
     The columns are `by`, `point_no` from 1 at the highest threshold, `threshold`, the frauds `tp` and legitimate rows
-    `fp` that are flagged, `precision_score`, `recall_score` and `false_positive_rate`, and of the whole curve `roc_auc`,
-    in which ties count half, and `average_precision`. A figure that a missing class leaves undefined is null.
+    `fp` that are flagged, `precision_score`, `recall_score` and `false_positive_rate`, and of the whole curve
+    `roc_auc`, in which ties count half, and `average_precision`. What a missing class leaves undefined is null.
 
     Only rows with a value of `by`, a finite score and a label of 0 or 1 count. A curve may have as many points as
     there are rows; it is ordered in ranges, never by one task.

@@ -87,7 +87,8 @@ def _stage(delivery: Delivery, version: Folder, fault: Column, **about_file: Col
     lines = delivery.data_lines(**header, **about_file).withColumn("fields", field_texts(F.col("line_text")))
 
     lacking = F.col("width") - F.array_size("fields")
-    misfit = F.when(F.isnull("width"), "header").when(F.isnull("fields"), "quoting").when(lacking < 0, "too_many_fields")
+    misquoted = F.when(F.isnull("width"), "header").when(F.isnull("fields"), "quoting")
+    misfit = misquoted.when(lacking < 0, "too_many_fields")
     padded = F.transform(F.concat("fields", F.array_repeat(F.lit(""), lacking)), unless_missing)
     lines = lines.withColumns({"reason": F.coalesce("fault", misfit), "fields": padded}).drop("fault")
     lines = lines.withColumn("reason", F.coalesce("reason", fault))

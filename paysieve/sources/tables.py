@@ -34,6 +34,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return bool(Folder(spark, data_dir).glob(f"{name}.parquet"))
+
+
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of `payment_feed`, as their files arrive."""
     return _stream_table(spark, data_dir, "payment_feed", FEED_SCHEMA)
@@ -45,7 +49,7 @@ def stream_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    if not Folder(spark, data_dir).glob(f"{name}.parquet"):
+    if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
     # A file stream accepts a single file only when it is named by a pattern.
     pattern = f"{literal_path(data_dir)}/{{{name}}}.parquet"

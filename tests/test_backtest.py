@@ -69,7 +69,7 @@ def test_curves_of_any_scores_match_a_count_at_every_threshold(spark, either_sca
     rows = [("noisy", *row) for row in noisy + unusable] + [("legit", 0.5, 0), ("fraud", 0.5, 1), (None, 0.5, 1)]
     table = small_table(spark, rows, "`my.model` string, threshold double, tp int")
     curves = score_curves(table, "my.model", score="threshold", label="tp")
-    one_sided = [("legit", 1, 0.5, 0, 1, 0.0, None, 1.0, None, None), ("fraud", 1, 0.5, 1, 0, 1.0, 1.0, None, None, 1.0)]
+    one_sided = [("legit", 1, 0.5, 0, 1, 0, None, 1, None, None), ("fraud", 1, 0.5, 1, 0, 1, 1, None, None, 1)]
     assert_same_rows(curves, [("noisy", *point) for point in curve_by_hand(noisy)] + one_sided)
 
 
