@@ -32,3 +32,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def indices(count: Column) -> Column:
     """The numbers from 0 up to, but without, `count`."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def part(array: Column, start: Column, end: Column) -> Column:
+    """The elements from `start` up to, but without, `end`. Inside a lambda, `slice` would copy the whole array."""
+    return F.transform(indices(F.least(end, F.size(array)) - start), lambda place: array[start + place])

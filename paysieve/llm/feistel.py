@@ -7,12 +7,16 @@ never share an output. It follows the design of format-preserving ciphers but is
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paysieve.llm.expressions import let
 
 ROUNDS = 10
+# Where one array in twenty is not possible, this many in a row have a chance below 1e-30.
+_LONGEST_WALK = 24
 
 
 def permute(symbols: Column, radices: Column, key: Column, inverse: bool = False) -> Column:
@@ -39,3 +43,19 @@ def permute(symbols: Column, radices: Column, key: Column, inverse: bool = False
 
     rounds = F.sequence(F.lit(ROUNDS - 1), F.lit(0)) if inverse else F.sequence(F.lit(0), F.lit(ROUNDS - 1))
     return F.aggregate(rounds, symbols.cast("array<int>"), mix)
+
+
+def permute_within(
+    symbols: Column, radices: Column, key: Column, is_possible: Callable[[Column], Column], inverse: bool = False
+) -> Column:
+    """`permute` among only the arrays that are possible, by applying it until the image is one (cycle walking)."""
+
+    def state(image: Column, has_arrived: Column) -> Column:
+        return F.struct(image.alias("image"), has_arrived.alias("has_arrived"))
+
+    def walk(so_far: Column, _: Column) -> Column:
+        onward = let(permute(so_far["image"], radices, key, inverse), lambda image: state(image, is_possible(image)))
+        return F.when(so_far["has_arrived"], so_far).otherwise(onward)
+
+    steps = F.sequence(F.lit(1), F.lit(_LONGEST_WALK))
+    return F.aggregate(steps, state(symbols.cast("array<int>"), F.lit(False)), walk)["image"]

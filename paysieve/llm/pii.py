@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.llm import feistel
-from paysieve.llm.expressions import let
+from paysieve.llm.expressions import let, part
 from paysieve.llm.pii_formats import FORMATS, Format, substitute
+from paysieve.llm.pii_scanner import scan, stretch_pattern
 
 
 def pseudonymize(
@@ -27,8 +28,8 @@ def pseudonymize(
     A value is permuted among all valid values of its format under `secret`. So a card number stays a card number
     with a right check digit, equal values get equal pseudonyms in every document and layout, and different values
     never do. No table of values is kept and nothing is shuffled. What only looks like personal data, such as a
-    number with a wrong check digit or the 30th of February, is left alone. One layout is linked only with itself:
-    see `DayFirstDate`.
+    number with a wrong check digit or the 30th of February, is left alone and hides no value beside it. Where
+    groups of digits can truly be read in two valid ways, `pii_scanner.scan` says which is taken.
 
     A null text stays null and has no kinds. Texts of any length keep their length, rows are treated one by one
     whatever their other columns hold, and an input column named `pii_kinds` is replaced.
@@ -40,39 +41,52 @@ def pseudonymize(
     if not secret:
         raise ValueError("The secret must not be empty.")
     key = hashlib.sha256(secret.encode()).hexdigest()
-    pattern = rf"(?<![A-Za-z0-9])(?:{'|'.join(form.pattern for form in formats)})(?![A-Za-z0-9])"
-    text = named(text_column).cast("string")
+    pattern, text = stretch_pattern(formats), named(text_column).cast("string")
 
-    def rewritten(found: Column) -> Column:
-        new_text = F.when(F.size(found) > 0, substitute(text, pattern, found["value"])).otherwise(text)
-        kinds = F.coalesce(F.array_compact(found["kind"]), F.array().cast("array<string>"))
+    def rewritten(stretches: Column) -> Column:
+        new_text = F.when(F.size(stretches) > 0, substitute(text, pattern, stretches["text"])).otherwise(text)
+        kinds = F.coalesce(F.flatten(stretches["kinds"]), F.array().cast("array<string>"))
         return F.struct(new_text.alias("text"), kinds.alias("kinds"))
 
-    candidates = F.regexp_extract_all(text, F.lit(pattern), 0)
-    result = let(F.transform(candidates, lambda value: _pseudonym(value, formats, key, restore)), rewritten)
+    stretches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    result = let(F.transform(stretches, lambda stretch: _rewrite(stretch, formats, key, restore)), rewritten)
     # A generator keeps the optimizer from computing the struct once for each of its two fields.
     marked = docs.withColumn("pii_kinds", F.explode(F.array(result)))
     return marked.withColumns({text_column: F.col("pii_kinds.text"), "pii_kinds": F.col("pii_kinds.kinds")})
 
 
-def _pseudonym(value: Column, formats: Sequence[Format], key: str, restore: bool) -> Column:
-    """A struct of the candidate's `kind` and new `value`, or of null and the old value if it is not valid."""
+def _rewrite(stretch: Column, formats: Sequence[Format], key: str, restore: bool) -> Column:
+    """A struct of the stretch's new `text` and of the `kinds` of the values in it."""
+    kinds = F.lit([form.kind for form in formats])
 
-    def replace(chosen: Column) -> Column:
-        def of_format(part: Callable[[Format], Column]) -> Column:
-            return F.coalesce(*[F.when(chosen == number, part(form)) for number, form in enumerate(formats)])
+    def replaced(parts: Column) -> Column:
+        values, characters = parts["values"], parts["characters"]
 
-        kind = of_format(lambda form: F.lit(form.kind))
+        def gap_before(place: Column, end: Column) -> Column:
+            start = F.coalesce(F.get(values, place - 1)["end"], F.lit(0))
+            return F.array_join(part(characters, start, end), "")
 
-        def permuted(radices: Column) -> Column:
-            symbols = of_format(lambda form: form.symbols(value))
-            return feistel.permute(symbols, radices, F.concat(F.lit(key), kind), restore)
+        def with_gap(found: Column, place: Column) -> Column:
+            pseudonym = _pseudonym(found, formats, F.concat(F.lit(key), kinds[found["format"]]), restore)
+            return F.concat(gap_before(place, found["start"]), pseudonym)
 
-        symbols = let(of_format(lambda form: form.radices(value)), permuted)
-        written = let(symbols, lambda new: of_format(lambda form: form.write(value, new)))
-        return F.struct(kind.alias("kind"), F.when(chosen.isNull(), value).otherwise(written).alias("value"))
+        text = F.concat_ws("", F.transform(values, with_gap), gap_before(F.size(values), F.size(characters)))
+        return F.struct(text.alias("text"), F.transform(values, lambda found: kinds[found["format"]]).alias("kinds"))
 
-    def fits(form: Format) -> Column:
-        return F.when(value.rlike(f"^(?:{form.pattern})$"), form.is_valid(value))
+    return let(F.struct(scan(stretch, formats).alias("values"), F.split(stretch, "").alias("characters")), replaced)
 
-    return let(F.coalesce(*[F.when(fits(form), number) for number, form in enumerate(formats)]), replace)
+
+def _pseudonym(found: Column, formats: Sequence[Format], key: Column, restore: bool) -> Column:
+    value = found["value"]
+
+    def of_format(build: Callable[[Format], Column]) -> Column:
+        return F.coalesce(*[F.when(found["format"] == number, build(form)) for number, form in enumerate(formats)])
+
+    def is_possible(symbols: Column) -> Column:
+        return of_format(lambda form: form.is_possible(value, symbols))
+
+    def permuted(radices: Column) -> Column:
+        return feistel.permute_within(of_format(lambda form: form.symbols(value)), radices, key, is_possible, restore)
+
+    symbols = let(of_format(lambda form: form.radices(value)), permuted)
+    return let(symbols, lambda new: of_format(lambda form: form.write(value, new)))

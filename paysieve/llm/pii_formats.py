@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import calendar
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +32,16 @@ _IBAN_COUNTRIES = {
     32: "LC",
 }
 
+# The calling codes of the countries whose phone numbers usually have each number of digits after the code, or one more.
+_PHONE_COUNTRIES = {
+    8: "32 36 45 46 47 51 64 65 66 216 353 356 357 370 371 852 965 971 972 973 974",
+    9: "20 27 31 33 34 39 40 41 48 56 60 61 63 81 82 84 94 212 254 351 358 380 420 421 966",
+    10: "7 30 43 44 49 52 54 55 57 58 62 86 90 91 92 98 234 880",
+}
+
+# What a value can reach across: most characters, the joint of an assignment, and a space between groups of digits.
+INSIDE_A_VALUE = r"""[^\s"',;<>=:]++|["']? ?[=:] ?["']?|(?<=[0-9A-Z)]) (?=[0-9A-Z(])"""
+
 
 class Format:
     """One way of writing one kind of personal data. The methods build expressions on a matched value.
@@ -42,14 +49,28 @@ class Format:
     Attributes:
         kind: formats of one kind share their pseudonyms.
         pattern: matches a candidate. It must match every pseudonym too, so that the original can be restored.
+        end: what must hold right after a candidate.
     """
 
     kind: str
     pattern: str
+    end = "(?![A-Za-z0-9])"
+
+    def readings(self, match: Column) -> Column:
+        """The values that a match may stand for, which all begin like it, from the shortest on."""
+        return F.array(match)
+
+    def firm_length(self, shortest: Column) -> Column:
+        """How much of its `shortest` valid reading a value never gives up to a later one."""
+        return F.char_length(shortest)
 
     def is_valid(self, value: Column) -> Column:
         return F.lit(True)
 
+    def is_possible(self, value: Column, symbols: Column) -> Column:
+        """Whether other `symbols` in the layout of `value` make a valid value. Nearly all must."""
+        return F.lit(True)
+
     def symbols(self, value: Column) -> Column:
         """The value as an array of numbers, each from 0 to below its radix."""
         raise NotImplementedError
@@ -103,7 +124,10 @@ class Credential(Characters):
     """A value of eight or more characters, with a digit, that is assigned to a password, token, secret or API key."""
 
     kind = "credential"
-    pattern = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+"""
+    _NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+    # The value ends at white space, at a quote or separator, or at the next parameter of a URL.
+    _CHARACTER = r"""(?:[!#-%(-+\--:=?-~]|&(?!\w++=))"""
+    pattern = rf"{_NAME}(?=(?:(?!\d){_CHARACTER})*+\d){_CHARACTER}{{8,}}+"
     secret_part = r"^([^=:]*.)(.*)()$"
 
 
@@ -142,24 +166,35 @@ class Iban(Characters):
 
 
 class Card(Format):
-    """A payment card number keeps its first digit, which names the network, and gets a new Luhn digit."""
+    """A payment card number keeps its first two digits, which name the network, and the Luhn sum of every four digits.
+
+    So any sixteen digits made of some of its groups and of neighbouring numbers pass the Luhn check afterwards exactly
+    if they did before, and restoring finds the number where it was. No network's numbers begin like a year, with 20.
+    """
 
     kind = "card"
-    pattern = r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    pattern = r"(?!20)[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    _FOUR = r"\d{1,4}(?=(?:\d{4})*$)"
+    _FREE_DIGIT = r"(?<=\d\d)\d(?!(?:\d{4})*$)"
 
     def is_valid(self, value: Column) -> Column:
         return self._luhn_sum(_numbers(value, r"\d")) % 10 == 0
 
     def symbols(self, value: Column) -> Column:
-        return _numbers(value, r"(?<!^)\d(?!$)")
+        return _numbers(_digits(value), self._FREE_DIGIT)
 
     def radices(self, value: Column) -> Column:
         return F.array_repeat(F.lit(10), F.size(self.symbols(value)))
 
     def write(self, value: Column, symbols: Column) -> Column:
-        payload = F.concat(_numbers(value, r"^\d"), symbols)
-        check_digit = F.pmod(-self._luhn_sum(F.array_append(payload, 0)), F.lit(10))
-        return substitute(value, r"\d", F.array_append(payload, check_digit))
+        def balanced(old: Column, new: Column) -> Column:
+            lack = self._luhn_sum(_numbers(old, r"\d")) - self._luhn_sum(_numbers(new, r"\d"))
+            last_digit = F.pmod(F.right(new, F.lit(1)).cast("int") + lack, F.lit(10))
+            return F.array_append(_numbers(new, r"\d(?!$)"), last_digit)
+
+        old, new = _digits(value), substitute(_digits(value), self._FREE_DIGIT, symbols)
+        fours = F.zip_with(_matches(old, self._FOUR), _matches(new, self._FOUR), balanced)
+        return substitute(value, r"\d", F.flatten(fours))
 
     @staticmethod
     def _luhn_sum(digits: Column) -> Column:
@@ -174,8 +209,16 @@ class Fields(Format):
 
     field = r"\d+"
 
+    def numbers(self, value: Column) -> Column:
+        """The fields, in an order that is the same for all layouts of the kind."""
+        return _numbers(value, self.field)
+
+    def as_written(self, numbers: Column) -> Column:
+        """Puts `numbers` back into the order of the layout."""
+        return numbers
+
     def ranges(self, value: Column) -> Column:
-        """For each field, an array of its lowest and highest value."""
+        """For each of the numbers, an array of its lowest and highest value."""
         raise NotImplementedError
 
     def is_valid(self, value: Column) -> Column:
@@ -183,19 +226,22 @@ class Fields(Format):
         return F.array_min(fits)
 
     def symbols(self, value: Column) -> Column:
-        return F.zip_with(_numbers(value, self.field), self.ranges(value), lambda number, ends: number - ends[0])
+        return F.zip_with(self.numbers(value), self.ranges(value), lambda number, ends: number - ends[0])
 
     def radices(self, value: Column) -> Column:
         return F.transform(self.ranges(value), lambda ends: ends[1] - ends[0] + 1)
 
     def write(self, value: Column, symbols: Column) -> Column:
-        numbers = F.zip_with(symbols, self.ranges(value), lambda symbol, ends: (symbol + ends[0]).cast("string"))
+        numbers = let(self._spelled(value, symbols), self.as_written)
         padded = F.zip_with(numbers, _matches(value, self.field), lambda new, old: F.lpad(new, F.length(old), "0"))
         return substitute(value, self.field, padded)
 
+    def _spelled(self, value: Column, symbols: Column) -> Column:
+        return F.zip_with(symbols, self.ranges(value), lambda symbol, ends: (symbol + ends[0]).cast("string"))
+
 
 class NorthAmericanPhone(Fields):
-    """Area code, exchange and line, in any of the usual layouts.
+    """Area code, exchange and line, in any of the usual layouts. An extension after it stays.
 
     Codes below 200 are not assigned. They count only after `+1`, where the number is a mistyped one and still
     personal, and they stay below 200.
@@ -204,6 +250,11 @@ class NorthAmericanPhone(Fields):
     kind = "phone"
     pattern = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
     field = r"\d{3}(?=\D*\d{3}\D*\d{4}$)|\d{3}(?=\D*\d{4}$)|\d{4}$"
+    end = r"(?:(?![A-Za-z0-9])|(?=(?i:x|ext\.? ?)\d))"
+
+    def firm_length(self, shortest: Column) -> Column:
+        """With nothing but spaces between them, the fields may just as well be three other numbers."""
+        return F.when(shortest.rlike("^[0-9 ]+$"), 1).otherwise(F.char_length(shortest))
 
     def is_valid(self, value: Column) -> Column:
         return value.startswith("+1") | (F.array_min(self._codes(value)) >= 200)
@@ -219,11 +270,32 @@ class NorthAmericanPhone(Fields):
 
 
 class InternationalPhone(Characters):
-    """A plus and 8 to 15 digits. The first two, which hold or begin the country code, stay."""
+    """A plus and 8 to 15 digits, of which the country code and at least the first two stay.
+
+    The number ends with the group of digits in which it reaches its country's usual length, so that a number after it
+    is not taken for its last group.
+    """
 
     kind = "phone"
     pattern = r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"
-    secret_part = r"^(\+\d\D*\d)(.*)()$"
+    end = NorthAmericanPhone.end
+    secret_part = r"^(\+(?:(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0357-9]|9[679])\d|\d\D*\d))(.*)()$"
+    _FEWEST_DIGITS, _USUAL_DIGITS = 8, 11
+
+    def readings(self, match: Column) -> Column:
+        def first_groups(groups: Column) -> Column:
+            return F.transform(groups, lambda _, place: F.array_join(F.slice(groups, 1, place + 1), ""))
+
+        return let(_matches(match, r"\D*\d+"), first_groups)
+
+    def is_valid(self, value: Column) -> Column:
+        code_lengths = {
+            length: F.length(F.regexp_substr(value, F.lit(rf"(?<=\+)(?:{codes.replace(' ', '|')})")))
+            for length, codes in _PHONE_COUNTRIES.items()
+        }
+        usual = F.coalesce(*[length + code for length, code in code_lengths.items()], F.lit(self._USUAL_DIGITS))
+        before_last_group = _digits(F.regexp_replace(value, r"\d+$", ""))
+        return (F.length(_digits(value)) >= self._FEWEST_DIGITS) & (F.length(before_last_group) < usual)
 
 
 class SocialSecurityNumber(Fields):
@@ -248,69 +320,47 @@ class IpAddress(Fields):
         return F.transform(_matches(value, self.field), lambda part: by_width[F.length(part) - 1])
 
 
-class Date(Format):
-    """A day from 1900 to 2099. Those are 73,049 days, or 17 times 4,297, so two symbols cover them exactly."""
+class Date(Fields):
+    """A day from 1900 to 2099, with or without leading zeros. A time after it stays.
 
-    kind = "date"
-    _FIRST_DAY, _RADICES = "1900-01-01", [17, 4297]
-
-    def __init__(self, layout: str):
-        self._layout = layout
-        digits = {"yyyy": r"(?:19|20)\d\d", "MM": r"\d\d", "dd": r"\d\d"}
-        separator = layout.strip(string.ascii_letters)[0]
-        self.pattern = f"[{separator}]".join(digits[part] for part in layout.split(separator))
-
-    def is_valid(self, value: Column) -> Column:
-        return F.try_to_date(value, self._layout).isNotNull()
-
-    def symbols(self, value: Column) -> Column:
-        day = F.datediff(F.try_to_date(value, self._layout), F.lit(self._FIRST_DAY))
-        return F.array(F.floor(day / self._RADICES[1]).cast("int"), day % self._RADICES[1])
+    A month or day of one digit gets another such, and a day stays on its side of 12. So the pseudonym fits every layout
+    that the original fits, is read day first exactly if the original is, and is the same day in all of them.
+    """
 
-    def radices(self, value: Column) -> Column:
-        return F.lit(self._RADICES)
+    kind = "date"
+    end = r"(?:(?![A-Za-z0-9])|(?=T\d))"
 
-    def write(self, value: Column, symbols: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST_DAY), symbols[0] * self._RADICES[1] + symbols[1])
-        return F.date_format(day, self._layout)
+    def __init__(self, order: str, separators: str):
+        """`order` is that of the letters y, m and d, and each of `separators` makes one layout."""
+        self._order = order
+        fields = [r"(?:19|20)\d\d" if letter == "y" else r"\d\d?" for letter in order]
+        self.pattern = "|".join(f"[{separator}]".join(fields) for separator in separators)
 
+    def numbers(self, value: Column) -> Column:
+        return let(super().numbers(value), lambda written: F.array(*[written[self._order.index(x)] for x in "ymd"]))
 
-class DayFirstDate(Format):
-    """A date as dd/MM/yyyy whose day is above 12, so that it cannot be read month first.
+    def as_written(self, numbers: Column) -> Column:
+        return F.array(*[numbers["ymd".index(letter)] for letter in self._order])
 
-    Its pseudonym must be such a date too, or it could not be restored, and so differs from the one that the same
-    day gets in the other layouts. A leap day moves to another of the 7 times 7 leap years.
-    """
+    def ranges(self, value: Column) -> Column:
+        def around(date: Column) -> Column:
+            month, day = (F.when(date[i] < 10, F.lit([1, 9])).when(date[i] < 13, F.lit([10, 12])) for i in (1, 2))
+            return F.array(F.lit([1900, 2099]), month, day.otherwise(F.lit([13, 31])))
 
-    kind = "date"
-    pattern = r"\d\d/\d\d/(?:19|20)\d\d"
-    _DAYS = [
-        f"{day}/{month:02}/" for month in range(1, 13) for day in range(13, calendar.monthrange(1900, month)[1] + 1)
-    ]
-    _LEAP_DAY = "29/02/"
+        return let(self.numbers(value), around)
 
     def is_valid(self, value: Column) -> Column:
-        return (value >= "13") & F.try_to_date(value, "dd/MM/yyyy").isNotNull()
-
-    def symbols(self, value: Column) -> Column:
-        year = F.substring(value, 7, 4).cast("int") - 1900
-        leap_year = F.floor(year / 4) - 1
-        usual = F.array(F.array_position(self._days(), F.substring(value, 1, 6)) - 1, year)
-        return F.when(value.startswith(self._LEAP_DAY), F.array(F.floor(leap_year / 7), leap_year % 7)).otherwise(usual)
-
-    def radices(self, value: Column) -> Column:
-        return F.when(value.startswith(self._LEAP_DAY), F.lit([7, 7])).otherwise(F.lit([len(self._DAYS), 200]))
+        return self._is_a_day(self.numbers(value))
 
-    def write(self, value: Column, symbols: Column) -> Column:
-        leap = F.concat(F.lit(self._LEAP_DAY), (1904 + 4 * (7 * symbols[0] + symbols[1])).cast("string"))
-        usual = F.concat(self._days()[symbols[0]], (1900 + symbols[1]).cast("string"))
-        return F.when(value.startswith(self._LEAP_DAY), leap).otherwise(usual)
+    def is_possible(self, value: Column, symbols: Column) -> Column:
+        return self._is_a_day(self._spelled(value, symbols))
 
-    def _days(self) -> Column:
-        return F.split(F.lit(" ".join(self._DAYS)), " ")
+    @staticmethod
+    def _is_a_day(numbers: Column) -> Column:
+        return F.array_join(numbers.cast("array<string>"), "-").try_cast("date").isNotNull()
 
 
-# Where two formats match at the same place, the earlier one is taken.
+# Where two formats read the same characters, the earlier one is taken.
 FORMATS = (
     Email(),
     Credential(),
@@ -321,11 +371,9 @@ FORMATS = (
     InternationalPhone(),
     SocialSecurityNumber(),
     IpAddress(),
-    Date("yyyy-MM-dd"),
-    Date("yyyy/MM/dd"),
-    Date("MM/dd/yyyy"),
-    DayFirstDate(),
-    Date("dd.MM.yyyy"),
+    Date("ymd", "-/"),
+    Date("mdy", "/"),
+    Date("dmy", "/."),
 )
 
 
@@ -343,6 +391,10 @@ def _numbers(value: Column, pattern: str) -> Column:
     return _matches(value, pattern).cast("array<int>")
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
 def _alphabet_start(character: Column) -> Column:
     return F.coalesce(*[F.when(character <= last, ord(first)) for first, last in _ALPHABETS])
 
