@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize_as_table
 from paysieve.operators.running import number_rows
-from paysieve.sources.folders import ScratchFolder
+from paysieve.sources.folders import ScratchFolder, scratch_scope
 
 
 @dataclass
@@ -33,6 +33,7 @@ class Corpus:
         names: the caller's names for those columns.
         renumbered: whether `doc` differs from the id.
         n_buckets: set once `rows` has become a copy that is stored in so many buckets of `doc`.
+        buckets: the folder of that copy.
     """
 
     rows: DataFrame
@@ -43,6 +44,7 @@ class Corpus:
     text_column: str
     renumbered: bool
     n_buckets: int | None = None
+    buckets: ScratchFolder | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, id_column: str, text_column: str) -> Corpus:
@@ -86,12 +88,20 @@ class Corpus:
             self._store_in_buckets()
         return lookup(self.rows, decisions, ["doc"], how, unique=True, n_buckets=self.n_buckets)
 
+    def decided(self, decide: Callable[[], DataFrame]) -> DataFrame:
+        """`rows` joined to the table that `decide` returns. Whatever it has stored on the way is removed again."""
+        with scratch_scope() as spare:
+            decisions = materialize_as_table(decide())
+            for folder in filter(None, [decisions.files, self.buckets]):
+                spare(folder)
+        return self.join(decisions)
+
     def _store_in_buckets(self) -> None:
         spark = self.rows.sparkSession
         fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        self.n_buckets = min(max(self.n_splits, fewest), most)
-        self.rows = ScratchFolder.create(spark).write_in_buckets("rows", self.rows, "doc", self.n_buckets)
+        self.n_buckets, self.buckets = min(max(self.n_splits, fewest), most), ScratchFolder.create(spark)
+        self.rows = self.buckets.write_in_buckets("rows", self.rows, "doc", self.n_buckets)
 
     def with_ids(self, rows: DataFrame, doc_column: str, name: str) -> DataFrame:
         """Add, as `name`, the caller's id of the document whose number stands in `doc_column`."""

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm import quantile_sketch
 from paysieve.llm.corpus import Corpus
 from paysieve.llm.expressions import has_word, indices, let, words
+from paysieve.llm.thresholds import ordinary_ranges
 from paysieve.operators.joins import lookup
-from paysieve.operators.measured import Measured, materialize, materialize_as_table
+from paysieve.operators.measured import materialize, materialize_as_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -22,75 +22,84 @@ MAX_REPEAT_PERCENT = 50
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects documents whose ratio of two `COUNTS` lies far outside the middle half of their group.
+    """Rejects documents whose ratio of two `COUNTS` lies far outside what is ordinary in their group.
 
     Attributes:
-        least_spread: the width that the middle half counts as at least. Most documents have no symbols and no
-            repeats at all, and a width of zero would make a single one an outlier.
+        unit: the least that one occurrence adds to the count. One occurrence is always forgiven, since in a short
+            document it would be an outlier by itself.
         two_sided: whether low values are rejected as well as high ones.
     """
 
     name: str
     count: str
     per: str
-    least_spread: float
+    unit: int = 1
     two_sided: bool = False
 
-    @property
-    def value(self) -> Column:
-        return F.try_divide(self.count, self.per)
+    def fails(self, low: Column, high: Column) -> Column:
+        count, per = F.col(self.count), F.col(self.per)
+        return (count - self.unit > high * per) | (F.lit(self.two_sided) & (count + self.unit < low * per))
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.5, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", 0.03),
-    Rule("capitals", "n_capitals", "word_chars", 0.05),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", 0.12),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.12),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("repeated_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words", unit=6),
 )
 
 
+@dataclass(frozen=True)
+class Policy:
+    """How thresholds are derived from a corpus; see `thresholds`.
+
+    Attributes:
+        by: the columns that form the groups, the coarsest first.
+        reach: how many of a group's widths a threshold lies from its median. Unlike a percentile cut, that rejects
+            nothing in a group that is clean.
+        prior_docs: the size at which a group's own documents count as much as the next coarser group.
+    """
+
+    by: Sequence[str] = ("lang", "source")
+    rules: Sequence[Rule] = RULES
+    reach: float = 3.0
+    prior_docs: float = 20
+
+    @property
+    def levels(self) -> list[str]:
+        return [f"group{depth}" for depth in range(len(self.by) + 1)]
+
+
 def judge_quality(
-    docs: DataFrame,
-    *,
-    by: Sequence[str] = ("lang", "source"),
-    rules: Sequence[Rule] = RULES,
-    reach: float = 3.0,
-    min_group: int = 100,
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    docs: DataFrame, policy: Policy = Policy(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Add the `COUNTS`, `base_failed`, `failed_rules` and `kept` to every row.
 
     A document fails the base test if it has fewer than 50 words or more than half of them lie in repeated 3-word
-    windows. The others are sketched per group, and each rule's thresholds are set `reach` interquartile ranges
-    outside the group's quartiles. Unlike a percentile cut, that rejects nothing in a group that is clean.
+    windows. The others are sketched per group, and each is then held against its group's `quality_thresholds`.
 
-    A null or empty text has counts of 0 and fails the base test. Null is a group like any other, a value exactly
-    on a threshold passes, and repeated rows count and are judged one by one. An empty table gives no rows, and
-    input columns named like the added ones are replaced.
-
-    Args:
-        by: the columns that form the groups, the coarsest first.
-        min_group: a group with fewer documents takes the thresholds of the next coarser one, whose sketch is the
-            merge of its parts, and in the end those of the whole corpus.
+    A null or empty text has counts of 0 and fails the base test, and a very long one is counted whole. Null is a group
+    like any other, a value exactly on a threshold passes, and repeated rows count and are judged one by one. An empty
+    table gives no rows, and input columns named like the added ones are replaced.
     """
-    corpus = Corpus.of(docs, id_column, text_column)
-    levels = [f"group{depth}" for depth in range(len(by) + 1)]
-    groups = {level: _group_name(corpus, by[:depth]) for depth, level in enumerate(levels)}
-    counted = corpus.rows.withColumns({**groups, "counts": text_counts(corpus.text)})
-    counted = materialize_as_table(counted.select("doc", *levels, F.inline(F.array("counts"))))
+    corpus, added = Corpus.of(docs, id_column, text_column), [*COUNTS, "base_failed", "failed_rules", "kept"]
 
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    rows = counted.rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
-    thresholds = _thresholds(rows.where(~F.col("base_failed")), levels, rules, reach, min_group)
+    def verdicts() -> DataFrame:
+        rows, group = _counted(corpus, policy), policy.levels[-1]
+        by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
+        ranges = _thresholds(rows, policy).groupBy(F.col("group").alias(group)).agg(by_rule.alias("thresholds"))
+        judged = lookup(rows, materialize(ranges), [group]).withColumn("failed_rules", _failed_rules(policy.rules))
+        return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).select("doc", *added)
+
+    return corpus.restore(corpus.decided(verdicts), {name: F.col(name) for name in added})
 
-    verdicts = lookup(rows, thresholds, levels[-1:]).withColumn("failed_rules", _failed_rules(rules))
-    verdicts = verdicts.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-    added = [*COUNTS, "base_failed", "failed_rules", "kept"]
-    judged = corpus.join(materialize_as_table(verdicts.select("doc", *added)))
-    counted.release()
-    return corpus.restore(judged, {name: F.col(name) for name in added})
+
+def quality_thresholds(
+    docs: DataFrame, policy: Policy = Policy(), *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """What `judge_quality` holds documents against: `low` and `high` for each `group`, as a JSON array, and `rule`."""
+    return _thresholds(_counted(Corpus.of(docs, id_column, text_column), policy), policy)
 
 
 def text_counts(text: Column) -> Column:
@@ -132,31 +141,27 @@ def _group_name(corpus: Corpus, by: Sequence[str]) -> Column:
     return F.to_json(F.array(*[corpus.column(name).cast("string") for name in by]).cast("array<string>"))
 
 
-def _thresholds(
-    rows: DataFrame, levels: Sequence[str], rules: Sequence[Rule], reach: float, min_group: int
-) -> Measured:
-    """Each finest group's `thresholds`: a map from a rule's name to the `low` and `high` values that still pass."""
-    ratios = [F.struct(F.lit(rule.name).alias("rule"), rule.value.alias("value")) for rule in rules]
-    values = rows.select(*levels, F.inline(F.array(*ratios)))
-    finest = materialize(quantile_sketch.sketch(values, [*levels, "rule"], F.col("value"))).rows
+def _counted(corpus: Corpus, policy: Policy) -> DataFrame:
+    """A stored table of each `doc` with its group at every level, its `COUNTS` and `base_failed`."""
+    groups = {level: _group_name(corpus, policy.by[:depth]) for depth, level in enumerate(policy.levels)}
+    counted = corpus.rows.withColumns({**groups, "counts": text_counts(corpus.text)})
+    counted = materialize_as_table(counted.select("doc", *groups, F.inline(F.array("counts")))).rows
+    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+
 
-    ancestry = finest.select("*", F.posexplode(F.array(*levels)).alias("depth", "ancestor"))
-    merged = quantile_sketch.merge(ancestry, ["ancestor", "rule"])
-    quartiles = materialize(quantile_sketch.quantiles(merged, ["ancestor", "rule"], {"q1": 0.25, "q3": 0.75}))
+def _thresholds(counted: DataFrame, policy: Policy) -> DataFrame:
+    def measured(rule: Rule) -> Column:
+        value, step = (F.try_divide(count, rule.per) for count in (F.col(rule.count), F.lit(rule.unit)))
+        return F.struct(F.lit(rule.name).alias("rule"), value.alias("value"), step.alias("step"))
 
-    least_spreads = F.create_map(*[F.lit(entry) for rule in rules for entry in (rule.name, float(rule.least_spread))])
-    margin = reach * F.greatest(F.col("q3") - F.col("q1"), least_spreads[F.col("rule")])
-    fence = F.struct((F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
-    lineage = ancestry.select(levels[-1], "depth", "ancestor", "rule").distinct()
-    trusted = lookup(lineage, quartiles, ["ancestor", "rule"]).where((F.col("n") >= min_group) | (F.col("depth") == 0))
-    chosen = trusted.groupBy(levels[-1], "rule").agg(F.max_by(fence, "depth").alias("fence"))
-    as_map = F.map_from_entries(F.collect_list(F.struct("rule", "fence")))
-    return materialize(chosen.groupBy(levels[-1]).agg(as_map.alias("thresholds")))
+    values = counted.where("NOT base_failed").select(*policy.levels, F.inline(F.array(*map(measured, policy.rules))))
+    return ordinary_ranges(values, policy.levels, policy.reach, policy.prior_docs)
 
 
 def _failed_rules(rules: Sequence[Rule]) -> Column:
     def failure(rule: Rule) -> Column:
-        fence = F.col("thresholds")[rule.name]
-        return F.when((rule.value > fence["high"]) | (F.lit(rule.two_sided) & (rule.value < fence["low"])), rule.name)
+        ordinary = F.col("thresholds")[rule.name]
+        return F.when(rule.fails(ordinary["low"], ordinary["high"]), rule.name)
 
     return F.array_compact(F.array(*map(failure, rules)))

@@ -3,9 +3,12 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations
 from math import floor, inf, log, log10
 
+import numpy as np
+
 from tests.llm.support import split_words
 
 
@@ -166,3 +169,39 @@ def spelling_groups(words, min_length: int, min_count: int, min_ratio: float) ->
         return root(forms[word]) if word in forms else word
 
     return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def ordinary_range(nested: list[list[float]], step: float, reach: float, prior_size: float) -> tuple[float, float]:
+    """The range of the last of some groups of values, each of which lies inside the one before."""
+    centre, widths = None, None
+    for values in nested:
+        median, own = np.quantile(values, 0.5, method="inverted_cdf"), []
+        for shares in ([0.25, 0.1, 0.04, 0.01], [0.75, 0.9, 0.96, 0.99]):
+            quartile, *tail = abs(np.quantile(values, shares, method="inverted_cdf") - median)
+            own.append(reduce(lambda width, further: np.clip(further, width, 2 * width), tail, max(quartile, step)))
+        if centre is None:
+            centre, widths = median, np.array(own)
+        else:
+            share = len(values) / (len(values) + prior_size)
+            widths = np.array(own) ** share * widths ** (1 - share) + share * (1 - share) * abs(median - centre)
+            centre += share * (median - centre)
+    return centre - reach * widths[0], centre + reach * widths[1]
+
+
+def host_posteriors(pages: list[tuple[tuple[str, str, str], bool]]) -> dict[str, tuple[float, float]]:
+    """For pages ((suffix, domain, host), is_bad): the two parameters of each host's beta distribution."""
+    beliefs = {(): (sum(bad for _, bad in pages) + 0.5, sum(not bad for _, bad in pages) + 0.5)}
+    for depth in (1, 2, 3):
+        sizes, bads = Counter(path[:depth] for path, _ in pages), Counter(path[:depth] for path, bad in pages if bad)
+        excess = freedom = 0.0
+        for group, n in sizes.items():
+            a, b = beliefs[group[:-1]]
+            if n > 1:
+                excess += (bads[group] * (a + b) - n * a) ** 2 / (n * a * b) - (1 - n / (a + b))
+                freedom += (n - 1) * (1 - n / (a + b))
+        correlation = (min(max(excess, 0), freedom) + 0.5) / (freedom + 1)
+        for group, n in sizes.items():
+            a, b = beliefs[group[:-1]]
+            scale = (1 - correlation) / (1 + correlation * (a + b))
+            beliefs[group] = (scale * a + bads[group], scale * b + n - bads[group])
+    return {group[-1]: belief for group, belief in beliefs.items() if len(group) == 3}

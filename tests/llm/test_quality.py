@@ -1,3 +1,4 @@
+import json
 import random
 
 import numpy as np
@@ -5,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm import quantile_sketch
-from paysieve.llm.quality import judge_quality
-from tests.llm.brute_force import quality_counts
+from paysieve.llm.quality import Policy, Rule, judge_quality, quality_thresholds
+from tests.llm.brute_force import ordinary_range, quality_counts
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, runs_python, table
 from tests.support import assert_same_rows
 
@@ -46,11 +47,48 @@ def test_each_group_is_judged_by_its_own_habits_or_else_by_its_language(spark, e
         (marked_up(), None, "tiny"): [],
         (plain().upper(), "rare", "tiny"): ["capitals"],
     }
-    judged = judge_quality(table(spark, [(i, *row) for i, row in enumerate([*probes, *crowd])]), min_group=20)
+    judged = judge_quality(table(spark, [(i, *row) for i, row in enumerate([*probes, *crowd])]))
     failures = [*probes.values(), *[[]] * len(crowd)]
     assert by_id(judged, "failed_rules", "kept") == [(failed, not failed) for failed in failures]
 
 
+def with_symbols(n_symbols: int) -> str:
+    return " ".join(f"w{i}" + "*" * (i < n_symbols) for i in range(100))
+
+
+def symbol_thresholds(spark, symbols: dict[str, list[int]]) -> dict[str, float]:
+    rows = [(with_symbols(n), "en", source) for source in symbols for n in symbols[source]]
+    found = quality_thresholds(table(spark, [(i, *row) for i, row in enumerate(rows)])).where("rule = 'symbols'")
+    return {json.loads(row["group"])[1]: row["high"] for row in found.collect()}
+
+
+def test_thresholds_follow_each_sources_tail_and_never_jump_with_its_size(spark):
+    sizes = [1, 2, 19, 20, 21, 99, 100]
+    tails = {"none": [0] * 1_500, "short": [0] * 160 + [1, 2] * 20, "long": [0] * 160 + [2, 4, 6, 8] * 10}
+    high = symbol_thresholds(spark, tails | {str(size): [50] * size for size in sizes})
+    assert 1.5 * high["none"] < high["short"] < high["long"] / 3
+    assert high["1"] < 0.49 < high["99"] == pytest.approx(high["100"], rel=0.01)
+    assert [high["19"], high["21"]] == pytest.approx([high["20"]] * 2, rel=0.02)
+
+
+def test_verdicts_equal_those_of_exact_quantiles(spark):
+    rng = random.Random(4)
+    habits = {("en", "news"): (300, 0.5), ("en", "code"): (120, 9), ("en", "tiny"): (4, 3), ("fr", "news"): (60, 2)}
+    rows = [(*group, int(rng.expovariate(1 / mean))) for group, (size, mean) in habits.items() for _ in range(size)]
+    rows += [(*group, n_symbols) for group in habits for n_symbols in (20, 45, 100)]
+    docs = table(spark, [(i, with_symbols(n), lang, source) for i, (lang, source, n) in enumerate(rows)])
+    kept = by_id(judge_quality(docs, Policy(rules=[Rule("symbols", "n_symbols", "n_words")])), "kept")
+
+    for group in habits:
+        nested = [[row[2] / 100 for row in rows if row[:depth] == group[:depth]] for depth in range(3)]
+        _, high = ordinary_range(nested, step=0.01, reach=3, prior_size=20)
+        for row, is_kept in zip(rows, kept):
+            # Only a value within the sketch's error of the threshold may fall on either side.
+            if row[:2] == group and abs((row[2] - 1) / 100 - high) > 0.02 * high:
+                assert is_kept == ((row[2] - 1) / 100 <= high)
+    assert 5 <= kept.count(False) < 12
+
+
 def test_merged_sketches_equal_the_sketch_of_all_values_and_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(3).lognormal(0, 3, 4_000), np.zeros(1_000))
     parts = [(i % 7, 0, x) for i, x in enumerate(values.tolist())]
