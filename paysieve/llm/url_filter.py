@@ -10,48 +10,55 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.llm.beta import beta_quantile
-from paysieve.llm.urls import ALLOW, BLOCK, PUBLIC_SUFFIXES, UrlRule, host_lineage, matching_rule, url_host, url_path
+from paysieve.llm.suffixes import public_suffixes, with_lineage
+from paysieve.llm.urls import ALLOW, BLOCK, RuleBook, UrlRule, url_host, url_path
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize, materialize_as_table
+from paysieve.sources.folders import scratch_scope
 
 _LEVELS = ("suffix", "domain", "site")
-# A prior is worth at least one page, and never so many that a host's own pages could not outweigh it.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR = 1.0, 200.0
+_PLACE = ["host", "opening"]
+_ADDED = ("host", "path", "bad_rate", "bad_rate_bound", "rule", "verdict")
 
 
 def filter_urls(
     pages: DataFrame,
     *,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     max_bad_rate: float = 0.4,
     credibility: float = 0.95,
-    public_suffixes: Sequence[str] = PUBLIC_SUFFIXES,
+    suffixes: DataFrame | None = None,
     url_column: str = "url",
     label_column: str = "is_bad",
 ) -> DataFrame:
-    """Add `host`, `path`, `rule`, `verdict` and the host's `bad_rate` and `bad_rate_bound` to every page.
+    """Add `host`, `path`, the host's `bad_rate` and `bad_rate_bound`, `rule` and `verdict` to every page.
 
-    The longest of `rules` that fits decides. Any other page is blocked if, with the given `credibility`, more than
-    `max_bad_rate` of its host's pages are bad. `label_column` is true for a bad page and null for an unlabelled one.
+    The longest of `rules` that fits decides; see `RuleBook`. Any other page is blocked if, with the given
+    `credibility`, more than `max_bad_rate` of its host's pages are bad. `label_column` is true for a bad page and null
+    for an unlabelled one. `suffixes` is a table like that of `public_suffixes`, which is the default.
 
-    A null URL, or one without `://`, has an empty host and path, and all such pages form one host. A host without
-    labels is judged by its domain, and without any labels no host is blocked. Repeated rows count once each, an
-    empty table gives no rows, and input columns named like the added ones are replaced.
+    A null URL, or one without `://`, has an empty host and path, and all such pages form one host. A very long URL is
+    read whole. A host without labels is judged by its domain, and without any labels no host is blocked. Repeated rows
+    count once each, an empty table gives no rows, and input columns named like the added ones are replaced.
     """
-    url = named(url_column)
-    outcomes = pages.select(url_host(url).alias("host"), named(label_column).cast("boolean").alias("is_bad"))
-    reputation = host_reputation(outcomes, credibility, public_suffixes)
-
-    located = pages.drop("bad_rate", "bad_rate_bound").withColumns({"host": url_host(url), "path": url_path(url)})
-    rated = lookup(located, reputation.select("host", "bad_rate", "bad_rate_bound"), ["host"])
-    rule = matching_rule(F.col("host"), F.col("path"), rules)
-    by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
-    return rated.withColumns({"rule": rule["rule"], "verdict": F.coalesce(rule["verdict"], by_reputation)})
-
-
-def host_reputation(
-    outcomes: DataFrame, credibility: float = 0.95, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES
-) -> Measured:
+    book, url = RuleBook(pages.sparkSession, rules), named(url_column)
+    # Inside a struct, the caller's columns cannot clash with any that the joins need.
+    carried = F.struct(*[named(name) for name in pages.columns if name.lower() not in _ADDED]).alias("page")
+    is_bad = named(label_column).cast("boolean").alias("is_bad")
+    located = pages.select(carried, is_bad, url_host(url).alias("host"), url_path(url).alias("path"))
+    located = located.withColumn("opening", F.substring("path", 1, book.reach))
+
+    with scratch_scope() as spare:
+        reputation = host_reputation(located, credibility, suffixes).select("host", "bad_rate", "bad_rate_bound")
+        places = materialize_as_table(located.select(_PLACE).distinct()).rows
+        rated = lookup(lookup(places, reputation, ["host"]), book.rulings(places), _PLACE, unique=True)
+        by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
+        verdicts = materialize_as_table(rated.withColumn("verdict", F.coalesce("verdict", by_reputation)))
+        spare(verdicts.files)
+    return lookup(located, verdicts, _PLACE).select("page.*", *_ADDED)
+
+
+def host_reputation(outcomes: DataFrame, credibility: float = 0.95, suffixes: DataFrame | None = None) -> Measured:
     """For pages (`host`, `is_bad`): each host's `n_labelled`, `n_bad`, `bad_rate` and `bad_rate_bound`.
 
     A suffix's share of bad pages is drawn from a beta distribution around that of all pages, a domain's around its
@@ -60,7 +67,8 @@ def host_reputation(
     """
     counts = outcomes.groupBy("host").agg(F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad"))
     sums = {name: F.sum(name) for name in ("n_labelled", "n_bad")}
-    hosts = materialize_as_table(counts.withColumns(host_lineage(F.col("host"), public_suffixes)), **sums)
+    suffixes = public_suffixes(outcomes.sparkSession) if suffixes is None else suffixes
+    hosts = materialize_as_table(with_lineage(materialize(counts).rows, suffixes), **sums)
     overall = ((hosts.totals["n_bad"] or 0) + 0.5) / ((hosts.totals["n_labelled"] or 0) + 1)
 
     parents = None
@@ -88,15 +96,16 @@ def _posteriors(groups: DataFrame, keys: Sequence[str]) -> Measured:
 
     A beta-binomial count varies 1 + (n - 1) * correlation times as much as a binomial one, and the prior is worth
     1 / correlation - 1 pages. The correlation is fitted by moments, with every group weighing in by its pages.
+    It is a share, so like one it gets half an observation on either side, which keeps it inside 0 and 1. Nothing else
+    limits a prior: where many pages show that groups do not differ, it is worth very many.
     """
     n, bad, rate = F.col("n_labelled"), F.col("n_bad"), F.col("prior_rate")
     dispersion = F.when(n > 1, F.pow(bad - n * rate, 2) / (n * rate * (1 - rate)))
     # A group has pulled its parent's rate towards its own, so only the rest of the parent's evidence can differ.
     rest = F.when(n > 1, 1 - n / F.col("prior_evidence"))
     stored = materialize(groups, excess=F.sum(dispersion - rest), freedom=F.sum((n - 1) * rest))
-    excess, freedom = stored.totals["excess"], stored.totals["freedom"]
-    fitted = excess / freedom if freedom else 1.0
-    correlation = min(max(fitted, 1 / (_STRONGEST_PRIOR + 1)), 1 / (_WEAKEST_PRIOR + 1))
+    excess, freedom = (max(stored.totals[name] or 0.0, 0.0) for name in ("excess", "freedom"))
+    correlation = (min(excess, freedom) + 0.5) / (freedom + 1)
 
     # The parent's rate is uncertain itself, and that adds to the spread of its children around the estimate.
     spread = 1 - (1 - correlation) * F.col("prior_evidence") / (F.col("prior_evidence") + 1)

@@ -1,21 +1,19 @@
-"""The parts of a URL, and hand-written rules on them."""
+"""The parts of a URL, and rules on them, which may be as many as a blocklist has."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ALLOW, BLOCK = "allow", "block"
+from paysieve.operators.joins import lookup
+from paysieve.operators.measured import Measured, materialize, materialize_as_table
+from paysieve.sources.tables import small_table
 
-# Common public suffixes of more than one label. Any single label counts as a suffix without being listed.
-PUBLIC_SUFFIXES = (
-    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.ar", "com.au", "net.au", "org.au", "com.br", "com.cn", "co.in",
-    "co.jp", "co.kr", "com.mx", "co.nz", "com.tr", "co.za", "blogspot.com", "github.io",
-)
+ALLOW, BLOCK = "allow", "block"
 
 
 @dataclass(frozen=True)
@@ -49,34 +47,51 @@ def _url_part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url.cast("string"), "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
 
-def host_lineage(host: Column, public_suffixes: Sequence[str]) -> dict[str, Column]:
-    """The `suffix`, the registered `domain` and the `site`, which is the host without user, port and final dot.
+def label_count(host: Column) -> Column:
+    return F.regexp_count(host, F.lit("[.]")) + 1
 
-    An IP address is its own domain, and all addresses share the empty suffix.
-    """
-    site = F.regexp_replace(host, r"(?s)^.*@|\.?(:\d*)?\z", "")
-    n_labels = F.lit(1)
-    for length in sorted({suffix.count(".") + 1 for suffix in public_suffixes}):
-        listed = [suffix for suffix in public_suffixes if suffix.count(".") + 1 == length]
-        n_labels = F.when(F.substring_index(site, ".", -length).isin(listed), length).otherwise(n_labels)
 
-    def last_labels(count: Column) -> Column:
-        return F.call_function("substring_index", site, F.lit("."), -count)
+def host_tails(host: Column, most_labels: int) -> Column:
+    """The host's last label, its last two and so on: the keys under which a table is asked about it and its parents."""
+    counts = F.sequence(F.lit(1), F.least(label_count(host), F.lit(most_labels)))
+    return F.transform(counts, lambda count: F.call_function("substring_index", host, F.lit("."), -count))
 
-    is_address = site.rlike(r"^[\d.]+$|^\[")
-    return {
-        "suffix": F.when(is_address, "").otherwise(last_labels(n_labels)),
-        "domain": F.when(is_address, site).otherwise(last_labels(n_labels + 1)),
-        "site": site,
-    }
 
+class RuleBook:
+    """Rules that are matched by joins, so that their number does not matter.
 
-def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """A struct of the `rule` with the longest name that fits and its `verdict`, or null. A tie goes to blocking."""
-
-    def if_fits(rule: UrlRule) -> Column:
-        fits = F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path)
-        return F.when(fits, F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))
+    Attributes:
+        reach: how many characters at the start of a path any rule looks at.
+    """
 
-    by_precedence = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    return F.coalesce(*map(if_fits, by_precedence), F.lit(None).cast("struct<rule:string,verdict:string>"))
+    def __init__(self, spark: SparkSession, rules: Sequence[UrlRule] | DataFrame):
+        """A table of rules has the fields of `UrlRule` as its columns. A row with a null is no rule."""
+        if not isinstance(rules, DataFrame):
+            rules = small_table(spark, map(astuple, rules), "verdict string, host string, path string")
+        verdict = F.col("verdict")
+        complaint = F.raise_error(F.concat(F.lit(f"A rule's verdict is {ALLOW} or {BLOCK}, not "), verdict))
+        blocks = F.when(verdict.isin(ALLOW, BLOCK), verdict == BLOCK).otherwise(complaint)
+        keyed = rules.selectExpr("verdict", "host AS tail", "path AS prefix").dropna().groupBy("tail", "prefix")
+        self._rules = materialize_as_table(
+            keyed.agg(F.bool_or(blocks).alias("blocks")),
+            n_labels=F.max(label_count(F.col("tail"))),
+            reach=F.max(F.char_length("prefix")),
+        )
+        self.reach = self._rules.totals["reach"] or 0
+
+    def rulings(self, places: DataFrame) -> Measured:
+        """Each `host` and `opening` of a path that a rule fits, with the longest such `rule` and its `verdict`.
+
+        A tie goes to blocking, and then to the smaller name. A place asks only for the lengths that its host's rules
+        have, so a host with a million rules costs no more than one with a rule of each length.
+        """
+        lengths = self._rules.rows.groupBy("tail").agg(F.collect_set(F.char_length("prefix")).alias("lengths"))
+        tail = F.explode(host_tails(F.col("host"), self._rules.totals["n_labels"] or 1)).alias("tail")
+        asked = lookup(places.select("host", "opening", tail), materialize(lengths), ["tail"], "inner")
+        asked = asked.withColumn("prefix", F.explode(F.transform("lengths", lambda n: F.left(F.col("opening"), n))))
+        fitting = lookup(asked, self._rules, ["tail", "prefix"], "inner")
+
+        name, verdict = F.concat("tail", "prefix"), F.when(F.col("blocks"), BLOCK).otherwise(ALLOW)
+        ranked = F.struct(-F.char_length(name), ~F.col("blocks"), name.alias("rule"), verdict.alias("verdict"))
+        best = fitting.groupBy("host", "opening").agg(F.min(ranked).alias("best"))
+        return materialize_as_table(best.select("host", "opening", "best.rule", "best.verdict"))

@@ -5,8 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm.beta import beta_quantile
+from paysieve.llm.suffixes import public_suffixes, with_lineage
 from paysieve.llm.url_filter import filter_urls, host_reputation
-from paysieve.llm.urls import ALLOW, BLOCK, PUBLIC_SUFFIXES, UrlRule, host_lineage
+from paysieve.llm.urls import ALLOW, BLOCK, UrlRule
+from paysieve.sources.tables import small_table
+from tests.llm.brute_force import host_posteriors
 from tests.llm.support import by_id
 
 RULES = [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "example.org", "/en/1"), UrlRule(BLOCK, "com", "/de/")]
@@ -44,12 +47,58 @@ def test_hosts_belong_to_registered_domains_below_public_suffixes(spark):
         "localhost": ("localhost", "localhost", "localhost"),
         "192.0.2.1:80": ("", "192.0.2.1", "192.0.2.1"),
         "": ("", "", ""),
+        "www.bank.com.sg": ("com.sg", "bank.com.sg", "www.bank.com.sg"),
+        "me.github.io": ("github.io", "me.github.io", "me.github.io"),
     }
     hosts = spark.createDataFrame(list(zip(expected)), "host string")
-    found = hosts.withColumns(host_lineage(F.col("host"), PUBLIC_SUFFIXES)).collect()
+    found = with_lineage(hosts, public_suffixes(spark)).collect()
     assert {host: tuple(lineage) for host, *lineage in found} == expected
 
 
+def test_wildcard_and_exception_rules_are_matched_by_join(spark, at_scale):
+    lines = ["// made up", "", "test", "*.zone.test", "!city.zone.test  with a remark", "deep.a.b.test", "bücher.test"]
+    domains = {
+        "www.shop.ward.zone.test": "shop.ward.zone.test",
+        "ward.zone.test": "ward.zone.test",
+        "www.city.zone.test": "city.zone.test",
+        "x.y.deep.a.b.test": "y.deep.a.b.test",
+        "x.a.b.test": "b.test",
+        "www.shop.xn--bcher-kva.test": "shop.xn--bcher-kva.test",
+        "a." * 5_000 + "b.unlisted": "b.unlisted",
+        **{f"www.d{i}.test": f"d{i}.test" for i in range(60)},
+    }
+    found = with_lineage(small_table(spark, zip(domains), "host string"), public_suffixes(spark, lines))
+    assert dict(found["host", "domain"].collect()) == domains
+
+
+def test_a_table_of_rules_with_ties_decides_on_a_hot_host_whatever_the_other_columns(spark, at_scale):
+    rules = [(BLOCK, "hot.test", f"/{i}/") for i in range(0, 100, 2)] + [(ALLOW, "hot.test", "/0/")]
+    rules += [(None, "test", "/"), (ALLOW, "a.test", "/"), (BLOCK, "test", "/ab"), (ALLOW, "test", "/ac")]
+    expected = {f"http://hot.test/{i}/x": (None, ALLOW) if i % 2 else (f"hot.test/{i}/", BLOCK) for i in range(100)}
+    expected |= {"http://a.test/ab": ("test/ab", BLOCK), "http://a.test/ac": ("a.test/", ALLOW)}
+    urls, clashes = [*expected, *["http://hot.test/0/x"] * 100], ["_key", "_salt", "page", "opening", "tail"]
+    rows = pages(spark, [(url, None) for url in urls]).withColumns({name: F.lit(7) for name in clashes})
+    judged = filter_urls(rows, rules=small_table(spark, rules, "verdict string, host string, path string"))
+    assert by_id(judged, "rule", "verdict", *clashes) == [(*expected[url], *[7] * len(clashes)) for url in urls]
+
+
+@pytest.mark.parametrize("hosts_differ", [True, False])
+def test_rates_and_bounds_equal_those_of_a_plain_hierarchy(spark, hosts_differ):
+    rng, labelled = np.random.default_rng(2), []
+    for suffix, d, h in np.ndindex(3, 5, 4):
+        suffix = ["test", "com.sg", "example"][suffix]
+        rate = rng.beta(1 + d, 5) if hosts_differ else 0.2
+        path, n = (suffix, f"d{d}.{suffix}", f"h{h}.d{d}.{suffix}"), 5 * int(rng.integers(1, 60))
+        labelled += [(path, i < round(rate * n)) for i in range(n)]
+    outcomes = small_table(spark, [(path[-1], bad) for path, bad in labelled], "host string, is_bad boolean")
+    beliefs = host_posteriors(labelled)
+    for row in host_reputation(outcomes).rows.collect():
+        a, b = beliefs[row["host"]]
+        assert row["bad_rate"] == pytest.approx(a / (a + b))
+        assert (rng.beta(a, b, 20_000) > row["bad_rate_bound"]).mean() == pytest.approx(0.95, abs=0.01)
+        assert (a + b - row["n_labelled"] < 20) if hosts_differ else (a + b - row["n_labelled"] > 1_000)
+
+
 def test_hosts_are_blocked_on_their_own_evidence_or_on_their_domains(spark, either_scale):
     def site(host, n_bad, n_good):
         return [(f"http://{host}/", i < n_bad) for i in range(n_bad + n_good)]
