@@ -1,17 +1,15 @@
-"""The lattice of all segmentations of a batch of texts, and sampling from it without replacement.
+"""The lattice of all segmentations of a batch of texts, and random paths through it.
 
-Adding independent Gumbel noise to every segmentation's log probability and taking the k largest gives a sample
-without replacement. A-star search finds those k without listing the others (Maddison, Tarlow and Minka, 2014; Kool,
-van Hoof and Welling, 2019): a set of segmentations has as its priority the largest perturbed value in it, which is
-itself a Gumbel variable around the set's log mass, and the lattice's backward sums give that mass exactly.
+The edges take some tens of bytes for each byte of prose, and a thousand for each of a run of dashes. So only one window
+of the lattice exists at a time. A backward pass over the windows saves the few sums that cross each border, and with
+those any window can be built again, exactly as it would be in the whole.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 from itertools import islice
 
 import numpy as np
@@ -20,34 +18,100 @@ from paysieve.llm.batches import as_binary, from_binary, offsets_of, ranges, run
 from paysieve.llm.pieces import PieceTrie, Vocabulary
 from paysieve.llm.words import GOLDEN, scramble
 
-_NO_EDGES = np.zeros(0, np.int32)
+# An edge is a piece, its length in bytes, and the log probability of taking it from its node.
+EDGE = np.dtype([("piece", np.int32), ("length", np.int32), ("log_chance", np.float64)])
+
+# A window holds this much prose. Only in a chunk longer than a word can every byte start many pieces, so there a byte
+# counts many times.
+WINDOW_BYTES = 3 << 19
+_LONGEST_WORD, _DENSE_WEIGHT = 64, 16
 # Chunks advance together, a byte or a piece per array step. Too few are longer than this for such a step to pay.
 _LONG_CHUNK = 1_024
 
 
 class Lattice:
-    """Texts are cut into chunks that no piece spans, and each distinct chunk has one node per byte.
+    """Texts, laid end to end, are cut into chunks that no piece spans, and regardless of those into windows."""
+
+    def __init__(self, offsets: np.ndarray, data: np.ndarray, vocabulary: Vocabulary, trie: PieceTrie, alpha: float):
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~trie.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[offsets] = True
+        self._text_offsets, self._data, self._cuts = offsets, data, np.flatnonzero(is_cut)
+        self._vocabulary, self._trie, self._log_weights = vocabulary, trie, alpha * vocabulary.log_weights
+
+        lengths = np.diff(self._cuts)
+        weights = offsets_of(np.where(lengths > _LONGEST_WORD, _DENSE_WEIGHT * lengths, lengths))
+        inner = np.interp(np.arange(WINDOW_BYTES, weights[-1], WINDOW_BYTES), weights, self._cuts)
+        self._borders = [0, *inner.astype(np.int64).tolist(), len(data)]
+
+        longest_piece = np.diff(from_binary(vocabulary.spellings)[0]).max()
+        self._built: dict[int, _Window] = {}
+        self._sums_ahead = [np.zeros(0)] * (len(inner) + 1)
+        for number in range(len(inner), 0, -1):
+            border = self._borders[number]
+            if n_ahead := min(longest_piece, self._cuts[self._cuts.searchsorted(border)] - border):
+                self._sums_ahead[number - 1] = self._window(number).log_sums[:n_ahead].copy()
+
+    def _window(self, number: int) -> _Window:
+        if number not in self._built:
+            self._built.clear()
+            (start, end), ahead = self._borders[number : number + 2], self._sums_ahead[number]
+            inner = self._cuts[self._cuts.searchsorted(start, "right") : self._cuts.searchsorted(end)]
+            cuts, data = np.insert(np.unique([start, end]), 1, inner), self._data[start : end + len(ahead)]
+            self._built[number] = _Window(cuts, data, ahead, self._vocabulary, self._trie, self._log_weights)
+        return self._built[number]
+
+    def edges_at(self, text: int, offset: int) -> np.ndarray:
+        """The edges that start at a byte offset in a text."""
+        place = self._text_offsets[text] + offset
+        return self._window(bisect_right(self._borders, place) - 1).edges_at(place)
+
+    def descend(self, offsets: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
+        """For each text, the edges of a random path from the given byte offset to its end.
+
+        A draw is a hash of the text's seed and the offset, so neither the batch nor the windows matter.
+        """
+        firsts, streams = self._text_offsets[:-1] + offsets, seeds - self._text_offsets[:-1].view(np.uint64) * GOLDEN
+        parts, n_before, reached = [], 0, 0
+        for number in range(len(self._sums_ahead)):
+            places, edges = self._window(number).descend(self._text_offsets, np.maximum(firsts, reached), streams)
+            parts.append(edges)
+            n_before += np.searchsorted(places, self._text_offsets[1:-1])
+            reached = places[-1] + edges["length"][-1] if len(places) else reached
+        return np.split(np.concatenate(parts, dtype=EDGE), n_before)
+
 
-    An edge is a piece. The edges of node i are those from `first_edge[i]` up to `first_edge[i + 1]`.
+class _Window:
+    """The lattice from the first of the places `cuts` to the last. Each distinct chunk has one node per byte.
+
+    If the last chunk goes on beyond the window, `data` goes on for one piece's length, and `sums_ahead` holds the
+    backward sums there. The edges of node i are those from `first_edge[i]` up to `first_edge[i + 1]`.
 
     Attributes:
-        piece, length: each edge's id, and its length in bytes.
-        log_chance: the log probability of taking the edge from its node.
-        log_others: that of taking any other edge there.
+        piece, length, log_chance: the fields of each `EDGE`.
+        log_sums: for each node, the log weight of all ways to the end of its chunk. The first chunk's nodes come first.
     """
 
-    def __init__(self, offsets: np.ndarray, data: np.ndarray, vocabulary: Vocabulary, trie: PieceTrie, alpha: float):
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~trie.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[offsets] = True
-        self._text_offsets, self._chunk_offsets = offsets, np.flatnonzero(is_cut)
-        self._first_chunks = np.searchsorted(self._chunk_offsets, offsets)
-        chunks = as_binary(self._chunk_offsets, data).dictionary_encode()
+    def __init__(
+        self,
+        cuts: np.ndarray,
+        data: np.ndarray,
+        sums_ahead: np.ndarray,
+        vocabulary: Vocabulary,
+        trie: PieceTrie,
+        log_weights: np.ndarray,
+    ):
+        whole = (cuts[:-1] if len(sums_ahead) else cuts) - cuts[0]
+        chunks = as_binary(whole, data).dictionary_encode()
         node_offsets, node_bytes = from_binary(chunks.dictionary)
-        self._chunk_nodes = node_offsets.take(chunks.indices.to_numpy())
+        # A chunk that goes on shares its nodes with no other, since other bytes follow it.
+        node_bytes = np.append(node_bytes, data[whole[-1] :])
+        self._cuts = cuts
+        self._chunk_nodes = node_offsets.take(np.append(chunks.indices.to_numpy(), -1))[: len(cuts) - 1]
+        node_offsets = np.append(node_offsets, len(node_bytes))
         self._room = np.repeat(node_offsets[1:], np.diff(node_offsets)) - np.arange(len(node_bytes))
         self._add_edges(node_bytes, vocabulary, trie)
-        self._weigh_edges(alpha * vocabulary.log_weights)
+        self._weigh_edges(log_weights, sums_ahead)
 
     def _add_edges(self, node_bytes: np.ndarray, vocabulary: Vocabulary, trie: PieceTrie) -> None:
         """A node at which no piece starts keeps an edge for its byte, so that every node leads to the end."""
@@ -63,14 +127,16 @@ class Lattice:
             edges = free.take(nodes)
             self.piece[edges], self.length[edges], free[nodes] = pieces, length, edges + 1
 
-    def _weigh_edges(self, log_weights: np.ndarray) -> None:
+    def _weigh_edges(self, log_weights: np.ndarray, sums_ahead: np.ndarray) -> None:
         """The backward pass, for all nodes with the same distance to the end of their chunk at once."""
-        log_sums = np.zeros(len(self._room) + 1)
-        self.log_chance = np.empty(len(self.piece))
-        order = np.argsort(self._room.astype(np.min_scalar_type(self._room.max(initial=0))), kind="stable")
-        bounds, n_edges = run_bounds(self._room.take(order)), np.diff(self.first_edge)
-        for room, (start, end) in enumerate(zip(bounds[:_LONG_CHUNK], bounds[1:]), 1):
-            nodes = order[start:end]
+        rooms = self._room[: len(self._room) - len(sums_ahead)]
+        self.log_sums = log_sums = np.concatenate([np.zeros(len(rooms)), sums_ahead, [0.0]])
+        self.log_chance = np.zeros(len(self.piece))
+        order = np.argsort(rooms.astype(np.min_scalar_type(rooms.max(initial=0))), kind="stable")
+        order = order[: np.count_nonzero(rooms <= _LONG_CHUNK)]
+        bounds, n_edges = run_bounds(rooms.take(order)), np.diff(self.first_edge)
+        for start, end in zip(bounds, bounds[1:]):
+            nodes, room = order[start:end], rooms[order[start]]
             counts = n_edges.take(nodes)
             edges, firsts = ranges(self.first_edge.take(nodes), counts), offsets_of(counts)[:-1]
             owner, lengths = np.repeat(np.arange(len(nodes)), counts), self.length.take(edges)
@@ -79,17 +145,14 @@ class Lattice:
             scale = through.take(firsts)
             sums = scale + np.log(np.bincount(owner, np.exp(through - scale.take(owner))))
             log_sums[nodes], self.log_chance[edges] = sums, through - sums.take(owner)
-        self._weigh_far_edges(log_weights, log_sums, n_edges)
+        self._weigh_far_edges(np.flatnonzero(rooms > _LONG_CHUNK)[::-1], log_weights, n_edges)
         self._chance = np.exp(self.log_chance)
-        with np.errstate(divide="ignore"):
-            self.log_others = np.log(np.maximum(-np.expm1(self.log_chance), 0))
         # A node's last edge takes whatever rounding leaves over.
         self._chance[self.first_edge[1:] - 1] = np.inf
 
-    def _weigh_far_edges(self, log_weights: np.ndarray, log_sums: np.ndarray, n_edges: np.ndarray) -> None:
+    def _weigh_far_edges(self, nodes: np.ndarray, log_weights: np.ndarray, n_edges: np.ndarray) -> None:
         """The rest of the backward pass in long chunks, node by node."""
-        nodes = np.flatnonzero(self._room > _LONG_CHUNK)[::-1]
-        counts = n_edges.take(nodes)
+        counts, log_sums = n_edges.take(nodes), self.log_sums
         edges, owner = ranges(self.first_edge.take(nodes), counts), np.repeat(nodes, counts)
         weights, lengths = log_weights.take(self.piece.take(edges)), self.length.take(edges)
         following = np.where(lengths == self._room.take(owner), -1, owner + lengths)
@@ -100,29 +163,39 @@ class Lattice:
             sums[node] = scale + math.log(sum([math.exp(value - scale) for value in through]))
         self.log_chance[edges] = weights + log_sums.take(following) - log_sums.take(owner)
 
-    def descend(self, offsets: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
-        """For each text, the edges of a random path from the given byte offset to its end.
+    def edges_at(self, place: int) -> np.ndarray:
+        chunk = self._cuts.searchsorted(place, "right") - 1
+        node = self._chunk_nodes[chunk] + place - self._cuts[chunk]
+        return self._described(np.arange(*self.first_edge[node : node + 2]))
+
+    def descend(self, text_offsets: np.ndarray, firsts: np.ndarray, streams: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places and the edges of the paths that each text's stream of draws takes from its place in `firsts` on.
 
-        All chunks advance together. A draw is a hash of the text's seed and the offset, so the batch does not matter.
+        All chunks advance together. The last edge may reach beyond the window.
         """
-        n_chunks, starts = np.diff(self._first_chunks), self._chunk_offsets[:-1]
-        places = np.maximum(starts, np.repeat(self._text_offsets[:-1] + offsets, n_chunks))
-        nodes, room = self._chunk_nodes + places - starts, self._chunk_offsets[1:] - places
-        streams = np.repeat(seeds - self._text_offsets[:-1].view(np.uint64) * GOLDEN, n_chunks)
-        taken = np.full(self._text_offsets[-1], -1, np.int32)
+        start, n_chunks = self._cuts[0], np.diff(np.searchsorted(self._cuts[:-1], text_offsets))
+        places, streams = np.maximum(self._cuts[:-1], np.repeat(firsts, n_chunks)), np.repeat(streams, n_chunks)
+        nodes, room = self._chunk_nodes + places - self._cuts[:-1], self._cuts[1:] - places
+        taken = np.full(self._cuts[-1] - start, -1, np.int32)
         for chunk in np.flatnonzero(room > _LONG_CHUNK):
             # A long chunk draws at all its nodes at once, and its path then only follows the choices.
             ahead = np.arange(room[chunk])
             edges = self._choose(nodes[chunk] + ahead, _draws(streams[chunk], places[chunk] + ahead))
             reached = np.fromiter(_follow(memoryview(self.length.take(edges))), np.int64)
-            taken[places[chunk] + reached], room[chunk] = edges.take(reached), 0
+            taken[places[chunk] - start + reached], room[chunk] = edges.take(reached), 0
         while len(going := np.flatnonzero(room > 0)):
             places, nodes, room, streams = (array.take(going) for array in (places, nodes, room, streams))
-            taken[places] = edges = self._choose(nodes, _draws(streams, places))
+            taken[places - start] = edges = self._choose(nodes, _draws(streams, places))
             lengths = self.length.take(edges)
             places, nodes, room = places + lengths, nodes + lengths, room - lengths
         used = np.flatnonzero(taken >= 0)
-        return np.split(taken.take(used), np.searchsorted(used, self._text_offsets[1:-1]))
+        return start + used, self._described(taken.take(used))
+
+    def _described(self, edges: np.ndarray) -> np.ndarray:
+        found = np.empty(len(edges), EDGE)
+        for name, values in zip(EDGE.names, (self.piece, self.length, self.log_chance)):
+            found[name] = values.take(edges)
+        return found
 
     def _choose(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         chosen = edges = self.first_edge.take(nodes)
@@ -146,81 +219,3 @@ def _follow(lengths: Sequence[int]) -> Iterator[int]:
     while place < len(lengths):
         yield place
         place += lengths[place]
-
-
-@dataclass(frozen=True, order=True)
-class _Branch:
-    """The segmentations that begin with the edges `prefix` and go on with none of the edges `barred`."""
-
-    priority: float
-    prefix: np.ndarray = field(compare=False)
-    barred: tuple[int, ...] = field(compare=False)
-
-
-class _Search:
-    """The agenda of one text.
-
-    The best branch always has a child of the same priority, so the search runs straight from it to a segmentation.
-    That run is a plain random descent, which is made for all texts together between `pop` and `push`.
-    """
-
-    def __init__(self, lattice: Lattice, seed: int):
-        self._lattice, self._random = lattice, np.random.default_rng(seed)
-        self._branch = _Branch(self._random.gumbel(), _NO_EDGES, ())
-        self._start, self._log_rest = _NO_EDGES, 0.0
-        self.agenda = [self._branch]
-        self.samples: list[tuple[np.ndarray, float]] = []
-
-    def pop(self) -> int:
-        """Enter the best branch, and return the byte offset from which its descent is free."""
-        lattice = self._lattice
-        self._branch = self.agenda.pop(0)
-        self._start = self._branch.prefix
-        if self._branch.barred:
-            node = lattice.first_edge.searchsorted(self._branch.barred[0], "right") - 1
-            edges = [edge for edge in range(*lattice.first_edge[node : node + 2]) if edge not in self._branch.barred]
-            edge = edges.pop(np.argmax(lattice.log_chance[edges] + self._random.gumbel(size=len(edges))))
-            self._log_rest = np.logaddexp.reduce(lattice.log_chance[edges])
-            self._start = np.append(self._start, np.int32(edge))
-        return lattice.length.take(self._start).sum()
-
-    def push(self, descent: np.ndarray, n_wanted: int) -> None:
-        """Record the segmentation, and put what leaves it at each step on the agenda. Only `n_wanted` can matter."""
-        branch, depth = self._branch, len(self._branch.prefix)
-        path = np.concatenate([self._start, descent])
-        log_chances = self._lattice.log_chance.take(path)
-        self.samples.append((path, log_chances.sum()))
-
-        log_others = self._lattice.log_others.take(path[depth:])
-        if branch.barred:
-            log_others[0] = self._log_rest
-        log_masses = (log_chances.cumsum() - log_chances)[depth:] + log_others
-        perturbed = log_masses - np.log(self._random.standard_exponential(len(log_masses)))
-        best = np.argpartition(perturbed, -n_wanted)[-n_wanted:] if len(perturbed) > n_wanted else range(len(perturbed))
-        for step in best:
-            if perturbed[step] > -np.inf:
-                # A part of the branch is known not to beat the whole, so its Gumbel variable is truncated there.
-                priority = -np.logaddexp(-branch.priority, -perturbed[step])
-                barred = (*(branch.barred if step == 0 else ()), int(path[depth + step]))
-                self.agenda.append(_Branch(priority, path[: depth + step], barred))
-        self.agenda = heapq.nlargest(n_wanted, self.agenda)
-
-
-def sample_paths(lattice: Lattice, seeds: np.ndarray, k: int) -> list[tuple[list[tuple[np.ndarray, float]], float]]:
-    """For each text, up to `k` distinct paths with their log probabilities, and the priority of the best one left."""
-    searches = [_Search(lattice, seed) for seed in seeds.tolist()]
-    beyond_any_end = np.iinfo(np.int32).max
-    for n_found in range(k):
-        is_open = [bool(search.agenda) for search in searches]
-        offsets = np.array([search.pop() if go else beyond_any_end for search, go in zip(searches, is_open)], np.int64)
-        descents = lattice.descend(offsets, scramble(seeds + np.uint64(n_found)))
-        for search, go, descent in zip(searches, is_open, descents):
-            if go:
-                search.push(descent, k - n_found)
-    return [(search.samples, search.agenda[0].priority if search.agenda else -np.inf) for search in searches]
-
-
-def log_inclusion(log_probabilities: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """The log of the chance that a segmentation's perturbed value exceeds the threshold: 1 - exp(-p / e^threshold)."""
-    lead = log_probabilities - thresholds
-    return np.where(lead < -30, lead, np.log(-np.expm1(-np.exp(np.clip(lead, -30, 30)))))

@@ -42,6 +42,8 @@ class Vocabulary:
         The scores of a unigram model are log probabilities already. Those of a BPE model are only ranks, and Zipf's
         law turns them into probabilities.
         """
+        if not model_path and "TOKENIZER_DIR" not in os.environ:
+            raise FileNotFoundError(f"Give a model's path, or set TOKENIZER_DIR to the folder with {DEFAULT_MODEL}.")
         path = Path(model_path) if model_path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = sentencepiece.SentencePieceProcessor(model_proto=path.read_bytes())
         ids = range(model.get_piece_size())

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from paysieve.functions.columns import named
 from paysieve.functions.randomness import ticket
 from paysieve.llm.batches import as_lists, from_lists, map_texts, offsets_of, ranges
-from paysieve.llm.lattice import Lattice, log_inclusion, sample_paths
+from paysieve.llm.gumbel_search import log_inclusion, sample_paths
+from paysieve.llm.lattice import Lattice
 from paysieve.llm.pieces import PieceTrie, Vocabulary
 from paysieve.roles import SEED
 
@@ -30,6 +31,7 @@ def sample_segmentations(
     seed: int = SEED,
     id_column: str = "doc_id",
     text_column: str = "text",
+    copy_column: str | None = None,
 ) -> DataFrame:
     """Draw `n_samples` different segmentations of every whole text, for training with subword regularisation.
 
@@ -39,8 +41,12 @@ def sample_segmentations(
     exp(`log_prob` - `log_inclusion`) gives unbiased estimates over all segmentations.
 
     The draws depend on the seed, the row's id and its text alone, so a retried task or a repeated row gets the same
-    ones, and a null id is an id like any other. Texts are not normalised. One with fewer segmentations has fewer
-    rows, and a null or empty text has one row without tokens. Other input columns are left out.
+    ones, and a null id is an id like any other. Texts are not normalised, and a very long one is sampled whole, a
+    window of its lattice at a time. One with fewer segmentations has fewer rows, and a null or empty text has one row
+    without tokens. Other input columns are left out.
+
+    Args:
+        copy_column: tells repeats of a row apart, which then draw independently. It is returned after the id.
     """
     if n_samples < 1 or not 0 <= alpha <= 1:
         raise ValueError("n_samples must be at least 1, and alpha between 0 and 1.")
@@ -49,13 +55,14 @@ def sample_segmentations(
     def encode(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield encode_batch(texts, vocabulary, trie, n_samples, alpha)
 
+    key = [named(name) for name in (id_column, copy_column) if name]
     rows = docs.select(
-        named(id_column).alias("key"),
-        ticket(seed, "segmentation", named(id_column)).alias("seed"),
+        F.struct(*key).alias("key"),
+        ticket(seed, "segmentation", *key).alias("seed"),
         F.coalesce(named(text_column).cast("string"), F.lit("")).alias("text"),
     )
     schema = StructType([rows.schema["key"], *StructType.fromDDL(_SAMPLE_SCHEMA)])
-    return map_texts(rows, encode, schema).withColumnRenamed("key", id_column)
+    return map_texts(rows, encode, schema).select("key.*", *schema.names[1:])
 
 
 def encode_batch(
@@ -67,7 +74,7 @@ def encode_batch(
     counts = np.array([len(found) for found in samples])
     paths, log_probs = zip(*[sample for found in samples for sample in found])
     row = np.repeat(np.arange(len(counts)), counts)
-    offsets, ids = offsets_of(np.array([len(path) for path in paths])), lattice.piece.take(np.concatenate(paths))
+    offsets, ids = offsets_of(np.array([len(path) for path in paths])), np.concatenate(paths)
     return pa.record_batch({
         "key": texts["key"].take(row),
         "sample_no": ranges(np.zeros_like(counts), counts).astype(np.int32),

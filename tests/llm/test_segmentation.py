@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -88,6 +89,33 @@ def test_long_unbroken_runs_are_sampled_like_any_other_text(draw, monkeypatch, l
     assert [row["log_prob"] for row in found] == pytest.approx([row["log_prob"] for row in expected])
 
 
+@pytest.mark.parametrize("window_bytes, long_chunk", [(40, 1_024), (700, 1_024), (700, 5)])
+def test_windows_do_not_change_the_samples(draw, monkeypatch, window_bytes, long_chunk):
+    rng = random.Random(7)
+    texts = ["", "-" * 700, "".join(rng.choices("acgt", k=300)), "", "a" + " " * 200 + "😀é", prose(rng, 200), ""]
+    expected = draw(texts, 4)
+    monkeypatch.setattr(lattice, "WINDOW_BYTES", window_bytes)
+    monkeypatch.setattr(lattice, "_LONG_CHUNK", long_chunk)
+    found = draw(texts, 4)
+    assert [row["token_ids"] for row in found] == [row["token_ids"] for row in expected]
+    for score in ("log_prob", "log_inclusion"):
+        assert [row[score] for row in found] == pytest.approx([row[score] for row in expected])
+
+
+def test_memory_follows_the_window_and_not_the_lattice_of_the_whole_text(draw, monkeypatch):
+    def peak_bytes() -> int:
+        tracemalloc.start()
+        try:
+            assert all(row["round_trips"] for row in draw(["-" * 12_000], 2))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    whole = peak_bytes()
+    monkeypatch.setattr(lattice, "WINDOW_BYTES", 10_000)
+    assert peak_bytes() < whole / 8
+
+
 def test_every_sample_is_distinct_and_decodes_to_its_whole_text(spark, vocabulary, processor):
     texts = [*ODD_TEXTS, "<s> </s> <0x41>", " " * 40, "a;\r\n" * 50, prose(random.Random(1), 20_000)]
     samples = sample_segmentations(documents(spark, texts), vocabulary, 3)
