@@ -8,6 +8,7 @@ rows and which tiles can hold a similar pair, and only those are computed:
 3. With the columns ordered from rare to common, a similar pair must meet in the first few of both rows.
 4. Rows are blocked by the most popular of those columns, and a row goes to a tile only if it meets the other block.
 5. Each tile is multiplied in a task, which returns a row per document and never the pairs.
+6. Tiles whose rows are already connected are skipped; see `tiles`.
 """
 
 from __future__ import annotations
@@ -16,20 +17,17 @@ import math
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import whole_quotient
-from paysieve.graph.components import connected_components
 from paysieve.llm import incidence
 from paysieve.llm.batches import map_groups, map_texts
 from paysieve.llm.corpus import Corpus
-from paysieve.operators.joins import lookup, pair_up
+from paysieve.llm.tiles import BLOCK_ROWS, TiledProduct
+from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize_as_table
 from paysieve.session import task_count
 
-BLOCK_ROWS = 512
-BLOCK_ENTRIES = 1 << 19
 COLUMN_BLOCK_ENTRIES = 1 << 21
 
 _SET = ["size", "set_hash", "set_check"]
@@ -40,47 +38,45 @@ def cluster_similar(
     n: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = False,
     block_rows: int = BLOCK_ROWS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add `n_shingles`, `n_links`, `component_id` and `kept` to every row.
+    """Add `n_shingles`, `component_id` and `kept` to every row.
 
     A document's set holds its distinct runs of `n` words, with A-Z lower-cased, or all its words as one if it has
     fewer. Two documents are linked if their sets' intersection is at least `threshold` of their union, compared in
     whole numbers. `component_id` is the smallest id that links lead to, and `kept` marks that one row.
 
-    A null text, or one without words, has an empty set and no links. Other repeated rows are linked to each other,
-    and null ids count as the largest. An empty table gives no rows, and input columns named like the added ones are
-    replaced.
+    A null text, or one without words, has an empty set and no links, and a very long one is compared whole. Other
+    repeated rows are linked to each other, and null ids count as the largest. An empty table gives no rows, and input
+    columns named like the added ones are replaced.
 
     Args:
+        count_links: add `n_links` too. The components are the same, but every pair in a family of different near
+            copies must then be compared, so the rows that are shuffled grow with the square of its size.
         block_rows: the expected rows in a block of short documents; longer ones make smaller blocks.
     """
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and the threshold above 0 and at most 1.")
     corpus, shingler = Corpus.of(docs, id_column, text_column), incidence.Shingler(n)
     bound = Fraction(threshold).limit_denominator(1_000_000)
+    added = ["n_shingles", *["n_links"] * count_links, "component_id", "kept"]
 
-    members = _group_equal_sets(corpus, shingler)
-    rows = _rows_that_may_link(corpus, members, shingler, bound)
-    links = materialize_as_table(_multiply(rows, _leading_entries(rows.rows, bound), bound, block_rows)).rows
-    rows.release()
-
-    groups = materialize_as_table(connected_components(links.selectExpr("doc AS a", "root AS b"))).rows
-    smallest = materialize_as_table(groups.groupBy("group").agg(F.min("node").alias("component")))
-    components = lookup(groups, smallest, ["group"]).select(F.col("node").alias("doc"), "component")
-    linked = links.groupBy("doc").agg(F.sum("n_links").alias("n_links")).join(components, "doc")
-    found = lookup(members.rows, materialize_as_table(linked.withColumnRenamed("doc", "leader")), ["leader"]).select(
-        "doc",
-        F.col("size").alias("n_shingles"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "leader").alias("component"),
-    )
-    # If `kept` were derived after the join, a filter on it would become a join key and shuffle the texts again.
-    found = found.withColumn("kept", F.col("component") == F.col("doc"))
-    found = corpus.join(materialize_as_table(corpus.with_ids(found, "component", "component_id").drop("component")))
-    return corpus.restore(found, {name: F.col(name) for name in ("n_shingles", "n_links", "component_id", "kept")})
+    def decisions() -> DataFrame:
+        members = _group_equal_sets(corpus, shingler)
+        product = TiledProduct(_rows_that_may_link(corpus, members, shingler, bound).rows, bound, block_rows)
+        linked = product.counted_components() if count_links else product.components()
+        found = lookup(members.rows, linked.bounding(linked.rows.withColumnRenamed("doc", "leader")), ["leader"])
+        found = found.withColumns({"n_shingles": F.col("size"), "component": F.coalesce("component", "leader")})
+        if count_links:
+            found = found.withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
+        # If `kept` were derived after the join, a filter on it would become a join key and shuffle the texts again.
+        found = found.withColumn("kept", F.col("component") == F.col("doc"))
+        return corpus.with_ids(found, "component", "component_id").select("doc", *added)
+
+    return corpus.restore(corpus.decided(decisions), {name: F.col(name) for name in added})
 
 
 def _group_equal_sets(corpus: Corpus, shingler: incidence.Shingler) -> Measured:
@@ -118,59 +114,3 @@ def _count_private(texts: DataFrame, shingler: incidence.Shingler, n_entries: in
     tally = partial(incidence.tally_private_columns, n_blocks=n_blocks)
     tallies = map_groups(blocks, ["column_block"], tally, incidence.TALLY_SCHEMA, n_tasks=n_tasks)
     return map_groups(tallies, ["row_block"], incidence.add_up_tallies, incidence.PRIVATE_SCHEMA)
-
-
-def _leading_entries(rows: DataFrame, bound: Fraction) -> DataFrame:
-    """The entries in which a row can first meet a similar one, with the `largest` size that the other could have.
-
-    If two rows first meet in some column, their overlap is at most the `rest` of either from that column on.
-    """
-    entries = rows.select("doc", "size", F.explode("columns").alias("column"))
-    frequencies = materialize_as_table(entries.groupBy("column").count().where("count > 1"))
-    commonest_first = Window.partitionBy("doc").orderBy(F.desc("count"), F.desc("column"))
-    shared = lookup(entries, frequencies, ["column"], "inner", may_broadcast=False)
-    ranked = shared.withColumn("rest", F.row_number().over(commonest_first))
-    p, q, rest = bound.numerator, bound.denominator, F.col("rest").cast("bigint")
-    largest = whole_quotient(rest * (p + q), F.lit(p)) - F.col("size")
-    leading = ranked.where(q * rest >= p * F.col("size")).select("doc", "size", "column", largest.alias("largest"))
-    stored = materialize_as_table(leading)
-    frequencies.release()
-    return stored.rows
-
-
-def _row_blocks(leading: DataFrame, block_rows: int) -> Measured:
-    """Each row's `block`. Rows with the same most popular leading column share blocks, as many as they fill."""
-    popularity = materialize_as_table(leading.groupBy("column").count().where("count > 1"))
-    weight = F.least(F.greatest(F.max("size") / BLOCK_ENTRIES, F.lit(1 / block_rows)), F.lit(1.0))
-    homes = lookup(leading, popularity, ["column"], "inner").groupBy("doc")
-    homes = homes.agg(F.max(F.struct("count", "column"))["column"].alias("home"), weight.alias("weight"))
-    homes = materialize_as_table(homes).rows
-    crowded = homes.groupBy("home").agg(F.ceil(F.sum("weight")).alias("n_blocks")).where("n_blocks > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc"), F.coalesce("n_blocks", F.lit(1))))
-    placed = lookup(homes, materialize_as_table(crowded), ["home"])
-    return materialize_as_table(placed.select("doc", block.alias("block")))
-
-
-def _multiply(rows: Measured, leading: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """Send each row to the tiles in which it may have a link, and multiply them. A pair lies in exactly one tile."""
-    blocked = lookup(leading, _row_blocks(leading, block_rows), ["doc"], "inner", unique=True)
-    offers = blocked.groupBy("column", F.col("block").alias("other")).agg(
-        F.count("*").alias("n_others"), F.min("size").alias("other_size"), F.max("largest").alias("other_largest")
-    )
-    sizes_fit = (F.col("other_size") <= F.col("largest")) & (F.col("size") <= F.col("other_largest"))
-    has_company = (F.col("other") != F.col("block")) | (F.col("n_others") > 1)
-    visits = pair_up(blocked, materialize_as_table(offers), ["column"]).where(sizes_fit & has_company)
-    visits = visits.groupBy("doc", "block", "size").agg(F.collect_set("other").alias("others"))
-    visits = materialize_as_table(visits, n_entries=F.sum(F.col("size") * F.size("others")))
-
-    tiles = lookup(rows.rows, visits.select("doc", "block", "others"), ["doc"], "inner", unique=True)
-    tiles = tiles.withColumn("other", F.explode("others")).drop("others")
-    tiles = tiles.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-    return map_groups(
-        tiles,
-        ["low_block", "high_block"],
-        partial(incidence.link_tiles, threshold=bound),
-        incidence.LINK_SCHEMA,
-        order=["block"],
-        n_tasks=task_count(leading.sparkSession, visits.totals["n_entries"] or 0),
-    )

@@ -61,7 +61,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 3-word shingles are at least 90% alike."""
     found = cluster_similar(_texts(spark, data_dir), n=3, threshold=0.9)
-    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

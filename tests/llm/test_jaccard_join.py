@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from paysieve.llm import incidence
+from paysieve.llm import incidence, tiles
 from paysieve.llm.batches import offsets_of
 from paysieve.llm.jaccard_join import cluster_similar
 from tests.llm.brute_force import similar_groups
@@ -30,24 +30,52 @@ def texts():
 
 @pytest.mark.parametrize("n, threshold, block_rows", [(3, "0.9", 512), (5, "0.8", 8), (1, "0.5", 30)])
 def test_links_and_groups_equal_those_of_all_pairs(spark, texts, n, threshold, block_rows):
-    found = cluster_similar(documents(spark, texts), n, float(threshold), block_rows=block_rows)
+    found = cluster_similar(documents(spark, texts), n, float(threshold), count_links=True, block_rows=block_rows)
     expected = similar_groups(texts, n, threshold)
     assert by_id(found, *RESULTS) == expected
     assert by_id(found, "kept") == [component == i for i, (_, _, component) in enumerate(expected)]
 
 
+@pytest.mark.parametrize("n, threshold, block_rows", [(3, "0.9", 3), (1, "0.5", 8)])
+def test_skipping_connected_tiles_loses_no_link(spark, texts, n, threshold, block_rows):
+    found = cluster_similar(documents(spark, texts), n, float(threshold), block_rows=block_rows)
+    assert by_id(found, "component_id") == [component for *_, component in similar_groups(texts, n, threshold)]
+
+
+def test_the_rows_sent_to_tiles_grow_in_proportion_to_a_family(spark, monkeypatch):
+    """The copies are linked only through their original, and one text in fifty only seems to belong to them."""
+    n_sent, map_groups = [], tiles.map_groups
+
+    def counting(rows, *arguments):
+        n_sent[-1] += rows.count()
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "map_groups", counting)
+    rng = random.Random(6)
+    original = prose(rng, 100)
+    for size in (400, 1_600):
+        texts = [original] + [with_words_changed(rng, original, 2 if i % 50 == 0 else 1) for i in range(1, size)]
+        n_sent.append(0)
+        found = by_id(cluster_similar(documents(spark, texts), 3, 0.9, block_rows=64), "component_id")
+        assert found == [component for *_, component in similar_groups(texts, 3, "0.9")]
+    assert n_sent[1] <= 5 * n_sent[0], n_sent
+
+
 def test_hot_columns_are_split_without_losing_links(spark, at_scale):
     rng = random.Random(4)
     original = prose(rng, 24)
     texts = [f"{original} end{i}" for i in range(45)] + [original] * 45 + [prose(rng, 24)]
-    found = cluster_similar(documents(spark, texts), 3, 0.9, block_rows=100)
+    found = cluster_similar(documents(spark, texts), 3, 0.9, count_links=True, block_rows=100)
     assert by_id(found, *RESULTS) == similar_groups(texts, 3, "0.9")
+    skipping = cluster_similar(documents(spark, texts), 3, 0.9, block_rows=10)
+    assert by_id(skipping, "component_id") == by_id(found, "component_id")
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     words = "a b c d e f g h i j".split()
     texts = [" ".join(words), " ".join(words[:9]), " ".join(words[2:])]
-    assert by_id(cluster_similar(documents(spark, texts), 1, 0.9), *RESULTS) == [(10, 1, 0), (9, 1, 0), (8, 0, 2)]
+    found = cluster_similar(documents(spark, texts), 1, 0.9, count_links=True)
+    assert by_id(found, *RESULTS) == [(10, 1, 0), (9, 1, 0), (8, 0, 2)]
 
 
 @pytest.mark.parametrize("density", [0.002, 0.5])
