@@ -4,6 +4,10 @@ Two lines are within k edits only if deleting at most k characters from each mak
 from one of them is an insertion and costs one edit. Characters deleted from both at the same gap are a substitution
 and cost one edit together (Bocek, Hunt and Stiller, 2007). So a key made of a variant and some of its gaps proves a
 distance for all the lines that share it, and each of them needs to meet only the earliest, however many there are.
+
+Variants are many, so filters that lose no pair come first. A line needs none unless it shares a segment with another.
+For one edit that test is repeated on what is left of the line, until only a few characters remain in which it can
+differ from a neighbour. Only deletions there are emitted, so lines from one template cost no more than others.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import whole_quotient
 from paysieve.llm.batches import map_texts
 from paysieve.llm.corpus import Corpus
-from paysieve.llm.expressions import content_hash, has_word, indices, let
+from paysieve.llm.edit_blocks import one_edit_blocks
+from paysieve.llm.expressions import WORD, content_hash, has_word, indices, let
 from paysieve.llm.words import GOLDEN, scramble
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize_as_table
@@ -30,6 +35,8 @@ from paysieve.session import task_count
 _PLACE = ["doc", "line_no"]
 _VARIANT_SCHEMA = "doc bigint, line_no int, key bigint, n_deleted tinyint, n_shared tinyint"
 _VARIANTS_AT_ONCE = 1 << 17
+# A line is quartered again and again, until the part in which it may differ has at most this many characters.
+_N_PARTS, _VARIED_CHARACTERS = 4, 8
 
 
 def remove_repeated_lines(
@@ -40,29 +47,17 @@ def remove_repeated_lines(
     Lines end at `\\n`, and all are judged on the input, so a line also goes if its earlier neighbour goes. Lines
     without a word always stay. Added are `n_lines` of the input, `n_exact_removed` and `n_near_removed`.
 
-    A null text stays null and, like an empty one, has one blank line. Of repeated rows, one keeps its lines, and
-    null ids come last. An empty table gives no rows, and input columns named like the added ones are replaced.
+    A null text stays null and, like an empty one, has one blank line. Very long texts and lines are compared whole. Of
+    repeated rows, one keeps its lines, and null ids come last. An empty table gives no rows, and input columns named
+    like the added ones are replaced.
 
     Args:
-        max_edits: a line of n characters that may have a neighbour has about n to this power of variants.
+        max_edits: from 2 on, a line of n characters that may have a neighbour has about n to this power of variants.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative.")
     corpus = Corpus.of(docs, id_column, text_column)
-    lines = corpus.rows.select("doc", F.posexplode(F.split(corpus.text, "\n")).alias("line_no", "text"))
-    text = F.col("text")
-    described = {"digest": content_hash(text), "segments": _segment_keys(text, max_edits)}
-    lines = materialize_as_table(lines.where(has_word(text)).withColumns(described).drop("text"))
-
-    copies = materialize_as_table(_later_copies(lines.rows))
-    removed = copies.rows.withColumn("is_exact", F.lit(True))
-    if max_edits:
-        distinct = lookup(lines.rows, copies, _PLACE, "left_anti", unique=True)
-        near = _later_neighbours(_texts_of(_sharing_a_segment(distinct), corpus), max_edits)
-        removed = removed.unionAll(near.withColumn("is_exact", F.lit(False)))
-    removed = removed.groupBy("doc").agg(F.collect_list("line_no").alias("gone"), F.count_if("is_exact").alias("exact"))
-    rows = corpus.join(materialize_as_table(removed))
-    lines.release()
+    rows = corpus.decided(partial(_repeated_lines, corpus, max_edits))
 
     def without_gone(line: Column) -> Column:
         return F.concat_ws("\n", F.transform(F.array_except(indices(F.size(line)), "gone"), lambda i: line[i]))
@@ -76,6 +71,35 @@ def remove_repeated_lines(
     })
 
 
+def before_removal(shortened: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` and whole `text` of those `originals` of which `shortened` holds some lines under the same id.
+
+    An id alone proves nothing, so the first line with a word must be found in the original too.
+    """
+    first_line = F.regexp_extract(F.col("text").cast("string"), rf"(?dm)^[^\n]*?{WORD}[^\n]*", 0)
+    trace = F.min(F.xxhash64(first_line)).alias("trace")
+    traces = shortened.where(has_word(F.col("text"))).groupBy("doc_id").agg(trace)
+    traced = lookup(originals.select("doc_id", "text"), materialize_as_table(traces), ["doc_id"], "inner")
+    return traced.where(F.exists(F.split("text", "\n"), lambda line: F.xxhash64(line) == F.col("trace"))).drop("trace")
+
+
+def _repeated_lines(corpus: Corpus, max_edits: int) -> DataFrame:
+    """For each `doc` that loses lines: their numbers as `gone`, and as `exact` how many of them are exact copies."""
+    lines = corpus.rows.select("doc", F.posexplode(F.split(corpus.text, "\n")).alias("line_no", "text"))
+    text = F.col("text")
+    described = {"digest": content_hash(text), "segments": _segment_keys(text, max_edits)}
+    lines = materialize_as_table(lines.where(has_word(text)).withColumns(described).drop("text"))
+
+    copies = materialize_as_table(_later_copies(lines.rows))
+    removed = copies.rows.withColumn("is_exact", F.lit(True))
+    if max_edits:
+        distinct = lookup(lines.rows, copies, _PLACE, "left_anti", unique=True)
+        suspects = _texts_of(_sharing_a_segment(distinct), corpus)
+        lines.release()
+        removed = removed.unionAll(_later_neighbours(suspects, max_edits).withColumn("is_exact", F.lit(False)))
+    return removed.groupBy("doc").agg(F.collect_list("line_no").alias("gone"), F.count_if("is_exact").alias("exact"))
+
+
 def _later_copies(lines: DataFrame) -> DataFrame:
     """The places of all lines that equal an earlier one."""
     shared = materialize_as_table(lines.groupBy("digest").count().where("count > 1").drop("count"))
@@ -134,7 +158,12 @@ def _texts_of(places: DataFrame, corpus: Corpus) -> Measured:
 
 def _later_neighbours(lines: Measured, max_edits: int) -> DataFrame:
     """The places of the lines that are within `max_edits` of an earlier one of `lines`."""
-    spread = lines.rows.repartition(task_count(lines.rows.sparkSession, lines.variable_bytes), *_PLACE)
+    parts, n_characters = lines.rows.withColumn("block", F.lit(0).cast("bigint")), lines.variable_bytes
+    if max_edits == 1:
+        whole = lines.rows.withColumnRenamed("text", "window")
+        blocks = one_edit_blocks(whole, F.col("window"), n_parts=_N_PARTS, max_width=_VARIED_CHARACTERS)
+        parts, n_characters = blocks.rows.withColumnRenamed("window", "text"), _VARIED_CHARACTERS * blocks.n_rows
+    spread = parts.repartition(task_count(parts.sparkSession, n_characters), *_PLACE)
     variants = materialize_as_table(map_texts(spread, partial(_variants, max_edits=max_edits), _VARIANT_SCHEMA))
     line = F.xxhash64(*_PLACE)
     in_two_lines = variants.rows.groupBy("key").agg((F.min(line) != F.max(line)).alias("shared")).where("shared")
@@ -167,16 +196,20 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
 
 
 def _variants(lines: pa.RecordBatch, max_edits: int) -> Iterator[pa.RecordBatch]:
-    """Every line's keys, with the number of characters deleted and the number of gaps that the key includes."""
+    """Every line's keys, with the number of characters deleted and the number of gaps that the key includes.
+
+    `text` is the part of the line that is varied, and `block` a hash of the rest.
+    """
     waiting: list[tuple[int, int, int, np.ndarray]] = []
-    n_waiting = 0
+    n_waiting, blocks = 0, lines["block"].to_numpy()
 
     def flushed() -> pa.RecordBatch:
         rows, n_deleted, n_shared, keys = zip(*waiting)
         counts = [len(part) for part in keys]
         places = lines.select(_PLACE).take(np.repeat(rows, counts))
         numbers = [np.repeat(np.array(column, np.int8), counts) for column in (n_deleted, n_shared)]
-        columns = [*places.columns, np.concatenate(keys).view(np.int64), *numbers]
+        whole_keys = np.concatenate(keys).view(np.int64) + np.repeat(blocks.take(rows), counts)
+        columns = [*places.columns, whole_keys, *numbers]
         return pa.record_batch(columns, [*_PLACE, "key", "n_deleted", "n_shared"])
 
     for row, text in enumerate(lines["text"].to_pylist()):

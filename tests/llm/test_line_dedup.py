@@ -1,10 +1,12 @@
 import random
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paysieve.llm.line_dedup import deletion_keys, remove_repeated_lines, within_edits
+from paysieve.sources.folders import Folder
 from tests.llm.brute_force import is_within, without_repeated_lines
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
@@ -35,6 +37,24 @@ def test_a_hot_line_and_a_hot_variant_are_split(spark, at_scale):
     assert by_id(remove_repeated_lines(documents(spark, texts)), "text") == without_repeated_lines(texts, 1)
 
 
+def test_lines_from_one_template_are_stored_in_less_than_three_times_their_size(spark, monkeypatch):
+    written, write = {}, Folder.write
+
+    def measuring(folder, name, rows):
+        stored, path = write(folder, name, rows), Path(folder.path.removeprefix("file:"))
+        written[path] = sum(file.stat().st_size for file in path.rglob("*.parquet"))
+        return stored
+
+    monkeypatch.setattr(Folder, "write", measuring)
+    rng = random.Random(3)
+    opening = prose(rng, 30)
+    lines = [f"{opening} {prose(rng, 8)} thanks" for _ in range(5_000)]
+    texts = [*lines, edited(rng, lines[7], 1), lines[8][:-10] + "é" + lines[8][-10:]]
+    assert by_id(remove_repeated_lines(documents(spark, texts)), "text") == [*lines, "", ""]
+    assert sum(written.values()) < 3 * sum(map(len, texts))
+    assert sum(path.exists() for path in written) == 1
+
+
 def test_lines_are_judged_on_the_input_and_counted_by_reason(spark):
     texts = ["carton\n\nstays", "cartoon\ncarton\n\nsatys", "cartoons\nnew\nnew"]
     shortened = remove_repeated_lines(documents(spark, texts))
