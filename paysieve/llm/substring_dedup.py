@@ -12,7 +12,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from paysieve.llm import suffix_tree
 from paysieve.llm.batches import map_groups, map_texts
 from paysieve.llm.corpus import Corpus
-from paysieve.llm.expressions import content_hash
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize, materialize_as_table
 
@@ -33,8 +32,9 @@ def remove_repeated_passages(
     them need not. Added are `n_words` and `n_removed`, both of the input, and `removed_spans`: the maximal removed
     runs as word numbers, from `start` up to but without `end`.
 
-    A null text stays null and has no words, and a text shorter than the window is never changed. Repeated rows are
-    copies of each other. An empty table gives no rows, and input columns named like the added ones are replaced.
+    A null text stays null and has no words, and a text shorter than the window is never changed. A very long one is
+    searched whole. Repeated rows are copies of each other. An empty table gives no rows, and input columns named like
+    the added ones are replaced.
 
     Args:
         subtree_leaves: the most suffixes that may share a subtree. It bounds memory and does not change the result.
@@ -63,8 +63,11 @@ def remove_repeated_passages(
 
 
 def _surplus_copies(corpus: Corpus) -> Measured:
-    """All but two of the `doc`s with the same text, each with the `first` of them. More would add no repeat."""
-    digests = materialize_as_table(corpus.rows.select("doc", content_hash(corpus.text).alias("digest"))).rows
+    """All but two of the `doc`s with the same text, each with the `first` of them. More would add no repeat.
+
+    Texts count as the same by their SHA-256, for which, unlike for MD5, nobody can make a collision.
+    """
+    digests = materialize_as_table(corpus.rows.select("doc", F.unhex(F.sha2(corpus.text, 256)).alias("digest"))).rows
     ends = F.min("doc").alias("first"), F.max("doc").alias("last")
     groups = digests.groupBy("digest").agg(*ends, F.count("*").alias("n"))
     copies = lookup(digests, materialize(groups.where("n > 2")), ["digest"], "inner")
