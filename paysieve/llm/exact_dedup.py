@@ -28,9 +28,9 @@ def mark_exact_copies(
     Rows are grouped by a hash of their text. Only the texts of groups with several rows are then compared, and
     each task merges its copies first, so a text that fills a third of the table is shuffled once per task.
 
-    A null text equals the empty text. Exactly one row of each text is kept, even among repeated rows; a null id
-    counts as larger than all others. An empty table gives no rows, and input columns named like the added ones
-    are replaced.
+    A null text equals the empty text, and very long ones are compared whole. Exactly one row of each text is kept,
+    even among repeated rows; a null id counts as larger than all others. An empty table gives no rows, and input
+    columns named like the added ones are replaced.
 
     Args:
         keep: whether the `smallest` or the `largest` id stays.

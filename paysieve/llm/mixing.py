@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named
+from paysieve.functions.columns import named, unused_name
 from paysieve.llm.corpus import Corpus
 from paysieve.llm.cube import BLOCK_ROWS, balanced_sample
 from paysieve.llm.expressions import words
@@ -36,9 +36,10 @@ def mix_sources(
     once and a further copy with a chance of 0.3. Those copies are drawn by the cube method, so each source misses
     its target by less than one document and its expected number of documents by less than two.
 
-    A null text has size 0, a null source is a source like any other, and a source without a weight or without
-    words gives nothing. Repeated rows are drawn one by one. The result depends on the rows and the seed alone. An
-    empty table gives no rows, and input columns named like the added ones are replaced.
+    A null or empty text has size 0, and a very long one is taken whole or not at all. A null source is a source like
+    any other, and a source without a weight or without words gives nothing. Repeated rows are drawn one by one. The
+    result depends on the rows and the seed alone. An empty table gives no rows, and input columns named like the
+    added ones are replaced.
 
     Args:
         weights: two columns, a source and its weight. Weights of a repeated source add up.
@@ -72,6 +73,20 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.where(F.col("copies") > 0).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
 
 
+def number_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Add `copy_no`, which counts from 0 through the rows with the same id and text. Only repeats are sorted."""
+    twin, tie = (unused_name(docs, name) for name in ("twin", "tie"))
+    rows = docs.drop("copy_no").withColumn(twin, F.xxhash64(named(id_column), named(text_column)))
+    # Tasks are sized in rows of about a hundred bytes, and a text counts as many of those.
+    load = F.sum(1 + F.zeroifnull(F.octet_length(named(text_column))) / 100).alias("load")
+    repeated = rows.groupBy(twin).agg(F.count("*").alias("n"), load).where("n > 1")
+    repeated = materialize_as_table(repeated, load=F.ceil(F.sum("load")))
+    singles, repeats = (lookup(rows, repeated.select(twin), [twin], how) for how in ("left_anti", "left_semi"))
+    repeats = repeats.withColumn(tie, F.monotonically_increasing_id())
+    repeats = number_rows(repeats, "copy_no", by=[twin], order=[tie], n_rows=repeated.totals["load"] or 0)
+    return repeats.drop(tie).unionByName(singles.withColumn("copy_no", F.lit(0))).drop(twin)
+
+
 def cycling_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
     """Weights that repeat `cycle` over the sources in code point order, null last."""
     sources = materialize(docs.select(named(source_column).cast("string").alias("source")).distinct())

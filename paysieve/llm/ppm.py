@@ -59,7 +59,8 @@ def log_probabilities(grams: DataFrame, order: int) -> Measured:
     with scratch_scope() as spare:
         edges = _edges(grams, order)
         nodes = _nodes(edges)
-        known = lookup(grams.where("count > 0").withColumn("node", F.shiftright("key", 8)), nodes, ["node"], unique=True)
+        known = grams.where("count > 0").withColumn("node", F.shiftright("key", 8))
+        known = lookup(known, nodes, ["node"], unique=True)
         known = known.select("key", "uses", F.log10((F.col("count") - 0.5) / F.col("total")).alias("log_prob"))
         result = materialize_as_table(known.union(_after_escapes(grams.where("count = 0"), edges, nodes, order)))
         spare(result.files)

@@ -47,7 +47,8 @@ class SortedWords:
         word = owners(offsets_of(self._lengths))
         depth = places - self._starts[word]
         before = np.maximum(word - 1, 0)
-        differs = self._letters[places] != self._letters[self._starts[before] + np.minimum(depth, self._lengths[before])]
+        places_before = self._starts[before] + np.minimum(depth, self._lengths[before])
+        differs = self._letters[places] != self._letters[places_before]
         self._lcp = np.append(self._lengths - 1, 0)
         np.minimum.at(self._lcp, word[differs], depth[differs])
         self._lcp[bounds] = 0

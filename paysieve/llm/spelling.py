@@ -88,5 +88,6 @@ def _roots(neighbourhoods: DataFrame) -> Measured:
     roots = materialize_as_table(neighbourhoods.selectExpr("word", "form AS root").dropna(), n_moved=F.count("*"))
     while roots.totals["n_moved"]:
         onward = lookup(roots.rows.drop("further"), roots.renamed(root="word", further="root"), ["root"])
-        roots = materialize_as_table(onward.withColumn("root", F.coalesce("further", "root")), n_moved=F.count("further"))
+        onward = onward.withColumn("root", F.coalesce("further", "root"))
+        roots = materialize_as_table(onward, n_moved=F.count("further"))
     return roots.select("word", "root")

@@ -36,8 +36,8 @@ def test_awkward_rows_are_documents_and_queries_of_their_own(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, "c"), (None, None)]
     awkward = table(spark, rows).withColumns({name: F.lit("mine") for name in [*CLASHING_NAMES, "score", "length"]})
     found = LexicalIndex.build(awkward).search(awkward, id_column="doc_id")
-    texts = [text for _, text in rows]
-    expected = [(rows[query][0], rank, rows[doc][0], score) for query, rank, doc, score in best_matches(texts, texts, 10)]
+    ids, texts = zip(*rows)
+    expected = [(ids[query], rank, ids[doc], score) for query, rank, doc, score in best_matches(texts, texts, 10)]
     assert_same_rows(found, expected)
 
 

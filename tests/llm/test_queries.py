@@ -47,8 +47,8 @@ def test_url_verdicts(spark, data_dir):
 
 def test_similar_documents(spark, data_dir, texts):
     ids = list(texts)
-    expected = [(size, n, ids[first]) for size, n, first in brute_force.similar_groups(texts.values(), 3, "0.9")]
-    assert by_id(queries.similar_documents(spark, data_dir), "n_shingles", "n_links", "component_id") == expected
+    expected = [(size, ids[first]) for size, _, first in brute_force.similar_groups(texts.values(), 3, "0.9")]
+    assert by_id(queries.similar_documents(spark, data_dir), "n_shingles", "component_id") == expected
 
 
 def test_repeated_passages(spark, data_dir, texts):
@@ -146,7 +146,8 @@ def test_the_pipeline_applies_every_stage_and_resumes_after_a_stop(spark, small_
     assert len(docs) / 2 < len(good) < len(docs) and all(row in docs for row in good)
     left = [text for text in brute_force.without_repeated_lines([row["text"] for row in good], 1) if split_words(text)]
     assert [(row["text"], row["n_chars"]) for row in shortened] == [(text, len(text)) for text in left]
-    groups = brute_force.similar_groups(left, 5, "0.8")
-    assert distinct == [row for i, row in enumerate(shortened) if groups[i][2] == i]
+    whole = {row["doc_id"]: row["text"] for row in docs}
+    now, before = (brute_force.similar_groups(t, 5, "0.8") for t in (left, [whole[row["doc_id"]] for row in shortened]))
+    assert distinct == [row for i, row in enumerate(shortened) if now[i][2] == before[i][2] == i]
     assert all(row in distinct for row in mixed) and len({row["doc_id"] for row in mixed}) < len(mixed)
     assert_same_rows(encoded.select("doc_id", "round_trips"), [(row["doc_id"], True) for row in mixed] * 2)
