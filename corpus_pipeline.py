@@ -2,7 +2,7 @@
 
 Each stage takes what the one before it kept. All but the last return just the columns of `documents`, whatever other
 columns they are given. Every row is a document of its own, even with a null or repeated id, a null language or source
-is a value like any other, and an empty table gives an empty one.
+is a value like any other, a very long text is always treated whole, and an empty table gives an empty one.
 
 On a cluster: spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.expressions import has_word
 from paysieve.llm.jaccard_join import cluster_similar
-from paysieve.llm.line_dedup import remove_repeated_lines
-from paysieve.llm.mixing import cycling_weights, mix_sources, repeat_copies
+from paysieve.llm.line_dedup import before_removal, remove_repeated_lines
+from paysieve.llm.mixing import cycling_weights, mix_sources, number_copies, repeat_copies
 from paysieve.llm.pieces import Vocabulary
 from paysieve.llm.quality import judge_quality
 from paysieve.llm.queries import SOURCE_WEIGHTS
 from paysieve.llm.segmentation import sample_segmentations
+from paysieve.operators.joins import lookup
+from paysieve.operators.measured import Measured, materialize_as_table
 from paysieve.session import session_builder
-from paysieve.sources.folders import Folder, Versions
-from paysieve.sources.tables import read_table
+from paysieve.sources.folders import Folder, Versions, scratch_scope
+from paysieve.sources.tables import has_table, read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -35,7 +37,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines within one edit of an earlier line, and the documents that are then without a word."""
+    """Drop the lines within one edit of an earlier line, and the documents that are then without a word.
+
+    Null and empty texts are among those.
+    """
     shortened = remove_repeated_lines(docs, max_edits=1).where(has_word(F.col("text")))
     return shortened.withColumn("n_chars", F.char_length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
 
@@ -43,19 +48,44 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose 5-word shingles are at least 80% alike.
 
-    Null and empty texts are alike to nothing and stay.
+    Line dedup has left of a near copy just the lines in which it differs, and those look like nothing else. So
+    documents are compared both as they are now and, where `sf_dir` has them, as they were. Null and empty texts are
+    alike to nothing and stay.
     """
-    return cluster_similar(docs, n=5, threshold=0.8).where("kept").select(DOCUMENT_COLUMNS)
+    distinct = _near_copies(docs).where("kept").select(DOCUMENT_COLUMNS)
+    if not has_table(spark, sf_dir, "documents"):
+        return distinct
+    scraps = _scraps(docs, read_table(spark, sf_dir, "documents"))
+    return lookup(distinct, scraps, ["doc_id"], "left_anti", keys_from=docs)
+
+
+def _scraps(docs: DataFrame, originals: DataFrame) -> Measured:
+    """The ids of those `docs` that, while they were whole, were near copies of one with a smaller id."""
+    with scratch_scope() as spare:
+        whole = materialize_as_table(before_removal(docs, originals)).rows
+        scraps = materialize_as_table(_near_copies(whole).where("component_id != doc_id").select("doc_id"))
+        spare(scraps.files)
+    return scraps
+
+
+def _near_copies(docs: DataFrame) -> DataFrame:
+    return cluster_similar(docs, n=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their target weights. A repeat keeps its id."""
+    """Drop and repeat documents until the sources have their target weights. A repeat keeps its id.
+
+    Null and empty texts weigh nothing, and are drawn like any other document of their source.
+    """
     return repeat_copies(mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))).select(DOCUMENT_COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample two segmentations of every row and check that they decode to its text; a null text has one, empty."""
-    return sample_segmentations(docs, Vocabulary.load())
+    """Sample two segmentations of every row and check that they decode to its text.
+
+    Each repeat of a document, numbered as `copy_no`, draws its own. A null or empty text has one, without tokens.
+    """
+    return sample_segmentations(number_copies(docs.select("doc_id", "text")), Vocabulary.load(), copy_column="copy_no")
 
 
 STAGES = [
