@@ -30,7 +30,7 @@ def ordinary_ranges(values: DataFrame, levels: Sequence[str], reach: float, prio
 
     Args:
         values: a `value` for each `rule`, and the `step` by which it changes if one more thing is counted. No width is
-            less than the group's median step, since a finer difference cannot be measured.
+            less than the group's median step or the sketch's error, since a finer difference cannot be measured.
         levels: the columns that name a row's group at each level, the first for the whole and the last for the finest.
         prior_size: the size at which a group counts as much as its parent.
     """
@@ -60,7 +60,8 @@ def _summaries(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
         *[F.max(F.when(is_value, F.col(name))).alias(name) for name in ("n", *shares)],
         F.max(F.when(~is_value, F.col("median"))).alias("step"),
     )
-    groups = groups.withColumns({side: F.greatest("step", _distance(side, 0)) for side in _SIDES})
+    resolution = F.greatest("step", quantile_sketch.RELATIVE_ERROR * F.col("median"))
+    groups = groups.withColumns({side: F.greatest(resolution, _distance(side, 0)) for side in _SIDES})
     for place in range(1, len(TAILS)):
         widened = {side: F.greatest(side, F.least(_distance(side, place), 2 * F.col(side))) for side in _SIDES}
         groups = groups.withColumns(widened)
