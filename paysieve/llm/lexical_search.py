@@ -16,6 +16,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paysieve.functions.columns import whole_quotient
 from paysieve.llm import postings
@@ -61,9 +62,8 @@ class LexicalIndex:
         with a null or repeated id, and further columns are ignored. An empty table gives an index that finds nothing.
         """
         corpus, folder = Corpus.of(docs, id_column, text_column), folder or ScratchFolder.create(docs.sparkSession)
-        # A generated column keeps the optimizer from counting again for each filter and join on the length.
-        length = F.explode(F.array(F.regexp_count(corpus.text, F.lit(postings.TERM)))).alias("length")
-        sized = corpus.rows.select("doc", corpus.id.alias("doc_id"), corpus.text.alias("text"), length)
+        rows = corpus.rows.select("doc", corpus.id.alias("doc_id"), corpus.text.alias("text"))
+        sized = map_texts(rows, postings.with_length, StructType([*rows.schema, StructField("length", LongType())]))
         sized = sized.where("length > 0").withColumn("n_bytes", F.octet_length("text"))
         documents = folder.write("documents", sized.drop("text"))
 

@@ -26,6 +26,10 @@ def impact(tf: np.ndarray, normaliser: np.ndarray) -> np.ndarray:
     return 1_000_000_000 * tf // (1_000 * tf + 8 * normaliser)
 
 
+def with_length(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    yield texts.append_column("length", pa.array(_terms_of(texts["text"]).counts))
+
+
 def distinct_terms(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     vocabulary, term, row, _ = _term_frequencies(texts["text"])
     yield pa.record_batch({"doc": texts["doc"].take(row), "term": vocabulary.take(term)})
@@ -50,10 +54,14 @@ def invert(shards: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _terms_of(texts: pa.Array) -> Words:
+    offsets, data = from_binary(texts)
+    return Words.of(as_binary(offsets, _ONLY_TERMS[data]), lower_case=True)
+
+
 def _term_frequencies(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms, and ordered by term and then by text: the term's number, the text's, and the tf."""
-    offsets, data = from_binary(texts)
-    words = Words.of(as_binary(offsets, _ONLY_TERMS[data]), lower_case=True)
+    words = _terms_of(texts)
     terms = words.as_array().dictionary_encode()
     pairs, tf = np.unique(terms.indices.to_numpy().astype(np.int64) << 32 | owners(words.offsets), return_counts=True)
     term, row, tf = (numbers.astype(np.int32) for numbers in (pairs >> 32, pairs & 0xFFFFFFFF, tf))
