@@ -19,6 +19,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+_START_BITS = 32
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,27 +104,48 @@ def quality_thresholds(
     return _thresholds(_counted(Corpus.of(docs, id_column, text_column), policy), policy)
 
 
-def text_counts(text: Column) -> Column:
-    """A struct of the `COUNTS` of a text that is not null. Lines count only if they hold a word."""
+def text_counts(texts: DataFrame) -> DataFrame:
+    """Replace `text`, which is never null, with its `COUNTS`. Lines count only if they hold a word.
+
+    Each array gets a projection of its own. It is thus computed once, and by generated code where it needs no lambda.
+    """
+    text, word, lines = F.col("text"), F.col("words"), F.col("lines")
+    parts = texts.withColumns({"words": words(text), "lines": F.filter(F.split(text, "\n"), has_word)})
+    parts = parts.withColumn("windows", _hashed_windows(word))
+    counts = {
+        "n_words": F.size(word),
+        "word_chars": F.char_length(F.concat_ws("", word)),
+        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _words_in_repeated_windows(word, _starts_of_ties(F.col("windows"))),
+        "n_lines": F.size(lines),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+    }
+    return parts.select(*texts.drop("text").columns, *[counts[name].cast("bigint").alias(name) for name in COUNTS])
+
+
+def _hashed_windows(word: Column) -> Column:
+    """The 3-word windows as sorted numbers, each with a hash of its words above its start."""
+
+    def window(start: Column) -> Column:
+        return F.shiftleft(F.hash(word[start], word[start + 1], word[start + 2]).cast("bigint"), _START_BITS) + start
+
+    return F.sort_array(F.transform(indices(F.size(word) - 2), window))
+
+
+def _starts_of_ties(windows: Column) -> Column:
+    """The starts of the `_hashed_windows` that share their hash with another. No other window can be a repeat."""
 
-    def counts(parts: Column) -> Column:
-        found = {
-            "n_words": F.size(parts["words"]),
-            "word_chars": F.char_length(F.concat_ws("", parts["words"])),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_dup_lines": F.size(parts["lines"]) - F.size(F.array_distinct(parts["lines"])),
-            "n_repeat_words": _words_in_repeated_windows(parts["words"]),
-            "n_lines": F.size(parts["lines"]),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        }
-        return F.struct(*[found[name].cast("bigint").alias(name) for name in COUNTS])
+    def ties_with_next(place: Column) -> Column:
+        return F.shiftright(windows[place].bitwiseXOR(windows[place + 1]), _START_BITS) == 0
 
-    lines = F.filter(F.split(text, "\n"), has_word)
-    return let(F.struct(words(text).alias("words"), lines.alias("lines")), counts)
+    ties = F.filter(indices(F.size(windows) - 1), ties_with_next)
+    tied = F.array_distinct(F.flatten(F.transform(ties, lambda place: F.array(place, place + 1))))
+    return F.transform(tied, lambda place: windows[place].bitwiseAND((1 << _START_BITS) - 1).cast("int"))
 
 
-def _words_in_repeated_windows(word: Column) -> Column:
-    """How many words lie in a 3-word window that the text has more than once. Sorting puts equal windows together."""
+def _words_in_repeated_windows(word: Column, starts: Column) -> Column:
+    """How many words lie in those 3-word windows at `starts` that equal another. Their words decide, not a hash."""
 
     def window(start: Column) -> Column:
         content = F.concat_ws(" ", word[start], word[start + 1], word[start + 2])
@@ -130,10 +153,10 @@ def _words_in_repeated_windows(word: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         twins = F.filter(indices(F.size(windows) - 1), lambda i: windows[i]["content"] == windows[i + 1]["content"])
-        starts = F.flatten(F.transform(twins, lambda i: F.array(windows[i]["start"], windows[i + 1]["start"])))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
+        repeats = F.flatten(F.transform(twins, lambda i: F.array(windows[i]["start"], windows[i + 1]["start"])))
+        return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda start: F.sequence(start, start + 2)))))
 
-    return let(F.sort_array(F.transform(indices(F.size(word) - 2), window)), covered)
+    return let(F.sort_array(F.transform(starts, window)), covered)
 
 
 def _group_name(corpus: Corpus, by: Sequence[str]) -> Column:
@@ -144,8 +167,8 @@ def _group_name(corpus: Corpus, by: Sequence[str]) -> Column:
 def _counted(corpus: Corpus, policy: Policy) -> DataFrame:
     """A stored table of each `doc` with its group at every level, its `COUNTS` and `base_failed`."""
     groups = {level: _group_name(corpus, policy.by[:depth]) for depth, level in enumerate(policy.levels)}
-    counted = corpus.rows.withColumns({**groups, "counts": text_counts(corpus.text)})
-    counted = materialize_as_table(counted.select("doc", *groups, F.inline(F.array("counts")))).rows
+    texts = corpus.rows.withColumns({**groups, "text": corpus.text}).select("doc", *groups, "text")
+    counted = materialize_as_table(text_counts(texts)).rows
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm import quantile_sketch
-from paysieve.llm.quality import Policy, Rule, judge_quality, quality_thresholds
+from paysieve.llm.quality import Policy, Rule, judge_quality, quality_thresholds, text_counts
 from tests.llm.brute_force import ordinary_range, quality_counts
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, runs_python, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_counts_and_the_base_test_follow_their_definitions(spark):
@@ -27,6 +27,21 @@ def test_counts_and_the_base_test_follow_their_definitions(spark):
     assert not runs_python(judged)
 
 
+def test_windows_with_equal_hashes_but_different_words_are_no_repeats(spark):
+    n_words = 400_000
+    window = [F.concat(F.lit("w"), (F.col("id") + step).cast("string")) for step in range(3)]
+    assert spark.range(n_words - 2).select(F.hash(*window)).distinct().count() < n_words - 2
+
+    text = " ".join(f"w{i}" for i in range(n_words))
+    counted = text_counts(documents(spark, [text, f"{text} w7 w8 w9 w10"]))
+    assert by_id(counted, "n_words", "n_repeat_words") == [(n_words, 0), (n_words + 4, 8)]
+
+
+def test_a_text_is_split_and_its_windows_are_hashed_only_once(spark):
+    plan = physical_plan(text_counts(spark.range(3).selectExpr("CAST(id AS string) AS text")))
+    assert plan.count("split(") == plan.count("hash(") == 1
+
+
 def test_each_group_is_judged_by_its_own_habits_or_else_by_its_language(spark, either_scale):
     rng = random.Random(2)
 
