@@ -2,9 +2,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from paysieve.llm.cube import settle
+from paysieve.llm.cube import balanced_sample, settle
 from paysieve.llm.mixing import cycling_weights, mix_sources, repeat_copies
 from tests.llm.brute_force import capped_targets
 from tests.llm.support import by_id, split_words, table
@@ -82,3 +83,25 @@ def test_every_unit_is_drawn_with_its_own_chance():
     samples = np.array([settle(chances, sizes, rng, lands=True) for _ in range(5_000)])
     assert set(samples.ravel()) == {0, 1}
     assert samples.mean(axis=0) == pytest.approx(chances, abs=0.025)
+
+
+def test_chances_and_balance_hold_when_blocks_are_pooled(spark):
+    rng, n_strata, n_units = np.random.default_rng(5), 1_000, 24
+    sizes, chances = rng.integers(1, 100, n_units), rng.uniform(0.05, 0.95, n_units)
+    # Every stratum holds the same units, so the strata are independent trials of one design.
+    stratum, unit = np.divmod(np.arange(n_strata * n_units), n_units)
+    units = {"doc": np.arange(len(unit)), "size": sizes[unit], "chance": chances[unit], "stratum": stratum}
+    units = spark.createDataFrame(pa.table({**units, "stratum_rows": np.full(len(unit), n_units)}))
+
+    drawn = balanced_sample(units, seed=1, block_rows=6).toArrow()["doc"].to_numpy()
+    samples = np.bincount(drawn, minlength=len(unit)).reshape(n_strata, n_units)
+    assert samples.max() == 1
+    assert (np.abs(samples.mean(axis=0) - chances) < 4 * np.sqrt(chances * (1 - chances) / n_strata)).all()
+    assert np.abs(samples @ sizes - chances @ sizes).max() <= sizes.max()
+    assert np.abs(samples.sum(axis=1) - chances.sum()).max() < 2
+
+
+def test_a_very_long_text_is_counted_whole_and_taken_whole(spark):
+    docs = table(spark, [(1, "w " * 600_000, "en", "x"), (2, "w " * 200_000, "en", "y")])
+    mixed = mix_sources(docs, cycling_weights(docs, [1]), budget=1.5)
+    assert by_id(mixed, "size", "copies") == [(600_000, 1), (200_000, 3)]

@@ -34,6 +34,23 @@ def test_a_bucket_is_permuted_exactly_as_by_fisher_yates(spark):
     assert order_of(shuffle_into_shards(documents(spark, [""] * 60), 1, seed=7)) == expected
 
 
+def test_many_buckets_give_the_order_of_a_plain_two_pass_shuffle(spark, either_scale):
+    n_rows, n_buckets, number = 230, 23, F.col("id")
+    homes = spark.range(n_rows).select(F.pmod(ticket(7, "scatter", number), F.lit(n_buckets))).collect()
+    steps = spark.range(n_buckets * n_rows).selectExpr(f"id div {n_rows} AS bucket", f"id % {n_rows} AS step")
+    drawn = F.pmod(ticket(7, "swap", F.col("bucket"), F.col("step")), F.col("step") + 1)
+    draws = {(bucket, i): j for bucket, i, j in steps.withColumn("drawn", drawn).collect()}
+
+    expected = []
+    for bucket in range(n_buckets):
+        members = [doc_id for doc_id, (home,) in enumerate(homes) if home == bucket]
+        for i in range(len(members)):
+            j = draws[bucket, i]
+            members[i], members[j] = members[j], members[i]
+        expected += members
+    assert order_of(shuffle_into_shards(documents(spark, ["text"] * n_rows), 4, seed=7, bucket_rows=10)) == expected
+
+
 def test_the_order_is_well_mixed_and_depends_on_the_seed_but_not_on_the_tasks(spark):
     docs = documents(spark, ["some text"] * 4_000)
     sharded = shuffle_into_shards(docs, 4, bucket_rows=50)
