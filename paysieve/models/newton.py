@@ -7,10 +7,11 @@ six passes reach the optimum. MLlib's own Newton solver needs the dense matrix,
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,55 +46,94 @@ def fit_logistic(rows: DataFrame, design: Design, penalty: float, intercept: flo
 
     The intercept is not penalised, and the search starts from the one given. `rows` should be a stored table.
     """
-    inputs = [design.label, design.weight, F.lit(1), *design.numbers, *design.levels]
-    examples = rows.select(*[value.cast("double").alias(f"input{place}") for place, value in enumerate(inputs)])
-    n_dense = 1 + len(design.numbers)
-    ridge = np.append(0.0, np.full(n_dense + design.n_levels - 1, penalty))
-    best, step, lowest_loss = np.append(intercept, np.zeros(len(ridge) - 1)), 0.0, np.inf
-
-    for _ in range(_MAX_PASSES):
-        trial = best + step
-        parts = examples.mapInArrow(partial(_sums, trial, n_dense), "row bigint, column bigint, value double")
-        totals = parts.groupBy("row", "column").sum("value").toArrow()
-        row, column, value = (field.to_numpy() for field in totals.columns)
+    return fit_together(rows, [(design, penalty)], intercept)[0]
+
+
+def fit_together(rows: DataFrame, models: Sequence[tuple[Design, float]], intercept: float = 0.0) -> list[np.ndarray]:
+    """`fit_logistic` for several designs with their penalties. One pass serves all that have not settled yet."""
+    searches = [_Search(number, design, penalty, intercept) for number, (design, penalty) in enumerate(models)]
+    for n_passes in count():
+        going = [search for search in searches if not search.is_settled]
+        if not going:
+            return [search.trial for search in searches]
+        if n_passes == _MAX_PASSES:
+            raise ArithmeticError(f"The regression has not settled after {_MAX_PASSES} passes.")
+        examples = rows.select(*[value for search in going for value in search.inputs.values()])
+        trials = {search.number: _Trial(search.trial, search.n_dense, list(search.inputs)) for search in going}
+        parts = examples.mapInArrow(partial(_sums, trials), "model bigint, row bigint, column bigint, value double")
+        totals = parts.groupBy("model", "row", "column").sum("value").toArrow()
+        model, *entries = (field.to_numpy() for field in totals.columns)
+        for search in going:
+            search.advance(*[field[model == search.number] for field in entries])
+
+
+class _Trial(NamedTuple):
+    """What a task needs to know of a model: its coefficients, how many are not for levels, and its columns."""
+
+    coefficients: np.ndarray
+    n_dense: int
+    inputs: list[str]
+
+
+class _Search:
+    """One model on its way to the optimum: the best coefficients so far, and the step that is tried next."""
+
+    def __init__(self, number: int, design: Design, penalty: float, intercept: float):
+        values = [design.label, design.weight, F.lit(1), *design.numbers, *design.levels]
+        names = [f"model{number}_input{place}" for place in range(len(values))]
+        self.inputs = {name: value.cast("double").alias(name) for name, value in zip(names, values)}
+        self.number, self.n_dense, self.is_settled = number, 1 + len(design.numbers), False
+        self._ridge = np.append(0.0, np.full(self.n_dense + design.n_levels - 1, penalty))
+        self._best, self._step, self._lowest_loss = np.append(intercept, np.zeros(len(self._ridge) - 1)), 0.0, np.inf
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self._best + self._step
+
+    def advance(self, row: np.ndarray, column: np.ndarray, value: np.ndarray) -> None:
+        """Given the sums at `trial`, go on from there, or halve the step if it has raised the loss."""
+        trial, ridge = self.trial, self._ridge
         loss = value[column == _BORDER].sum() + ridge @ trial**2 / 2
-        if not loss <= lowest_loss:
-            step = step / 2
+        if not loss <= self._lowest_loss:
+            self._step = self._step / 2
         else:
             is_gradient, is_hessian = (row == _BORDER) & (column != _BORDER), row != _BORDER
             gradient = np.bincount(column[is_gradient], value[is_gradient], len(ridge)) + ridge * trial
-            step = _solve(row[is_hessian], column[is_hessian], value[is_hessian], ridge, -gradient)
-            best, lowest_loss = trial, loss
-        if np.abs(step).max() < _LAST_STEP:
-            return best + step
-    raise ArithmeticError(f"The regression has not settled after {_MAX_PASSES} passes.")
+            self._step = _solve(row[is_hessian], column[is_hessian], value[is_hessian], ridge, -gradient)
+            self._best, self._lowest_loss = trial, loss
+        self.is_settled = np.abs(self._step).max() < _LAST_STEP
 
 
-def _sums(coefficients: np.ndarray, n_dense: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's share of the loss, the gradient and the upper triangle of the Hessian."""
-    n_coefficients = len(coefficients)
+def _sums(trials: Mapping[int, _Trial], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        table = np.array([field.to_numpy() for field in batch.columns])
-        (label, weight), dense, slots = table[:2], table[2 : 2 + n_dense], table[2 + n_dense :].astype(int) + n_dense
-        log_odds = np.einsum("i,ij->j", coefficients[:n_dense], dense) + coefficients[slots].sum(axis=0)
-        softplus = np.logaddexp(0, log_odds)
-        slope, curvature = weight * (np.exp(log_odds - softplus) - label), weight * np.exp(log_odds - 2 * softplus)
-
-        # The gradient's row and the dense rows of the Hessian are all sums of an input times one of these factors.
-        factors, factor_rows = np.vstack([slope, curvature * dense]), np.arange(_BORDER, n_dense)
-        row, column = np.triu_indices(n_dense + 1, -1, n_dense)
-        entries = [
-            ([_BORDER], [_BORDER], [np.sum(weight * (softplus - label * log_odds))]),
-            (factor_rows[row], column, np.einsum("ik,jk->ij", factors, dense)[row, column]),
-        ]
-        seen = [np.unique(slot, return_inverse=True) for slot in slots]
-        for levels, which in seen:
-            for row, factor in zip(factor_rows, factors):
-                entries.append((np.full(len(levels), row), levels, np.bincount(which, factor)))
-        for ours, theirs in combinations_with_replacement(slots, 2):
-            pairs, which = np.unique(ours * n_coefficients + theirs, return_inverse=True)
-            entries.append((*np.divmod(pairs, n_coefficients), np.bincount(which, curvature)))
-        yield pa.record_batch([np.concatenate(field) for field in zip(*entries)], ["row", "column", "value"])
+        for model, (coefficients, n_dense, inputs) in trials.items():
+            row, column, value = _entries(np.array([batch[name].to_numpy() for name in inputs]), coefficients, n_dense)
+            yield pa.record_batch({"model": np.full(len(row), model), "row": row, "column": column, "value": value})
+
+
+def _entries(table: np.ndarray, coefficients: np.ndarray, n_dense: int) -> list[np.ndarray]:
+    """Some examples' share of the loss, the gradient and the upper triangle of the Hessian."""
+    n_coefficients = len(coefficients)
+    (label, weight), dense, slots = table[:2], table[2 : 2 + n_dense], table[2 + n_dense :].astype(int) + n_dense
+    log_odds = np.einsum("i,ij->j", coefficients[:n_dense], dense) + coefficients[slots].sum(axis=0)
+    softplus = np.logaddexp(0, log_odds)
+    slope, curvature = weight * (np.exp(log_odds - softplus) - label), weight * np.exp(log_odds - 2 * softplus)
+
+    # The gradient's row and the dense rows of the Hessian are all sums of an input times one of these factors.
+    factors, factor_rows = np.vstack([slope, curvature * dense]), np.arange(_BORDER, n_dense)
+    row, column = np.triu_indices(n_dense + 1, -1, n_dense)
+    entries = [
+        ([_BORDER], [_BORDER], [np.sum(weight * (softplus - label * log_odds))]),
+        (factor_rows[row], column, np.einsum("ik,jk->ij", factors, dense)[row, column]),
+    ]
+    seen = [np.unique(slot, return_inverse=True) for slot in slots]
+    for levels, which in seen:
+        for row, factor in zip(factor_rows, factors):
+            entries.append((np.full(len(levels), row), levels, np.bincount(which, factor)))
+    for ours, theirs in combinations_with_replacement(slots, 2):
+        pairs, which = np.unique(ours * n_coefficients + theirs, return_inverse=True)
+        entries.append((*np.divmod(pairs, n_coefficients), np.bincount(which, curvature)))
+    return [np.concatenate(field) for field in zip(*entries)]
 
 
 def _solve(row: np.ndarray, column: np.ndarray, value: np.ndarray, ridge: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -50,7 +50,7 @@ def tune(
     def validate(fold: int) -> tuple[DataFrame, dict[str, float | None]]:
         others = train.where(F.col("fold") != fold).drop("fold")
         fitted = Preprocessor.fit(others)
-        models = {name: FraudModel.train(others, fitted, settings=settings) for name, settings in candidates.items()}
+        models = dict(zip(candidates, FraudModel.train_each(others, fitted, candidates.values())))
         return _score(train.where(F.col("fold") == fold), fitted, models)
 
     results = dict(zip(folds, concurrently(spark, *[partial(validate, fold) for fold in folds])))

@@ -20,7 +20,7 @@ from paysieve.roles import CATEGORICAL, FEATURES
 from paysieve.sources.folders import Versions
 from paysieve.sources.tables import read_table, small_table
 from tests.planted_tables import tabular_odds
-from tests.support import assert_same_rows, records, roc_auc, run_sql
+from tests.support import assert_same_rows, count_jobs, records, roc_auc, run_sql
 
 TABULAR_SCHEMA = "row_id bigint, category string, amount double, fraud bigint"
 
@@ -242,6 +242,19 @@ def test_alerts_use_the_best_validation_threshold_and_beat_the_merchants_share(s
     assert report["new"]["precision_score"] == pytest.approx(new.query("is_alert")["fraud"].mean())
 
 
+def test_candidates_trained_together_equal_those_trained_alone_and_cost_the_jobs_of_one(spark, small_dir):
+    rows = read_table(spark, small_dir, "payments").where("fraud IN (0, 1)").select("row_id", *FEATURES, "fraud")
+    fitted, candidates, together, alone = Preprocessor.fit(rows), CANDIDATES.values(), [], []
+    shared_jobs = count_jobs(spark, lambda: together.extend(FraudModel.train_each(rows, fitted, candidates)))
+    own_jobs = [count_jobs(spark, lambda: alone.append(FraudModel.train(rows, fitted, settings=s))) for s in candidates]
+
+    assert shared_jobs <= max(own_jobs)
+    assert [len(model.knots) - 1 for model in together] == [settings.amount_segments for settings in candidates]
+    for ours, theirs in zip(together, alone, strict=True):
+        assert ours.knots == theirs.knots
+        assert_same_rows(ours.weights, theirs.weights, abs_tol=1e-6)
+
+
 def test_tuning_scores_each_fold_from_the_others_and_tests_only_the_winner(spark, planted_dir, payments, tmp_path):
     stored = models.tune_fraud_model(spark, planted_dir, str(tmp_path))
     scores = stored.toPandas()
