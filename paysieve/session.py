@@ -6,7 +6,7 @@ import math
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -100,6 +100,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark drop each query's shuffle files as soon as it ends, instead of at some later garbage collection.
+
+    A chain of steps that each store their result then needs the disk of its largest shuffle, not of all together.
+    """
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
