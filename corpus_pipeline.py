@@ -24,7 +24,7 @@ from paysieve.llm.queries import SOURCE_WEIGHTS
 from paysieve.llm.segmentation import sample_segmentations
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize_as_table
-from paysieve.session import session_builder
+from paysieve.session import releasing_shuffles, session_builder
 from paysieve.sources.folders import Folder, Versions, scratch_scope
 from paysieve.sources.tables import has_table, read_table
 
@@ -52,10 +52,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     documents are compared both as they are now and, where `sf_dir` has them, as they were. Null and empty texts are
     alike to nothing and stay.
     """
-    distinct = _near_copies(docs).where("kept").select(DOCUMENT_COLUMNS)
-    if not has_table(spark, sf_dir, "documents"):
-        return distinct
-    scraps = _scraps(docs, read_table(spark, sf_dir, "documents"))
+    with releasing_shuffles(spark):
+        distinct = _near_copies(docs).where("kept").select(DOCUMENT_COLUMNS)
+        if not has_table(spark, sf_dir, "documents"):
+            return distinct
+        scraps = _scraps(docs, read_table(spark, sf_dir, "documents"))
     return lookup(distinct, scraps, ["doc_id"], "left_anti", keys_from=docs)
 
 
