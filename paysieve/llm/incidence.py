@@ -28,17 +28,21 @@ _SPARSE_COST = 500
 
 @dataclass(frozen=True)
 class Shingler:
-    """Turns texts into rows of the matrix. A column is the 64-bit hash of `n` words, with A-Z lower-cased."""
+    """Turns texts into rows of the matrix. A column is the 64-bit hash of `n` words, with A-Z lower-cased.
+
+    Each `text` comes with a `shift` that is added to its hashes, so rows with different shifts share no column.
+    """
 
     n: int
 
-    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def sets(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and the distinct columns of the rows. A text of fewer than `n` words has them as one column."""
-        words = Words.of(texts, lower_case=True)
+        words = Words.of(texts["text"], lower_case=True)
         # Blanks after each text complete the n-gram of a short one.
         hashes = ngram_hashes(np.insert(words.hashes(), np.repeat(words.offsets[1:], self.n - 1), 0), self.n)
         counts = np.maximum(words.counts - self.n + 1, np.minimum(words.counts, 1))
         columns = hashes[ranges(words.offsets[:-1] + (self.n - 1) * np.arange(len(counts)), counts)]
+        columns += np.repeat(texts["shift"].to_numpy().view(np.uint64), counts)
         offsets = offsets_of(counts)
         for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
             columns[start:end].sort()
@@ -49,7 +53,7 @@ class Shingler:
 
     def summaries(self, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each row's size, and 128 bits that identify its set."""
-        offsets, columns = self.sets(texts["text"])
+        offsets, columns = self.sets(texts)
 
         def sums(terms: np.ndarray) -> np.ndarray:
             return np.diff(offsets_of(terms.view(np.int64))[offsets])
@@ -58,7 +62,7 @@ class Shingler:
         yield pa.record_batch({"doc": texts["doc"], "size": np.diff(offsets), **identity})
 
     def rows(self, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        offsets, columns = self.sets(texts["text"])
+        offsets, columns = self.sets(texts)
         yield pa.record_batch({"doc": texts["doc"], "columns": as_lists(offsets, columns.view(np.int64))})
 
     def column_blocks(self, texts: pa.RecordBatch, n_blocks: int) -> Iterator[pa.RecordBatch]:
@@ -67,7 +71,7 @@ class Shingler:
         A column that several rows of the batch have is listed once, as shared, so a frequent n-gram crowds no block.
         Inside its block a column keeps 32 bits. A collision makes a private column look shared, which loses no pair.
         """
-        offsets, columns = self.sets(texts["text"])
+        offsets, columns = self.sets(texts)
         order = np.argsort(columns)
         bounds = run_bounds(columns[order])
         firsts, is_single = order[bounds[:-1]], np.diff(bounds) == 1

@@ -17,7 +17,7 @@ import math
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm import incidence
@@ -38,6 +38,7 @@ def cluster_similar(
     n: int = 5,
     threshold: float = 0.8,
     *,
+    within_column: str | None = None,
     count_links: bool = False,
     block_rows: int = BLOCK_ROWS,
     id_column: str = "doc_id",
@@ -54,6 +55,8 @@ def cluster_similar(
     columns named like the added ones are replaced.
 
     Args:
+        within_column: compare only rows that are equal in this column, such as a language or a crawl. Null is a value
+            like any other. All values are dealt with in the same pass, and one of them may have most of the rows.
         count_links: add `n_links` too. The components are the same, but every pair in a family of different near
             copies must then be compared, so the rows that are shuffled grow with the square of its size.
         block_rows: the expected rows in a block of short documents; longer ones make smaller blocks.
@@ -63,10 +66,12 @@ def cluster_similar(
     corpus, shingler = Corpus.of(docs, id_column, text_column), incidence.Shingler(n)
     bound = Fraction(threshold).limit_denominator(1_000_000)
     added = ["n_shingles", *["n_links"] * count_links, "component_id", "kept"]
+    shift = F.xxhash64(corpus.column(within_column)) if within_column else F.lit(0).cast("bigint")
+    inputs = [F.col("doc"), corpus.text.alias("text"), shift.alias("shift")]
 
     def decisions() -> DataFrame:
-        members = _group_equal_sets(corpus, shingler)
-        product = TiledProduct(_rows_that_may_link(corpus, members, shingler, bound).rows, bound, block_rows)
+        members = _group_equal_sets(corpus.rows.select(inputs), shingler)
+        product = TiledProduct(_rows_that_may_link(corpus, inputs, members, shingler, bound).rows, bound, block_rows)
         linked = product.counted_components() if count_links else product.components()
         found = lookup(members.rows, linked.bounding(linked.rows.withColumnRenamed("doc", "leader")), ["leader"])
         found = found.withColumns({"n_shingles": F.col("size"), "component": F.coalesce("component", "leader")})
@@ -79,9 +84,9 @@ def cluster_similar(
     return corpus.restore(corpus.decided(decisions), {name: F.col(name) for name in added})
 
 
-def _group_equal_sets(corpus: Corpus, shingler: incidence.Shingler) -> Measured:
+def _group_equal_sets(texts: DataFrame, shingler: incidence.Shingler) -> Measured:
     """Each `doc` with its set's `size`, the `leader` that stands for the set and the number of its `copies`."""
-    summaries = materialize_as_table(map_texts(corpus.texts, shingler.summaries, incidence.SUMMARY_SCHEMA)).rows
+    summaries = materialize_as_table(map_texts(texts, shingler.summaries, incidence.SUMMARY_SCHEMA)).rows
     sets = summaries.where("size > 0").groupBy(*_SET).agg(F.min("doc").alias("leader"), F.count("*").alias("copies"))
     members = lookup(summaries, materialize_as_table(sets.where("copies > 1")), _SET).select(
         "doc", "size", F.coalesce("leader", "doc").alias("leader"), F.coalesce("copies", F.lit(1)).alias("copies")
@@ -89,18 +94,19 @@ def _group_equal_sets(corpus: Corpus, shingler: incidence.Shingler) -> Measured:
     return materialize_as_table(members, n_entries=F.sum(F.when(F.col("doc") == F.col("leader"), F.col("size"))))
 
 
-def _rows_that_may_link(corpus: Corpus, members: Measured, shingler: incidence.Shingler, bound: Fraction) -> Measured:
+def _rows_that_may_link(
+    corpus: Corpus, inputs: list[Column], members: Measured, shingler: incidence.Shingler, bound: Fraction
+) -> Measured:
     """The `columns`, `size` and `copies` of the leaders that share enough n-grams with all the others together."""
-    text = corpus.text.alias("text")
     followers = materialize_as_table(members.rows.where("doc != leader").select("doc"))
-    texts = corpus.join(followers, "left_anti", again=True).select("doc", text)
+    texts = corpus.join(followers, "left_anti", again=True).select(inputs)
     private = _count_private(texts, shingler, members.totals["n_entries"] or 0)
     leaders = members.rows.where("doc = leader AND size > 0").select("doc", "size", "copies")
     leaders = leaders.join(private.hint("merge"), "doc", "left")
     n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))
     hopeful = leaders.where(bound.denominator * n_shared >= bound.numerator * F.col("size")).drop("n_private")
     hopeful = materialize_as_table(hopeful)
-    texts = corpus.join(hopeful, "left_semi", again=True).select("doc", text)
+    texts = corpus.join(hopeful, "left_semi", again=True).select(inputs)
     rows = map_texts(texts, shingler.rows, incidence.ROW_SCHEMA)
     return materialize_as_table(lookup(rows, hopeful, ["doc"], unique=True))
 

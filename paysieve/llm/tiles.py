@@ -154,6 +154,19 @@ def _visits(entries: DataFrame) -> DataFrame:
 
 
 def _components_of(links: DataFrame) -> Measured:
-    groups = materialize_as_table(connected_components(links.selectExpr("doc AS a", "root AS b"))).rows
-    smallest = materialize_as_table(groups.groupBy("group").agg(F.min("node").alias("component")))
-    return materialize_as_table(lookup(groups, smallest, ["group"]).selectExpr("node AS doc", "component"))
+    """Each `doc` with its `component`, given the smallest `root` that it reaches in each of its tiles.
+
+    A tile has already contracted its own links. What is left to search is the far smaller graph of the roots that
+    some document bridges, and often there are none.
+    """
+    roots = links.groupBy("doc").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
+    is_bridge = F.col("lowest") < F.col("highest")
+    roots = materialize_as_table(roots, n_bridges=F.count_if(is_bridge))
+    if not roots.totals["n_bridges"]:
+        return roots.renamed(doc="doc", component="lowest")
+    bridges = lookup(links, roots.where(is_bridge), ["doc"], "inner").where("root > lowest")
+    groups = materialize_as_table(connected_components(bridges.selectExpr("lowest AS a", "root AS b")))
+    smallest = groups.bounding(groups.rows.groupBy("group").agg(F.min("node").alias("component")))
+    merged = groups.bounding(lookup(groups.rows, smallest, ["group"]).selectExpr("node AS lowest", "component"))
+    component = F.coalesce("component", "lowest").alias("component")
+    return materialize_as_table(lookup(roots.rows, merged, ["lowest"]).select("doc", component))

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve.llm import incidence, tiles
 from paysieve.llm.batches import offsets_of
@@ -71,6 +72,15 @@ def test_hot_columns_are_split_without_losing_links(spark, at_scale):
     assert by_id(skipping, "component_id") == by_id(found, "component_id")
 
 
+def test_rows_are_compared_only_within_their_part(spark, texts):
+    crawl = F.get(F.lit(["spring", "autumn"]), (F.col("doc_id") % 3).cast("int"))
+    found = cluster_similar(documents(spark, texts).withColumn("shift", crawl), within_column="shift", block_rows=8)
+    components = by_id(found, "component_id")
+    for part in range(3):
+        alone = similar_groups(texts[part::3], 5, "0.8")
+        assert components[part::3] == [3 * component + part for *_, component in alone]
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     words = "a b c d e f g h i j".split()
     texts = [" ".join(words), " ".join(words[:9]), " ".join(words[2:])]

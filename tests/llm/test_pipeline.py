@@ -28,6 +28,18 @@ def test_near_copies_go_although_line_dedup_has_left_only_scraps_of_them(spark,
     assert by_id(kept, "text") == [*texts[: len(originals)], core]
 
 
+def test_the_smallest_id_stays_when_ids_take_all_64_bits(spark, tmp_path):
+    rng = random.Random(4)
+    shared, other = prose(rng, 200), prose(rng, 200)
+    ids = [-(2**63), -5, 2**62, 2**63 - 1]
+    originals = [f"{shared}\nfirst ending", other, other, f"{shared}\nlast words"]
+    table(spark, list(zip(ids, originals))).write.parquet(f"{tmp_path}/documents.parquet")
+    shortened = table(spark, list(zip(ids, [*originals[:3], "last words"])))
+    shortened = shortened.withColumns({"lang": F.lit("en"), "source": F.lit("web"), "n_chars": F.length("text")})
+    kept = drop_near_duplicates(spark, shortened, str(tmp_path))
+    assert_same_rows(kept["doc_id", "text"], list(zip(ids[:2], originals)))
+
+
 def test_an_original_must_hold_the_first_line_of_what_was_left(spark):
     originals = documents(spark, ["gone\n\n stays\r\nlast", "another text", None, "dropped", "blank"])
     shortened = table(spark, [(0, "\n stays\r\nlast"), (1, "another"), (2, "x"), (4, None), (None, "dropped")])
