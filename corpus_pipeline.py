@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from paysieve.llm.expressions import has_word
 from paysieve.llm.jaccard_join import cluster_similar
@@ -23,9 +24,9 @@ from paysieve.llm.quality import judge_quality
 from paysieve.llm.queries import SOURCE_WEIGHTS
 from paysieve.llm.segmentation import sample_segmentations
 from paysieve.operators.joins import lookup
-from paysieve.operators.measured import Measured, materialize_as_table
+from paysieve.operators.measured import materialize_as_table
 from paysieve.session import releasing_shuffles, session_builder
-from paysieve.sources.folders import Folder, Versions, scratch_scope
+from paysieve.sources.folders import Folder, Versions
 from paysieve.sources.tables import has_table, read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -53,24 +54,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     alike to nothing and stay.
     """
     with releasing_shuffles(spark):
-        distinct = _near_copies(docs).where("kept").select(DOCUMENT_COLUMNS)
-        if not has_table(spark, sf_dir, "documents"):
-            return distinct
-        scraps = _scraps(docs, read_table(spark, sf_dir, "documents"))
+        versions = docs.select(*DOCUMENT_COLUMNS, F.lit(False).alias("is_former"))
+        if has_table(spark, sf_dir, "documents"):
+            former = materialize_as_table(before_removal(docs, read_table(spark, sf_dir, "documents"))).rows
+            versions = versions.unionByName(former.withColumn("is_former", F.lit(True)), allowMissingColumns=True)
+        versions = versions.withColumn("version_id", _version_id(docs))
+        judged = cluster_similar(versions, n=5, threshold=0.8, within_column="is_former", id_column="version_id")
+        scraps = materialize_as_table(judged.where("is_former AND component_id != version_id").select("doc_id"))
+    distinct = judged.where("kept AND NOT is_former").select(DOCUMENT_COLUMNS)
     return lookup(distinct, scraps, ["doc_id"], "left_anti", keys_from=docs)
 
 
-def _scraps(docs: DataFrame, originals: DataFrame) -> Measured:
-    """The ids of those `docs` that, while they were whole, were near copies of one with a smaller id."""
-    with scratch_scope() as spare:
-        whole = materialize_as_table(before_removal(docs, originals)).rows
-        scraps = materialize_as_table(_near_copies(whole).where("component_id != doc_id").select("doc_id"))
-        spare(scraps.files)
-    return scraps
-
-
-def _near_copies(docs: DataFrame) -> DataFrame:
-    return cluster_similar(docs, n=5, threshold=0.8)
+def _version_id(docs: DataFrame) -> Column:
+    """An id that rises with `doc_id`. Where there is room it also tells the versions apart, which saves a sort."""
+    doc_id = F.col("doc_id")
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        doubled = F.try_multiply(doc_id.cast("bigint"), F.lit(2))
+        if docs.agg(F.count(doubled) == F.count(doc_id)).first()[0]:
+            return doubled + F.col("is_former").cast("bigint")
+    return doc_id
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
