@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -19,7 +22,7 @@ TEXT_BYTES = 1 << 20
 GROUP_BYTES = 4 << 20
 
 # Spark keeps several copies of an Arrow batch outside its heap, and by default a batch of texts may be 64 MB.
-_ARROW_BYTES_SETTING, _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_ARROW_BYTES_SETTING, _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def map_texts(rows: DataFrame, step: Step, schema: StructType | str, text_bytes: int = TEXT_BYTES) -> DataFrame:
@@ -64,7 +67,23 @@ def _map_in_small_batches(rows: DataFrame, run: Run, schema: StructType | str) -
     """The batch size is read when the plan runs, so it stays set in a session that has not chosen one itself."""
     if rows.sparkSession.conf.get(_ARROW_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(_ARROW_BYTES_SETTING, _ARROW_BYTES)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(partial(_run_frugally, run), schema)
+
+
+def _run_frugally(run: Run, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let Arrow and NumPy reuse what the other has freed, and hand it all back to the system when the task ends.
+
+    A worker outlives its tasks. With an allocator each, both would hold on to the most that any step ever needed.
+    """
+    own_pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield from run(batches)
+    finally:
+        pa.set_memory_pool(own_pool)
+        own_pool.release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

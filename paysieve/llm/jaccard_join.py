@@ -28,7 +28,8 @@ from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize_as_table
 from paysieve.session import task_count
 
-COLUMN_BLOCK_ENTRIES = 1 << 21
+# A task needs about 60 bytes for each entry of the block of columns that it is working on.
+COLUMN_BLOCK_ENTRIES = 1 << 20
 
 _SET = ["size", "set_hash", "set_check"]
 
