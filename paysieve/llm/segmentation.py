@@ -20,6 +20,8 @@ from paysieve.llm.pieces import PieceTrie, Vocabulary
 from paysieve.roles import SEED
 
 _SAMPLE_SCHEMA = "sample_no int, token_ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
+# The lattice and its paths take about a hundred bytes per byte of text, more than the arrays of any other step.
+_TEXT_BYTES = 1 << 19
 
 
 def sample_segmentations(
@@ -62,7 +64,7 @@ def sample_segmentations(
         F.coalesce(named(text_column).cast("string"), F.lit("")).alias("text"),
     )
     schema = StructType([rows.schema["key"], *StructType.fromDDL(_SAMPLE_SCHEMA)])
-    return map_texts(rows, encode, schema).select("key.*", *schema.names[1:])
+    return map_texts(rows, encode, schema, _TEXT_BYTES).select("key.*", *schema.names[1:])
 
 
 def encode_batch(
