@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Callable
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -24,6 +25,21 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return database.sql(sql)
 
 
+def invented_payments(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Payments made up for the tests: 200 customers at 30 merchants over 120 days, with a tenth of fraud."""
+    return spark.range(n_rows, numPartitions=2).selectExpr(
+        "id AS row_id",
+        "id % 120 AS step",
+        "concat('c', pmod(xxhash64(id, 1), 200)) AS customer",
+        "concat('m', pmod(xxhash64(id, 2), 30)) AS merchant",
+        "string(id % 3) AS age",
+        "string(id % 2) AS gender",
+        "string(id % 7) AS category",
+        "pmod(xxhash64(id, 3), 100000) / 100 AS amount",
+        "bigint(pmod(xxhash64(id, 4), 10) = 0) AS fraud",
+    )
+
+
 def records(rows: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return in_order(zip(*[column.to_pylist() for column in rows.toArrow().columns]))
@@ -79,6 +95,21 @@ def roc_auc(labels, scores) -> float:
 
 def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many Spark jobs `work` starts."""
+    return len(_jobs_of(spark, work))
+
+
+def count_moved_rows(spark: SparkSession, work: Callable[[], object]) -> SimpleNamespace:
+    """How many rows the jobs of `work` have `shuffled`, and how many they have `written` to tables."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    numbers = {stage for job in _jobs_of(spark, work) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return SimpleNamespace(
+        shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+        written=sum(stage.outputRecords() for stage in stages),
+    )
+
+
+def _jobs_of(spark: SparkSession, work: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -86,7 +117,7 @@ def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
 
 
 def scans_by(spark: SparkSession, job: Callable[[], object]) -> list[str]:
