@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import existing, named
 from paysieve.functions.randomness import chance, ticket
 from paysieve.operators.classes import ClassSizes, Lottery
 from paysieve.operators.joins import lookup
-from paysieve.operators.running import number_rows
+from paysieve.operators.measured import materialize
+from paysieve.operators.running import running_total
 from paysieve.roles import PAYMENT_ROLES, SEED, TEST_SIZE, Roles
+from paysieve.session import task_count
 
 TRAIN, TEST = "train", "test"
 
+_BUCKETS_PER_TASK = 64
+
 
 def stratified_split(
     rows: DataFrame,
@@ -45,12 +49,22 @@ def stratified_split(
 
 
 def stratified_folds(rows: DataFrame, n_folds: int, roles: Roles = PAYMENT_ROLES, seed: int = SEED) -> DataFrame:
-    """Add `fold`, from 1, at random. The folds' sizes differ by at most one, in each class and in all."""
+    """Add `fold`, from 1, at random. The folds' sizes differ by at most one, in each class and in all.
+
+    The rows queue by class and random ticket, and take the folds in turn. Counting the tickets by their leading bits
+    tells where in the queue each bucket starts, so the rows are shuffled once and ordered only inside their bucket.
+    """
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    order = [named(roles.label), ticket(seed, "fold", named(roles.key)), named(roles.key)]
-    queue = number_rows(rows, "fold", by=[], order=order, n_rows=rows.count())
-    return queue.withColumn("fold", F.col("fold") % n_folds + 1)
+    n_bits = (_BUCKETS_PER_TASK * task_count(rows.sparkSession, rows.count())).bit_length()
+    bucket = F.struct(named(roles.label).alias("label"), F.shiftright("_ticket", 64 - n_bits).alias("bits"))
+    entries = rows.withColumn("_ticket", ticket(seed, "fold", named(roles.key))).withColumn("_bucket", bucket)
+    sizes = materialize(entries.groupBy("_bucket").count())
+    ends = running_total(sizes.rows, "_end", F.col("count"), by=[], order=["_bucket"], n_rows=sizes.n_rows)
+    starts = sizes.bounding(ends.select("_bucket", (F.col("_end") - F.col("count")).alias("_start")))
+    turn = F.row_number().over(Window.partitionBy("_start").orderBy("_ticket", named(roles.key))) - 1
+    queue = lookup(entries, starts, ["_bucket"], unique=True).drop("_bucket")
+    return queue.withColumn("fold", (F.col("_start") + turn) % n_folds + 1).drop("_ticket", "_start")
 
 
 def stable_split(

@@ -75,7 +75,9 @@ def _score(
     rows: DataFrame, fitted: Preprocessor, models: Mapping[str, FraudModel]
 ) -> tuple[DataFrame, dict[str, float | None]]:
     """The scores of all `models` from one pass over `rows`, and each one's AUC."""
-    each = [F.struct(F.lit(name).alias("candidate"), models[name].probability().alias("score")) for name in models]
-    scores = fitted.apply_leniently(rows).select("row_id", "fraud", "fold", F.inline(F.array(*each)))
-    scores = materialize_as_table(scores.select("row_id", "candidate", "fraud", "fold", "score")).rows
+    columns = {name: f"score{place}" for place, name in enumerate(models)}
+    side_by_side = [models[name].probability().alias(column) for name, column in columns.items()]
+    stored = materialize_as_table(fitted.apply_leniently(rows).select("row_id", "fraud", "fold", *side_by_side)).rows
+    each = [F.struct(F.lit(name).alias("candidate"), F.col(column).alias("score")) for name, column in columns.items()]
+    scores = stored.select("*", F.inline(F.array(*each))).select("row_id", "candidate", "fraud", "fold", "score")
     return scores, dict(evaluate(scores, "candidate").select("candidate", "roc_auc").collect())
