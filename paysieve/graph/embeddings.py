@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.randomness import chance
-from paysieve.graph.network import CUSTOMER, MERCHANT, OTHER_SIDE, PaymentGraph
+from paysieve.graph.network import CUSTOMER, MERCHANT, OTHER_SIDE, PaymentGraph, describe_nodes
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize
 from paysieve.roles import SEED
+from paysieve.session import task_count, task_rows
+
+# Beyond this many customers, sharing a merchant says less and less about sharing others.
+_HUB_DEGREE = 1_000
+# A block is made of at least this many groups of customers, which evens out the blocks' sizes.
+_GROUPS_PER_BLOCK = 4
 
 
 def embed_nodes(graph: PaymentGraph, dimensions: int = 32, sweeps: int = 2, seed: int = SEED) -> DataFrame:
@@ -17,27 +27,98 @@ def embed_nodes(graph: PaymentGraph, dimensions: int = 32, sweeps: int = 2, seed
 
     Iterated random projection, after FastRP (Chen et al., 2019). Merchants start with random vectors, and then
     the two sides take turns in adding up their neighbours' directions, which draws each neighbourhood together.
-    A busy node says less about any one neighbour and is damped by the square root of its payments. Each turn is
-    one join and one partial sum: there are no walks to store, and no task needs all neighbours of a node.
+    A busy node says less about any one neighbour and is damped by the square root of its payments.
+
+    The edges lie in blocks of whole customers. So a sweep moves one vector each way per block and merchant, not
+    per edge, and the customers' vectors stay in their task. A customer too large for a block is summed by joins.
     """
     axes = [f"x{i}" for i in range(dimensions)]
     random = [(chance(seed, f"embedding {axis}", F.col("node_id")) - 0.5).alias(axis) for axis in axes]
-    sums = [F.sum("weight").alias("n_payments"), *[F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]]
+    sums = [F.sum(name).alias(name) for name in ("n_payments", *axes)]
+    merchants = materialize(graph.side(MERCHANT).rows.select("node", "n_payments", *random))
+    blocks, oversized = _cut_into_blocks(graph)
+
+    def gather(vectors: Measured, side: str) -> DataFrame:
+        """From the merchants' `vectors`: the customers' sums, or one turn later the parts of the merchants' sums."""
+        damped = _damp(vectors, axes)
+        paired = blocks.groupBy("block").cogroup(lookup(routes.rows, damped, ["node"], unique=True).groupBy("route"))
+        schema = ", ".join(["node bigint", *[f"{name} double" for name in ("n_payments", *axes)]])
+        inside = paired.applyInArrow(partial(_sum_in_block, axes, side), schema)
+        if oversized is None:
+            return inside
+        outside = _sum_by_join(oversized, MERCHANT, damped, axes)
+        if side == MERCHANT:
+            outside = _sum_by_join(oversized, CUSTOMER, _damp(materialize(outside), axes), axes)
+        return inside.union(outside)
 
-    vectors = {MERCHANT: materialize(graph.side(MERCHANT).rows.select("node", "n_payments", *random))}
-    with graph.sender() as send:
-        for side in [MERCHANT] + [CUSTOMER, MERCHANT] * sweeps:
-            damped = _rescale(vectors[side], axes, "1 / sqrt(n_payments)")
-            superseded = vectors.get(OTHER_SIDE[side])
-            vectors[OTHER_SIDE[side]] = materialize(send(side, damped).groupBy("node").agg(*sums))
-            if superseded:
-                superseded.release()
-
-    units = DataFrame.union(*[_rescale(side, axes, "1").rows for side in vectors.values()])
-    named = lookup(units, graph.nodes.select("node", "node_type", "node_id"), ["node"])
+    blocks.persist()
+    try:
+        routes = materialize(blocks.select(F.col("block").alias("route"), F.col(MERCHANT).alias("node")).distinct())
+        for _ in range(sweeps):
+            superseded, merchants = merchants, materialize(gather(merchants, MERCHANT).groupBy("node").agg(*sums))
+            superseded.release()
+        customers = materialize(gather(merchants, CUSTOMER))
+        routes.release()
+    finally:
+        blocks.unpersist()
+
+    units = DataFrame.union(*[_rescale(side, axes, "1").rows for side in (merchants, customers)])
+    named = lookup(units, graph.nodes.select("node", "node_type", "node_id"), ["node"], unique=True)
     return named.select("node_type", "node_id", F.array(*axes).alias("embedding"))
 
 
+def _cut_into_blocks(graph: PaymentGraph) -> tuple[DataFrame, DataFrame | None]:
+    """The edges with their customer's `block`, and apart from them those of customers with too many, if any.
+
+    Each customer follows the first of its merchants in a random order, as in MinHash. Customers with merchants in
+    common therefore tend to share a block, and a merchant is needed in few. The blocks never change a result.
+    """
+    edges, spark = graph.edges.rows, graph.edges.rows.sparkSession
+    n_blocks, limit = task_count(spark, graph.edges.n_rows), task_rows(spark)
+    turn = chance(SEED, "block", F.col(MERCHANT)) * F.greatest(f"{MERCHANT}_degree", F.lit(_HUB_DEGREE))
+    choices = describe_nodes(edges, graph.side(MERCHANT), [MERCHANT], "degree").groupBy(CUSTOMER)
+    fits = F.col("degree") <= limit
+    customers = materialize(
+        choices.agg(F.min_by(MERCHANT, turn).alias("leader"), F.count("*").alias("degree")),
+        n_oversized=F.count_if(~fits),
+    )
+    n_groups = F.ceil(F.sum("degree") * _GROUPS_PER_BLOCK / limit).alias("n_groups")
+    crowded = materialize(customers.rows.groupBy("leader").agg(n_groups).where("n_groups > 1"))
+    group = F.pmod(F.xxhash64(CUSTOMER), F.coalesce("n_groups", F.lit(1)))
+    block = F.when(fits, F.pmod(F.xxhash64("leader", group), F.lit(n_blocks))).alias("block")
+    places = customers.bounding(lookup(customers.rows, crowded, ["leader"]).select(CUSTOMER, block))
+    placed = lookup(edges, places, [CUSTOMER])
+    blocks = placed.dropna(subset="block").repartition(2 * n_blocks, "block").sortWithinPartitions("block")
+    if not customers.totals["n_oversized"]:
+        return blocks, None
+    return blocks, materialize(placed.where(F.isnull("block")).drop("block")).rows
+
+
+def _sum_in_block(axes: list[str], side: str, edges: pa.Table, merchants: pa.Table) -> pa.Table:
+    """Add up the damped vectors of a block's `merchants` per customer, and for that `side` those again per merchant."""
+    merchants, weight = merchants.sort_by("node"), edges["weight"].to_numpy().astype(float)
+    payee = np.searchsorted(merchants["node"].to_numpy(), edges[MERCHANT].to_numpy())
+    nodes, payer = np.unique(edges[CUSTOMER].to_numpy(), return_inverse=True)
+    sums = [np.bincount(payer, weight * merchants[axis].to_numpy()[payee]) for axis in axes]
+    n_payments = np.bincount(payer, weight)
+    if side == MERCHANT:
+        factor = 1 / np.sqrt(n_payments) / np.maximum(np.sqrt(sum(axis * axis for axis in sums)), 1e-300)
+        sums = [np.bincount(payee, weight * (axis * factor)[payer]) for axis in sums]
+        nodes, n_payments = merchants["node"], np.bincount(payee, weight)
+    return pa.table([nodes, n_payments, *sums], names=["node", "n_payments", *axes])
+
+
+def _sum_by_join(edges: DataFrame, side: str, vectors: Measured, axes: list[str]) -> DataFrame:
+    """Add up the `vectors` of one `side` at the other ends of their `edges`."""
+    sent = lookup(edges, vectors.select(F.col("node").alias(side), *axes), [side], "inner")
+    sums = [F.sum("weight").alias("n_payments"), *[F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]]
+    return sent.groupBy(F.col(OTHER_SIDE[side]).alias("node")).agg(*sums)
+
+
+def _damp(vectors: Measured, axes: list[str]) -> Measured:
+    return _rescale(vectors, axes, "1 / sqrt(n_payments)")
+
+
 def _rescale(vectors: Measured, axes: list[str], length: str) -> Measured:
     """The vectors stretched to the length that the SQL expression `length` gives."""
     squares = " + ".join(f"{axis} * {axis}" for axis in axes)
