@@ -55,10 +55,13 @@ def raise_alerts(history: DataFrame, feed: DataFrame, output: str | None = None)
     `report` on how well the threshold does on validation and on those new payments that have a label.
     """
     spark = history.sparkSession
-    trained = HoldOut.of(history).train_with_graph()
-    known = materialize_as_table(trained.scores().drop("model").replace(TEST, VALIDATION, "split")).rows
+
+    def find_new() -> DataFrame:
+        return materialize_as_table(latest_messages(outside_history(feed, history), [*SIDES, *FEATURES, "fraud"])).rows
+
+    trained, arrived = concurrently(spark, lambda: HoldOut.of(history).train_with_graph(), find_new)
+    known = trained.scores().drop("model").replace(TEST, VALIDATION, "split")
     threshold = best_threshold(known.where(F.col("split") == VALIDATION))
-    arrived = materialize_as_table(latest_messages(outside_history(feed, history), [*SIDES, *FEATURES, "fraud"])).rows
 
     with Versions.at(spark, output, "alerts").publish() as version:
         saved, chosen = version / "model", small_table(spark, [(threshold,)], _THRESHOLD)
