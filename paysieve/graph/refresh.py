@@ -10,9 +10,11 @@ from paysieve.graph.network import SIDES, has_both_ends
 from paysieve.operators import merging
 from paysieve.operators.joins import lookup
 from paysieve.operators.measured import Measured, materialize
+from paysieve.operators.sieve import Sieve
 from paysieve.sources.folders import Folder, Versions
 
 _COLUMNS = (*SIDES, "step", "amount", "fraud")
+_NODE = ("node_type", "node_id")
 
 
 def refresh_graph(history: DataFrame, feed: DataFrame, verdicts: DataFrame, output: str | None = None) -> DataFrame:
@@ -29,12 +31,15 @@ def refresh_graph(history: DataFrame, feed: DataFrame, verdicts: DataFrame, outp
         return old.read("edge_changes") if old.glob("edge_changes") else changes.rows
 
     action = F.col("action")
-    untouched = lookup(old.read("edges"), changes.select(*SIDES), SIDES, "left_anti", unique=True)
+    doubtful, settled = Sieve(changes, SIDES).split(old.read("edges"))
+    untouched = settled.union(lookup(doubtful, changes.select(*SIDES), SIDES, "left_anti", unique=True))
     edges = untouched.unionByName(changes.rows.where(action != "deleted").drop("action"))
 
     gain = F.when(action == "inserted", 1).when(action == "deleted", -1)
     ends = _ends(changes.rows.withColumn("gain", gain).dropna(subset="gain"), "gain")
-    nodes = old.read("nodes").unionByName(ends, allowMissingColumns=True).fillna(0).groupBy("node_type", "node_id")
+    gains = materialize(ends.groupBy(*_NODE).agg(F.sum("gain").alias("gain")))
+    doubtful_nodes, settled_nodes = Sieve(gains, _NODE).split(old.read("nodes"))
+    nodes = doubtful_nodes.unionByName(gains.rows, allowMissingColumns=True).fillna(0).groupBy(*_NODE)
     degrees = F.sum("degree").alias("old_degree"), F.sum(F.col("degree") + F.col("gain")).alias("degree")
     nodes = materialize(nodes.agg(*degrees)).rows
     node_action = F.when(F.col("old_degree") == 0, "inserted").when(F.col("degree") == 0, "deleted").alias("action")
@@ -42,7 +47,7 @@ def refresh_graph(history: DataFrame, feed: DataFrame, verdicts: DataFrame, outp
     with versions.publish() as version:
         return version.write_all(
             edges=edges,
-            nodes=nodes.where("degree > 0").drop("old_degree"),
+            nodes=settled_nodes.unionByName(nodes.where("degree > 0").drop("old_degree")),
             edge_changes=changes.rows,
             node_changes=nodes.select("node_type", "node_id", node_action).dropna(subset="action"),
         )["edge_changes"]
@@ -58,16 +63,23 @@ def _ends(edges: DataFrame, *columns: str) -> DataFrame:
 
 
 def _edge_changes(stored: DataFrame, history: DataFrame, feed: DataFrame, verdicts: DataFrame) -> Measured:
-    """Only the edges that a message or a verdict can have touched are summed up again and compared."""
+    """Only the edges that a message or a verdict can have touched are summed up again and compared.
+
+    Sieves come before the exact joins, so that payments and edges which nothing concerns mostly stay where they are.
+    """
     addressed = materialize(feed.select("row_id").union(verdicts.select("row_id")).distinct())
-    touched = lookup(history, addressed, ["row_id"], "left_semi", unique=True).select(*SIDES)
+    doubtful, settled = Sieve(addressed, ["row_id"]).split(history)
+    touched = lookup(doubtful, addressed, ["row_id"], "left_semi", unique=True).select(*SIDES)
     touched = materialize(touched.union(feed.select(*SIDES)).where(has_both_ends()).distinct())
 
     messages = materialize(merging.latest_messages(feed, _COLUMNS).select(history.columns))
-    current = merging.relabel(merging.replace_rows(lookup(history, touched, SIDES, "left_semi"), messages), verdicts)
-    values = F.struct(*stored.drop(*SIDES).columns)
-    before = lookup(stored, touched, SIDES, "left_semi", unique=True).select(*SIDES, values.alias("old"))
-    after = describe_edges(current).select(*SIDES, values.alias("new"))
+    amended = merging.relabel(merging.replace_rows(doubtful, messages), verdicts).select(history.columns)
+    sieve, values = Sieve(touched, SIDES), F.struct(*stored.drop(*SIDES).columns)
+    graphs = {"old": sieve.keep(stored), "new": describe_edges(sieve.keep(settled.union(amended)))}
+    before, after = (
+        lookup(edges, touched, SIDES, "left_semi", unique=True).select(*SIDES, values.alias(name))
+        for name, edges in graphs.items()
+    )
 
     action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     different = before.join(after, list(SIDES), "full").where(~F.col("old").eqNullSafe(F.col("new")))
