@@ -1,9 +1,10 @@
 """Training reads its examples once, however many steps it takes."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysieve.graph.network import CUSTOMER
-from paysieve.models.newton import Design, fit_logistic
+from paysieve.models.newton import Design, Variant, fit_logistic, fit_together
 from paysieve.operators.joins import RepeatedLookup
 from paysieve.operators.measured import materialize
 from tests.support import assert_same_rows, invented_payments
@@ -23,6 +24,26 @@ def test_each_example_is_computed_once_for_all_steps(spark):
     assert n_reads.value == 1_000
 
 
+def test_variants_with_knots_and_unused_numbers_equal_models_whose_inputs_are_spelled_out(spark):
+    rows, amount, step = invented_payments(spark, 1_000), F.round("amount", -1), F.col("step") / 100
+
+    def design(*numbers):
+        return Design(F.col("fraud") == 1, F.lit(0.001), numbers, [F.col("category")], 7)
+
+    def ramp(low, high, floor=0, ceiling=1):
+        return F.least(F.greatest((amount - low) / (high - low), F.lit(floor)), F.lit(ceiling))
+
+    variants = [Variant(1e-3, {1: (100, 300, 600, 900)}), Variant(1e-3, {1: (200, 500, 800)}, unused=[0])]
+    spelled_out = [
+        design(step, ramp(100, 300, floor=None), ramp(300, 600), ramp(600, 900, ceiling=None)),
+        design(ramp(200, 500, floor=None), ramp(500, 800, ceiling=None)),
+        design(step, amount),
+    ]
+    solutions = fit_together(rows, design(step, amount), [*variants, Variant(1e-3, {})])
+    for solution, plain in zip(solutions, spelled_out, strict=True):
+        assert solution == pytest.approx(fit_logistic(rows, plain, 1e-3), abs=1e-8)
+
+
 def test_a_part_of_placed_rows_keeps_those_without_a_partner(spark, either_scale):
     busy = F.expr("CASE row_id % 3 WHEN 0 THEN 'busy' WHEN 1 THEN customer END")
     rows, is_past = invented_payments(spark, 240).withColumn(CUSTOMER, busy), F.col("step") < 60
